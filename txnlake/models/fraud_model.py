@@ -78,7 +78,7 @@ class FraudModel:
         intercept, weights = _fit(examples, totals["rows"], totals["frauds"])
         terms = [(name, weight, totals[name]) for name, weight in zip(FEATURES, weights, strict=True)]
         baseline = intercept + sum(weight * mean for _, weight, mean in terms)
-        self.terms.overwrite(small_frame(self.lake.spark, [*terms, (_BASELINE, baseline, 0.0)], self.terms.schema.toDDL()))
+        self.terms.overwrite(small_frame(self.lake.spark, [*terms, (_BASELINE, baseline, 0.0)], self.terms.schema))
 
         scores = examples.select(_probability(self._contributions()).alias("score"))
         self.threshold.overwrite(exact_quantiles(scores, [], "score", threshold=FLAG_PERCENTILE).fillna(1.0))
@@ -115,7 +115,7 @@ class FraudModel:
     def start_scoring(self, streams: Streams) -> StreamingQuery:
         """Append every live event with its score and flag, using the model as it is stored now."""
         scored = (
-            self.score(streams.read(self.lake.stream_bronze), "arrival_id", "trans_num")
+            self.score(streams.read(streams.lake.stream_bronze), "arrival_id", "trans_num")
             .withColumn("threshold", F.lit(self._stored_threshold()))
             .withColumn("flagged", F.col("score") > F.col("threshold"))
         )

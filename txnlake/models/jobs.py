@@ -10,7 +10,7 @@ from txnlake.plans.silver import first_arrivals
 from txnlake.session import materialize
 from txnlake.sources.feeds import read_history, read_live
 from txnlake.sources.lake import Lake
-from txnlake.streaming.replay import replay_live
+from txnlake.streaming.replay import consume_live
 
 
 def _trained_model(spark: SparkSession, data_dir: str, lake_dir: str | None) -> FraudModel:
@@ -32,7 +32,7 @@ def fraud_classifier(spark: SparkSession, data_dir: str, lake_dir: str | None =
 def stream_fraud_scoring(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Score every live event as it arrives with the stored model, and flag the riskiest."""
     model = _trained_model(spark, data_dir, lake_dir)
-    replay_live(data_dir, model.lake, model.start_scoring)
+    consume_live(data_dir, model.lake, model.start_scoring)
     return model.scored_events.read()
 
 

@@ -42,8 +42,8 @@ class CardSegments:
             points = habits.select(array_to_vector(F.array(*(_scaled(*scale) for scale in scaling))).alias("features"))
             centres = KMeans(k=segments, seed=1, maxIter=30, tol=1e-2).fit(points).clusterCenters()
         numbered = [(segment, *centre) for segment, centre in enumerate(sorted(centre.tolist() for centre in centres))]
-        self.scaling.overwrite(small_frame(self.spark, scaling, self.scaling.schema.toDDL()))
-        self.centres.overwrite(small_frame(self.spark, numbered, self.centres.schema.toDDL()))
+        self.scaling.overwrite(small_frame(self.spark, scaling, self.scaling.schema))
+        self.centres.overwrite(small_frame(self.spark, numbered, self.centres.schema))
 
     def assign(self, habits: DataFrame) -> DataFrame:
         """Add the ``segment`` whose stored centre is nearest."""

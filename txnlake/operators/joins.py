@@ -1,14 +1,14 @@
 """Joins shaped so that Spark can broadcast a small side or split a hot key."""
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnlake import settings
 from txnlake.session import materialize_measured
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-
 
 def join_on_values(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with one row per key, treating null as a value that matches itself.
@@ -33,12 +33,17 @@ def new_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     return keyed.join(known, key, "left_anti").select(*source.columns)
 
 
-def sized_for_join(df: DataFrame) -> tuple[DataFrame, int]:
+def sized_for_join(df: DataFrame) -> DataFrame:
     """Materialize a lookup table and mark it for broadcast if its measured size allows.
 
-    Also returns its row count. A larger table is left to a shuffle join.
+    A larger table is left to a shuffle join.
     """
+    return sized_and_measured(df)[0]
+
+
+def sized_and_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`sized_for_join`, but also return the number of ``rows`` and the given aggregates."""
     row_bytes = F.octet_length(F.to_json(F.struct(*df.columns)))
-    stored, size = materialize_measured(df, rows=F.count("*"), bytes=F.sum(row_bytes))
-    fits = (size["bytes"] or 0) <= MAX_BROADCAST_BYTES
-    return (F.broadcast(stored) if fits else stored), size["rows"]
+    stored, found = materialize_measured(df, rows=F.count("*"), bytes=F.sum(row_bytes), **measures)
+    fits = (found["bytes"] or 0) <= settings.MAX_BROADCAST_BYTES.of(df.sparkSession)
+    return (F.broadcast(stored) if fits else stored), found

@@ -11,12 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from txnlake.operators.joins import join_on_values, sized_for_join
+from txnlake import settings
+from txnlake.operators.joins import join_on_values, sized_and_measured, sized_for_join
 from txnlake.session import materialize
 
-MAX_GROUP_ROWS = "txnlake.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 50_000
-
 # A group at the limit is expected to show this many rows in the sample that finds the large groups.
 _SAMPLED_AT_LIMIT = 500
 
@@ -91,15 +89,15 @@ def next_row(*columns: str) -> Scan:
 def split_by_group_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of ordinary groups from those of large ones; the latter is None if there are none.
 
-    The session setting ``txnlake.maxGroupRows`` draws the line. Sizes are estimated from a sample,
+    The setting ``spark.txnlake.maxGroupRows`` draws the line. Sizes are estimated from a sample,
     which only decides the route that a group takes: every row is in exactly one of the two parts.
     """
-    limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+    limit = settings.MAX_GROUP_ROWS.of(df.sparkSession)
     share = min(1.0, _SAMPLED_AT_LIMIT / limit)
     rows = materialize(df)
     sizes = rows.sample(share, seed=0).groupBy(*keys).agg(F.count("*").alias("_sampled"))
-    large, found = sized_for_join(sizes.where(F.col("_sampled") > limit * share))
-    if not found:
+    large, found = sized_and_measured(sizes.where(F.col("_sampled") > limit * share))
+    if not found["rows"]:
         return rows, None
     if not keys:
         return rows.where(F.lit(False)), rows
@@ -130,7 +128,7 @@ def scan_in_slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
     summaries = sliced.groupBy(*slice_keys).agg(*(scan.summary(scan.value).alias(name) for name, scan in scans.items()))
     from_others = F.struct(*(scan.over(F.col(name), across).alias(name) for name, scan in scans.items()))
-    carried, _ = sized_for_join(summaries.select(*slice_keys, from_others.alias("_carried")))
+    carried = sized_for_join(summaries.select(*slice_keys, from_others.alias("_carried")))
 
     scanned = sliced.withColumns({name: scan.over(scan.value, within) for name, scan in scans.items()})
     results = (scan.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, scan in scans.items())

@@ -2,7 +2,6 @@
 
 import logging
 from dataclasses import replace
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +53,7 @@ def publish_events(rows: DataFrame, lake: Lake) -> int:
     Message ids continue from the inbox's last one, and the consumer sees the whole export at once.
     """
     inbox = published_events(lake)
-    first_id, before = inbox.read().agg(F.coalesce(F.max("message_id") + 1, F.lit(0)), F.count("*")).first()
+    first_id = inbox.read().agg(F.zeroifnull(F.max("message_id") + 1)).first()[0]
     unix_time = F.col("unix_time")
     events = with_json_body(in_sends(in_replay_order(rows))).withColumns(
         {
@@ -63,8 +62,7 @@ def publish_events(rows: DataFrame, lake: Lake) -> int:
             "body": F.col("body").cast("binary"),
         }
     )
-    inbox.append_batch(events, next(number for number in count() if not inbox.has_batch(number)))
-    published = inbox.read().count() - before
+    published = inbox.append_batch(events, inbox.next_batch_id())
     log.info("Published %d events to %s", published, inbox.path)
     return published
 

@@ -3,6 +3,7 @@
 Each job stores its tables in ``lake_dir``, or in a new scratch lake, and returns what it stored.
 """
 
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial, reduce
 
@@ -21,12 +22,12 @@ from txnlake.plans.pipelines import control_totals, load_history, run_batch, run
 from txnlake.plans.seeding import land_exports, loaded_lake, merged_lake
 from txnlake.plans.serving import VIEWS, count_view_rows, create_views, served_star
 from txnlake.plans.silver import first_arrivals
-from txnlake.plans.star import CUSTOMER, MERCHANT, Star, date_members, store_star
+from txnlake.plans.star import CUSTOMER, MERCHANT, Star, date_members, star_columns, store_star
 from txnlake.plans.versions import profile_versions
 from txnlake.schemas import FIELDS
 from txnlake.session import materialize, run_together, small_frame
 from txnlake.sources.csv_archive import archived_files, restore_files
-from txnlake.sources.feeds import read_all_transactions, read_csv_lines, read_history, read_live, read_messages
+from txnlake.sources.feeds import message_table, read_all_transactions, read_csv_lines, read_history, read_live
 from txnlake.sources.lake import Lake
 from txnlake.streaming.consumer import backfill_stream_silver
 from txnlake.streaming.replay import split_at, streams_for
@@ -130,15 +131,8 @@ def serving_views(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
 
 def hybrid_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Run both paths from raw input into one star schema, and report its facts by category and label."""
-    lake = Lake(spark, lake_dir)
-    messages = read_messages(spark, data_dir)
-    csv_dir, streams, _ = run_together(
-        spark,
-        partial(land_exports, data_dir, lake),
-        partial(streams_for, messages, lake),
-        partial(lake.inbox.append_batch, messages, 0),
-    )
-    star = served_star(spark, run_hybrid(csv_dir, streams))
+    lake = Lake(spark, lake_dir, inbox=message_table(spark, data_dir))
+    star = served_star(spark, run_hybrid(land_exports(data_dir, lake), streams_for(lake.inbox, lake)))
     from_csv = batch_facts(lake.silver.read()).select("trans_num", F.lit(True).alias("from_csv"))
     was_streamed = F.col("trans_num").isNotNull() & F.col("from_csv").isNull()
     return (
@@ -198,7 +192,9 @@ def repair_null_keys(spark: SparkSession, data_dir: str, lake_dir: str | None =
     """Repair the facts that a merge stored with null keys, and return what their keys find afterwards."""
     lake = merged_lake(spark, data_dir, lake_dir)
     repairs = repair_keys(read_live(spark, data_dir), lake)
-    return repairs.join(Star.stored(lake).with_natural_keys().select("trans_num", "cc_num", "merchant"), "trans_num")
+    star = Star.stored(lake)
+    repaired = replace(star, facts=star.facts.join(repairs, "trans_num"))
+    return repaired.with_natural_keys().select(*repairs.columns, "cc_num", "merchant")
 
 
 def fact_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -223,7 +219,7 @@ def fact_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None)
 def reload_and_remerge(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Rebuild gold after a merge and restore the live facts by merging again, with totals after each step."""
     lake = Lake(spark, lake_dir)
-    silver = materialize(read_silver(spark, data_dir))
+    silver = materialize(star_columns(read_silver(spark, data_dir)))
     live = read_live(spark, data_dir)
     report = []
     for step_no, step in enumerate(["load", "merge", "merge", "load", "merge"], start=1):

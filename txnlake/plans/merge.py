@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txnlake.operators.joins import new_rows
 from txnlake.plans.silver import first_arrivals, last_arrivals
-from txnlake.plans.star import extend_dimensions, to_facts
+from txnlake.plans.star import extend_dimensions, looked_up_facts, member_facts, star_columns
 from txnlake.schemas import FACT
 from txnlake.session import materialize
 from txnlake.sources.lake import Lake
@@ -43,10 +43,11 @@ def merge_live(live: DataFrame, lake: Lake, add_members: bool = False) -> int:
     Unknown cards and merchants get null keys, unless ``add_members`` extends the dimensions first.
     """
     arrivals = first_arrivals(live)
-    if add_members:
-        arrivals = materialize(arrivals)
-        extend_dimensions(arrivals, lake)
-    return lake.facts.append(to_facts(unmerged(arrivals, lake), lake, "left"))
+    if not add_members:
+        return lake.facts.append(looked_up_facts(unmerged(arrivals, lake), lake))
+    arrivals = materialize(star_columns(arrivals))
+    extend_dimensions(arrivals, lake)
+    return lake.facts.append(member_facts(unmerged(arrivals, lake), lake))
 
 
 def merge_stream_silver(lake: Lake, add_members: bool = False) -> MergeCounts:
@@ -62,7 +63,7 @@ def upsert_live(live: DataFrame, lake: Lake) -> DataFrame:
     Returns what changed, as ``(trans_num, outcome, previous_amt, previous_is_fraud)``.
     """
     lake.facts.recover()
-    latest = to_facts(last_arrivals(live), lake, "left").alias("latest")
+    latest = looked_up_facts(last_arrivals(live), lake).alias("latest")
     is_new = "stored.trans_num IS NULL"
     differs = " OR ".join(f"latest.{name} IS DISTINCT FROM stored.{name}" for name in CORRECTABLE)
     settled = (name for name in FACT.names if name not in CORRECTABLE)
@@ -87,10 +88,10 @@ def repair_keys(live: DataFrame, lake: Lake) -> DataFrame:
     """
     lake.facts.recover()
     broken = materialize(lake.facts.read().where("customer_key IS NULL OR merchant_key IS NULL"))
-    originals = materialize(first_arrivals(live).join(broken, "trans_num", "left_semi"))
+    originals = materialize(star_columns(first_arrivals(live)).join(broken, "trans_num", "left_semi"))
     extend_dimensions(originals, lake)
 
-    found = to_facts(originals, lake, "left").selectExpr(
+    found = member_facts(originals, lake).selectExpr(
         "trans_num", "customer_key AS found_customer", "merchant_key AS found_merchant"
     )
     repairs = materialize(

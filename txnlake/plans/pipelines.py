@@ -13,7 +13,7 @@ from txnlake.plans.bronze import load_bronze
 from txnlake.plans.merge import merge_stream_silver
 from txnlake.plans.serving import create_views
 from txnlake.plans.silver import to_silver
-from txnlake.plans.star import store_star
+from txnlake.plans.star import star_columns, store_star
 from txnlake.session import materialize
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
@@ -65,7 +65,7 @@ def run_hybrid(csv_dir: str, streams: Streams, database: str | None = None) -> s
 
 def load_history(history: DataFrame, lake: Lake) -> dict[str, int]:
     """Replace the star schema with that of an already typed history, and return its row counts."""
-    return store_star(materialize(to_silver(history)), lake)
+    return store_star(materialize(star_columns(to_silver(history))), lake)
 
 
 def control_totals(tables: dict[str, Table]) -> DataFrame:

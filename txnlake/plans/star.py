@@ -1,6 +1,6 @@
 """Gold: the fact table and its customer, merchant and date dimensions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,16 +11,28 @@ from pyspark.sql.types import StructType
 from txnlake import schemas
 from txnlake.functions.times import date_key, weekday_name
 from txnlake.operators.dedupe import ascending, first_per_key
-from txnlake.operators.joins import new_rows
-from txnlake.operators.numbering import with_row_index
+from txnlake.operators.joins import join_on_values, new_rows
+from txnlake.operators.keys import unseen_with_keys, with_keys, with_member_keys
+from txnlake.plans.facts import batch_facts
 from txnlake.session import run_together
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
 
 
+def _those_of(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    present = set(rows.columns)
+    return rows.select(*(name for name in names if name in present))
+
+
+def star_columns(silver: DataFrame) -> DataFrame:
+    """Drop the columns that no gold table takes, before a frame is materialized."""
+    gold = (schemas.FACT, schemas.DIM_CUSTOMER, schemas.DIM_MERCHANT, schemas.DIM_DATE)
+    return _those_of(silver, dict.fromkeys(name for table in gold for name in table.names))
+
+
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension whose members get consecutive surrogate keys, in the order of their natural keys."""
+    """A dimension with one member, and one surrogate key, per value of its natural key."""
 
     natural_key: str
     surrogate_key: str
@@ -30,27 +42,29 @@ class Dimension:
     def members(self, silver: DataFrame) -> DataFrame:
         """One row per natural key, null included, with the attributes of its earliest transaction."""
         earliest = first_per_key(silver, [self.natural_key], ascending("trans_ts", "trans_num"))
-        return earliest.select(*(name for name in self.schema.names if name != self.surrogate_key))
+        return _those_of(earliest, self.schema.names)
 
     def rebuild(self, silver: DataFrame, lake: Lake) -> int:
         """Replace the stored dimension, and return its row count."""
-        return self.table_in(lake).overwrite(self._numbered(self.members(silver), start=1))
+        return self.table_in(lake).overwrite(with_keys(self.members(silver), self.natural_key, self.surrogate_key))
 
     def extend(self, rows: DataFrame, lake: Lake) -> int:
         """Append the unseen non-null members of ``rows``, and return their number. Stored members stay."""
         table = self.table_in(lake)
-        stored = table.read()
-        highest_key = stored.agg(F.max(self.surrogate_key)).first()[0] or 0
-        unseen = new_rows(self.members(rows), stored, self.natural_key)
-        return table.append(self._numbered(unseen, start=highest_key + 1))
+        return table.append(unseen_with_keys(self.members(rows), table.read(), self.natural_key, self.surrogate_key))
+
+    def look_up(self, rows: DataFrame, lake: Lake, how: str = "left") -> DataFrame:
+        """Add the stored surrogate key. Rows that find none get null (``left``) or go (``inner``).
 
-    def look_up(self, rows: DataFrame, lake: Lake, how: str) -> DataFrame:
-        """Add the stored surrogate key. Rows that find none go (``inner``) or get null (``left``)."""
+        A dimension grows with the data, so it is not forced into a broadcast: Spark picks one from
+        the stored size, and otherwise splits hot cards and merchants adaptively.
+        """
         keys = self.table_in(lake).read().select(self.natural_key, self.surrogate_key)
         return rows.join(keys, self.natural_key, how)
 
-    def _numbered(self, members: DataFrame, start: int) -> DataFrame:
-        return with_row_index(members, ascending(self.natural_key), self.surrogate_key, start)
+    def add_key(self, rows: DataFrame, lake: Lake) -> DataFrame:
+        """Add the surrogate key without shuffling ``rows``, all of whose members must be stored."""
+        return with_member_keys(rows, self.table_in(lake).read(), self.natural_key, self.surrogate_key)
 
 
 CUSTOMER = Dimension("cc_num", "customer_key", schemas.DIM_CUSTOMER, lambda lake: lake.customers)
@@ -70,21 +84,25 @@ def date_members(silver: DataFrame) -> DataFrame:
     return silver.select(date).distinct().withColumns(attributes)
 
 
-def to_facts(rows: DataFrame, lake: Lake, how: str) -> DataFrame:
-    """Swap natural keys for those of the stored dimensions.
+def member_facts(rows: DataFrame, lake: Lake) -> DataFrame:
+    """Shape rows as facts, once their cards and merchants have been stored in the dimensions."""
+    return _as_facts(MERCHANT.add_key(CUSTOMER.add_key(rows, lake), lake))
 
-    Dimensions grow with the data, so none is forced into a broadcast: Spark picks one from the stored
-    size, and otherwise splits hot cards and merchants adaptively.
-    """
-    keyed = MERCHANT.look_up(CUSTOMER.look_up(rows, lake, how), lake, how)
-    return keyed.withColumn("date_key", date_key(F.col("trans_date"))).select(*schemas.FACT.names)
+
+def looked_up_facts(rows: DataFrame, lake: Lake) -> DataFrame:
+    """Shape any rows as facts; a card or merchant that the dimensions lack gives a null key."""
+    return _as_facts(MERCHANT.look_up(CUSTOMER.look_up(rows, lake), lake))
+
+
+def _as_facts(keyed: DataFrame) -> DataFrame:
+    return _those_of(keyed.withColumn("date_key", date_key(F.col("trans_date"))), schemas.FACT.names)
 
 
 def store_star(silver: DataFrame, lake: Lake) -> dict[str, int]:
     """Replace the four gold tables and return their row counts.
 
-    ``silver`` is read four times, so pass a stored or materialized frame. Facts take their keys from
-    the stored dimensions, which guarantees that the tables agree.
+    ``silver`` is read four times, so pass a stored or materialized frame. Only the dimensions'
+    candidate rows are shuffled; the facts go straight from the scan to their files.
     """
     customers, merchants, dates = run_together(
         lake.spark,
@@ -92,7 +110,7 @@ def store_star(silver: DataFrame, lake: Lake) -> dict[str, int]:
         partial(MERCHANT.rebuild, silver, lake),
         partial(lake.dates.overwrite, date_members(silver)),
     )
-    facts = lake.facts.overwrite(to_facts(silver, lake, "inner"))
+    facts = lake.facts.overwrite(member_facts(batch_facts(silver), lake))
     return {"fact_transaction": facts, "dim_customer": customers, "dim_merchant": merchants, "dim_date": dates}
 
 
@@ -122,11 +140,10 @@ class Star:
 
     @classmethod
     def unstored(cls, silver: DataFrame, facts: DataFrame) -> "Star":
-        """A star for a one-off report. Natural keys stand in for surrogates, so nothing is numbered."""
+        """A star for a one-off report, with the columns that it is given. Natural keys stand in for surrogates."""
         card, merchant = F.col("cc_num"), F.col("merchant")
-        keys = {"customer_key": card, "merchant_key": merchant, "date_key": date_key(F.col("trans_date"))}
         return cls(
-            facts.withColumns(keys).select(*schemas.FACT.names),
+            _as_facts(facts.withColumns({"customer_key": card, "merchant_key": merchant})),
             CUSTOMER.members(silver).withColumn("customer_key", card),
             MERCHANT.members(silver).withColumn("merchant_key", merchant),
             date_members(silver),
@@ -134,17 +151,15 @@ class Star:
 
     def with_natural_keys(self) -> DataFrame:
         """The facts, followed by the ``cc_num`` and ``merchant`` that their keys find."""
-        return (
-            self.facts.join(self.customers, "customer_key", "left")
-            .join(self.merchants, "merchant_key", "left")
-            .select(*self.facts.columns, "cc_num", "merchant")
-        )
+        return self._with_members().select(*self.facts.columns, "cc_num", "merchant")
 
     def joined(self) -> DataFrame:
         """The facts with all dimension columns, which are null where a key finds nothing."""
-        return (
-            self.facts.join(self.customers, "customer_key", "left")
-            .join(self.merchants, "merchant_key", "left")
-            # The calendar bounds this dimension.
-            .join(F.broadcast(self.dates), "date_key", "left")
-        )
+        # The calendar bounds this dimension.
+        return self._with_members().join(F.broadcast(self.dates), "date_key", "left")
+
+    def _with_members(self) -> DataFrame:
+        rows = self.facts
+        for members, key in [(self.customers, "customer_key"), (self.merchants, "merchant_key")]:
+            rows = join_on_values(rows, members.dropna(subset=key), [key], "left")
+        return rows

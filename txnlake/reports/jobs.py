@@ -8,9 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.plans.facts import batch_facts, merged_facts, read_batch_facts, read_merged_facts, read_silver
+from txnlake.operators.joins import new_rows
+from txnlake.plans.facts import batch_facts, read_batch_facts, read_merged_facts, read_silver
 from txnlake.plans.seeding import merged_lake
 from txnlake.plans.serving import create_views, served_star
+from txnlake.plans.silver import first_arrivals
 from txnlake.plans.star import Star
 from txnlake.reports import extracts, places, spending, star_reports, trends
 from txnlake.session import materialize, run_together
@@ -25,8 +27,14 @@ def _served(spark: SparkSession, data_dir: str, lake_dir: str | None) -> Star:
     return served_star(spark, create_views(merged_lake(spark, data_dir, lake_dir)))
 
 
-def _history_star(spark: SparkSession, data_dir: str) -> Star:
-    silver = materialize(read_silver(spark, data_dir))
+def _narrow_silver(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+    """The cleaned history, materialized with only the columns of every star report and the given ones."""
+    shared = ("trans_num", "trans_ts", "trans_date", "cc_num", "merchant", "category", "amt", "is_fraud")
+    return materialize(read_silver(spark, data_dir).select(*shared, *attributes))
+
+
+def _history_star(spark: SparkSession, data_dir: str, *attributes: str) -> Star:
+    silver = _narrow_silver(spark, data_dir, *attributes)
     return Star.unstored(silver, batch_facts(silver))
 
 
@@ -42,18 +50,19 @@ def fraud_by_category(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link every merged fact to its customer, merchant and date: the wide table that a dashboard imports."""
-    silver = materialize(read_silver(spark, data_dir))
-    star = Star.unstored(silver, merged_facts(silver, read_live(spark, data_dir)))
-    return star.joined().select(
-        *("trans_num", "trans_ts", "amt", "is_fraud"),
-        *("cc_num", "gender", "job", "city", "state"),
-        *("merchant", "category", "trans_date", "day_of_week"),
-    )
+    holder = ("gender", "job", "city", "state")
+    silver = _narrow_silver(spark, data_dir, *holder)
+    facts = batch_facts(silver)
+    arrivals = first_arrivals(read_live(spark, data_dir)).select(*facts.columns)
+    star = Star.unstored(silver, facts.unionByName(new_rows(arrivals, facts, "trans_num")))
+    own = ("trans_num", "trans_ts", "amt", "is_fraud")
+    return star.joined().select(*own, "cc_num", *holder, "merchant", "category", "trans_date", "day_of_week")
 
 
 def fraud_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show fraud against all activity by hour, weekday, category, state, gender, job and age."""
-    return star_reports.fraud_by_attribute(_history_star(spark, data_dir))
+    star = _history_star(spark, data_dir, "trans_hour", *star_reports.CUSTOMER_ATTRIBUTES)
+    return star_reports.fraud_by_attribute(star)
 
 
 def top_fraud_merchants(spark: SparkSession, data_dir: str) -> DataFrame:

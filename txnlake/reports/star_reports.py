@@ -19,6 +19,8 @@ from txnlake.operators.joins import join_on_values
 from txnlake.operators.numbering import with_count_rank
 from txnlake.plans.star import Star
 
+CUSTOMER_ATTRIBUTES = ("state", "gender", "job", "customer_age")
+
 
 def totals_by_label(star: Star) -> DataFrame:
     """Count, mean and total amount per fraud label."""
@@ -57,7 +59,7 @@ def fraud_by_attribute(star: Star) -> DataFrame:
     return (
         per_attribute(by_time.withColumn("day_of_week", weekday_name(F.col("date"))), "trans_hour", "day_of_week")
         .unionByName(per_attribute(by_merchant, "category"))
-        .unionByName(per_attribute(by_customer, "state", "gender", "job", "customer_age"))
+        .unionByName(per_attribute(by_customer, *CUSTOMER_ATTRIBUTES))
         .groupBy("attribute", "attribute_value")
         .agg(*added_up())
         .select("*", fraud_rate())

@@ -17,7 +17,15 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session that shows times in UTC. Sizing is left to ``spark-submit`` or ``settings``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Unlike the default encoding, this one has the statistics that let a time filter skip data.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Recording the Python line of every column expression takes longer than building it.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     builder = SparkSession.builder.appName("txnlake").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -56,9 +64,9 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """Turn a few Python rows, such as control totals, into a DataFrame with the given DDL columns."""
-    struct = StructType.fromDDL(columns)
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: StructType | str) -> DataFrame:
+    """Turn a few Python rows, such as control totals, into a DataFrame that needs no Python worker."""
+    struct = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

@@ -29,7 +29,7 @@ class HeavyMerchants:
 
     def start(self, streams: Streams) -> StreamingQuery:
         """Fold every delivery that names a merchant into the summary."""
-        merchants = streams.read(self.lake.stream_bronze).select("merchant").dropna()
+        merchants = streams.read(streams.lake.stream_bronze).select("merchant").dropna()
         return streams.each_batch("heavy_merchants", merchants, self._fold)
 
     def above(self, share: float) -> DataFrame:
@@ -52,4 +52,4 @@ class HeavyMerchants:
         cut = leaders[-1].approx_count if len(leaders) > self.counters else 0
         kept = [(leader.merchant, leader.approx_count - cut) for leader in leaders if leader.approx_count > cut]
         summary = [(*counter, stream["rows"], batch_id) for counter in [*kept, (None, None)]]
-        self.summaries.append_batch(small_frame(self.lake.spark, summary, self.summaries.schema.toDDL()), batch_id)
+        self.summaries.append_batch(small_frame(self.lake.spark, summary, self.summaries.schema), batch_id)

@@ -9,7 +9,7 @@ from txnlake.sketches.known_ids import KnownIds
 from txnlake.sketches.merchants import amount_limits, cards_served
 from txnlake.sources.feeds import read_all_transactions, read_history, read_live
 from txnlake.sources.lake import Lake
-from txnlake.streaming.replay import replay_live
+from txnlake.streaming.replay import consume_live
 
 
 def approx_distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_merchants(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Track with bounded memory which merchants have over 1% of the live stream, to spot floods and skew."""
     tracker = HeavyMerchants(Lake(spark, lake_dir))
-    replay_live(data_dir, tracker.lake, tracker.start)
+    consume_live(data_dir, tracker.lake, tracker.start)
     return tracker.above(0.01)
 
 

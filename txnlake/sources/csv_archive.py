@@ -36,7 +36,7 @@ def archived_headers(lines: DataFrame) -> tuple[DataFrame, int]:
 
 def data_lines(lines: DataFrame, headers: DataFrame, width: int) -> DataFrame:
     """The lines after each header, with their first ``width`` ``cells`` and their file's row of ``headers``."""
-    per_file, _ = sized_for_join(headers)
+    per_file = sized_for_join(headers)
     return with_cells(_non_empty(lines).join(per_file, "file_name").where("line_id != header_id"), "line_text", width)
 
 
@@ -46,7 +46,7 @@ def restore_files(lines: DataFrame, folder: str, part_bytes: int = PART_BYTES) -
     An export longer than ``part_bytes`` becomes several parts that each start with its header, so no
     task has to write a huge file alone.
     """
-    files, _ = sized_for_join(archived_files(lines))
+    files = sized_for_join(archived_files(lines))
     parts = F.ceil(F.col("bytes") / part_bytes)
     line_parts = F.when(F.col("line_id") == F.col("header_id"), F.sequence(F.lit(0), parts - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("line_id"), parts))

@@ -46,7 +46,7 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
     wanted = (F.struct(F.lit(name).alias("name"), F.lit(repeat).alias("repeat")) for name, repeat in columns)
     positions = F.array(*((F.array_position("labels", label) - 1).cast("int") for label in wanted))
-    layouts, _ = sized_for_join(labelled.select(SOURCE_PATH, positions.alias("positions")))
+    layouts = sized_for_join(labelled.select(SOURCE_PATH, positions.alias("positions")))
 
     records = spark.read.schema(cell_schema(width)).options(header=True, recursiveFileLookup=True, **DIALECT).csv(paths)
     return (

@@ -1,28 +1,47 @@
 """The four raw feeds, each a Parquet table in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from txnlake import schemas
+from txnlake.sources.table import Table
 
 
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed history export, with repeated and invalid rows; ``row_id`` is its order."""
-    return spark.read.schema(schemas.HISTORY).parquet(f"{data_dir}/card_history.parquet")
+def _feed(spark: SparkSession, data_dir: str, name: str, columns: StructType) -> Table:
+    table = Table(spark, f"{data_dir}/{name}.parquet", columns)
+    if not table.exists():
+        raise FileNotFoundError(f"There is no feed at {table.path}")
+    return table
 
 
-def read_live(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_table(spark: SparkSession, data_dir: str) -> Table:
     """Parsed live events, one row per delivery; ``arrival_id`` is their order."""
-    return spark.read.schema(schemas.STREAM_BRONZE).parquet(f"{data_dir}/card_live.parquet")
+    return _feed(spark, data_dir, "card_live", schemas.STREAM_BRONZE)
+
+
+def message_table(spark: SparkSession, data_dir: str) -> Table:
+    """Broker messages with their binary JSON bodies; ``message_id`` is their order."""
+    return _feed(spark, data_dir, "card_messages", schemas.MESSAGES)
+
+
+def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed history export, with repeated and invalid rows; ``row_id`` is its order."""
+    return _feed(spark, data_dir, "card_history", schemas.HISTORY).read()
 
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived CSV exports, one row per line of each file."""
-    return spark.read.schema(schemas.CSV_LINES).parquet(f"{data_dir}/card_csv_lines.parquet")
+    return _feed(spark, data_dir, "card_csv_lines", schemas.CSV_LINES).read()
+
+
+def read_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live events that have arrived so far."""
+    return live_table(spark, data_dir).read()
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived broker messages with their binary JSON bodies; ``message_id`` is their order."""
-    return spark.read.schema(schemas.MESSAGES).parquet(f"{data_dir}/card_messages.parquet")
+    """The broker messages that have arrived so far."""
+    return message_table(spark, data_dir).read()
 
 
 def read_all_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The few file operations that DataFrame writers lack, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +20,12 @@ class Location:
         """Whether anything is there."""
         return self._files.exists(self._path)
 
+    def size_bytes(self) -> int:
+        """The size of the file, or of all files under the folder."""
+        if not self.exists():
+            raise FileNotFoundError(self.uri())
+        return self._files.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         """Create the folder and its parents, if they are missing."""
         self._files.mkdirs(self._path)
@@ -29,12 +37,12 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Replace the file's contents."""
-        stream = self._files.create(self._path, True)
-        try:
+        with closing(self._files.create(self._path, True)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
-    def has_text(self) -> bool:
-        """Whether this is a file with something in it."""
-        return self.exists() and self._files.getFileStatus(self._path).getLen() > 0
+    def read_text(self) -> str:
+        """The file's contents; empty if there is no such file."""
+        if not self.exists():
+            return ""
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()

@@ -10,17 +10,27 @@ from txnlake.sources.table import Partition, Table, by_month_of
 
 
 class Lake:
-    """The bronze, silver and gold tables of both paths. Without a ``root`` it is a new scratch lake."""
+    """The bronze, silver and gold tables of both paths. Without a ``root`` it is a new scratch lake.
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    ``inbox`` and ``stream_bronze`` let streams read a feed that another system keeps outside the lake.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        *,
+        inbox: Table | None = None,
+        stream_bronze: Table | None = None,
+    ) -> None:
         self.spark = spark
         self.root = Location(spark, root or scratch_dir(spark)).uri()
 
         self.bronze = self.table("bronze/transactions")
         self.silver = self.table("silver/transactions", schemas.SILVER)
 
-        self.inbox = self.table("inbox/messages", schemas.MESSAGES)
-        self.stream_bronze = self.table("bronze_streaming/transactions", schemas.STREAM_BRONZE)
+        self.inbox = inbox or self.table("inbox/messages", schemas.MESSAGES)
+        self.stream_bronze = stream_bronze or self.table("bronze_streaming/transactions", schemas.STREAM_BRONZE)
         self.stream_silver = self.table("silver_streaming/transactions", schemas.STREAM_SILVER)
 
         self.customers = self.table("gold/dim_customer", schemas.DIM_CUSTOMER)
@@ -36,6 +46,14 @@ class Lake:
         """A further table in the lake."""
         return Table(self.spark, self.path(name), schema, partition)
 
+    def progress_dir(self, stream_name: str) -> str:
+        """Where a stream saves its progress and state."""
+        return self.path(f"progress/{stream_name}")
+
+    def has_progress(self) -> bool:
+        """Whether any stream has run in this lake."""
+        return Location(self.spark, self.progress_dir("")).exists()
+
     def gold(self) -> dict[str, Table]:
         """The four tables of the star schema, by name."""
         return {

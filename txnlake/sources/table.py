@@ -1,8 +1,10 @@
 """Parquet tables whose writes can be repeated after a failure. Each table has one writer at a time."""
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -50,105 +52,130 @@ class Table:
     partition: Partition | None = None
 
     def exists(self) -> bool:
-        """Whether the table's folder has been created."""
+        """Whether the table has been created."""
         return self._at("").exists()
 
+    def size_bytes(self) -> int:
+        """How much space the table's files take."""
+        return self._at("").size_bytes()
+
     def read(self) -> DataFrame:
         """The table's current rows. A declared table that was never written is empty."""
         if self.schema is None:
             return self._scan()
         if not self.exists():
-            return small_frame(self.spark, [], self.schema.toDDL())
-        return self._scan().select(*self.schema.names)
+            return small_frame(self.spark, [], self.schema)
+        return self._scan().selectExpr(*self.schema.names)
 
     def read_stream(self, **options: str) -> DataFrame:
         """Stream the table's existing rows and those appended later. ``options`` go to the file source."""
-        self._at("").make_folder()
+        if not self.exists():
+            self._at("").make_folder()
         return self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **options).parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the table, and return its new row count."""
-        written = self._write(rows, "overwrite", partitionOverwriteMode="static")
+        written = self._write(self._laid_out(rows), "overwrite", partitionOverwriteMode="static")
         if self.partition and not written:
             # Spark leaves no file at all here, and SQL views need one to learn the columns from.
-            header = self._laid_out(rows).drop(self.partition.column).limit(0)
-            header.write.parquet(f"{self.path}/{self.partition.column}={_NULL_PARTITION}")
+            self._write_empty_partition(_NULL_PARTITION)
         return written
 
     def overwrite_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that ``rows`` fall into and leave the others untouched."""
-        return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        return self._write(self._laid_out(rows), "overwrite", partitionOverwriteMode="dynamic")
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, and return their number."""
-        return self._write(rows, "append")
+        return self._write(self._laid_out(rows), "append")
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether :meth:`append_batch` has stored this batch."""
-        return self._at(f"batch_id={batch_id}").exists()
+        return self._batch(batch_id).exists()
+
+    def next_batch_id(self) -> int:
+        """The lowest number under which no batch is stored."""
+        return next(number for number in count() if not self.has_batch(number))
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one numbered batch; none if it was never stored."""
-        return replace(self, path=f"{self.path}/batch_id={batch_id}").read()
+        return self._batch(batch_id).read()
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a numbered batch of rows, unless it is there already.
+    def append_batch(self, rows: DataFrame, batch_id: int) -> int:
+        """Add a numbered batch of rows, unless it is there already, and return how many were added.
 
         The batch is written out of sight and then renamed, so that readers, streams included, see it
         whole and exactly once.
         """
-        if not self.has_batch(batch_id):
-            self._laid_out(rows).write.mode("overwrite").parquet(f"{self.path}/_incoming/{batch_id}")
-            self._at(f"_incoming/{batch_id}").move_to(self._at(f"batch_id={batch_id}"))
+        if self.has_batch(batch_id):
+            return 0
+        written = replace(self, path=f"{self.path}/_incoming/{batch_id}").overwrite(rows)
+        self._at(f"_incoming/{batch_id}").move_to(self._at(f"batch_id={batch_id}"))
+        return written
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the stored rows that have the keys of ``rows``, and add the rest.
+    def upsert(self, rows: DataFrame, keys: Sequence[str], obsolete: DataFrame | None = None) -> None:
+        """Add ``rows``, in place of the stored rows that have their keys or those of ``obsolete``.
 
-        The keys must determine the partition, and only the partitions that ``rows`` fall into are
-        rewritten. Their new contents are staged in full first, so :meth:`recover` can finish the
-        work if it is interrupted.
+        The keys must determine the partition, and only the partitions that change are rewritten. Their
+        new contents are staged in full first, so :meth:`recover` can finish interrupted work.
         """
         self.recover()
         if not self.exists():
             self.overwrite(rows)
             return
-        column = self.partition.column
-        changed, found = materialize_measured(self._laid_out(rows), partitions=F.collect_set(column))
+        changes = self._laid_out(rows).withColumn("_stays", F.lit(True))
+        if obsolete is not None:
+            changes = changes.unionByName(self._laid_out(obsolete), allowMissingColumns=True)
+        changes, found = materialize_measured(changes, partitions=F.collect_set(self.partition.column))
         if not found["partitions"]:
             return
-        touched = self._scan().where(F.col(column).isin(found["partitions"]))
-        kept = join_on_values(touched, changed.select(*keys), keys, "left_anti")
-        kept.unionByName(changed).write.mode("overwrite").parquet(f"{self.path}/_staged/rows")
-        self._at("_staged/pending").write_text("The staged rows have yet to replace their partitions.")
+        touched = self._scan().where(F.col(self.partition.column).isin(found["partitions"]))
+        kept = join_on_values(touched, changes.select(*keys), keys, "left_anti")
+        contents = kept.unionByName(changes.where("_stays").drop("_stays"))
+        contents.write.mode("overwrite").parquet(f"{self.path}/_staged/rows")
+        self._at("_staged/pending").write_text(json.dumps(found["partitions"]))
         self.recover()
 
     def recover(self) -> None:
         """Finish an interrupted :meth:`upsert`. Call it before reading a table in order to change it."""
         pending = self._at("_staged/pending")
-        if pending.has_text():
-            self.overwrite_partitions(self.spark.read.schema(self.schema).parquet(f"{self.path}/_staged/rows"))
-            pending.write_text("")
+        partitions = json.loads(pending.read_text() or "[]")
+        if not partitions:
+            return
+        filled = Observation()
+        staged = self.spark.read.parquet(f"{self.path}/_staged/rows")
+        self.overwrite_partitions(staged.observe(filled, F.collect_set(self.partition.column).alias("partitions")))
+        for emptied in set(partitions) - set(filled.get["partitions"]):
+            self._write_empty_partition(emptied)
+        pending.write_text("")
 
     def _at(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def _batch(self, batch_id: int) -> "Table":
+        return replace(self, path=f"{self.path}/batch_id={batch_id}")
+
     def _scan(self) -> DataFrame:
         reader = self.spark.read.option("recursiveFileLookup", self.partition is None)
         return (reader if self.schema is None else reader.schema(self.schema)).parquet(self.path)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         if self.schema is not None:
-            rows = rows.select(*self.schema.names)
+            rows = rows.selectExpr(*self.schema.names)
         if self.partition and self.partition.expression:
             rows = rows.withColumn(self.partition.column, F.expr(self.partition.expression))
         return rows
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
         written = Observation()
-        writer = self._laid_out(rows).observe(written, F.count("*").alias("rows")).write
+        writer = rows.observe(written, F.count("*").alias("rows")).write
         if self.partition:
             writer = writer.partitionBy(self.partition.column)
         writer.mode(mode).options(**options).parquet(self.path)
-        count = written.get["rows"]
-        log.info("Wrote %d rows to %s", count, self.path)
-        return count
+        row_count = written.get["rows"]
+        log.info("Wrote %d rows to %s", row_count, self.path)
+        return row_count
+
+    def _write_empty_partition(self, value: int | str) -> None:
+        nothing = small_frame(self.spark, [], self.schema).drop(self.partition.column)
+        nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition.column}={value}")

@@ -3,9 +3,10 @@
 Those that store something put it in ``lake_dir``, or in a new scratch lake.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.functions.measures import is_fraud
 from txnlake.operators.dedupe import first_per_key
@@ -21,12 +22,12 @@ from txnlake.schemas import FIELDS
 from txnlake.session import small_frame
 from txnlake.sources.csv_archive import export_name, path_of_uri
 from txnlake.sources.csv_files import SOURCE_PATH, read_csv
-from txnlake.sources.feeds import read_history, read_live, read_messages
+from txnlake.sources.feeds import live_table, message_table, read_history, read_live, read_messages
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
 from txnlake.streaming.consumer import CONSUMER, rows_read, start_bronze, start_silver
-from txnlake.streaming.replay import replay_live, replay_messages, streams_for
-from txnlake.streaming.runtime import Starter, Streams
+from txnlake.streaming.replay import consume_live, consume_messages, replay, streams_for
+from txnlake.streaming.runtime import Streams, start_copy
 
 
 def _raw_exports(spark: SparkSession, data_dir: str, lake_dir: str | None) -> DataFrame:
@@ -42,13 +43,6 @@ def _history_star(spark: SparkSession, data_dir: str) -> Star:
     return Star.unstored(silver, batch_facts(silver))
 
 
-def _copy_stream(source: Table, target: Table) -> Starter:
-    def start(streams: Streams) -> StreamingQuery:
-        return streams.append(f"copy_{target.path.rpartition('/')[2]}", streams.read(source), target)
-
-    return start
-
-
 def csv_scan(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Read the CSV exports as text under their raw column names, with the export that each row is from."""
     raw = _raw_exports(spark, data_dir, lake_dir)
@@ -267,9 +261,9 @@ def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_stream_source(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Record the messages exactly as a stream over the inbox receives them."""
-    lake = Lake(spark, lake_dir)
+    lake = Lake(spark, lake_dir, inbox=message_table(spark, data_dir))
     received = lake.table("steps/received_messages", lake.inbox.schema)
-    replay_messages(data_dir, lake, _copy_stream(lake.inbox, received))
+    streams_for(lake.inbox, lake).run_available(partial(start_copy, "received_messages", lake.inbox, received))
     return received.read()
 
 
@@ -277,34 +271,33 @@ def table_stream_source(spark: SparkSession, data_dir: str, lake_dir: str | None
     """Record the rows exactly as a stream over the growing bronze table receives them."""
     lake = Lake(spark, lake_dir)
     received = lake.table("steps/received_rows", lake.stream_bronze.schema)
-    replay_live(data_dir, lake, _copy_stream(lake.stream_bronze, received))
+    record = partial(start_copy, "received_rows", lake.stream_bronze, received)
+    replay(live_table(spark, data_dir), "arrival_id", lake.stream_bronze, lake, record, min_deliveries=2)
     return received.read()
 
 
 def stream_append_sink(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Count how often the bronze stream stored each message, across a restart."""
-    lake = replay_messages(data_dir, Lake(spark, lake_dir), start_bronze)
-    return lake.stream_bronze.read().groupBy(F.col("arrival_id").alias("message_id")).agg(F.count("*").alias("stored_rows"))
+    lake = Lake(spark, lake_dir)
+    replay(message_table(spark, data_dir), "message_id", lake.inbox, lake, start_bronze, min_deliveries=2)
+    return lake.stream_bronze.read().groupBy("arrival_id").count().toDF("message_id", "stored_rows")
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Show which arrival of each transaction the silver stream keeps."""
-    lake = replay_live(data_dir, Lake(spark, lake_dir), start_silver)
+    lake = consume_live(data_dir, Lake(spark, lake_dir), start_silver, order="arrival_id")
     return lake.stream_silver.read().select("trans_num", "arrival_id")
 
 
 def stream_chain(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Count the rows at each link of the live path."""
-    lake = replay_messages(data_dir, Lake(spark, lake_dir), *CONSUMER)
+    lake = consume_messages(data_dir, Lake(spark, lake_dir), *CONSUMER, order="message_id")
     links = {"inbox": lake.inbox, "stream_bronze": lake.stream_bronze, "stream_silver": lake.stream_silver}
     return control_totals(links).select("table_name", "row_count")
 
 
 def stream_available_now(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Run the bronze stream twice as a scheduled job: the first run takes the whole inbox, the second nothing."""
-    lake = Lake(spark, lake_dir)
-    messages = read_messages(spark, data_dir)
-    lake.inbox.append_batch(messages, 0)
-    streams = streams_for(messages, lake)
+    streams = Streams(Lake(spark, lake_dir, inbox=message_table(spark, data_dir)))
     runs = [(run_no, rows_read(*streams.run_available(start_bronze))) for run_no in (1, 2)]
     return small_frame(spark, runs, "run_no int, rows_read bigint")

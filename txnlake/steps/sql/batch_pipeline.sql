@@ -1,5 +1,6 @@
 WITH keyed AS (
-    SELECT *, dense_rank() OVER (ORDER BY cc_num) AS customer_key, dense_rank() OVER (ORDER BY merchant) AS merchant_key
+    SELECT *, coalesce(('0x' || md5(cc_num::VARCHAR)[:13])::BIGINT, 0) * 256 AS customer_key,
+           coalesce(('0x' || md5(merchant)[:13])::BIGINT, 0) * 256 AS merchant_key
     FROM csv_silver
 )
 SELECT trans_num, customer_key, merchant_key, strftime(trans_ts, '%Y%m%d')::INT AS date_key, trans_ts,

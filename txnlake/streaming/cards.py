@@ -1,6 +1,6 @@
 """What each card is doing right now. These streams accept events however late, so they use no watermark."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,22 +8,12 @@ from txnlake.functions.measures import fraud_txns, is_fraud, total_amount, txn_c
 from txnlake.functions.times import HOUR, MINUTE, duration, elapsed, seconds_between, time_slot
 from txnlake.operators.joins import join_on_values, sized_for_join
 from txnlake.operators.sessions import with_sessions
-from txnlake.plans.silver import with_trans_ts
-from txnlake.schemas import BIGINT, BOOLEAN, DOUBLE, INT, TEXT, TIMESTAMP, schema
+from txnlake.schemas import BIGINT, BOOLEAN, DOUBLE, TEXT, TIMESTAMP, schema
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table, by_hash_of, by_month_of
+from txnlake.streaming.event_log import CARD_SLOT, CardBatch, start_logged
 from txnlake.streaming.runtime import Streams
 
-_BY_CARD = by_hash_of("cc_num", buckets=8)
-
-# Over how many join keys one card's charges of one hour are spread.
-MATCH_SALTS = 16
-
-
-def _card_events(streams: Streams) -> DataFrame:
-    """Every delivery that names a card, a transaction and a valid time."""
-    return with_trans_ts(streams.read(streams.lake.stream_bronze)).dropna(subset=["cc_num", "trans_num", "trans_ts"])
-
 
 def card_totals_table(lake: Lake) -> Table:
     """A running profile per card."""
@@ -36,17 +26,17 @@ def card_totals_table(lake: Lake) -> Table:
         last_ts=TIMESTAMP,
         last_merchant=TEXT,
     )
-    return lake.table("live/card_totals", columns, _BY_CARD)
+    return lake.table("live/card_totals", columns, by_hash_of("cc_num", buckets=8))
 
 
-def start_card_totals(streams: Streams) -> StreamingQuery:
+def start_card_totals(streams: Streams, silver: Table | None = None) -> StreamingQuery:
     """Keep each card's profile over streaming silver current; a late event never displaces a newer one."""
-    latest = F.when(F.col("trans_ts").isNotNull(), F.struct("trans_ts", "arrival_id", "merchant"))
+    latest = F.max(F.when(F.col("trans_ts").isNotNull(), F.struct("trans_ts", "arrival_id", "merchant")))
     profiles = (
-        streams.read(streams.lake.stream_silver)
-        .where(F.col("cc_num").isNotNull())
+        streams.read(silver or streams.lake.stream_silver)
+        .dropna(subset="cc_num")
         .groupBy("cc_num")
-        .agg(txn_count(), fraud_txns(), total_amount(), F.min("trans_ts").alias("first_ts"), F.max(latest).alias("latest"))
+        .agg(txn_count(), fraud_txns(), total_amount(), F.min("trans_ts").alias("first_ts"), latest.alias("latest"))
         .withColumns({"last_ts": F.col("latest.trans_ts"), "last_merchant": F.col("latest.merchant")})
     )
     return streams.upsert("card_totals", profiles, card_totals_table(streams.lake), ["cc_num"])
@@ -66,29 +56,36 @@ def velocity_alerts_table(lake: Lake) -> Table:
 
 
 def start_velocity_alerts(
-    streams: Streams, min_txns: int = 3, length: str = "10 minutes", slide: str = "5 minutes"
+    streams: Streams, min_txns: int = 3, window_seconds: int = 10 * MINUTE, slide_seconds: int = 5 * MINUTE
 ) -> StreamingQuery:
     """Alert on cards with at least ``min_txns`` different transactions in one sliding window.
 
-    Ids and merchants are de-duplicated per window and then counted, so no state row holds a set that
-    a flood on one card could inflate.
+    Deliveries are cheap to count, so distinct ids and merchants are counted only in the few windows
+    that the batch touched and that have enough deliveries.
     """
-    windowed = _card_events(streams).withColumn("window", F.window("trans_ts", length, slide))
-    first_sightings = windowed.selectExpr(
-        "cc_num", "window", "stack(2, trans_num, NULL, NULL, merchant) AS (trans_num, merchant)"
-    ).dropDuplicates()
-    alerts = (
-        first_sightings.unionByName(windowed.select("cc_num", "window", "amt"), allowMissingColumns=True)
-        .groupBy("cc_num", "window")
-        .agg(
-            F.count("trans_num").alias("txn_count"),
-            F.count("merchant").alias("merchant_count"),
-            F.max("amt").alias("max_amount"),
+    keys = ["cc_num", "window_start", "window_end"]
+    window = F.window("trans_ts", f"{window_seconds} seconds", f"{slide_seconds} seconds")
+
+    def update(batch: CardBatch) -> None:
+        windowed = (
+            batch.with_earlier(batch.nearby_slots())
+            .withColumn("window", window)
+            .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
         )
-        .where(F.col("txn_count") >= min_txns)
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-    )
-    return streams.upsert("velocity_alerts", alerts, velocity_alerts_table(streams.lake), ["cc_num", "window_start"])
+        may_alert = (F.count("*") >= min_txns) & F.bool_or(batch.is_new())
+        busy = windowed.groupBy(*keys).agg(may_alert.alias("may_alert")).where("may_alert")
+        alerts = (
+            join_on_values(windowed, sized_for_join(busy), keys, "left_semi")
+            .groupBy(*keys)
+            .agg(
+                F.count_distinct("trans_num").alias("txn_count"),
+                F.count_distinct("merchant").alias("merchant_count"),
+                F.max("amt").alias("max_amount"),
+            )
+        )
+        velocity_alerts_table(streams.lake).upsert(alerts.where(F.col("txn_count") >= min_txns), keys)
+
+    return start_logged(streams, "velocity_alerts", window_seconds, ["merchant", "amt"], update)
 
 
 def card_sessions_table(lake: Lake) -> Table:
@@ -101,7 +98,7 @@ def card_sessions_table(lake: Lake) -> Table:
         max_amount=DOUBLE,
         has_fraud=BOOLEAN,
     )
-    return lake.table("live/card_sessions", columns, _BY_CARD)
+    return lake.table("live/card_sessions", columns, by_month_of("session_start"))
 
 
 def spending_sessions(events: DataFrame, gap_seconds: int) -> DataFrame:
@@ -122,20 +119,20 @@ def spending_sessions(events: DataFrame, gap_seconds: int) -> DataFrame:
 def start_card_sessions(streams: Streams, gap_seconds: int = 30 * MINUTE) -> StreamingQuery:
     """Keep the sessions current, merging two when a late event bridges them.
 
-    Without a watermark, Spark's session windows re-emit every session in every batch. Instead the
-    events are logged in a narrow table, and a batch replaces the sessions of only the cards it touches.
+    Without a watermark, Spark's session windows re-emit every session in every batch. Here a batch
+    rebuilds only the stored sessions that its events are close enough to extend.
     """
-    lake = streams.lake
-    columns = schema(cc_num=BIGINT, trans_num=TEXT, trans_ts=TIMESTAMP, amt=DOUBLE, is_fraud=INT)
-    event_log = lake.table("live/session_events", columns)
+    table = card_sessions_table(streams.lake)
+    slots = F.explode(F.sequence(*(time_slot(F.col(end), gap_seconds) for end in ("session_start", "session_end"))))
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        event_log.append_batch(batch, batch_id)
-        cards, _ = sized_for_join(batch.select("cc_num").distinct())
-        events = join_on_values(event_log.read(), cards, ["cc_num"], "left_semi")
-        card_sessions_table(lake).upsert(spending_sessions(events, gap_seconds), ["cc_num"])
+    def update(batch: CardBatch) -> None:
+        table.recover()
+        within_reach = join_on_values(table.read().withColumn("slot", slots), batch.nearby_slots(), CARD_SLOT)
+        reopened = within_reach.drop("slot").distinct()
+        events = batch.with_earlier(reopened.withColumn("slot", slots))
+        table.upsert(spending_sessions(events, gap_seconds), ["cc_num", "session_start"], obsolete=reopened)
 
-    return streams.each_batch("card_sessions", _card_events(streams).select(*columns.names), update)
+    return start_logged(streams, "card_sessions", gap_seconds, ["amt", "is_fraud"], update)
 
 
 def charges_after_fraud_table(lake: Lake) -> Table:
@@ -149,29 +146,30 @@ def charges_after_fraud_table(lake: Lake) -> Table:
 def start_charges_after_fraud(streams: Streams, within_seconds: int = HOUR) -> StreamingQuery:
     """Append each match of a fraud and a later charge once, whichever of the two arrives first.
 
-    A fraud only meets the charges of its own time slot and the next. The charges are salted and the
-    rare frauds are copied to every salt, so a busy card's current hour is shared between tasks.
+    A fraud meets only its card's charges of the same time slot and the next, and copies are merged
+    before they meet, so the work follows the number of matches.
     """
-    events = _card_events(streams)
-    slot = time_slot(F.col("trans_ts"), within_seconds)
-
-    def once_each(rows: DataFrame) -> DataFrame:
-        return rows.select("cc_num", "trans_num", "trans_ts").dropDuplicates()
-
-    charges = once_each(events).withColumns({"slot": slot, "salt": F.pmod(F.hash("trans_num"), F.lit(MATCH_SALTS))})
-    frauds = (
-        once_each(events.where(is_fraud()))
-        .withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(MATCH_SALTS - 1))))
-        .withColumnsRenamed({"trans_num": "fraud_trans_num", "trans_ts": "fraud_ts"})
-    )
     fraud_ts, trans_ts = F.col("fraud_ts"), F.col("trans_ts")
-    table = charges_after_fraud_table(streams.lake)
-    matches = (
-        frauds.join(charges, ["cc_num", "slot", "salt"])
-        .where("trans_num != fraud_trans_num")
-        .where(elapsed(fraud_ts, trans_ts).between(0, duration(within_seconds)))
-        .withColumn("gap_seconds", seconds_between(fraud_ts, trans_ts))
-        .select(*table.schema.names)
-    )
-    return streams.append("charges_after_fraud", matches, table)
+
+    def append(batch: CardBatch) -> None:
+        events = batch.with_earlier(batch.nearby_slots())
+        frauds = _once_each(events.where(is_fraud()), batch.is_new()).selectExpr(
+            "cc_num",
+            "explode(array(slot, slot + 1)) AS slot",
+            "trans_num AS fraud_trans_num",
+            "trans_ts AS fraud_ts",
+            "is_unseen AS fraud_is_unseen",
+        )
+        matches = (
+            join_on_values(_once_each(events, batch.is_new()), sized_for_join(frauds), CARD_SLOT)
+            .where("(is_unseen OR fraud_is_unseen) AND trans_num != fraud_trans_num")
+            .where(elapsed(fraud_ts, trans_ts).between(0, duration(within_seconds)))
+            .withColumn("gap_seconds", seconds_between(fraud_ts, trans_ts))
+        )
+        charges_after_fraud_table(streams.lake).append_batch(matches, batch.number)
+
+    return start_logged(streams, "charges_after_fraud", within_seconds, ["is_fraud"], append)
+
+
+def _once_each(events: DataFrame, is_new: Column) -> DataFrame:
+    return events.groupBy(*CARD_SLOT, "trans_num", "trans_ts").agg(F.bool_and(is_new).alias("is_unseen"))

@@ -5,11 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from txnlake.operators.dedupe import first_per_key
 from txnlake.plans.events import parse_messages
-from txnlake.plans.silver import keep_valid_amounts, with_event_columns, with_holder_age
-from txnlake.schemas import SILVER, STREAM_BRONZE, TIMESTAMP, schema
+from txnlake.plans.silver import keep_valid_amounts, with_event_columns, with_holder_age, with_trans_ts
+from txnlake.schemas import SILVER, STREAM_BRONZE, STREAM_SILVER
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
 from txnlake.streaming.dedupe import first_ever, with_copy_counts, without_recent_repeats
@@ -40,7 +41,8 @@ def start_bronze(streams: Streams, messages: DataFrame | None = None) -> Streami
 
 def start_silver(streams: Streams) -> StreamingQuery:
     """Append each transaction's first arrival to streaming silver, however old it is and whatever its amount."""
-    return _start_first_arrivals(streams, "silver", with_event_columns, streams.lake.stream_silver)
+    events = streams.read(streams.lake.stream_bronze)
+    return _start_first_arrivals(streams, "silver", events, streams.lake.stream_silver, with_event_columns)
 
 
 # Both streams of the consumer, upstream first.
@@ -52,19 +54,29 @@ def backfill_stream_silver(live: DataFrame, lake: Lake) -> int:
     return lake.stream_silver.overwrite(with_event_columns(first_per_key(live, ["trans_num"], ["arrival_id"])))
 
 
+def slim_silver_table(lake: Lake) -> Table:
+    """Streaming silver with only the columns that live totals need, and none about the holder."""
+    names = ("arrival_id", "trans_num", "trans_ts", "cc_num", "merchant", "category", "amt", "is_fraud")
+    return lake.table("silver_streaming/charges", StructType([STREAM_SILVER[name] for name in names]))
+
+
+def start_slim_silver(streams: Streams) -> StreamingQuery:
+    """Like :func:`start_silver`, but at a third of the width, for lakes that only keep live totals."""
+    table = slim_silver_table(streams.lake)
+    events = with_trans_ts(streams.read(streams.lake.stream_bronze)).select(*table.schema.names)
+    return _start_first_arrivals(streams, "slim_silver", events, table)
+
+
 def clean_silver_table(lake: Lake) -> Table:
     """Live transactions cleaned by the same rules as the history."""
-    columns = {column.name: column.dataType for column in SILVER}
-    return lake.table("silver_streaming/clean_transactions", schema(**columns, event_enqueued_ts=TIMESTAMP))
+    return lake.table("silver_streaming/clean_transactions", StructType([*SILVER, STREAM_BRONZE["event_enqueued_ts"]]))
 
 
 def start_clean_silver(streams: Streams) -> StreamingQuery:
     """Like :func:`start_silver`, but with the batch path's amount filter, birth date and age."""
-
-    def clean(first_rows: DataFrame) -> DataFrame:
-        return with_holder_age(with_event_columns(keep_valid_amounts(first_rows)))
-
-    return _start_first_arrivals(streams, "clean_silver", clean, clean_silver_table(streams.lake))
+    events = streams.read(streams.lake.stream_bronze)
+    rules = (keep_valid_amounts, with_event_columns, with_holder_age)
+    return _start_first_arrivals(streams, "clean_silver", events, clean_silver_table(streams.lake), *rules)
 
 
 def recently_unique_table(lake: Lake) -> Table:
@@ -75,18 +87,22 @@ def recently_unique_table(lake: Lake) -> Table:
 def start_bounded_dedupe(streams: Streams, memory: str = "1 hour") -> StreamingQuery:
     """De-duplicate with state that does not grow with the stream's age; the merge catches later repeats."""
     unique = without_recent_repeats(streams.read(streams.lake.stream_bronze), memory)
-    return streams.append("bounded_dedupe", unique, recently_unique_table(streams.lake))
+    return streams.append("bounded_dedupe", unique, recently_unique_table(streams.lake), stateful=True)
 
 
 def _start_first_arrivals(
-    streams: Streams, name: str, shape: Callable[[DataFrame], DataFrame], table: Table
+    streams: Streams, name: str, events: DataFrame, table: Table, *steps: Callable[[DataFrame], DataFrame]
 ) -> StreamingQuery:
+    """Append each id's first event to a table, after passing it through ``steps``."""
+
     def store(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             # The rows were stored before a failure, but the state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
-        else:
-            table.append_batch(shape(first_ever(batch)), batch_id)
+            return
+        rows = first_ever(batch)
+        for step in steps:
+            rows = step(rows)
+        table.append_batch(rows, batch_id)
 
-    arrivals = _counted(with_copy_counts(streams.read(streams.lake.stream_bronze)))
-    return streams.each_batch(name, arrivals, store, mode="update")
+    return streams.each_change(name, _counted(with_copy_counts(events)), store)

@@ -1,36 +1,41 @@
-"""A validating consumer that sets unusable messages aside instead of storing them as nulls."""
+"""A validating bronze stream that sets unusable messages aside instead of storing them as nulls."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from txnlake.plans.events import parse_messages
 from txnlake.quality.messages import with_rejection_reason
 from txnlake.schemas import BIGINT, BINARY, TEXT, TIMESTAMP, schema
+from txnlake.session import run_together
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
-from txnlake.streaming.consumer import start_bronze
 from txnlake.streaming.runtime import Streams
 
 
 def dead_letter_table(lake: Lake) -> Table:
     """Rejected messages, with their original bytes so that they can be fixed and sent again."""
-    return lake.table("quarantine/messages", schema(message_id=BIGINT, enqueued_time=TIMESTAMP, reason=TEXT, body=BINARY))
-
-
-def _judged(streams: Streams) -> DataFrame:
-    return with_rejection_reason(streams.read(streams.lake.inbox))
-
+    columns = schema(message_id=BIGINT, enqueued_time=TIMESTAMP, reason=TEXT, body=BINARY)
+    return lake.table("quarantine/messages", columns)
 
-def start_accepted(streams: Streams) -> StreamingQuery:
-    """Append the messages that pass validation to streaming bronze. It replaces the plain bronze stream."""
-    return start_bronze(streams, _judged(streams).where("reason IS NULL"))
 
+def start_validating_bronze(streams: Streams) -> StreamingQuery:
+    """Append each message either to streaming bronze or to the quarantine; use it in place of the plain stream.
 
-def start_rejected(streams: Streams) -> StreamingQuery:
-    """Append all other messages to the quarantine, once each even if the broker delivers them twice."""
-    table = dead_letter_table(streams.lake)
-    rejected = _judged(streams).where("reason IS NOT NULL").select(*table.schema.names)
-    return streams.append("dead_letters", rejected.dropDuplicates(["message_id"]), table)
+    A rejected message is stored once, even if the broker delivers it twice.
+    """
+    lake = streams.lake
+    quarantine = dead_letter_table(lake)
 
+    def sort_out(batch: DataFrame, batch_id: int) -> None:
+        judged = with_rejection_reason(batch)
+        accepted = parse_messages(judged.where("reason IS NULL"))
+        rejected = judged.where("reason IS NOT NULL").distinct().join(quarantine.read(), "message_id", "left_anti")
+        run_together(
+            lake.spark,
+            partial(lake.stream_bronze.append_batch, accepted, batch_id),
+            partial(quarantine.append_batch, rejected, batch_id),
+        )
 
-# Both streams apply the same rule to the same input, so every message lands in exactly one table.
-VALIDATING_CONSUMER = (start_accepted, start_rejected)
+    return streams.each_batch("validating_bronze", streams.read(lake.inbox), sort_out)

@@ -36,7 +36,7 @@ class Enrichment:
     def start(self, streams: Streams) -> StreamingQuery:
         """Append every event with its profiles; an unknown card or merchant has a count of 0."""
         enriched = (
-            streams.read(self.lake.stream_bronze)
+            streams.read(streams.lake.stream_bronze)
             .join(self.cards.read(), "cc_num", "left")
             .join(self.merchants.read(), "merchant", "left")
             .select(

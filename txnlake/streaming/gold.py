@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.plans.merge import unmerged
 from txnlake.plans.silver import first_arrivals
-from txnlake.plans.star import extend_dimensions, to_facts
+from txnlake.plans.star import extend_dimensions, member_facts, star_columns
 from txnlake.session import materialize
 from txnlake.streaming.runtime import Streams
 
@@ -19,8 +19,8 @@ def start_gold_merge(streams: Streams) -> StreamingQuery:
     lake = streams.lake
 
     def merge(batch: DataFrame, _: int) -> None:
-        new_transactions = materialize(unmerged(first_arrivals(batch), lake))
+        new_transactions = materialize(unmerged(star_columns(first_arrivals(batch)), lake))
         extend_dimensions(new_transactions, lake)
-        lake.facts.append(to_facts(new_transactions, lake, "left"))
+        lake.facts.append(member_facts(new_transactions, lake))
 
     return streams.each_batch("gold_merge", streams.read(lake.stream_bronze), merge)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.functions.measures import fraud_rate, fraud_totals, is_fraud
-from txnlake.functions.times import HOUR, duration, elapsed, hour_start
+from txnlake.functions.times import HOUR, duration, elapsed
 from txnlake.plans.silver import with_trans_ts
 from txnlake.schemas import BIGINT, DOUBLE, STREAM_BRONZE, TEXT, TIMESTAMP, schema
 from txnlake.sources.lake import Lake
@@ -34,10 +34,10 @@ def fraud_metrics_table(lake: Lake) -> Table:
     return lake.table("live/fraud_metrics", columns, by_month_of("window_start"))
 
 
-def start_fraud_metrics(streams: Streams) -> StreamingQuery:
+def start_fraud_metrics(streams: Streams, silver: Table | None = None) -> StreamingQuery:
     """Keep the totals of streaming silver current. No event is too late; the state is one row per total."""
     totals = (
-        streams.read(streams.lake.stream_silver)
+        streams.read(silver or streams.lake.stream_silver)
         .groupBy(F.window("trans_ts", "1 hour"), "category")
         .agg(*fraud_totals())
         .select("*", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), fraud_rate())
@@ -68,26 +68,26 @@ def _timed_events(streams: Streams) -> DataFrame:
 def start_closed_hours(streams: Streams) -> StreamingQuery:
     """Append each hour's counts once, when it has closed, and then forget the hour.
 
-    Streams cannot count distinct values, and a set of ids per hour would grow without limit. So ids
-    are de-duplicated first, spread by id, and the survivors are counted next to the deliveries.
+    Streams cannot count distinct values, and a set of ids per hour would grow without limit. So one
+    aggregation reduces each id's copies to a row, and a second counts those rows as their hour closes.
     """
-    on_time = (
+    counts = (
         _timed_events(streams)
         .where(_is_on_time())
-        .select(hour_start(F.col("trans_ts")).alias("window_start"), "state", "trans_num", "is_fraud")
-        # The watermark runs on the start of the hour, so it waits one hour more.
-        .withWatermark("window_start", f"{CLOSES_AFTER_HOURS + 1} hours")
+        .select("trans_ts", "state", "trans_num", "is_fraud")
+        .withWatermark("trans_ts", f"{CLOSES_AFTER_HOURS} hours")
+        .groupBy(F.window("trans_ts", "1 hour"), "state", "trans_num")
+        .agg(F.count("*").alias("copies"), F.bool_or(is_fraud()).alias("is_fraud"))
+        .groupBy("window", "state")
+        .agg(
+            F.sum("copies").alias("delivery_count"),
+            F.count("trans_num").alias("txn_count"),
+            F.count(F.when(F.col("is_fraud"), F.col("trans_num"))).alias("fraud_txns"),
+        )
+        .withColumn("window_start", F.col("window.start"))
     )
-    counts_as = F.explode(F.array_compact(F.array(F.lit("txn_count"), F.when(is_fraud(), "fraud_txns"))))
-    ids = (
-        on_time.select("window_start", "state", "trans_num", counts_as.alias("measure"))
-        .dropDuplicates(["window_start", "state", "trans_num", "measure"])
-        .select("window_start", "state", F.when(F.col("trans_num").isNotNull(), F.col("measure")).alias("measure"))
-    )
-    deliveries = on_time.select("window_start", "state", F.lit("delivery_count").alias("measure"))
-    measures = (F.count_if(F.col("measure") == name).alias(name) for name in ("delivery_count", "txn_count", "fraud_txns"))
-    counts = deliveries.unionByName(ids).groupBy("window_start", "state").agg(*measures)
-    return streams.append("closed_hours", counts, closed_hours_table(streams.lake))
+    table = closed_hours_table(streams.lake)
+    return streams.append("closed_hours", counts.select(*table.schema.names), table, stateful=True)
 
 
 def start_off_time(streams: Streams) -> StreamingQuery:

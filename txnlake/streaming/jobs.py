@@ -1,10 +1,12 @@
 """Streaming jobs over a data folder.
 
-Each job replays an archived feed through its streams, stopping and resuming them on the way, and
-returns the table they leave in ``lake_dir`` or in a new scratch lake.
+Each job runs its streams until they have taken all of a feed, and returns the table that they leave
+in ``lake_dir`` or in a new scratch lake. Run again on the same ``lake_dir``, the streams resume.
 """
 
+from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,46 +17,63 @@ from txnlake.plans.merge import merge_stream_silver
 from txnlake.plans.seeding import loaded_lake
 from txnlake.plans.star import Star
 from txnlake.session import small_frame
-from txnlake.sources.feeds import read_live, read_messages
+from txnlake.sources.feeds import live_table, message_table
 from txnlake.sources.lake import Lake
 from txnlake.streaming import archive, cards, consumer, dead_letters, hourly
 from txnlake.streaming.consumer import CONSUMER, start_bronze, start_silver
 from txnlake.streaming.enrich import Enrichment
 from txnlake.streaming.gold import start_gold_merge
 from txnlake.streaming.progress import log_progress, progress_table
-from txnlake.streaming.replay import in_deliveries, replay, replay_live, replay_messages, split_at, streams_for
-from txnlake.streaming.runtime import catch_up
+from txnlake.streaming.replay import (
+    consume_live,
+    consume_messages,
+    in_deliveries,
+    replay,
+    split_at,
+    streams_for,
+    undelivered,
+)
+from txnlake.streaming.runtime import catch_up, start_copy
+
+# How many batches the jobs that are about batches cut a feed into, at the least.
+SEVERAL_BATCHES = 3
+
+RESTART_AT = datetime(2024, 3, 20, tzinfo=UTC)
+SCHEDULE = (datetime(2024, 3, 10, tzinfo=UTC), datetime(2024, 3, 20, tzinfo=UTC))
 
 
 def stream_bronze(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Parse every broker message against the transaction schema and append it to streaming bronze."""
-    lake = replay_messages(data_dir, Lake(spark, lake_dir), start_bronze)
+    lake = consume_messages(data_dir, Lake(spark, lake_dir), start_bronze)
     return lake.stream_bronze.read().withColumnRenamed("arrival_id", "message_id")
 
 
 def stream_silver(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Append each live transaction's first arrival to streaming silver, with its time and name columns."""
-    return replay_live(data_dir, Lake(spark, lake_dir), start_silver).stream_silver.read()
+    return consume_live(data_dir, Lake(spark, lake_dir), start_silver, order="arrival_id").stream_silver.read()
 
 
 def stream_silver_full_clean(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Clean the live stream by exactly the rules of the batch path."""
-    lake = replay_live(data_dir, Lake(spark, lake_dir), consumer.start_clean_silver)
+    lake = consume_live(data_dir, Lake(spark, lake_dir), consumer.start_clean_silver, order="arrival_id")
     return consumer.clean_silver_table(lake).read()
 
 
 def stream_consumer(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Run the whole live path, from broker messages to streaming silver, as two chained streams."""
-    return replay_messages(data_dir, Lake(spark, lake_dir), *CONSUMER).stream_silver.read().drop("arrival_id")
+    lake = consume_messages(data_dir, Lake(spark, lake_dir), *CONSUMER, order="message_id")
+    return lake.stream_silver.read().drop("arrival_id")
 
 
-def stream_stop_resume(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_stop_resume(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, restart_at: datetime = RESTART_AT
+) -> DataFrame:
     """Stop the always-on consumer while traffic goes on, restart it, and account for every id's messages."""
     lake = Lake(spark, lake_dir)
-    messages = read_messages(spark, data_dir)
-    streams = streams_for(messages, lake)
+    feed = message_table(spark, data_dir)
+    streams = streams_for(feed, lake)
     bronze_after_run = []
-    for number, traffic in enumerate(split_at(messages, "enqueued_time", [datetime(2024, 3, 20, tzinfo=UTC)])):
+    for number, traffic in enumerate(split_at(feed.read(), "enqueued_time", [restart_at])):
         lake.inbox.append_batch(traffic, number)
         with streams.running(*CONSUMER) as queries:
             catch_up(queries)
@@ -65,25 +84,28 @@ def stream_stop_resume(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 
 def _rows_per_id(**tables: DataFrame) -> DataFrame:
-    first, *others = (rows.select("trans_num", F.lit(name).alias("source")) for name, rows in tables.items())
-    for other in others:
-        first = first.unionByName(other)
-    return first.groupBy("trans_num").agg(*(F.count_if(F.col("source") == name).alias(name) for name in tables))
+    ids = (rows.select("trans_num", F.lit(name).alias("source")) for name, rows in tables.items())
+    counts = (F.count_if(F.col("source") == name).alias(name) for name in tables)
+    return reduce(DataFrame.unionByName, ids).groupBy("trans_num").agg(*counts)
+
 
+def stream_scheduled_runs(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, schedule: tuple[datetime, ...] = SCHEDULE
+) -> DataFrame:
+    """Process the live feed in scheduled runs that each merge into gold and stop by themselves.
 
-def stream_scheduled_runs(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Process the live feed in three scheduled runs that each merge into gold and stop by themselves."""
+    A run finds what arrived before its time in ``schedule``, and one more run takes the rest.
+    """
     lake = loaded_lake(spark, data_dir, lake_dir)
-    live = read_live(spark, data_dir)
-    streams = streams_for(live, lake)
-    schedule = [datetime(2024, 3, 10, tzinfo=UTC), datetime(2024, 3, 20, tzinfo=UTC)]
+    feed = live_table(spark, data_dir)
+    streams = streams_for(feed, lake)
     runs = []
-    for run_no, traffic in enumerate(split_at(live, "event_enqueued_ts", schedule), start=1):
+    silver_rows = lake.stream_silver.read().count()
+    for run_no, traffic in enumerate(split_at(feed.read(), "event_enqueued_ts", schedule), start=1):
         lake.stream_bronze.append_batch(traffic, run_no)
-        silver_before = lake.stream_silver.read().count()
         (silver,) = streams.run_available(start_silver)
-        silver_added = lake.stream_silver.read().count() - silver_before
-        runs.append((run_no, consumer.rows_read(silver), silver_added, *merge_stream_silver(lake)))
+        silver_before, silver_rows = silver_rows, lake.stream_silver.read().count()
+        runs.append((run_no, consumer.rows_read(silver), silver_rows - silver_before, *merge_stream_silver(lake)))
     return small_frame(
         spark, runs, "run_no int, rows_read bigint, silver_added bigint, facts_added bigint, fact_rows bigint"
     )
@@ -92,11 +114,11 @@ def stream_scheduled_runs(spark: SparkSession, data_dir: str, lake_dir: str | No
 def replay_twice(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publish, consume and merge the same live feed twice, to show that a replay never counts double."""
     lake = loaded_lake(spark, data_dir, lake_dir)
-    live = read_live(spark, data_dir).withColumnRenamed("arrival_id", "row_id")
-    streams = streams_for(live, lake)
+    feed = live_table(spark, data_dir)
+    streams = streams_for(feed, lake)
     passes = []
     for number in (1, 2):
-        publish_events(live, lake)
+        publish_events(feed.read().withColumnRenamed("arrival_id", "row_id"), lake)
         streams.run_available(*CONSUMER)
         merged = merge_stream_silver(lake)
         bronze_rows, silver_rows = lake.stream_bronze.read().count(), lake.stream_silver.read().count()
@@ -108,22 +130,28 @@ def replay_twice(spark: SparkSession, data_dir: str, lake_dir: str | None = None
 
 def stream_dedupe_watermark(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """De-duplicate the live stream with bounded memory, remembering each id for at least an hour."""
-    lake = replay_live(data_dir, Lake(spark, lake_dir), consumer.start_bounded_dedupe, order="event_enqueued_ts")
+    lake = consume_live(data_dir, Lake(spark, lake_dir), consumer.start_bounded_dedupe, order="event_enqueued_ts")
     kept = consumer.recently_unique_table(lake).read()
     return kept.select("arrival_id", "trans_num", "event_enqueued_ts", "cc_num", "amt", "is_fraud")
 
 
 def stream_merge_to_gold(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Merge the live stream into the star schema continuously, and return the facts that it added."""
-    lake = loaded_lake(spark, data_dir, lake_dir)
-    from_history = lake.facts.read()
-    replay_live(data_dir, lake, start_gold_merge)
-    return Star.stored(lake).with_natural_keys().join(from_history, "trans_num", "left_anti").dropna(subset="trans_num")
+    """Merge the live stream into the star schema continuously, and return the facts that this run added.
+
+    The history is loaded before the first run only, since a reload would drop what the stream merged.
+    """
+    lake = Lake(spark, lake_dir)
+    if not lake.has_progress():
+        loaded_lake(spark, data_dir, lake.root)
+    before = lake.facts.read()
+    star = Star.stored(consume_live(data_dir, lake, start_gold_merge, order="arrival_id"))
+    added = star.facts.dropna(subset="trans_num").join(before, "trans_num", "left_anti")
+    return replace(star, facts=added).with_natural_keys()
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Validate broker messages as they arrive, and return those set aside with their reasons."""
-    lake = replay_messages(data_dir, Lake(spark, lake_dir), dead_letters.VALIDATING_CONSUMER)
+    lake = consume_messages(data_dir, Lake(spark, lake_dir), dead_letters.start_validating_bronze)
     return dead_letters.dead_letter_table(lake).read()
 
 
@@ -131,17 +159,19 @@ def stream_enrich(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
     """Attach to each live event what the history knows about its card and merchant."""
     enrichment = Enrichment(Lake(spark, lake_dir))
     enrichment.store_profiles(read_batch_facts(spark, data_dir))
-    replay_live(data_dir, enrichment.lake, enrichment.start)
+    consume_live(data_dir, enrichment.lake, enrichment.start)
     return enrichment.events.read()
 
 
 def stream_progress_log(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Log the rows, rate, backlog and remembered ids of each batch of the running consumer."""
     lake = Lake(spark, lake_dir)
-    messages = read_messages(spark, data_dir)
-    with streams_for(messages, lake).running(*CONSUMER) as queries:
-        for number, delivery in enumerate(in_deliveries(messages, "message_id")):
-            lake.inbox.append_batch(delivery, number)
+    feed = message_table(spark, data_dir)
+    streams = replace(streams_for(feed, lake), count_state_rows=True)
+    deliveries = in_deliveries(undelivered(feed, lake.inbox, "message_id"), "message_id", SEVERAL_BATCHES)
+    with streams.running(*CONSUMER) as queries:
+        for delivery in deliveries:
+            lake.inbox.append_batch(delivery, lake.inbox.next_batch_id())
             log_progress(queries, lake)
         catch_up(queries)
     log_progress(queries, lake)
@@ -150,49 +180,51 @@ def stream_progress_log(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 def stream_fraud_metrics(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Keep hourly fraud counts and amounts per category current over the silver stream."""
-    lake = replay_live(data_dir, Lake(spark, lake_dir), start_silver, hourly.start_fraud_metrics)
+    lake = Lake(spark, lake_dir)
+    metrics = partial(hourly.start_fraud_metrics, silver=consumer.slim_silver_table(lake))
+    consume_live(data_dir, lake, consumer.start_slim_silver, metrics, order="arrival_id")
     return hourly.fraud_metrics_table(lake).read()
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publish final hourly counts per state once each hour has closed, setting off-time events aside."""
     side_by_side = [hourly.start_closed_hours, hourly.start_off_time]
-    lake = replay_live(data_dir, Lake(spark, lake_dir), side_by_side, order="event_enqueued_ts")
+    lake = consume_live(data_dir, Lake(spark, lake_dir), side_by_side, order="event_enqueued_ts")
     return hourly.closed_hours_table(lake).read()
 
 
 def stream_card_totals(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Keep a running profile of every card: its totals, frauds and latest transaction."""
-    lake = replay_live(data_dir, Lake(spark, lake_dir), start_silver, cards.start_card_totals)
+    lake = Lake(spark, lake_dir)
+    totals = partial(cards.start_card_totals, silver=consumer.slim_silver_table(lake))
+    consume_live(data_dir, lake, consumer.start_slim_silver, totals, order="arrival_id")
     return cards.card_totals_table(lake).read()
 
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Alert on cards that make three or more transactions within a sliding ten-minute window."""
-    lake = replay_live(data_dir, Lake(spark, lake_dir), cards.start_velocity_alerts)
+    lake = consume_live(data_dir, Lake(spark, lake_dir), cards.start_velocity_alerts)
     return cards.velocity_alerts_table(lake).read()
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Group each card's live transactions into spending sessions that a pause of over 30 minutes ends."""
-    lake = replay_live(data_dir, Lake(spark, lake_dir), cards.start_card_sessions)
+    lake = consume_live(data_dir, Lake(spark, lake_dir), cards.start_card_sessions)
     return cards.card_sessions_table(lake).read()
 
 
 def stream_charges_after_fraud(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Match each fraudulent live event with the same card's other charges in the following hour."""
-    lake = replay_live(data_dir, Lake(spark, lake_dir), cards.start_charges_after_fraud)
+    lake = consume_live(data_dir, Lake(spark, lake_dir), cards.start_charges_after_fraud)
     return cards.charges_after_fraud_table(lake).read()
 
 
 def compact_stream_table(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the live feed into bronze, compact that into an archive, and return each archived date's totals."""
     lake = Lake(spark, lake_dir)
-    parsed = lake.table("inbox/parsed_events", lake.stream_bronze.schema)
-
-    def start_append(streams):
-        return streams.append("parsed_events", streams.read(parsed), lake.stream_bronze)
-
-    replay(read_live(spark, data_dir), "arrival_id", parsed, lake, start_append)
+    feed = live_table(spark, data_dir)
+    parsed = lake.table("inbox/parsed_events", feed.schema)
+    append = partial(start_copy, "parsed_events", parsed, lake.stream_bronze)
+    replay(feed, "arrival_id", parsed, lake, append, min_deliveries=SEVERAL_BATCHES)
     archive.compact_stream_bronze(lake)
     return archive.archive_contents(lake)

@@ -61,4 +61,4 @@ def log_progress(consumer: Sequence[StreamingQuery], lake: Lake) -> int:
                     sum(state.memoryUsedBytes for state in batch.stateOperators),
                 )
             )
-    return table.append(small_frame(lake.spark, entries, table.schema.toDDL())) if entries else 0
+    return table.append(small_frame(lake.spark, entries, table.schema)) if entries else 0

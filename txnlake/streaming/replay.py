@@ -1,70 +1,113 @@
-"""Replaying an archived feed through the live path, for backfills and trial runs."""
+"""Running streams over a stored feed: where it lies, or replayed in ordered deliveries."""
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.sources.feeds import read_live, read_messages
+from txnlake import settings
+from txnlake.sources.feeds import live_table, message_table
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
-from txnlake.streaming.runtime import Starter, Streams
+from txnlake.streaming.runtime import Stage, Streams
 
-DELIVERIES = "txnlake.replay.deliveries"
-DEFAULT_DELIVERIES = 2
+# The least of a feed that is worth a state partition, and the most that one should take.
+_MIN_PARTITION_BYTES = settings.MEGABYTE // 2
+_MAX_PARTITION_BYTES = 256 * settings.MEGABYTE
 
-# The fewest feed rows that are worth a state partition, and the most that one should take.
-_MIN_PARTITION_ROWS = 5_000
-_MAX_PARTITION_ROWS = 5_000_000
 
+def streams_for(feed: Table, lake: Lake) -> Streams:
+    """Streams whose state is partitioned to suit a feed's size."""
+    size = feed.size_bytes()
+    to_use_cores = min(lake.spark.sparkContext.defaultParallelism, size // _MIN_PARTITION_BYTES)
+    return Streams(lake, state_partitions=max(2, to_use_cores, math.ceil(size / _MAX_PARTITION_BYTES)))
 
-def streams_for(feed: DataFrame, lake: Lake) -> Streams:
-    """Streams whose state is partitioned to suit a feed of known size."""
-    rows = feed.count()
-    to_use_cores = min(lake.spark.sparkContext.defaultParallelism, rows // _MIN_PARTITION_ROWS)
-    return Streams(lake, state_partitions=max(2, to_use_cores, math.ceil(rows / _MAX_PARTITION_ROWS)))
 
+def consume_messages(data_dir: str, lake: Lake, *stages: Stage, order: str | None = None) -> Lake:
+    """Run streams on a data folder's messages, as the inbox; see :func:`consume_live`."""
+    feed = message_table(lake.spark, data_dir)
+    if order and _is_backlog(feed, lake.inbox, lake):
+        return replay(feed, order, lake.inbox, lake, *stages)
+    return _in_place(feed, Lake(lake.spark, lake.root, inbox=feed), stages, order)
 
-def split_at(feed: DataFrame, column: str, cuts: Sequence) -> list[DataFrame]:
-    """Split a feed on a non-null column; each of the ascending ``cuts`` starts a new part."""
-    position = F.col(column)
-    before = [F.lit(False), *(position < F.lit(cut) for cut in cuts), F.lit(True)]
-    return [feed.where(~before_start & before_end) for before_start, before_end in pairwise(before)]
 
+def consume_live(data_dir: str, lake: Lake, *stages: Stage, order: str | None = None) -> Lake:
+    """Run streams on a data folder's live events, as streaming bronze, and return the lake as they saw it.
 
-def in_deliveries(feed: DataFrame, order: str) -> list[DataFrame]:
-    """Split a feed into consecutive parts of equal span, as many as ``txnlake.replay.deliveries`` says."""
-    parts = int(feed.sparkSession.conf.get(DELIVERIES, str(DEFAULT_DELIVERIES)))
-    is_time = dict(feed.dtypes)[order] == "timestamp"
-    position = F.unix_micros(order) if is_time else F.col(order)
-    first, last = feed.agg(F.min(position), F.max(position)).first()
-    if first is None:
-        return [feed]
-    cuts = [F.lit(first + (last - first + 1) * part // parts) for part in range(1, parts)]
-    return split_at(feed, order, [F.timestamp_micros(cut) for cut in cuts] if is_time else cuts)
+    A later call resumes, and takes only the files that the feed has gained. A feed's files may hold
+    rows in any order. So streams that need an ``order`` get all new files in one batch, unless those
+    are a backlog too large for that, which is replayed.
+    """
+    feed = live_table(lake.spark, data_dir)
+    if order and _is_backlog(feed, lake.stream_bronze, lake):
+        return replay(feed, order, lake.stream_bronze, lake, *stages)
+    return _in_place(feed, Lake(lake.spark, lake.root, stream_bronze=feed), stages, order)
 
 
-def replay(feed: DataFrame, order: str, into: Table, lake: Lake, *stages: Starter | Sequence[Starter]) -> None:
-    """Deliver a feed to a table in ``order``, and run the streams after each delivery.
+def replay(feed: Table, order: str, into: Table, lake: Lake, *stages: Stage, min_deliveries: int = 1) -> Lake:
+    """Deliver a feed to a table in ``order``, a batch's worth at a time, and run the streams after each delivery.
 
-    The streams stop in between and resume from their saved progress, as does the replay itself when
-    it is run again.
+    The streams stop in between and resume from their saved progress. The replay itself resumes after
+    the last row that it delivered.
     """
     streams = streams_for(feed, lake)
-    for number, delivery in enumerate(in_deliveries(feed, order)):
-        into.append_batch(delivery, number)
+    parts = max(min_deliveries, math.ceil(feed.size_bytes() / _batch_bytes(lake.spark)))
+    for delivery in in_deliveries(undelivered(feed, into, order), order, parts):
+        into.append_batch(delivery, into.next_batch_id())
         streams.run_available(*stages)
+    return lake
 
 
-def replay_messages(data_dir: str, lake: Lake, *stages: Starter | Sequence[Starter]) -> Lake:
-    """Replay a data folder's broker messages into the lake's inbox."""
-    replay(read_messages(lake.spark, data_dir), "message_id", lake.inbox, lake, *stages)
-    return lake
+def undelivered(feed: Table, into: Table, order: str) -> DataFrame:
+    """The rows of a feed that come after those already delivered, in a non-null column that may have ties."""
+    rows = feed.read()
+    last = into.read().agg(F.max(_position(rows, order))).first()[0] if into.exists() else None
+    if last is None:
+        return rows
+    boundary = _literal(rows, order, last)
+    tied = rows.where(F.col(order) == boundary).exceptAll(into.read().where(F.col(order) == boundary))
+    return rows.where(F.col(order) > boundary).unionByName(tied)
+
+
+def in_deliveries(rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
+    """Split rows into at most ``parts`` consecutive parts of about equal size."""
+    shares = [part / parts for part in range(parts)]
+    starts = rows.agg(F.percentile_approx(_position(rows, order), shares)).first()[0] or []
+    return split_at(rows, order, [_literal(rows, order, start) for start in sorted(set(starts))[1:]])
+
+
+def split_at(rows: DataFrame, column: str, cuts: Sequence) -> list[DataFrame]:
+    """Split rows on a non-null column; each of the ascending ``cuts`` starts a new part."""
+    before = [F.lit(False), *(F.col(column) < F.lit(cut) for cut in cuts), F.lit(True)]
+    return [rows.where(~before_start & before_end) for before_start, before_end in pairwise(before)]
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return settings.BATCH_BYTES_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
 
 
-def replay_live(data_dir: str, lake: Lake, *stages: Starter | Sequence[Starter], order: str = "arrival_id") -> Lake:
-    """Replay a data folder's parsed live events into the lake's streaming bronze table."""
-    replay(read_live(lake.spark, data_dir), order, lake.stream_bronze, lake, *stages)
+def _is_backlog(feed: Table, replayed: Table, lake: Lake) -> bool:
+    """Saved progress names files, so streams must go on reading from where they began."""
+    return replayed.exists() or (feed.size_bytes() > _batch_bytes(lake.spark) and not lake.has_progress())
+
+
+def _in_place(feed: Table, lake: Lake, stages: Sequence[Stage], order: str | None) -> Lake:
+    limit = {} if order else {"maxBytesPerTrigger": str(_batch_bytes(lake.spark))}
+    replace(streams_for(feed, lake), source_options=limit).run_available(*stages)
     return lake
+
+
+def _is_time(rows: DataFrame, column: str) -> bool:
+    return dict(rows.dtypes)[column] == "timestamp"
+
+
+def _position(rows: DataFrame, order: str) -> Column:
+    """Times travel through Python as microseconds, which no time zone can shift."""
+    return F.unix_micros(order) if _is_time(rows, order) else F.col(order)
+
+
+def _literal(rows: DataFrame, order: str, position: int) -> Column:
+    return F.timestamp_micros(F.lit(position)) if _is_time(rows, order) else F.lit(position)

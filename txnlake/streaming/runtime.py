@@ -17,6 +17,9 @@ from txnlake.sources.table import Table
 
 Starter = Callable[["Streams"], StreamingQuery]
 
+# One stream, or several that run side by side.
+Stage = Starter | Sequence[Starter]
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # State that remembers every transaction does not fit on the heap, so it is kept in RocksDB.
@@ -24,6 +27,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 # On a mounted file system the default manager starts several processes for each file that it renames.
 _MOUNTED_DEFAULTS = {
@@ -39,37 +43,40 @@ class Streams:
 
     ``trigger`` holds the arguments of ``DataStreamWriter.trigger``, and ``source_options`` those of the
     file source, such as ``maxBytesPerTrigger``. ``state_partitions`` overrides the session's shuffle
-    partitions; a stream keeps the number that it first started with.
+    partitions for streams with state, which keep the number that they first started with.
+    ``count_state_rows`` reports the size of that state in their progress, at one more lookup per write.
     """
 
     lake: Lake
     trigger: dict = field(default_factory=lambda: {"processingTime": "0 seconds"})
     state_partitions: int | None = None
+    count_state_rows: bool = False
     source_options: dict[str, str] = field(default_factory=dict)
 
     def read(self, table: Table) -> DataFrame:
         """Stream one of the lake's tables."""
         return table.read_stream(**self.source_options)
 
-    def append(self, name: str, stream: DataFrame, table: Table) -> StreamingQuery:
+    def append(self, name: str, stream: DataFrame, table: Table, stateful: bool = False) -> StreamingQuery:
         """Append a stream to a table exactly once. The table must have no other writer, ever."""
-        return self._start(name, stream.writeStream.format("parquet").option("path", table.path))
+        return self._start(name, stream.writeStream.format("parquet").option("path", table.path), stateful)
 
-    def each_batch(
-        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def each_batch(self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Pass each batch and its number to ``handle``, which must tolerate seeing the last one again."""
-        return self._start(name, stream.writeStream.outputMode(mode).foreachBatch(handle))
+        return self._start(name, stream.writeStream.foreachBatch(handle), stateful=False)
+
+    def each_change(self, name: str, totals: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Like :meth:`each_batch`, but with the rows of a streaming aggregate that each batch changed."""
+        return self._start(name, totals.writeStream.outputMode("update").foreachBatch(handle), stateful=True)
 
     def upsert(self, name: str, totals: DataFrame, table: Table, keys: Sequence[str]) -> StreamingQuery:
-        """Keep a table equal to a streaming aggregate by upserting the rows that each batch changed."""
-        return self.each_batch(name, totals, lambda changed, _: table.upsert(changed, keys), mode="update")
+        """Keep a table equal to a streaming aggregate."""
+        return self.each_change(name, totals, lambda changed, _: table.upsert(changed, keys))
 
-    def run_available(self, *stages: Starter | Sequence[Starter]) -> list[StreamingQuery]:
+    def run_available(self, *stages: Stage) -> list[StreamingQuery]:
         """Process what has arrived and stop; return the finished queries.
 
-        Stages run one after the other, so that each sees the output of the one before. The streams
-        within a stage run side by side.
+        Stages run one after the other, so that each sees the output of the one before.
         """
         once = replace(self, trigger={"availableNow": True})
         started: list[StreamingQuery] = []
@@ -94,12 +101,20 @@ class Streams:
         finally:
             stop_streams(started)
 
-    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        spark = self.lake.spark
-        defaults = _STATE_DEFAULTS | (_MOUNTED_DEFAULTS if self.lake.root.startswith("file:") else {})
-        overrides = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with _settings(spark, defaults, overrides):
-            return writer.trigger(**self.trigger).start(checkpointLocation=self.lake.path(f"progress/{name}"))
+    def _start(self, name: str, writer: DataStreamWriter, stateful: bool) -> StreamingQuery:
+        defaults = _STATE_DEFAULTS | {_COUNT_STATE_ROWS: str(self.count_state_rows).lower()}
+        if self.lake.root.startswith("file:"):
+            defaults |= _MOUNTED_DEFAULTS
+        overrides = {}
+        if stateful and self.state_partitions:
+            overrides["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _settings(self.lake.spark, defaults, overrides):
+            return writer.trigger(**self.trigger).start(checkpointLocation=self.lake.progress_dir(name))
+
+
+def start_copy(name: str, source: Table, target: Table, streams: Streams) -> StreamingQuery:
+    """Append the rows of one table to another, unchanged, as they come."""
+    return streams.append(name, streams.read(source), target)
 
 
 def catch_up(queries: Iterable[StreamingQuery]) -> None:
