@@ -1,14 +1,18 @@
-"""Cells of CSV lines: splitting them, counting them and reading numbers from them."""
+"""Cells of CSV lines: splitting them, counting them, reading values from them and inferring their types."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from txnlake.schemas import DOUBLE, TEXT
+from txnlake.functions.times import iso_date, utc_timestamp
+from txnlake.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, TIMESTAMP
 
 # Double quotes may enclose a cell, and inside them two stand for one. Blanks belong to the cell.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# The types that a column can be inferred to have, narrowest first.
+INFERRED_TYPES = (INT, BIGINT, DOUBLE, DATE, TIMESTAMP)
+
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 _CELL_START = r"(?<![^,])"
@@ -43,4 +47,37 @@ def typed_cell(cell: Column, kind: DataType) -> Column:
     """Read a cell as ``kind``. Text such as ``$12.5``, ``12,5``, ``1f`` or ``NaN`` is no number."""
     if kind == TEXT:
         return cell
+    if kind == DATE:
+        return iso_date(cell)
+    if kind == TIMESTAMP:
+        return utc_timestamp(cell)
     return F.when(cell.rlike(_DECIMAL if kind == DOUBLE else _INTEGER), cell.try_cast(kind.simpleString()))
+
+
+def inferred_type(cell: Column) -> Column:
+    """An aggregate that names the narrowest type that fits all non-null cells, or ``string``."""
+    fits_all = F.bit_and(_fitting_types(cell))
+    names = (F.when(fits_all.bitwiseAND(_bits(kind)) != 0, kind.simpleString()) for kind in INFERRED_TYPES)
+    return F.coalesce(*names, F.lit(TEXT.simpleString()))
+
+
+def _bits(*kinds: DataType) -> int:
+    return sum(1 << INFERRED_TYPES.index(kind) for kind in kinds)
+
+
+def _fitting_types(cell: Column) -> Column:
+    """The types that a cell fits, as bits. A cast that fails is slow, so each is tried only where it should work."""
+    whole = cell.try_cast("bigint")
+    as_integer = (
+        F.when(whole.between(-(2**31), 2**31 - 1), _bits(INT, BIGINT, DOUBLE))
+        .when(whole.isNotNull(), _bits(BIGINT, DOUBLE))
+        .otherwise(_bits(DOUBLE))
+    )
+    as_time = F.when(F.length(cell) == len("yyyy-MM-dd"), _bits(DATE, TIMESTAMP)).otherwise(_bits(TIMESTAMP))
+    return (
+        F.when(F.ascii(cell) > ord("9"), 0)
+        .when(cell.rlike(_INTEGER), as_integer)
+        .when(cell.rlike(_DECIMAL), _bits(DOUBLE))
+        .when(utc_timestamp(cell).isNotNull(), as_time)
+        .when(cell.isNotNull(), 0)
+    )

@@ -1,5 +1,7 @@
 """The JSON bodies of broker messages: writing them, parsing them and inspecting their value types."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,36 +53,36 @@ def payload_fields(parsed: Column, text: Column) -> list[Column]:
 
 
 def payload_entries(text: Column) -> Column:
-    """List a body's top-level entries as ``(name, json_type, scalar)``; null unless it is a JSON object.
+    """List a body's top-level entries, for the ``entry_`` functions to read; null unless it is a JSON object.
 
-    ``scalar`` is the text of a string or a number. Of a repeated key only the last entry is
-    listed. Reading values as text hides whether they were quoted, so each string first gets
-    a mark, which also keeps a body from imitating the unmarked element that follows it.
+    Of a repeated key only the last entry is listed. Reading values as text hides whether they were
+    quoted, so each string first gets a mark, which also keeps a body from imitating the unmarked
+    element that follows it.
     """
     marked = F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1')
-    elements = F.from_json(F.concat(F.lit("["), marked, F.lit(',{"end":1}]')), "array<map<string,string>>", _STRICT_JSON)
+    listed = F.concat(F.lit("["), marked, F.lit(',{"end":1}]'))
 
     def entries_if_complete(parsed: Column) -> Column:
         return F.when(F.get(parsed, 1)["end"].isNotNull(), F.map_entries(F.get(parsed, 0)))
 
-    return F.transform(_once(_once(elements, entries_if_complete), _last_per_key), _describe)
+    elements = F.from_json(listed, "array<map<string,string>>", _STRICT_JSON)
+    return _once(_once(elements, entries_if_complete), _last_per_key)
 
 
-def _once(value: Column, use) -> Column:
-    """Evaluate ``value`` a single time, however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
+def entry_name(entry: Column) -> Column:
+    """An entry's unescaped key."""
+    return _unmarked(entry["key"])
 
 
-def _last_per_key(entries: Column) -> Column:
-    keys = entries["key"]
-    return F.when(F.size(F.array_distinct(keys)) == F.size(entries), entries).otherwise(
-        F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(entries)), entry["key"]))
-    )
+def entry_text(entry: Column) -> Column:
+    """The text of an entry's string or number."""
+    return _unmarked(entry["value"])
 
 
-def _describe(entry: Column) -> Column:
+def entry_type(entry: Column) -> Column:
+    """The JSON type of an entry's value. A number is an ``integer`` if it has no point or exponent."""
     value = entry["value"]
-    json_type = (
+    return (
         F.when(value.isNull(), "null")
         .when(value.startswith(_STRING_MARK), "string")
         .when(value.startswith("{"), "object")
@@ -89,7 +91,18 @@ def _describe(entry: Column) -> Column:
         .when(value.rlike(r"\A-?\d+\z"), "integer")
         .otherwise("decimal")
     )
-    return F.struct(_unmarked(entry["key"]).alias("name"), json_type.alias("json_type"), _unmarked(value).alias("scalar"))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` a single time, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _last_per_key(entries: Column) -> Column:
+    keys = entries["key"]
+    return F.when(F.size(F.array_distinct(keys)) == F.size(entries), entries).otherwise(
+        F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(entries)), entry["key"]))
+    )
 
 
 def _unmarked(text: Column) -> Column:

@@ -6,9 +6,9 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.functions.csv_cells import cell_count, has_unclosed_quote, typed_cell
+from txnlake.functions.csv_cells import cell_count, has_unclosed_quote, inferred_type, typed_cell
 from txnlake.functions.measures import has_valid_amount
-from txnlake.functions.times import iso_date, utc_timestamp
+from txnlake.functions.times import utc_timestamp
 from txnlake.plans.bronze import INDEX_COLUMNS, UNSAFE_IN_NAMES
 from txnlake.schemas import BIGINT, DOUBLE, FIELDS, INT, fields_of
 from txnlake.session import materialize, run_together
@@ -17,23 +17,15 @@ from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
 
 
-def describe_columns(lines: DataFrame) -> DataFrame:
+def describe_columns(archive: Table) -> DataFrame:
     """For each file's columns, the raw name, the stored name and the narrowest type that fits all cells."""
-    headers, width = archived_headers(lines)
-    cell = F.col("cell")
-    readings = {
-        "int": typed_cell(cell, INT),
-        "bigint": typed_cell(cell, BIGINT),
-        "double": typed_cell(cell, DOUBLE),
-        "date": F.when(F.length(cell) == len("yyyy-MM-dd"), iso_date(cell)),
-        "timestamp": utc_timestamp(cell),
-    }
-    fits = (
-        data_lines(lines, headers.drop("names"), width)
-        .select("file_name", F.posexplode("cells").alias("position", "cell"))
-        .where(cell.isNotNull())
-        .groupBy("file_name", "position")
-        .agg(F.count("*").alias("filled_cells"), *(F.every(value.isNotNull()).alias(kind) for kind, value in readings.items()))
+    headers, width = archived_headers(archive.read())
+    # Spark would guard a plain explode with a filter that parses the line again for each of its cells.
+    cells = data_lines(archive, headers.drop("names"), width).select(
+        "file_name", F.posexplode_outer("cells").alias("position", "cell")
+    )
+    fits = cells.groupBy("file_name", "position").agg(
+        F.count("cell").alias("filled_cells"), inferred_type(F.col("cell")).alias("inferred_type")
     )
     name = F.col("raw_name")
     return (
@@ -45,18 +37,18 @@ def describe_columns(lines: DataFrame) -> DataFrame:
             name,
             F.when(~name.isin(*INDEX_COLUMNS), F.regexp_replace(name, UNSAFE_IN_NAMES, "_")).alias("stored_name"),
             F.zeroifnull("filled_cells").alias("filled_cells"),
-            F.coalesce(*(F.when(F.col(kind), kind) for kind in readings), F.lit("string")).alias("inferred_type"),
+            F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
         )
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def judge_lines(archive: Table) -> DataFrame:
     """Give every data line its 22 typed fields and the first ``reason`` to reject it, null if it is fine."""
-    headers, width = archived_headers(lines)
+    headers, width = archived_headers(archive.read())
     positions = ", ".join(f"CAST(array_position(names, '{name}') AS int) - 1 AS {name}" for name in FIELDS)
     layouts = headers.selectExpr("file_name", "header_id", "size(names) AS header_cells", f"struct({positions}) AS at")
-    text = data_lines(lines, layouts, width).selectExpr(
-        *lines.columns, "header_cells", *(f"get(cells, at.{name}) AS {name}" for name in FIELDS)
+    text = data_lines(archive, layouts, width).selectExpr(
+        *archive.schema.names, "header_cells", *(f"get(cells, at.{name}) AS {name}" for name in FIELDS)
     )
     numbers = {name: typed_cell(F.col(name), FIELDS[name]) for name in fields_of(INT, BIGINT, DOUBLE)}
     unreadable = reduce(or_, (F.col(name).isNotNull() & number.isNull() for name, number in numbers.items()))
@@ -77,10 +69,10 @@ def quarantine_table(lake: Lake) -> Table:
     return lake.table("quarantine/csv_lines")
 
 
-def load_valid_lines(lines: DataFrame, lake: Lake) -> None:
+def load_valid_lines(archive: Table, lake: Lake) -> None:
     """Replace bronze with the acceptable lines and the quarantine with the others, parsing each once."""
     rejected = F.col("reason").isNotNull()
-    judged = materialize(judge_lines(lines).withColumn("line_text", F.when(rejected, F.col("line_text"))))
+    judged = materialize(judge_lines(archive).withColumn("line_text", F.when(rejected, F.col("line_text"))))
     run_together(
         lake.spark,
         partial(lake.bronze.overwrite, judged.where(~rejected).select(*FIELDS)),

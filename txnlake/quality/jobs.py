@@ -7,19 +7,19 @@ from txnlake.plans.facts import read_batch_facts, read_silver
 from txnlake.plans.seeding import merged_lake
 from txnlake.plans.star import Star
 from txnlake.quality import accounting, csv_checks, messages, profiles, star_checks, timing
-from txnlake.sources.feeds import read_all_transactions, read_csv_lines, read_history, read_live, read_messages
+from txnlake.sources.feeds import csv_line_table, read_all_transactions, read_history, read_live, read_messages
 from txnlake.sources.lake import Lake
 
 
 def csv_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each CSV file's columns as read: raw name, stored name and inferred type."""
-    return csv_checks.describe_columns(read_csv_lines(spark, data_dir))
+    return csv_checks.describe_columns(csv_line_table(spark, data_dir))
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Load the valid CSV lines into bronze, and return the others with their origin and a reason."""
     lake = Lake(spark, lake_dir)
-    csv_checks.load_valid_lines(read_csv_lines(spark, data_dir), lake)
+    csv_checks.load_valid_lines(csv_line_table(spark, data_dir), lake)
     return csv_checks.quarantine_table(lake).read()
 
 

@@ -3,51 +3,57 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.functions.payloads import body_text, payload_entries
+from txnlake.functions.payloads import body_text, entry_name, entry_text, entry_type, payload_entries
 from txnlake.schemas import BIGINT, DOUBLE, FIELDS, INT, TEXT, fields_of
 
+# For each type, the spellings of a value that certainly fit it.
+_SAFE_VALUES = {
+    TEXT: r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"',
+    DOUBLE: r"-?(?:0|[1-9]\d{0,19})(?:\.\d{1,20})?|NaN",
+    BIGINT: r"-?(?:0|[1-8]\d{0,18}|9\d{0,17})",
+    INT: r"-?(?:0|[1-9]\d{0,8})",
+}
 
-def _has_wrong_type(entry: Column) -> Column:
-    name, json_type = entry["name"], entry["json_type"]
 
-    def is_integer_of(sql_type: str) -> Column:
-        return (json_type == "integer") & entry["scalar"].try_cast(sql_type).isNotNull()
+def is_plainly_usable(text: Column) -> Column:
+    """Whether a body is a flat object of safe values, with an id.
 
-    fits = (
-        F.when(name.isin(fields_of(TEXT)), json_type == "string")
-        .when(name.isin(fields_of(DOUBLE)), json_type.isin("integer", "decimal"))
-        .when(name.isin(fields_of(BIGINT)), is_integer_of("bigint"))
-        .when(name.isin(fields_of(INT)), is_integer_of("int"))
-        .otherwise(True)
-    )
-    return (json_type != "null") & ~fits
+    Nearly all traffic is, and one pattern clears it many times faster than inspecting its entries.
+    False says nothing about a body.
+    """
+    known = (rf'"(?:{"|".join(fields_of(kind))})": ?(?:{value}|null)' for kind, value in _SAFE_VALUES.items())
+    extra = rf'"(?!(?:{"|".join(FIELDS)})")[\w :]*+": ?(?:{_SAFE_VALUES[TEXT]}|{_SAFE_VALUES[DOUBLE]}|null)'
+    flat_object = rf'\A\{{(?:(?:{"|".join([*known, extra])})(?:, ?(?=")|(?=\}})))++\}}\z'
+    return text.rlike(flat_object) & text.contains('"trans_num":') & ~text.rlike('"trans_num": ?(?:null|"")')
 
 
-def _is_id(entry: Column) -> Column:
-    return (entry["name"] == "trans_num") & (entry["json_type"] == "string") & (entry["scalar"] != "")
+def fault_of(body: Column) -> Column:
+    """The first reason why a body is unusable, null if it is fine. Unknown keys are no fault."""
+
+    def of_entries(entries: Column) -> Column:
+        return (
+            F.when(body.isNull() | (F.length(body) == 0), "empty")
+            .when(entries.isNull(), "not_an_object")
+            .when(F.exists(entries, _has_wrong_type), "wrong_type")
+            .when(~F.exists(entries, _is_id), "no_id")
+        )
+
+    return F.transform(F.array(payload_entries(body_text(body))), of_entries)[0]
 
 
 def with_rejection_reason(messages: DataFrame) -> DataFrame:
-    """Add the first ``reason`` why a message is unusable, null if it is fine. Unknown keys are no fault."""
-    body, entries = F.col("body"), F.col("entries")
-    reason = (
-        F.when(body.isNull() | (F.length(body) == 0), "empty")
-        .when(entries.isNull(), "not_an_object")
-        .when(F.exists(entries, _has_wrong_type), "wrong_type")
-        .when(~F.exists(entries, _is_id), "no_id")
-    )
-    # Exploding one element stops Spark from copying the parsing into every filter on the reason.
-    once = F.explode(F.array(reason))
-    return messages.withColumn("entries", payload_entries(body_text(body))).select(*messages.columns, once.alias("reason"))
+    """Add the ``reason`` to set a message aside, null if there is none."""
+    body = F.col("body")
+    return messages.withColumn("reason", F.when(is_plainly_usable(body_text(body)), None).otherwise(fault_of(body)))
 
 
 def field_census(messages: DataFrame) -> DataFrame:
     """Count the messages that carry each top-level key with each type of value, and say when they came."""
-    entries = F.inline(payload_entries(body_text(F.col("body"))))
+    entry = F.col("entry")
     return (
-        messages.dropDuplicates(["message_id"])
-        .select("enqueued_time", entries)
-        .groupBy(F.col("name").alias("field_name"), "json_type")
+        messages.distinct()
+        .select("enqueued_time", F.explode(payload_entries(body_text(F.col("body")))).alias("entry"))
+        .groupBy(entry_name(entry).alias("field_name"), entry_type(entry).alias("json_type"))
         .agg(
             F.count("*").alias("message_count"),
             F.min("enqueued_time").alias("first_seen"),
@@ -55,3 +61,23 @@ def field_census(messages: DataFrame) -> DataFrame:
         )
         .withColumn("in_schema", F.col("field_name").isin(*FIELDS))
     )
+
+
+def _has_wrong_type(entry: Column) -> Column:
+    name, json_type = entry_name(entry), entry_type(entry)
+
+    def is_integer_of(sql_type: str) -> Column:
+        return (json_type == "integer") & entry_text(entry).try_cast(sql_type).isNotNull()
+
+    fits = (
+        F.when(name.isin(fields_of(TEXT)), json_type == "string")
+        .when(name.isin(fields_of(DOUBLE)), json_type.isin("integer", "decimal"))
+        .when(name.isin(fields_of(BIGINT)), is_integer_of("bigint"))
+        .when(name.isin(fields_of(INT)), is_integer_of("int"))
+        .otherwise(True)
+    )
+    return (json_type != "null") & ~fits
+
+
+def _is_id(entry: Column) -> Column:
+    return (entry_name(entry) == "trans_num") & (entry_type(entry) == "string") & (entry_text(entry) != "")

@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.operators.joins import sized_for_join
+from txnlake.operators.parallelism import spread_for_parsing
+from txnlake.settings import MEGABYTE
 from txnlake.sources.csv_files import split_headers, with_cells
+from txnlake.sources.table import Table
 
-PART_BYTES = 64 * 1024 * 1024
+PART_BYTES = 32 * MEGABYTE
 
 
 def _non_empty(lines: DataFrame) -> DataFrame:
@@ -34,10 +37,11 @@ def archived_headers(lines: DataFrame) -> tuple[DataFrame, int]:
     )
 
 
-def data_lines(lines: DataFrame, headers: DataFrame, width: int) -> DataFrame:
+def data_lines(archive: Table, headers: DataFrame, width: int) -> DataFrame:
     """The lines after each header, with their first ``width`` ``cells`` and their file's row of ``headers``."""
-    per_file = sized_for_join(headers)
-    return with_cells(_non_empty(lines).join(per_file, "file_name").where("line_id != header_id"), "line_text", width)
+    lines = spread_for_parsing(_non_empty(archive.read()), archive.size_bytes())
+    after_header = lines.join(sized_for_join(headers), "file_name").where("line_id != header_id")
+    return with_cells(after_header, "line_text", width)
 
 
 def restore_files(lines: DataFrame, folder: str, part_bytes: int = PART_BYTES) -> None:

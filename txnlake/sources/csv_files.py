@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from txnlake.functions.csv_cells import DIALECT, cell_columns, cell_count, cell_schema
+from txnlake.functions.csv_cells import DIALECT, cell_columns, cell_count, cell_schema, inferred_type, typed_cell
 from txnlake.operators.joins import sized_for_join
 from txnlake.session import materialize_measured
 
@@ -21,7 +22,8 @@ def with_cells(lines: DataFrame, line: str, width: int) -> DataFrame:
 
 def split_headers(headers: DataFrame) -> tuple[DataFrame, int]:
     """Replace each file's ``header`` line by the array ``names``; also return the widest header's length."""
-    counted, found = materialize_measured(headers.withColumn("_width", cell_count(F.col("header"))), width=F.max("_width"))
+    widths = headers.withColumn("_width", cell_count(F.col("header")))
+    counted, found = materialize_measured(widths, width=F.max("_width"))
     width = found["width"] or 1
     names = F.transform(F.slice("cells", 1, F.col("_width")), lambda name: F.coalesce(name, F.lit("")))
     return with_cells(counted, "header", width).withColumn("names", names).drop("header", "cells", "_width"), width
@@ -57,6 +59,17 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
 
 
+def with_inferred_types(raw: DataFrame) -> DataFrame:
+    """Give each text column the narrowest type that fits all of its cells, at the cost of one more pass."""
+    positions = cell_columns(len(raw.columns))
+    cells = raw.toDF(*positions)
+    kinds = dict(
+        cells.unpivot([], positions, "position", "cell").groupBy("position").agg(inferred_type(F.col("cell"))).collect()
+    )
+    typed = (typed_cell(F.col(position), DataType.fromDDL(kinds.get(position, "string"))) for position in positions)
+    return cells.select(*typed).toDF(*raw.columns)
+
+
 def write_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> None:
     """Replace a folder of CSV files with headers, keeping outer blanks and writing times in UTC."""
     writer = rows.write.options(header=True, timeZone="UTC", partitionOverwriteMode="static", **DIALECT)

@@ -24,14 +24,19 @@ def message_table(spark: SparkSession, data_dir: str) -> Table:
     return _feed(spark, data_dir, "card_messages", schemas.MESSAGES)
 
 
+def csv_line_table(spark: SparkSession, data_dir: str) -> Table:
+    """Archived CSV exports, one row per line of each file; ``line_id`` is their order."""
+    return _feed(spark, data_dir, "card_csv_lines", schemas.CSV_LINES)
+
+
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed history export, with repeated and invalid rows; ``row_id`` is its order."""
     return _feed(spark, data_dir, "card_history", schemas.HISTORY).read()
 
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived CSV exports, one row per line of each file."""
-    return _feed(spark, data_dir, "card_csv_lines", schemas.CSV_LINES).read()
+    """The lines of the exports that have been archived so far."""
+    return csv_line_table(spark, data_dir).read()
 
 
 def read_live(spark: SparkSession, data_dir: str) -> DataFrame:

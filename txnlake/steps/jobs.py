@@ -21,7 +21,7 @@ from txnlake.reports.star_reports import categories_by_fraud
 from txnlake.schemas import FIELDS
 from txnlake.session import small_frame
 from txnlake.sources.csv_archive import export_name, path_of_uri
-from txnlake.sources.csv_files import SOURCE_PATH, read_csv
+from txnlake.sources.csv_files import SOURCE_PATH, read_csv, with_inferred_types
 from txnlake.sources.feeds import live_table, message_table, read_history, read_live, read_messages
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
@@ -44,8 +44,8 @@ def _history_star(spark: SparkSession, data_dir: str) -> Star:
 
 
 def csv_scan(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Read the CSV exports as text under their raw column names, with the export that each row is from."""
-    raw = _raw_exports(spark, data_dir, lake_dir)
+    """Read the CSV exports under their raw column names, with inferred types and the export that each row is from."""
+    raw = with_inferred_types(_raw_exports(spark, data_dir, lake_dir))
     return raw.withColumn("_export", export_name(path_of_uri(F.col(SOURCE_PATH)))).drop(SOURCE_PATH)
 
 

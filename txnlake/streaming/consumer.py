@@ -35,7 +35,7 @@ def start_bronze(streams: Streams, messages: DataFrame | None = None) -> Streami
     Messages come from the lake's inbox, unless a stream with the same three columns is given.
     """
     if messages is None:
-        messages = streams.read(streams.lake.inbox)
+        messages = streams.read_inbox()
     return streams.append("bronze", _counted(parse_messages(messages)), streams.lake.stream_bronze)
 
 

@@ -38,4 +38,4 @@ def start_validating_bronze(streams: Streams) -> StreamingQuery:
             partial(quarantine.append_batch, rejected, batch_id),
         )
 
-    return streams.each_batch("validating_bronze", streams.read(lake.inbox), sort_out)
+    return streams.each_batch("validating_bronze", streams.read_inbox(), sort_out)

@@ -14,16 +14,10 @@ from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
 from txnlake.streaming.runtime import Stage, Streams
 
-# The least of a feed that is worth a state partition, and the most that one should take.
-_MIN_PARTITION_BYTES = settings.MEGABYTE // 2
-_MAX_PARTITION_BYTES = 256 * settings.MEGABYTE
-
 
 def streams_for(feed: Table, lake: Lake) -> Streams:
-    """Streams whose state is partitioned to suit a feed's size."""
-    size = feed.size_bytes()
-    to_use_cores = min(lake.spark.sparkContext.defaultParallelism, size // _MIN_PARTITION_BYTES)
-    return Streams(lake, state_partitions=max(2, to_use_cores, math.ceil(size / _MAX_PARTITION_BYTES)))
+    """Streams that are sized to suit a feed."""
+    return Streams(lake, feed_bytes=feed.size_bytes())
 
 
 def consume_messages(data_dir: str, lake: Lake, *stages: Stage, order: str | None = None) -> Lake:

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from txnlake.operators.parallelism import spread_for_parsing, tasks_for
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
 
@@ -42,14 +43,15 @@ class Streams:
     """How the streams of one lake are run.
 
     ``trigger`` holds the arguments of ``DataStreamWriter.trigger``, and ``source_options`` those of the
-    file source, such as ``maxBytesPerTrigger``. ``state_partitions`` overrides the session's shuffle
-    partitions for streams with state, which keep the number that they first started with.
-    ``count_state_rows`` reports the size of that state in their progress, at one more lookup per write.
+    file source, such as ``maxBytesPerTrigger``. ``feed_bytes``, if the input's size is known, sizes the
+    parsing and the state instead of the session's shuffle partitions; state keeps the partitions that
+    it first started with. ``count_state_rows`` reports the size of the state in each batch's progress,
+    at one more lookup per write.
     """
 
     lake: Lake
     trigger: dict = field(default_factory=lambda: {"processingTime": "0 seconds"})
-    state_partitions: int | None = None
+    feed_bytes: int = 0
     count_state_rows: bool = False
     source_options: dict[str, str] = field(default_factory=dict)
 
@@ -57,6 +59,10 @@ class Streams:
         """Stream one of the lake's tables."""
         return table.read_stream(**self.source_options)
 
+    def read_inbox(self) -> DataFrame:
+        """Stream the broker's messages, in enough partitions to parse them on all cores."""
+        return spread_for_parsing(self.read(self.lake.inbox), self.feed_bytes)
+
     def append(self, name: str, stream: DataFrame, table: Table, stateful: bool = False) -> StreamingQuery:
         """Append a stream to a table exactly once. The table must have no other writer, ever."""
         return self._start(name, stream.writeStream.format("parquet").option("path", table.path), stateful)
@@ -106,8 +112,8 @@ class Streams:
         if self.lake.root.startswith("file:"):
             defaults |= _MOUNTED_DEFAULTS
         overrides = {}
-        if stateful and self.state_partitions:
-            overrides["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        if stateful and self.feed_bytes:
+            overrides["spark.sql.shuffle.partitions"] = str(max(2, tasks_for(self.lake.spark, self.feed_bytes)))
         with _settings(self.lake.spark, defaults, overrides):
             return writer.trigger(**self.trigger).start(checkpointLocation=self.lake.progress_dir(name))
 
