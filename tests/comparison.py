@@ -40,8 +40,8 @@ def is_same(found, wanted) -> bool:
 
 
 def _without_zones(table: pa.Table) -> pa.Table:
-    plain = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
-    return table.cast(pa.schema(plain))
+    kinds = (pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)
+    return table.cast(pa.schema(zip(table.schema.names, kinds, strict=True)))
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:

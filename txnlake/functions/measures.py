@@ -75,5 +75,7 @@ def band(value: Column, lower_edges: Sequence[int]) -> Column:
 
 def as_attribute_rows(attributes: dict[str, Column], name: str, value: str) -> Column:
     """Repeat each row once per attribute, so that one aggregation breaks it down by all of them."""
-    entries = (F.struct(F.lit(label).alias(name), column.cast("string").alias(value)) for label, column in attributes.items())
+    entries = (
+        F.struct(F.lit(label).alias(name), column.cast("string").alias(value)) for label, column in attributes.items()
+    )
     return F.inline(F.array(*entries))

@@ -19,8 +19,8 @@ def encode_payload(*columns: Column | str) -> Column:
 
     Spark quotes NaN and the infinities, which would make them text to a consumer, so they are unquoted.
     """
-    doubles = "|".join(fields_of(DOUBLE))
-    return F.regexp_replace(F.to_json(F.struct(*columns)), rf'":"(?<="(?:{doubles})":")(NaN|-?Infinity)"', '":$1')
+    quoted_number = rf'":"(?=NaN|-?Inf)(?<="(?:{"|".join(fields_of(DOUBLE))})":")(NaN|-?Infinity)"'
+    return F.regexp_replace(F.to_json(F.struct(*columns)), quoted_number, '":$1')
 
 
 def body_text(body: Column) -> Column:

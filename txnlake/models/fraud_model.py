@@ -2,6 +2,9 @@
 
 It is linear in features that an analyst can read, so a score splits exactly into reasons. It is stored
 as a table of weights and applied as one column expression, the same in batch jobs and streams.
+
+Features are rounded to a fine grid. Training counts the facts at each point of the grid and then
+iterates over those counts, so it reads the history twice however many iterations it takes.
 """
 
 import logging
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnlake.functions.measures import is_fraud, is_labelled
+from txnlake.functions.measures import is_fraud, is_labelled, sum_or_zero, txn_count
 from txnlake.models.evaluation import score_quality
 from txnlake.models.norms import SpendingNorms, behaviour
 from txnlake.operators.quantiles import exact_quantiles
@@ -47,6 +50,9 @@ FEATURES = {
     "far_from_home": Feature("km_from_home > 150", "far from home"),
 }
 
+# The grid's points per unit of a feature. Amounts are logarithms, so one step is about 6%.
+GRID_STEPS = 16
+
 # The term that holds the log-odds of a transaction whose features are all average.
 _BASELINE = "baseline"
 
@@ -70,18 +76,19 @@ class FraudModel:
         history = materialize(behaviour(facts.where(is_labelled()), "is_fraud"))
         self.norms.learn(history)
         examples, totals = materialize_measured(
-            self._with_features(history).select("is_fraud", *FEATURES),
-            rows=F.count("*"),
-            frauds=F.count_if(is_fraud()),
-            **{name: F.zeroifnull(F.avg(name)) for name in FEATURES},
+            self._with_features(history).groupBy("is_fraud", *FEATURES).agg(txn_count()),
+            rows=sum_or_zero("txn_count"),
+            frauds=sum_or_zero(F.when(is_fraud(), F.col("txn_count"))),
+            **{name: F.expr(f"coalesce(sum({name} * txn_count) / sum(txn_count), 0)") for name in FEATURES},
         )
         intercept, weights = _fit(examples, totals["rows"], totals["frauds"])
         terms = [(name, weight, totals[name]) for name, weight in zip(FEATURES, weights, strict=True)]
         baseline = intercept + sum(weight * mean for _, weight, mean in terms)
         self.terms.overwrite(small_frame(self.lake.spark, [*terms, (_BASELINE, baseline, 0.0)], self.terms.schema))
 
-        scores = examples.select(_probability(self._contributions()).alias("score"))
-        self.threshold.overwrite(exact_quantiles(scores, [], "score", threshold=FLAG_PERCENTILE).fillna(1.0))
+        scores = examples.select("txn_count", _probability(self._contributions()).alias("score"))
+        threshold = exact_quantiles(scores, [], "score", weight="txn_count", threshold=FLAG_PERCENTILE)
+        self.threshold.overwrite(threshold.fillna(1.0))
 
     def score(self, transactions: DataFrame, *keep: str) -> DataFrame:
         """The columns to ``keep`` and ``score``, the probability of fraud. It is never null."""
@@ -102,14 +109,18 @@ class FraudModel:
         by_reason: dict[str, list[Column]] = {}
         for name, feature in FEATURES.items():
             by_reason.setdefault(feature.reason, []).append(contributions[name])
-        raised_by = (F.struct(sum(parts).alias("log_odds"), F.lit(reason).alias("reason")) for reason, parts in by_reason.items())
+        raised_by = (
+            F.struct(sum(parts).alias("log_odds"), F.lit(reason).alias("reason")) for reason, parts in by_reason.items()
+        )
         strongest = F.slice(F.sort_array(F.array(*raised_by), asc=False), 1, reasons)
         return (
             self._with_features(behaviour(transactions, "trans_num"))
             .withColumn("score", _probability(contributions))
             .select("trans_num", "score", F.posexplode(F.when(F.col("score") > self._stored_threshold(), strongest)))
             .where("col.log_odds > 0")
-            .selectExpr("trans_num", "score", "pos + 1 AS reason_rank", "col.reason", "exp(col.log_odds) AS odds_factor")
+            .selectExpr(
+                "trans_num", "score", "pos + 1 AS reason_rank", "col.reason", "exp(col.log_odds) AS odds_factor"
+            )
         )
 
     def start_scoring(self, streams: Streams) -> StreamingQuery:
@@ -122,7 +133,10 @@ class FraudModel:
         return streams.append("fraud_scoring", scored, self.scored_events)
 
     def _with_features(self, rows: DataFrame) -> DataFrame:
-        features = (f"coalesce(CAST({feature.expression} AS double), 0) AS {name}" for name, feature in FEATURES.items())
+        features = (
+            f"coalesce(rint(CAST({feature.expression} AS double) * {GRID_STEPS}) / {GRID_STEPS}, 0) AS {name}"
+            for name, feature in FEATURES.items()
+        )
         return self.norms.compare(rows).selectExpr("*", *features)
 
     def _contributions(self) -> dict[str, Column]:
@@ -145,6 +159,7 @@ def _fit(examples: DataFrame, rows: int, frauds: int) -> tuple[float, list[float
     """Return the intercept and weights. With fewer than two labels, only a smoothed base rate can be learned."""
     if frauds in (0, rows):
         return math.log((frauds + 1) / (rows - frauds + 1)), [0.0] * len(FEATURES)
-    vectors = examples.select("is_fraud", array_to_vector(F.array(*FEATURES)).alias("features"))
-    fitted = LogisticRegression(labelCol="is_fraud", regParam=1e-4, maxIter=25, tol=1e-4).fit(vectors)
+    vectors = examples.select("is_fraud", "txn_count", array_to_vector(F.array(*FEATURES)).alias("features"))
+    regression = LogisticRegression(labelCol="is_fraud", weightCol="txn_count", regParam=1e-4, maxIter=25, tol=1e-4)
+    fitted = regression.fit(vectors)
     return fitted.intercept, fitted.coefficients.toArray().tolist()

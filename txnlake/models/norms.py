@@ -52,4 +52,4 @@ class SpendingNorms:
         """Add ``over_card`` and ``over_category``: the log of the amount over each norm, null without one."""
         for key, table in self.tables.items():
             rows = rows.join(table.read(), key, "left")
-        return rows.selectExpr("*", "log_amount - card_norm AS over_card", "log_amount - category_norm AS over_category")
+        return rows.selectExpr("*", *(f"log_amount - {group}_norm AS over_{group}" for group in ("card", "category")))

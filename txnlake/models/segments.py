@@ -34,7 +34,8 @@ class CardSegments:
     def train(self, habits: DataFrame, segments: int = 5) -> None:
         """Run k-means on materialized :func:`card_habits`, each scaled to variance 1."""
         values = (finite(F.col(habit)) for habit in HABITS)
-        cards, *spreads = habits.agg(F.count("*"), *(F.array(F.avg(value), F.stddev_pop(value)) for value in values)).first()
+        moments = (F.array(F.avg(value), F.stddev_pop(value)) for value in values)
+        cards, *spreads = habits.agg(F.count("*"), *moments).first()
         scaling = [(habit, *spread) for habit, spread in zip(HABITS, spreads, strict=True)]
 
         centres = []

@@ -8,7 +8,7 @@ lookup. A member that is at home has the same key in every rebuild.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnlake.operators.joins import sized_and_measured
+from txnlake.operators.joins import sized_for_join
 
 # With this many hex digits, ten billion members displace about 11,000 of their number.
 DIGEST_DIGITS = 13
@@ -35,12 +35,16 @@ def unseen_with_keys(members: DataFrame, stored: DataFrame, natural_key: str, ke
     return _numbered(unseen, natural_key, key, F.coalesce("_next_key", "_home")).select(*members.columns, key)
 
 
-def with_member_keys(rows: DataFrame, stored: DataFrame, natural_key: str, key: str) -> DataFrame:
+def displaced_members(stored: DataFrame, natural_key: str, key: str) -> DataFrame | None:
+    """The lookup table of the members that are not at home; None if there are none."""
+    displaced = stored.where(F.col(key) % KEYS_PER_HOME != 0).select(natural_key, key)
+    return None if displaced.isEmpty() else sized_for_join(displaced)
+
+
+def with_member_keys(rows: DataFrame, displaced: DataFrame | None, natural_key: str, key: str) -> DataFrame:
     """Add the stored key to rows whose natural key is known to be stored; a null gets a null key."""
-    home = _home_key(natural_key)
-    displaced, found = sized_and_measured(stored.where(F.col(key) != home).select(natural_key, key))
-    at_home = F.when(F.col(natural_key).isNotNull(), home)
-    if not found["rows"]:
+    at_home = F.when(F.col(natural_key).isNotNull(), _home_key(natural_key))
+    if displaced is None:
         return rows.withColumn(key, at_home)
     return rows.join(displaced, natural_key, "left").withColumn(key, F.coalesce(key, at_home))
 

@@ -2,23 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.operators.ordered import group_sum, scan_groups, sum_before
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, **percents: int) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None, **percents: int
+) -> DataFrame:
     """Per group, give ``value_count`` and, for each percentage, the value at that position, rounded up.
 
-    0 is the least value and 100 the greatest; nulls are ignored and nothing is interpolated. Spark's
-    own exact percentiles hold a whole group in memory, whereas this counts along the sorted values.
+    0 is the least value and 100 the greatest; nulls are ignored and nothing is interpolated. A row
+    counts ``weight`` times, if that names a column. Spark's own exact percentiles hold a whole group in
+    memory, whereas this counts along the sorted values.
     """
-    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
     copies = F.col("_copies")
+    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.sum(weight or F.lit(1)).alias("_copies"))
     ranked = scan_groups(counted, keys, [value], _below=sum_before(copies), _all=group_sum(copies))
-    reached = (F.col("_below") + copies) * 100
-    picks = (
-        F.min(F.when(reached >= F.col("_all") * percent, F.col(value))).alias(name) for name, percent in percents.items()
-    )
+
+    def pick(percent: int) -> Column:
+        return F.min(F.when((F.col("_below") + copies) * 100 >= F.col("_all") * percent, F.col(value)))
+
+    picks = (pick(percent).alias(name) for name, percent in percents.items())
     return ranked.groupBy(*keys).agg(F.sum(copies).alias("value_count"), *picks)

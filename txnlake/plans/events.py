@@ -28,8 +28,14 @@ _PUBLISHED = schema(message_id=BIGINT, row_id=BIGINT, seq=BIGINT, batch_no=BIGIN
 
 
 def in_replay_order(rows: DataFrame) -> DataFrame:
-    """Number rows from 0 by ``unix_time``, as ``seq``; ``trans_num`` and the unique ``row_id`` break ties."""
-    return with_row_index(rows, ascending("unix_time", "trans_num", "row_id"), "seq", start=0)
+    """Number rows from 0 by ``unix_time``, as ``seq``; ``trans_num`` and the unique ``row_id`` break ties.
+
+    Rows without a ``row_id`` are told apart by their other fields, and take their ``seq`` as their index.
+    """
+    if "row_id" in rows.columns:
+        return with_row_index(rows, ascending("unix_time", "trans_num", "row_id"), "seq", start=0)
+    order = ascending(*dict.fromkeys(["unix_time", "trans_num", *FIELDS]))
+    return with_row_index(rows, order, "seq", start=0).withColumn("row_id", F.col("seq"))
 
 
 def in_sends(ordered: DataFrame, size: int = EVENTS_PER_SEND) -> DataFrame:

@@ -32,6 +32,8 @@ from txnlake.sources.lake import Lake
 from txnlake.streaming.consumer import backfill_stream_silver
 from txnlake.streaming.replay import split_at, streams_for
 
+REFRESH_SCHEDULE = (datetime(2024, 3, 16, tzinfo=UTC),)
+
 
 def bronze_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land CSV exports with differing headers as a typed bronze table, without losing a row."""
@@ -237,12 +239,17 @@ def reload_and_remerge(spark: SparkSession, data_dir: str, lake_dir: str | None
     )
 
 
-def daily_totals_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store the history's daily totals per merchant, and refresh them after each of two live deliveries."""
+def daily_totals_refresh(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, schedule: tuple[datetime, ...] = REFRESH_SCHEDULE
+) -> DataFrame:
+    """Store the history's daily totals per merchant, and refresh them after each live delivery.
+
+    A delivery holds what arrived before its time in ``schedule``, and one more brings the rest.
+    """
     daily = DailyTotals(Lake(spark, lake_dir))
     daily.rebuild(read_batch_facts(spark, data_dir))
     arrivals = first_arrivals(read_live(spark, data_dir))
-    for delivery in split_at(arrivals, "event_enqueued_ts", [datetime(2024, 3, 16, tzinfo=UTC)]):
+    for delivery in split_at(arrivals, "event_enqueued_ts", schedule):
         daily.add(delivery)
     return daily.totals.read()
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.operators.joins import new_rows
-from txnlake.plans.silver import first_arrivals, last_arrivals
+from txnlake.plans.silver import first_arrivals, last_arrivals, with_holder_age
 from txnlake.plans.star import extend_dimensions, looked_up_facts, member_facts, star_columns
 from txnlake.schemas import FACT
 from txnlake.session import materialize
@@ -36,13 +36,12 @@ def unmerged(arrivals: DataFrame, lake: Lake) -> DataFrame:
     return new_rows(arrivals, lake.facts.read(), "trans_num")
 
 
-def merge_live(live: DataFrame, lake: Lake, add_members: bool = False) -> int:
-    """Insert the first arrival of every transaction that is no fact yet, and return how many there were.
+def merge_arrivals(arrivals: DataFrame, lake: Lake, add_members: bool = False) -> int:
+    """Insert the transactions, given with one silver row each, that are no facts yet; return their number.
 
     Stored facts never change, so a replay adds nothing and a rerun completes an interrupted merge.
     Unknown cards and merchants get null keys, unless ``add_members`` extends the dimensions first.
     """
-    arrivals = first_arrivals(live)
     if not add_members:
         return lake.facts.append(looked_up_facts(unmerged(arrivals, lake), lake))
     arrivals = materialize(star_columns(arrivals))
@@ -50,9 +49,19 @@ def merge_live(live: DataFrame, lake: Lake, add_members: bool = False) -> int:
     return lake.facts.append(member_facts(unmerged(arrivals, lake), lake))
 
 
+def merge_live(live: DataFrame, lake: Lake, add_members: bool = False) -> int:
+    """Merge the first arrival of every transaction, and return how many were new."""
+    return merge_arrivals(first_arrivals(live), lake, add_members)
+
+
+def merge_silver_rows(rows: DataFrame, lake: Lake, add_members: bool = False) -> int:
+    """Merge rows of streaming silver, which need no further de-duplication, and return how many were new."""
+    return merge_arrivals(with_holder_age(rows.dropna(subset="trans_num")), lake, add_members)
+
+
 def merge_stream_silver(lake: Lake, add_members: bool = False) -> MergeCounts:
     """Merge all of streaming silver, which also restores the facts that a batch reload dropped."""
-    counts = MergeCounts(merge_live(lake.stream_silver.read(), lake, add_members), lake.facts.read().count())
+    counts = MergeCounts(merge_silver_rows(lake.stream_silver.read(), lake, add_members), lake.facts.read().count())
     log.info("The merge inserted %d facts; there are now %d", *counts)
     return counts
 

@@ -1,10 +1,12 @@
 """SQL views over the gold tables, for dashboards and ad-hoc queries."""
 
 import hashlib
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from txnlake.plans.star import Star
+from txnlake.session import run_together
 from txnlake.sources.lake import Lake
 
 VIEWS = ("vw_fact_transaction", "vw_dim_customer", "vw_dim_merchant", "vw_dim_date")
@@ -24,17 +26,18 @@ def create_views(lake: Lake, database: str | None = None) -> str:
     database = database or f"gold_{hashlib.sha256(lake.root.encode()).hexdigest()[:12]}"
     location = lake.path("catalog").replace("\\", "\\\\").replace("'", "\\'")
     lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION '{location}'")
-    for name, table in lake.gold().items():
-        lake.spark.sql(
-            f"CREATE OR REPLACE VIEW {_quoted(database)}.vw_{name} AS "
-            f"SELECT {', '.join(table.schema.names)} FROM parquet.{_quoted(table.path)}"
-        )
+    statements = (
+        f"CREATE OR REPLACE VIEW {_quoted(database)}.vw_{name} AS "
+        f"SELECT {', '.join(table.schema.names)} FROM parquet.{_quoted(table.path)}"
+        for name, table in lake.gold().items()
+    )
+    run_together(lake.spark, *(partial(lake.spark.sql, statement) for statement in statements))
     return database
 
 
 def served_star(spark: SparkSession, database: str) -> Star:
     """The star schema as the views show it now."""
-    return Star(*(spark.table(f"{_quoted(database)}.{view}") for view in VIEWS))
+    return Star(*run_together(spark, *(partial(spark.table, f"{_quoted(database)}.{view}") for view in VIEWS)))
 
 
 def count_view_rows(spark: SparkSession, database: str) -> dict[str, int]:

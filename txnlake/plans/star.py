@@ -12,7 +12,7 @@ from txnlake import schemas
 from txnlake.functions.times import date_key, weekday_name
 from txnlake.operators.dedupe import ascending, first_per_key
 from txnlake.operators.joins import join_on_values, new_rows
-from txnlake.operators.keys import unseen_with_keys, with_keys, with_member_keys
+from txnlake.operators.keys import displaced_members, unseen_with_keys, with_keys, with_member_keys
 from txnlake.plans.facts import batch_facts
 from txnlake.session import run_together
 from txnlake.sources.lake import Lake
@@ -62,9 +62,10 @@ class Dimension:
         keys = self.table_in(lake).read().select(self.natural_key, self.surrogate_key)
         return rows.join(keys, self.natural_key, how)
 
-    def add_key(self, rows: DataFrame, lake: Lake) -> DataFrame:
-        """Add the surrogate key without shuffling ``rows``, all of whose members must be stored."""
-        return with_member_keys(rows, self.table_in(lake).read(), self.natural_key, self.surrogate_key)
+    def key_adder(self, lake: Lake) -> Callable[[DataFrame], DataFrame]:
+        """A step that adds the surrogate key without a shuffle, to rows whose members are all stored by now."""
+        displaced = displaced_members(self.table_in(lake).read(), self.natural_key, self.surrogate_key)
+        return lambda rows: with_member_keys(rows, displaced, self.natural_key, self.surrogate_key)
 
 
 CUSTOMER = Dimension("cc_num", "customer_key", schemas.DIM_CUSTOMER, lambda lake: lake.customers)
@@ -86,7 +87,9 @@ def date_members(silver: DataFrame) -> DataFrame:
 
 def member_facts(rows: DataFrame, lake: Lake) -> DataFrame:
     """Shape rows as facts, once their cards and merchants have been stored in the dimensions."""
-    return _as_facts(MERCHANT.add_key(CUSTOMER.add_key(rows, lake), lake))
+    for add_key in run_together(lake.spark, partial(CUSTOMER.key_adder, lake), partial(MERCHANT.key_adder, lake)):
+        rows = add_key(rows)
+    return _as_facts(rows)
 
 
 def looked_up_facts(rows: DataFrame, lake: Lake) -> DataFrame:

@@ -30,15 +30,19 @@ def rejected_rows(history: DataFrame) -> DataFrame:
         .where("transaction_lost OR copies > 1")
     )
     reason = F.when(F.col("row_id") > F.col("first_row_id"), "duplicate").otherwise(F.col("fault"))
-    return join_on_values(history.withColumn("fault", fault), affected_ids, ["trans_num"]).select(
-        "row_id", "trans_num", "amt", "is_fraud", reason.alias("reason"), "first_row_id", "transaction_lost"
-    ).dropna(subset="reason")
+    return (
+        join_on_values(history.withColumn("fault", fault), affected_ids, ["trans_num"])
+        .select("row_id", "trans_num", "amt", "is_fraud", reason.alias("reason"), "first_row_id", "transaction_lost")
+        .dropna(subset="reason")
+    )
 
 
 def merge_outcomes(live: DataFrame, facts: DataFrame) -> DataFrame:
     """What an insert-only merge would do with each live row. No table changes."""
     repeated_ids = (
-        live.groupBy("trans_num").agg(F.min("arrival_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
+        live.groupBy("trans_num")
+        .agg(F.min("arrival_id").alias("first_id"), F.count("*").alias("copies"))
+        .where("copies > 1")
     )
     stored = facts.dropna(subset="trans_num").select("trans_num", F.struct(*COMPARED_FIELDS).alias("stored"))
     known = stored.join(repeated_ids, "trans_num", "full")

@@ -24,12 +24,14 @@ def profile_fields(transactions: DataFrame) -> DataFrame:
         slots = {TEXT: f"{name}, NULL, NULL", DOUBLE: f"NULL, NULL, {name}"}
         return f"'{name}', " + slots.get(FIELDS[name], f"NULL, CAST({name} AS bigint), NULL")
 
+    cells = ", ".join(map(cell, FIELDS))
     values = (
-        transactions.selectExpr(f"stack({len(FIELDS)}, {', '.join(map(cell, FIELDS))}) AS (column_name, text, whole, real)")
+        transactions.selectExpr(f"stack({len(FIELDS)}, {cells}) AS (column_name, text, whole, real)")
         .groupBy("column_name", "text", "whole", "real")
         .agg(F.count("*").alias("copies"))
     )
-    every_field = small_frame(transactions.sparkSession, [(name, 0) for name in FIELDS], "column_name string, copies bigint")
+    no_rows = [(name, 0) for name in FIELDS]
+    every_field = small_frame(transactions.sparkSession, no_rows, "column_name string, copies bigint")
 
     copies, text, real = F.col("copies"), F.col("text"), F.col("real")
     is_null = F.expr("text IS NULL AND whole IS NULL AND real IS NULL")

@@ -20,7 +20,8 @@ def audit_facts(star: Star) -> DataFrame:
         "bad_amount": ~has_valid_amount(),
         "bad_label": F.col("is_fraud").isNull() | ~F.col("is_fraud").isin(0, 1),
     }
-    per_id = star.joined().groupBy("trans_num").agg(txn_count(), *(F.count_if(fails).alias(name) for name, fails in checks.items()))
+    failures = (F.count_if(fails).alias(name) for name, fails in checks.items())
+    per_id = star.joined().groupBy("trans_num").agg(txn_count(), *failures)
     per_id = per_id.withColumn("repeated_id", F.when(F.col("txn_count") > 1, F.col("txn_count")))
     names = [*checks, "repeated_id"]
     return (
@@ -32,7 +33,8 @@ def audit_facts(star: Star) -> DataFrame:
 
 def category_conflicts(silver: DataFrame) -> DataFrame:
     """The merchants that trade under several categories, and the fraud that the dimension misfiles for them."""
-    sales = materialize(silver.dropna(subset="merchant").select("merchant", "category", "is_fraud", "trans_ts", "trans_num"))
+    named = silver.dropna(subset="merchant")
+    sales = materialize(named.select("merchant", "category", "is_fraud", "trans_ts", "trans_num"))
     categories = sales.groupBy("merchant", "category").agg(txn_count(), fraud_txns())
     torn = (
         categories.groupBy("merchant")

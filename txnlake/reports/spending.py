@@ -25,25 +25,23 @@ def review_threshold_curve(facts: DataFrame) -> DataFrame:
     """For each whole amount, the workload and catch of checking every labelled transaction from there up."""
     amount = F.col("amt")
     threshold = F.when(amount < _WHOLE_DOUBLES, F.floor(amount).cast("double")).otherwise(amount)
-    steps = facts.where(is_labelled()).groupBy(threshold.alias("threshold")).agg(txn_count(), fraud_txns(), fraud_amount())
-    return (
-        scan_groups(
-            steps,
-            [],
-            [F.desc("threshold")],
-            txns_above=sum_before(F.col("txn_count")),
-            frauds_above=sum_before(F.col("fraud_txns")),
-            amount_above=sum_before(F.col("fraud_amount")),
-            all_frauds=group_sum(F.col("fraud_txns")),
-        )
-        .selectExpr(
-            "threshold",
-            "txns_above + txn_count AS flagged_txns",
-            "frauds_above + fraud_txns AS caught_frauds",
-            "amount_above + fraud_amount AS caught_amount",
-            "caught_frauds / flagged_txns AS hit_rate",
-            "try_divide(caught_frauds, all_frauds) AS recall",
-        )
+    labelled = facts.where(is_labelled())
+    running = scan_groups(
+        labelled.groupBy(threshold.alias("threshold")).agg(txn_count(), fraud_txns(), fraud_amount()),
+        [],
+        [F.desc("threshold")],
+        txns_above=sum_before(F.col("txn_count")),
+        frauds_above=sum_before(F.col("fraud_txns")),
+        amount_above=sum_before(F.col("fraud_amount")),
+        all_frauds=group_sum(F.col("fraud_txns")),
+    )
+    return running.selectExpr(
+        "threshold",
+        "txns_above + txn_count AS flagged_txns",
+        "frauds_above + fraud_txns AS caught_frauds",
+        "amount_above + fraud_amount AS caught_amount",
+        "caught_frauds / flagged_txns AS hit_rate",
+        "try_divide(caught_frauds, all_frauds) AS recall",
     )
 
 
@@ -54,7 +52,8 @@ def card_profiles(facts: DataFrame) -> DataFrame:
     favourite then come from counting and comparing those subtotals, with no set held for any card.
     """
     card, merchant, date, category = (F.col(name) for name in ("cc_num", "merchant", "trans_date", "category"))
-    subtotals = facts.groupingSets([(card, merchant), (card, date), (card, category)], card, merchant, date, category).agg(
+    groupings = [(card, merchant), (card, date), (card, category)]
+    subtotals = facts.groupingSets(groupings, card, merchant, date, category).agg(
         *fraud_totals(), F.min("trans_ts").alias("first_ts"), F.max("trans_ts").alias("last_ts")
     )
     totals = (

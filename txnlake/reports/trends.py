@@ -63,11 +63,12 @@ def filter_cube(facts: DataFrame) -> DataFrame:
     Each bit of ``rolled_up`` marks a filter that is not applied. Facts are added up per card first, so
     only those subtotals are multiplied by the 16 subsets.
     """
+    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
     return (
         facts.withColumn("trans_month", month_label(F.col("trans_date")))
         .groupBy(*CUBE_FILTERS, "cc_num")
         .agg(*fraud_totals())
         .cube(*CUBE_FILTERS)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *added_up(), F.count_distinct("cc_num").alias("card_count"))
+        .agg(rolled_up, *added_up(), F.count_distinct("cc_num").alias("card_count"))
         .select("rolled_up", *CUBE_FILTERS, *FRAUD_TOTALS, "card_count")
     )

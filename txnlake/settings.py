@@ -19,7 +19,7 @@ class Setting(NamedTuple):
 
 
 # The measured size up to which a lookup table is broadcast.
-MAX_BROADCAST_BYTES = Setting("spark.txnlake.maxBroadcastBytes", 32 * MEGABYTE)
+MAX_BROADCAST_BYTES = Setting("spark.txnlake.maxBroadcastBytes", 128 * MEGABYTE)
 
 # The rows from which an ordered group is cut into slices instead of being scanned by one task.
 MAX_GROUP_ROWS = Setting("spark.txnlake.maxGroupRows", 50_000)

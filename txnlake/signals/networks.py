@@ -56,7 +56,8 @@ def _with_group(cards: DataFrame, memberships: DataFrame, group: str, *group_tot
 
 def rings(facts: DataFrame) -> DataFrame:
     """Group defrauded cards through chains of frauds at the same merchant on the same day."""
-    frauds = materialize(facts.where(is_fraud()).dropna(subset="trans_date").select("cc_num", "merchant", "trans_date", "amt"))
+    dated = facts.where(is_fraud()).dropna(subset="trans_date")
+    frauds = materialize(dated.select("cc_num", "merchant", "trans_date", "amt"))
     cards = frauds.groupBy("cc_num").agg(F.count("*").alias("fraud_txns"), F.sum("amt").alias("lost"))
     return _with_group(
         cards, frauds.drop("amt"), "ring_id", F.count("*").alias("ring_cards"), F.sum("lost").alias("ring_amount")
@@ -89,7 +90,7 @@ def spread_risk(facts: DataFrame, steps: int = 10, own_weight: float = 0.2) -> D
     edges = materialize(
         facts.groupBy("cc_num", "merchant")
         .agg(txn_count(), fraud_txns())
-        .selectExpr("concat('card:', cc_num) AS card", "concat('merchant:', merchant) AS shop", "txn_count", "fraud_txns")
+        .selectExpr("*", "concat('card:', cc_num) AS card", "concat('merchant:', merchant) AS shop")
         .selectExpr("stack(2, card, shop, shop, card) AS (node, neighbour)", "txn_count", "fraud_txns")
     )
     base_risk = F.sum("fraud_txns") / F.sum("txn_count")

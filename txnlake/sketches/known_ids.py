@@ -21,8 +21,8 @@ def _word_no(word_count: int) -> Column:
 
 
 def _bits() -> Column:
-    picks = (f"shiftleft(1L, CAST(shiftright(xxhash64('bits', trans_num), {6 * at}) & 63 AS int))" for at in range(BITS_PER_ID))
-    return F.expr(" | ".join(picks))
+    picks = (f"CAST(shiftright(xxhash64('bits', trans_num), {6 * at}) & 63 AS int)" for at in range(BITS_PER_ID))
+    return F.expr(" | ".join(f"shiftleft(1L, {pick})" for pick in picks))
 
 
 class KnownIds:

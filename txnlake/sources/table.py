@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnlake.operators.joins import join_on_values
-from txnlake.session import materialize_measured, small_frame
+from txnlake.session import materialize_measured, run_together, small_frame
 from txnlake.sources.files import Location
 
 log = logging.getLogger(__name__)
@@ -109,10 +109,19 @@ class Table:
         """
         if self.has_batch(batch_id):
             return 0
-        written = replace(self, path=f"{self.path}/_incoming/{batch_id}").overwrite(rows)
-        self._at(f"_incoming/{batch_id}").move_to(self._at(f"batch_id={batch_id}"))
+        written = self._incoming()._batch(batch_id).overwrite(rows)
+        self.release_batch(batch_id)
         return written
 
+    def stage_batches(self, rows: DataFrame) -> None:
+        """Write many batches out of sight in one pass. The column ``batch_id`` says which each row is in."""
+        columns = StructType(list(self.schema)).add("batch_id", "long")
+        replace(self._incoming(), schema=columns, partition=Partition("batch_id")).overwrite(rows)
+
+    def release_batch(self, batch_id: int) -> None:
+        """Make a staged batch visible, all at once."""
+        self._incoming()._batch(batch_id)._at("").move_to(self._batch(batch_id)._at(""))
+
     def upsert(self, rows: DataFrame, keys: Sequence[str], obsolete: DataFrame | None = None) -> None:
         """Add ``rows``, in place of the stored rows that have their keys or those of ``obsolete``.
 
@@ -152,6 +161,9 @@ class Table:
     def _at(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def _incoming(self) -> "Table":
+        return replace(self, path=f"{self.path}/_incoming")
+
     def _batch(self, batch_id: int) -> "Table":
         return replace(self, path=f"{self.path}/batch_id={batch_id}")
 
@@ -179,3 +191,8 @@ class Table:
     def _write_empty_partition(self, value: int | str) -> None:
         nothing = small_frame(self.spark, [], self.schema).drop(self.partition.column)
         nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition.column}={value}")
+
+
+def row_counts(*tables: Table) -> list[int]:
+    """Count several tables at the same time. Parquet answers from its footers, without reading any column."""
+    return run_together(tables[0].spark, *(table.read().count for table in tables))

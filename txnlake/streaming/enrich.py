@@ -31,7 +31,8 @@ class Enrichment:
         merchants = charges.groupBy("merchant").agg(
             F.count("*").alias("merchant_txns"), (F.count_if(is_fraud()) / F.count("*")).alias("merchant_fraud_rate")
         )
-        run_together(self.lake.spark, partial(self.cards.overwrite, cards), partial(self.merchants.overwrite, merchants))
+        writes = partial(self.cards.overwrite, cards), partial(self.merchants.overwrite, merchants)
+        run_together(self.lake.spark, *writes)
 
     def start(self, streams: Streams) -> StreamingQuery:
         """Append every event with its profiles; an unknown card or merchant has a count of 0."""

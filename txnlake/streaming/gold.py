@@ -3,15 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from txnlake.plans.merge import unmerged
+from txnlake.plans.merge import merge_silver_rows, unmerged
 from txnlake.plans.silver import first_arrivals
 from txnlake.plans.star import extend_dimensions, member_facts, star_columns
 from txnlake.session import materialize
 from txnlake.streaming.runtime import Streams
 
 
+def start_silver_merge(streams: Streams, add_members: bool = False) -> StreamingQuery:
+    """Merge what streaming silver has gained since the last batch, so that no run reads its older rows again."""
+    lake = streams.lake
+
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_silver_rows(batch, lake, add_members)
+
+    return streams.each_batch("silver_merge", streams.read(lake.stream_silver), merge)
+
+
 def start_gold_merge(streams: Streams) -> StreamingQuery:
-    """Insert each batch's new transactions as facts, after adding their unseen cards, merchants and dates.
+    """Insert streaming bronze's new transactions as facts, after adding their unseen cards, merchants and dates.
 
     The stored tables are the only state. Each step skips what is there already, so a batch that is
     repeated after a failure adds nothing twice.

@@ -19,20 +19,13 @@ from txnlake.plans.star import Star
 from txnlake.session import small_frame
 from txnlake.sources.feeds import live_table, message_table
 from txnlake.sources.lake import Lake
+from txnlake.sources.table import row_counts
 from txnlake.streaming import archive, cards, consumer, dead_letters, hourly
 from txnlake.streaming.consumer import CONSUMER, start_bronze, start_silver
 from txnlake.streaming.enrich import Enrichment
-from txnlake.streaming.gold import start_gold_merge
+from txnlake.streaming.gold import start_gold_merge, start_silver_merge
 from txnlake.streaming.progress import log_progress, progress_table
-from txnlake.streaming.replay import (
-    consume_live,
-    consume_messages,
-    in_deliveries,
-    replay,
-    split_at,
-    streams_for,
-    undelivered,
-)
+from txnlake.streaming.replay import consume_live, consume_messages, replay, split_at, stage_deliveries, streams_for
 from txnlake.streaming.runtime import catch_up, start_copy
 
 # How many batches the jobs that are about batches cut a feed into, at the least.
@@ -42,6 +35,12 @@ RESTART_AT = datetime(2024, 3, 20, tzinfo=UTC)
 SCHEDULE = (datetime(2024, 3, 10, tzinfo=UTC), datetime(2024, 3, 20, tzinfo=UTC))
 
 
+def _loaded_once(spark: SparkSession, data_dir: str, lake_dir: str | None) -> Lake:
+    """Load the history before a lake's first stream only, since a reload would drop what the streams merged."""
+    lake = Lake(spark, lake_dir)
+    return lake if lake.has_progress() and lake.facts.exists() else loaded_lake(spark, data_dir, lake.root)
+
+
 def stream_bronze(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Parse every broker message against the transaction schema and append it to streaming bronze."""
     lake = consume_messages(data_dir, Lake(spark, lake_dir), start_bronze)
@@ -96,16 +95,17 @@ def stream_scheduled_runs(
 
     A run finds what arrived before its time in ``schedule``, and one more run takes the rest.
     """
-    lake = loaded_lake(spark, data_dir, lake_dir)
+    lake = _loaded_once(spark, data_dir, lake_dir)
     feed = live_table(spark, data_dir)
     streams = streams_for(feed, lake)
     runs = []
-    silver_rows = lake.stream_silver.read().count()
+    silver_rows, fact_rows = row_counts(lake.stream_silver, lake.facts)
     for run_no, traffic in enumerate(split_at(feed.read(), "event_enqueued_ts", schedule), start=1):
         lake.stream_bronze.append_batch(traffic, run_no)
-        (silver,) = streams.run_available(start_silver)
-        silver_before, silver_rows = silver_rows, lake.stream_silver.read().count()
-        runs.append((run_no, consumer.rows_read(silver), silver_rows - silver_before, *merge_stream_silver(lake)))
+        silver, _ = streams.run_available(start_silver, start_silver_merge)
+        silver_now, facts_now = row_counts(lake.stream_silver, lake.facts)
+        runs.append((run_no, consumer.rows_read(silver), silver_now - silver_rows, facts_now - fact_rows, facts_now))
+        silver_rows, fact_rows = silver_now, facts_now
     return small_frame(
         spark, runs, "run_no int, rows_read bigint, silver_added bigint, facts_added bigint, fact_rows bigint"
     )
@@ -121,7 +121,7 @@ def replay_twice(spark: SparkSession, data_dir: str, lake_dir: str | None = None
         publish_events(feed.read().withColumnRenamed("arrival_id", "row_id"), lake)
         streams.run_available(*CONSUMER)
         merged = merge_stream_silver(lake)
-        bronze_rows, silver_rows = lake.stream_bronze.read().count(), lake.stream_silver.read().count()
+        bronze_rows, silver_rows = row_counts(lake.stream_bronze, lake.stream_silver)
         passes.append((number, bronze_rows, silver_rows, merged.fact_rows, merged.inserted))
     return small_frame(
         spark, passes, "round_no int, bronze_rows bigint, silver_rows bigint, fact_rows bigint, inserted_rows bigint"
@@ -136,13 +136,8 @@ def stream_dedupe_watermark(spark: SparkSession, data_dir: str, lake_dir: str |
 
 
 def stream_merge_to_gold(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Merge the live stream into the star schema continuously, and return the facts that this run added.
-
-    The history is loaded before the first run only, since a reload would drop what the stream merged.
-    """
-    lake = Lake(spark, lake_dir)
-    if not lake.has_progress():
-        loaded_lake(spark, data_dir, lake.root)
+    """Merge the live stream into the star schema continuously, and return the facts that this run added."""
+    lake = _loaded_once(spark, data_dir, lake_dir)
     before = lake.facts.read()
     star = Star.stored(consume_live(data_dir, lake, start_gold_merge, order="arrival_id"))
     added = star.facts.dropna(subset="trans_num").join(before, "trans_num", "left_anti")
@@ -168,10 +163,10 @@ def stream_progress_log(spark: SparkSession, data_dir: str, lake_dir: str | None
     lake = Lake(spark, lake_dir)
     feed = message_table(spark, data_dir)
     streams = replace(streams_for(feed, lake), count_state_rows=True)
-    deliveries = in_deliveries(undelivered(feed, lake.inbox, "message_id"), "message_id", SEVERAL_BATCHES)
+    deliveries = stage_deliveries(feed, "message_id", lake.inbox, SEVERAL_BATCHES)
     with streams.running(*CONSUMER) as queries:
-        for delivery in deliveries:
-            lake.inbox.append_batch(delivery, lake.inbox.next_batch_id())
+        for batch_id in deliveries:
+            lake.inbox.release_batch(batch_id)
             log_progress(queries, lake)
         catch_up(queries)
     log_progress(queries, lake)

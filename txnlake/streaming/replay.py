@@ -49,14 +49,30 @@ def replay(feed: Table, order: str, into: Table, lake: Lake, *stages: Stage, min
     """
     streams = streams_for(feed, lake)
     parts = max(min_deliveries, math.ceil(feed.size_bytes() / _batch_bytes(lake.spark)))
-    for delivery in in_deliveries(undelivered(feed, into, order), order, parts):
-        into.append_batch(delivery, into.next_batch_id())
+    if into.exists():
+        streams.run_available(*stages)
+    for batch_id in stage_deliveries(feed, order, into, parts):
+        into.release_batch(batch_id)
         streams.run_available(*stages)
     return lake
 
 
-def undelivered(feed: Table, into: Table, order: str) -> DataFrame:
-    """The rows of a feed that come after those already delivered, in a non-null column that may have ties."""
+def stage_deliveries(feed: Table, order: str, into: Table, parts: int) -> range:
+    """Stage the undelivered rows as at most ``parts`` consecutive batches of about equal size; return their ids.
+
+    ``order`` is a non-null column, and may have ties. The feed is copied in one pass, however many parts there are.
+    """
+    rows = _undelivered(feed, into, order)
+    position = _position(rows, order)
+    starts = sorted(set(rows.agg(F.percentile_approx(position, [at / parts for at in range(parts)])).first()[0] or []))
+    first_id = into.next_batch_id()
+    if starts:
+        passed = F.filter(F.lit(starts), lambda start, at: (at > 0) & (start <= position))
+        into.stage_batches(rows.withColumn("batch_id", first_id + F.size(passed)))
+    return range(first_id, first_id + len(starts))
+
+
+def _undelivered(feed: Table, into: Table, order: str) -> DataFrame:
     rows = feed.read()
     last = into.read().agg(F.max(_position(rows, order))).first()[0] if into.exists() else None
     if last is None:
@@ -66,13 +82,6 @@ def undelivered(feed: Table, into: Table, order: str) -> DataFrame:
     return rows.where(F.col(order) > boundary).unionByName(tied)
 
 
-def in_deliveries(rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
-    """Split rows into at most ``parts`` consecutive parts of about equal size."""
-    shares = [part / parts for part in range(parts)]
-    starts = rows.agg(F.percentile_approx(_position(rows, order), shares)).first()[0] or []
-    return split_at(rows, order, [_literal(rows, order, start) for start in sorted(set(starts))[1:]])
-
-
 def split_at(rows: DataFrame, column: str, cuts: Sequence) -> list[DataFrame]:
     """Split rows on a non-null column; each of the ascending ``cuts`` starts a new part."""
     before = [F.lit(False), *(F.col(column) < F.lit(cut) for cut in cuts), F.lit(True)]
