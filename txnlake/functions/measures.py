@@ -68,7 +68,7 @@ def fraud_rate() -> Column:
     return F.try_divide("fraud_txns", "txn_count").alias("fraud_rate")
 
 
-def band(value: Column, lower_edges: Sequence[int]) -> Column:
+def band(value: Column, lower_edges: Sequence[float]) -> Column:
     """The greatest of ``lower_edges`` that is not above ``value``, null if there is none."""
     return F.coalesce(*(F.when(value >= edge, edge) for edge in sorted(lower_edges, reverse=True)))
 

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.functions.measures import is_fraud, is_labelled
+from txnlake.functions.measures import band, fraud_rate, fraud_txns, is_fraud, is_labelled, txn_count
 from txnlake.operators.ordered import scan_groups, sum_before
 
+# The lower edges of the score bands.
+SCORE_BANDS = (0.0, 0.001, 0.003, 0.01, 0.03, 0.1, 0.3, 0.6, 0.9)
+
 
 def score_quality(scored: DataFrame) -> DataFrame:
     """One row on the labelled ``score`` values: their number, frauds, mean and exact area under the ROC curve.
@@ -24,3 +27,13 @@ def score_quality(scored: DataFrame) -> DataFrame:
         "sum(score * (frauds + others)) / sum(frauds + others) AS mean_score",
         "try_divide(sum(frauds * (others_below + others / 2)), CAST(sum(frauds) AS double) * sum(others)) AS roc_area",
     )
+
+
+def calibration(scored: DataFrame) -> DataFrame:
+    """Per band of the labelled ``score`` values, the mean score beside the fraud rate that really occurred."""
+    return (
+        scored.where(is_labelled())
+        .groupBy(band(F.col("score"), SCORE_BANDS).alias("from_score"))
+        .agg(txn_count(), fraud_txns(), F.avg("score").alias("mean_score"))
+        .select("*", fraud_rate())
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.models.anomalies import AnomalyModel
+from txnlake.models.evaluation import calibration
 from txnlake.models.fraud_model import FraudModel
 from txnlake.models.segments import CardSegments, card_habits
 from txnlake.plans.facts import read_batch_facts
@@ -29,6 +30,11 @@ def fraud_classifier(spark: SparkSession, data_dir: str, lake_dir: str | None =
     return scored
 
 
+def fraud_score_calibration(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Compare the model's scores with the fraud rates of unseen live transactions, to tell when to retrain."""
+    return calibration(fraud_classifier(spark, data_dir, lake_dir))
+
+
 def stream_fraud_scoring(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Score every live event as it arrives with the stored model, and flag the riskiest."""
     model = _trained_model(spark, data_dir, lake_dir)

@@ -15,7 +15,7 @@ from txnlake.operators.numbering import with_row_index
 from txnlake.plans.bronze import load_bronze
 from txnlake.plans.daily_totals import DailyTotals
 from txnlake.plans.events import publish_events, published_events
-from txnlake.plans.facts import batch_facts, read_batch_facts, read_silver
+from txnlake.plans.facts import batch_facts, read_batch_facts, read_merged_facts, read_silver
 from txnlake.plans.incremental import IncrementalLoad
 from txnlake.plans.merge import merge_live, merge_stream_silver, repair_keys, upsert_live
 from txnlake.plans.pipelines import control_totals, load_history, run_batch, run_hybrid
@@ -23,7 +23,7 @@ from txnlake.plans.seeding import land_exports, loaded_lake, merged_lake
 from txnlake.plans.serving import VIEWS, count_view_rows, create_views, served_star
 from txnlake.plans.silver import first_arrivals
 from txnlake.plans.star import CUSTOMER, MERCHANT, Star, date_members, star_columns, store_star
-from txnlake.plans.versions import profile_versions
+from txnlake.plans.versions import store_versions, with_profile_then
 from txnlake.schemas import FIELDS
 from txnlake.session import materialize, run_together, small_frame
 from txnlake.sources.csv_archive import archived_files, restore_files
@@ -256,6 +256,18 @@ def daily_totals_refresh(
 
 def customer_versions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store each card holder's address and job as dated versions."""
-    table = Lake(spark, lake_dir).table("gold/dim_customer_versions")
-    table.overwrite(profile_versions(read_all_transactions(spark, data_dir)))
-    return table.read()
+    return store_versions(read_all_transactions(spark, data_dir), Lake(spark, lake_dir))
+
+
+def facts_with_profile(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Give every merged fact the state and job that its holder had at the time, instead of those first seen."""
+    return with_profile_then(read_merged_facts(spark, data_dir), customer_versions(spark, data_dir, lake_dir))
+
+
+def compact_fact_table(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Rewrite the small files that loading and merging leave in the fact table, and return each month's counts."""
+    facts = merged_lake(spark, data_dir, lake_dir).facts
+    before = materialize(facts.files_per_partition().selectExpr("month_key", "file_count AS files_before"))
+    facts.compact()
+    after = facts.files_per_partition().selectExpr("month_key", "file_count AS files_after", "row_count")
+    return before.join(after, "month_key", "full")

@@ -1,11 +1 @@
-WITH seen AS (
-    SELECT cc_num, trans_ts, min(struct_pack(street, city, state, zip, job)) AS profile
-    FROM typed
-    WHERE COLUMNS(['cc_num', 'trans_ts', 'street', 'city', 'state', 'zip', 'job']) IS NOT NULL
-    GROUP BY ALL
-),
-changes AS (SELECT * FROM seen QUALIFY profile IS DISTINCT FROM lag(profile) OVER (PARTITION BY cc_num ORDER BY trans_ts))
-SELECT cc_num, (row_number() OVER in_order)::INT AS version_no, profile.*, trans_ts AS valid_from,
-       lead(trans_ts) OVER in_order AS valid_to, valid_to IS NULL AS is_current
-FROM changes
-WINDOW in_order AS (PARTITION BY cc_num ORDER BY trans_ts)
+SELECT * FROM versions

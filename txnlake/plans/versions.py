@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.operators.as_of import join_as_of
 from txnlake.operators.ordered import next_row, previous_row, scan_groups, sum_before
 from txnlake.plans.silver import with_trans_ts
+from txnlake.sources.lake import Lake
 
 PROFILE = ("street", "city", "state", "zip", "job")
 
@@ -35,3 +37,22 @@ def profile_versions(transactions: DataFrame) -> DataFrame:
         F.col("after.trans_ts").alias("valid_to"),
         F.col("after").isNull().alias("is_current"),
     )
+
+
+def store_versions(transactions: DataFrame, lake: Lake) -> DataFrame:
+    """Replace the versioned customer dimension, and return it as stored."""
+    table = lake.table("gold/dim_customer_versions")
+    table.overwrite(profile_versions(transactions))
+    return table.read()
+
+
+def with_profile_then(facts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add the ``version_no``, ``state`` and ``job`` that each fact's holder had at its time."""
+    return join_as_of(
+        facts.select("trans_num", "cc_num", "trans_ts", "amt", "is_fraud"),
+        versions.select("cc_num", "valid_from", "version_no", "state", "job"),
+        key="cc_num",
+        time="trans_ts",
+        valid_from="valid_from",
+        unique_id="trans_num",
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from txnlake.plans.facts import read_batch_facts, read_silver
 from txnlake.plans.seeding import merged_lake
+from txnlake.plans.silver import first_arrivals
 from txnlake.plans.star import Star
 from txnlake.quality import accounting, csv_checks, messages, profiles, star_checks, timing
 from txnlake.sources.feeds import csv_line_table, read_all_transactions, read_history, read_live, read_messages
@@ -38,6 +39,16 @@ def watermark_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.watermark_costs(read_live(spark, data_dir))
 
 
+def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the periods of over an hour in which the live feed delivered nothing, to find outages."""
+    return timing.silences(read_live(spark, data_dir))
+
+
+def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each day's live traffic had arrived by when, to tell when its figures can be trusted."""
+    return timing.completeness_per_day(first_arrivals(read_live(spark, data_dir)))
+
+
 def silver_rejects(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store every history row that does not reach the fact table, with the rule that removed it."""
     table = Lake(spark, lake_dir).table("quarantine/history_rows")

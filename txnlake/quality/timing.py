@@ -2,11 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnlake.functions.measures import is_fraud
-from txnlake.functions.times import DAY, HOUR, MINUTE, duration, elapsed, hour_start, seconds_between
+from txnlake.functions.measures import fraud_txns, is_fraud, txn_count
+from txnlake.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    duration,
+    elapsed,
+    hour_start,
+    seconds_between,
+    time_slot,
+    utc_date,
+)
 from txnlake.operators.joins import join_on_values
 from txnlake.operators.ordered import max_before, scan_groups
 from txnlake.operators.quantiles import exact_quantiles
@@ -66,3 +76,30 @@ def watermark_costs(live: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -
         .agg(F.array(*map(costs, delays)).alias("costs"))
         .select(F.inline("costs"))
     )
+
+
+def silences(live: DataFrame, min_seconds: int = HOUR) -> DataFrame:
+    """The periods of over ``min_seconds`` in which nothing arrived.
+
+    No such period fits inside a time slot of that length. So only each slot's first and last arrival
+    are put in order, and the calendar bounds those.
+    """
+    arrived = F.col("event_enqueued_ts")
+    start, end = F.col("silent_from"), F.col("silent_until")
+    return (
+        live.groupBy(time_slot(arrived, min_seconds))
+        .agg(F.min(arrived).alias("silent_until"), F.max(arrived).alias("last"))
+        .withColumn("silent_from", F.lag("last").over(Window.orderBy("last")))
+        .where(elapsed(start, end) > duration(min_seconds))
+        .select(start, end, seconds_between(start, end).alias("silent_seconds"))
+    )
+
+
+def completeness_per_day(arrivals: DataFrame) -> DataFrame:
+    """Per transaction date, the shares of its first arrivals that came by its end, a day later and a week later."""
+    days_late = F.date_diff(utc_date(F.col("event_enqueued_ts")), "trans_date")
+    deadlines = {"same_day_share": 0, "next_day_share": 1, "week_later_share": 7}
+    shares = ((F.count_if(days_late <= days) / F.count("*")).alias(name) for name, days in deadlines.items())
+    late_frauds = F.count_if(is_fraud() & (days_late > 0)).alias("late_frauds")
+    dated = arrivals.dropna(subset="trans_date")
+    return dated.groupBy("trans_date").agg(txn_count(), fraud_txns(), late_frauds, *shares)

@@ -80,6 +80,11 @@ def daily_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_trend(read_merged_facts(spark, data_dir))
 
 
+def merchant_fraud_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which a merchant's fraud rate jumped far above that of its last four weeks."""
+    return trends.merchant_spikes(read_merged_facts(spark, data_dir))
+
+
 def fraud_cube(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store fraud totals and card counts for every combination of month, category, state and gender."""
     table = Lake(spark, lake_dir).table("marts/fraud_cube")

@@ -57,6 +57,22 @@ def daily_trend(facts: DataFrame) -> DataFrame:
     )
 
 
+def merchant_spikes(facts: DataFrame, baseline_days: int = 28, min_frauds: int = 3, factor: int = 4) -> DataFrame:
+    """The days on which a merchant had several frauds, at over ``factor`` times its rate in the days before.
+
+    A merchant without transactions in those days has no baseline, and counts as having had no fraud.
+    """
+    before = Window.partitionBy("merchant").orderBy(F.unix_date("trans_date")).rangeBetween(-baseline_days, -1)
+    return (
+        facts.dropna(subset=["merchant", "trans_date"])
+        .groupBy("merchant", "trans_date")
+        .agg(txn_count(), fraud_txns(), fraud_amount())
+        .select("*", fraud_rate())
+        .withColumn("baseline_rate", F.sum("fraud_txns").over(before) / F.sum("txn_count").over(before))
+        .where((F.col("fraud_txns") >= min_frauds) & (F.col("fraud_rate") > factor * F.zeroifnull("baseline_rate")))
+    )
+
+
 def filter_cube(facts: DataFrame) -> DataFrame:
     """Totals and exact card counts for every subset of the dashboard's filters.
 

@@ -26,3 +26,6 @@ MAX_GROUP_ROWS = Setting("spark.txnlake.maxGroupRows", 50_000)
 
 # How much of a stored feed a stream takes in one batch, for each core of the cluster.
 BATCH_BYTES_PER_CORE = Setting("spark.txnlake.batchBytesPerCore", 256 * MEGABYTE)
+
+# The size of file that compaction aims for.
+FILE_BYTES = Setting("spark.txnlake.fileBytes", 128 * MEGABYTE)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txnlake import settings
 from txnlake.operators.joins import join_on_values
 from txnlake.session import materialize_measured, run_together, small_frame
 from txnlake.sources.files import Location
@@ -140,13 +141,38 @@ class Table:
             return
         touched = self._scan().where(F.col(self.partition.column).isin(found["partitions"]))
         kept = join_on_values(touched, changes.select(*keys), keys, "left_anti")
-        contents = kept.unionByName(changes.where("_stays").drop("_stays"))
-        contents.write.mode("overwrite").parquet(f"{self.path}/_staged/rows")
-        self._at("_staged/pending").write_text(json.dumps(found["partitions"]))
+        self._rewrite(found["partitions"], kept.unionByName(changes.where("_stays").drop("_stays")))
+
+    def files_per_partition(self) -> DataFrame:
+        """Each partition's ``file_count``, ``bytes`` and ``row_count``, from the footers of its non-empty files."""
+        column = self.partition.column
+        return (
+            self._scan()
+            .groupBy(column, "_metadata.file_name", "_metadata.file_size")
+            .count()
+            .groupBy(column)
+            .agg(F.count("*").alias("file_count"), F.sum("file_size").alias("bytes"), F.sum("count").alias("row_count"))
+        )
+
+    def compact(self) -> list[int]:
+        """Rewrite the partitions whose files are small on average as few large ones, and return those partitions.
+
+        Like an upsert it is staged first, so an interruption loses nothing.
+        """
         self.recover()
+        column = self.partition.column
+        needed = F.ceil(F.col("bytes") / settings.FILE_BYTES.of(self.spark))
+        fragmented = self.files_per_partition().where(F.col("file_count") >= 2 * needed)
+        files = dict(fragmented.select(column, needed).collect())
+        if files:
+            per_partition = F.create_map(*(F.lit(number) for entry in files.items() for number in entry))
+            file_no = F.pmod(F.xxhash64(*self.schema.names), per_partition[F.col(column)])
+            rows = self._scan().where(F.col(column).isin(*files))
+            self._rewrite(list(files), rows.repartition(sum(files.values()), column, file_no))
+        return sorted(files)
 
     def recover(self) -> None:
-        """Finish an interrupted :meth:`upsert`. Call it before reading a table in order to change it."""
+        """Finish an interrupted rewrite of partitions. Call it before reading a table in order to change it."""
         pending = self._at("_staged/pending")
         partitions = json.loads(pending.read_text() or "[]")
         if not partitions:
@@ -158,6 +184,11 @@ class Table:
             self._write_empty_partition(emptied)
         pending.write_text("")
 
+    def _rewrite(self, partitions: list[int], contents: DataFrame) -> None:
+        contents.write.mode("overwrite").parquet(f"{self.path}/_staged/rows")
+        self._at("_staged/pending").write_text(json.dumps(partitions))
+        self.recover()
+
     def _at(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 

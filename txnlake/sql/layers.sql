@@ -52,6 +52,18 @@ gold AS (
     LEFT JOIN customers c ON f.cc_num = c.cc_num
     LEFT JOIN merchants m ON f.merchant = m.merchant
 ),
+profiles AS (
+    SELECT cc_num, trans_ts, min(struct_pack(street, city, state, zip, job)) AS profile
+    FROM typed
+    WHERE COLUMNS(['cc_num', 'trans_ts', 'street', 'city', 'state', 'zip', 'job']) IS NOT NULL
+    GROUP BY ALL
+),
+versions AS (
+    SELECT cc_num, (row_number() OVER in_order)::INT AS version_no, profile.*, trans_ts AS valid_from,
+           lead(trans_ts) OVER in_order AS valid_to, valid_to IS NULL AS is_current
+    FROM (SELECT * FROM profiles QUALIFY profile IS DISTINCT FROM lag(profile) OVER (PARTITION BY cc_num ORDER BY trans_ts))
+    WINDOW in_order AS (PARTITION BY cc_num ORDER BY trans_ts)
+),
 card_events AS (SELECT * FROM live WHERE cc_num IS NOT NULL AND trans_num IS NOT NULL AND trans_ts IS NOT NULL),
 
 -- The CSV exports.
