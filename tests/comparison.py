@@ -7,17 +7,34 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-FEEDS = ("card_history", "card_live", "card_csv_lines", "card_messages")
+from tests.feeds import FEEDS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a query over the feeds of a data folder."""
     with duckdb.connect() as database:
         for feed in FEEDS:
-            database.read_parquet(str(Path(data_dir, f"{feed}.parquet"))).create(feed)
+            table = Path(data_dir, f"{feed}.parquet")
+            database.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create(feed)
         return database.sql(sql).to_arrow_table()
 
 
+def records(result: DataFrame) -> list[dict]:
+    """A result's rows as dictionaries, with times in UTC."""
+    return result.toArrow().to_pylist()
+
+
+def tuples(result: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns of a result, or all of them, as sorted tuples with nulls last."""
+    rows = [tuple(row.values()) for row in records(result.select(*columns or "*"))]
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+
+def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
+    """Require two results to be equal in the sense of :func:`assert_matches_sql`."""
+    assert_same_table(actual.toArrow(), expected.toArrow())
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Require the same columns, types and rows, in any row order. Doubles may differ by rounding."""
     assert_same_table(result.toArrow(), run_sql(sql, data_dir))

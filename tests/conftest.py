@@ -7,6 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import awkward_feeds
+from tests.feeds import add_to_feeds
+from txnlake import settings
 from txnlake.session import CHECKPOINT_DIR, create_session
 from txnlake.sources.lake import Lake
 
@@ -14,7 +17,7 @@ from txnlake.sources.lake import Lake
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
-    settings = {
+    options = {
         CHECKPOINT_DIR: str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
@@ -23,12 +26,23 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # An offset of half hours with daylight saving exposes anything that leans on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = create_session("local[*, 2]", settings)
+    session = create_session("local[*, 2]", options)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def cramped_spark(spark) -> SparkSession:
+    """A session with limits so low that small feeds take the routes meant for huge ones."""
+    session = spark.newSession()
+    session.conf.set(settings.MAX_BROADCAST_BYTES.key, 0)
+    session.conf.set(settings.MAX_GROUP_ROWS.key, 20)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -39,6 +53,21 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return add_to_feeds(tmp_path_factory.mktemp("awkward"), **awkward_feeds())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return add_to_feeds(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

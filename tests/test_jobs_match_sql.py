@@ -1,13 +1,38 @@
-"""Every job that has SQL must return exactly what the SQL states."""
+"""Every job that has SQL must return exactly what the SQL states, on ordinary, awkward and empty feeds."""
 
 import pytest
 
+from tests.ahead import started_ahead
 from tests.comparison import assert_matches_sql
 from txnlake.catalog import all_jobs, expected_sql
 
-STATED_JOBS = [pytest.param(job, id=name) for name, job in all_jobs().items() if expected_sql(job)]
+JOBS = all_jobs()
+STATED = [name for name, job in JOBS.items() if expected_sql(job)]
 
 
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), expected_sql(job), data_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark, cramped_spark, data_dir, awkward_dir, empty_dir):
+    setups = {"ordinary": (spark, data_dir), "awkward": (cramped_spark, awkward_dir), "empty": (spark, empty_dir)}
+
+    def check(name: str, feeds: str) -> None:
+        session, folder = setups[feeds]
+        result = JOBS[name](session, folder)
+        if name in STATED:
+            assert_matches_sql(result, expected_sql(JOBS[name]), folder)
+        else:
+            result.toArrow()
+
+    with started_ahead(request, check) as running:
+        yield running
+
+
+@pytest.mark.parametrize(
+    "name, feeds", [(name, feeds) for feeds in ("ordinary", "awkward", "empty") for name in STATED]
+)
+def test_job_matches_its_sql(checks, name, feeds):
+    checks[name, feeds].result()
+
+
+@pytest.mark.parametrize("name, feeds", [(name, "empty") for name in JOBS if name not in STATED])
+def test_job_without_sql_survives_empty_feeds(checks, name, feeds):
+    checks[name, feeds].result()

@@ -36,9 +36,8 @@ class Feature(NamedTuple):
     reason: str
 
 
+# The plain amount is left out. Beside the norms it gets a negative weight, so that huge charges would look safe.
 FEATURES = {
-    "large_amount": Feature("greatest(log_amount - ln(100), 0)", "large amount"),
-    "tiny_amount": Feature("greatest(ln(5) - log_amount, 0)", "tiny amount"),
     "above_card_norm": Feature("least(greatest(over_card - 0.5, 0), 3)", "unusual amount for the card"),
     "below_card_norm": Feature("least(greatest(-over_card - 1.5, 0), 3)", "unusual amount for the card"),
     "above_category_norm": Feature("least(greatest(over_category - 0.5, 0), 3)", "unusual amount for the category"),

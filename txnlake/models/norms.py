@@ -11,6 +11,7 @@ from txnlake.plans.silver import with_event_columns
 from txnlake.schemas import BIGINT, DOUBLE, TEXT, schema
 from txnlake.session import run_together
 from txnlake.sources.lake import Lake
+from txnlake.sources.table import Table
 
 # Fewer amounts than this are no norm.
 MIN_AMOUNTS = 5
@@ -29,27 +30,30 @@ def behaviour(transactions: DataFrame, *keep: str) -> DataFrame:
 
 
 class SpendingNorms:
-    """The stored mean log amount per card and per category. No label goes into them, so none can leak."""
+    """The stored mean log amount per card, per category and overall. No label goes into them, so none can leak."""
 
     def __init__(self, lake: Lake, folder: str) -> None:
         self.spark = lake.spark
-        self.tables = {
-            "cc_num": lake.table(f"{folder}/card_norms", schema(cc_num=BIGINT, card_norm=DOUBLE)),
-            "category": lake.table(f"{folder}/category_norms", schema(category=TEXT, category_norm=DOUBLE)),
-        }
+        self.cards = lake.table(f"{folder}/card_norms", schema(cc_num=BIGINT, card_norm=DOUBLE))
+        self.categories = lake.table(f"{folder}/category_norms", schema(category=TEXT, category_norm=DOUBLE))
+        self.overall = lake.table(f"{folder}/overall_norm", schema(overall_norm=DOUBLE))
 
     def learn(self, history: DataFrame) -> None:
         """Replace the norms with those of a materialized :func:`behaviour` frame."""
 
-        def store(key: str) -> None:
-            amounts = history.groupBy(key).agg(F.avg("log_amount"), F.count("log_amount").alias("amounts"))
-            table = self.tables[key]
-            table.overwrite(amounts.where(F.col("amounts") >= MIN_AMOUNTS).drop("amounts").toDF(*table.schema.names))
+        def store(table: Table) -> None:
+            *keys, norm = table.schema.names
+            mean = F.when(F.count("log_amount") >= MIN_AMOUNTS, F.avg("log_amount"))
+            table.overwrite(history.groupBy(*keys).agg(mean.alias(norm)).dropna())
 
-        run_together(self.spark, *(partial(store, key) for key in self.tables))
+        run_together(self.spark, *(partial(store, table) for table in (self.cards, self.categories, self.overall)))
 
     def compare(self, rows: DataFrame) -> DataFrame:
-        """Add ``over_card`` and ``over_category``: the log of the amount over each norm, null without one."""
-        for key, table in self.tables.items():
-            rows = rows.join(table.read(), key, "left")
-        return rows.selectExpr("*", *(f"log_amount - {group}_norm AS over_{group}" for group in ("card", "category")))
+        """Add ``over_card`` and ``over_category``, the log of the amount over each norm.
+
+        A card or category without a norm of its own is measured against the overall one.
+        """
+        overall = F.lit(next((norm for (norm,) in self.overall.read().collect()), None))
+        over = {f"over_{of}": F.col("log_amount") - F.coalesce(f"{of}_norm", overall) for of in ("card", "category")}
+        with_norms = rows.join(self.categories.read(), "category", "left").join(self.cards.read(), "cc_num", "left")
+        return with_norms.withColumns(over)

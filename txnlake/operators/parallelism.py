@@ -1,8 +1,11 @@
-"""How many tasks an amount of stored data is worth."""
+"""How many tasks an amount of data is worth, and dealing rows out to them."""
 
 import math
+from collections.abc import Iterable, Mapping
+from itertools import accumulate, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnlake.settings import MEGABYTE
 
@@ -25,3 +28,18 @@ def spread_for_parsing(rows: DataFrame, size_bytes: int) -> DataFrame:
     """
     tasks = tasks_for(rows.sparkSession, size_bytes)
     return rows.repartition(tasks) if tasks > 2 * math.ceil(size_bytes / _MAX_TASK_BYTES) > 0 else rows
+
+
+def deal_into_files(rows: DataFrame, folder: Column, files: Mapping[int, int], spread: Column) -> DataFrame:
+    """Give each file of a partitioned write its own task.
+
+    ``files`` holds the number of files for each value of ``folder``, an integer, and the hash ``spread``
+    picks one of them for each row. Hashing both into partitions would put some files together.
+    """
+    firsts = accumulate(files.values(), initial=0)
+
+    def own(numbers: Iterable[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(files)), F.lit(list(islice(numbers, len(files)))))[folder]
+
+    file_no = own(firsts) + F.pmod(spread, own(files.values()))
+    return rows.repartitionById(sum(files.values()), file_no.cast("int")) if files else rows

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from txnlake import settings
 from txnlake.operators.joins import join_on_values
+from txnlake.operators.parallelism import deal_into_files
 from txnlake.session import materialize_measured, run_together, small_frame
 from txnlake.sources.files import Location
 
@@ -165,10 +166,8 @@ class Table:
         fragmented = self.files_per_partition().where(F.col("file_count") >= 2 * needed)
         files = dict(fragmented.select(column, needed).collect())
         if files:
-            per_partition = F.create_map(*(F.lit(number) for entry in files.items() for number in entry))
-            file_no = F.pmod(F.xxhash64(*self.schema.names), per_partition[F.col(column)])
             rows = self._scan().where(F.col(column).isin(*files))
-            self._rewrite(list(files), rows.repartition(sum(files.values()), column, file_no))
+            self._rewrite(list(files), deal_into_files(rows, F.col(column), files, F.xxhash64(*self.schema.names)))
         return sorted(files)
 
     def recover(self) -> None:

@@ -1,13 +1,15 @@
 """Compacting the many small files of streaming bronze into an archive."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnlake.functions.measures import total_amount
 from txnlake.functions.times import utc_date
+from txnlake.operators.parallelism import deal_into_files
 from txnlake.schemas import DATE, STREAM_BRONZE
-from txnlake.session import materialize_measured
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Partition, Table
 
@@ -27,15 +29,16 @@ def compact_stream_bronze(lake: Lake, rows_per_file: int = ROWS_PER_FILE) -> int
     table and progress are only read, so the stream may keep running.
     """
     rows = lake.stream_bronze.read().withColumn("arrival_date", utc_date(F.col("event_enqueued_ts")))
-    per_date, source = materialize_measured(rows.groupBy("arrival_date").count(), rows=F.zeroifnull(F.sum("count")))
-    file_no = F.pmod(F.xxhash64("arrival_id"), F.ceil(F.col("count") / rows_per_file))
+    day = F.unix_date("arrival_date")
+    # The calendar bounds the counts per day.
+    per_day = dict(rows.groupBy(day).count().collect())
+    files = {number: math.ceil(count / rows_per_file) for number, count in per_day.items() if number is not None}
     archive = archive_table(lake)
-    # The calendar bounds the counts per date.
-    archive.overwrite(rows.join(F.broadcast(per_date), "arrival_date", "left").repartition("arrival_date", file_no))
+    archive.overwrite(deal_into_files(rows, day, files, F.xxhash64("arrival_id")))
 
-    archived = archive.read().count()
-    if archived != source["rows"]:
-        raise RuntimeError(f"The archive holds {archived} rows, but streaming bronze had {source['rows']}.")
+    archived, streamed = archive.read().count(), sum(per_day.values())
+    if archived != streamed:
+        raise RuntimeError(f"The archive holds {archived} rows, but streaming bronze had {streamed}.")
     return archived
 
 
