@@ -22,28 +22,35 @@ def join_on_values(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how
     return rows.join(per_key.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def new_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    """Keep the source rows whose key is neither null nor in the target. Keys are unique on both sides.
+def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like :func:`join_on_values`, for a computed table that is usually far smaller than the rows.
 
-    The target is first narrowed to the source's keys. When those are few enough to broadcast, as in
-    a routine merge, a huge target costs one scan of its key column and no shuffle.
+    Spark cannot estimate such a table, and would shuffle all rows before it learned the size.
     """
-    keyed = source.where(F.col(key).isNotNull())
-    known = target.select(key).join(keyed.select(key), key, "left_semi")
-    return keyed.join(known, key, "left_anti").select(*source.columns)
+    return join_on_values(rows, sized_for_join(per_key), keys, how)
 
 
-def sized_for_join(df: DataFrame) -> DataFrame:
-    """Materialize a lookup table and mark it for broadcast if its measured size allows.
+def new_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """Keep the source rows whose key is neither null nor in the target. Keys are unique on both sides."""
+    return source.dropna(subset=key).join(target.select(key), key, "left_anti").select(*source.columns)
 
-    A larger table is left to a shuffle join.
-    """
+
+def sized_for_join(df: DataFrame) -> DataFrame:
+    """Materialize a lookup table and mark it for broadcast if its measured size allows."""
     return sized_and_measured(df)[0]
 
 
 def sized_and_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`sized_for_join`, but also return the number of ``rows`` and the given aggregates."""
-    row_bytes = F.octet_length(F.to_json(F.struct(*df.columns)))
-    stored, found = materialize_measured(df, rows=F.count("*"), bytes=F.sum(row_bytes), **measures)
-    fits = (found["bytes"] or 0) <= settings.MAX_BROADCAST_BYTES.of(df.sparkSession)
-    return (F.broadcast(stored) if fits else stored), found
+    stored, found = materialize_measured(df, rows=F.count("*"), bytes=size_of(*df.columns), **measures)
+    return broadcast_if_small(stored, found["bytes"]), found
+
+
+def size_of(*columns: str) -> Column:
+    """An aggregate that measures columns in bytes. It takes their length as JSON, which no compression hides."""
+    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*columns)))))
+
+
+def broadcast_if_small(df: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark a table for broadcast if it is within the limit; a larger one is left to a shuffle join."""
+    return F.broadcast(df) if measured_bytes <= settings.MAX_BROADCAST_BYTES.of(df.sparkSession) else df

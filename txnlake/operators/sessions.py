@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlake.functions.times import duration, elapsed, time_slot
-from txnlake.operators.joins import join_on_values
+from txnlake.operators.joins import look_up
 
 
 def with_sessions(rows: DataFrame, events: DataFrame, key: str, time: str, gap_seconds: int) -> DataFrame:
@@ -28,7 +28,7 @@ def with_sessions(rows: DataFrame, events: DataFrame, key: str, time: str, gap_s
         .withColumns({"_first": F.min("_first").over(session), "_last": F.max("_last").over(session)})
     )
     return (
-        join_on_values(rows.select("*", slot), slots, [key, "_slot"])
+        look_up(rows.select("*", slot), slots.drop("_starts"), [key, "_slot"])
         .where(F.col(time).between(F.col("_first"), F.col("_last")))
         .select(*rows.columns, "session_no")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.measures import fraud_txns, total_amount, txn_count
 from txnlake.operators.joins import join_on_values, new_rows
+from txnlake.operators.parallelism import tasks_for
 from txnlake.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, schema
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Partition
@@ -26,7 +27,7 @@ class DailyTotals:
     def rebuild(self, facts: DataFrame) -> None:
         """Start afresh from the given facts."""
         self.charges.overwrite(facts)
-        self.totals.overwrite(_add_up(self.charges.read()))
+        self.totals.overwrite(self._add_up(self.charges.read()))
 
     def add(self, arrivals: DataFrame) -> int:
         """Insert the transactions, given with one row each, that are not counted yet; return their number."""
@@ -47,10 +48,10 @@ class DailyTotals:
         if stale:
             date = F.col("trans_date")
             is_stale = date.isin(sorted(stale - {None})) | (date.isNull() & F.lit(None in stale))
-            self.totals.overwrite_partitions(_add_up(charges.where(is_stale)))
+            self.totals.overwrite_partitions(self._add_up(charges.where(is_stale)))
 
-
-def _add_up(charges: DataFrame) -> DataFrame:
-    totals = charges.groupBy("trans_date", "merchant").agg(txn_count(), fraud_txns(), total_amount())
-    # Rebalancing gives a date few files, and still splits a very large one.
-    return totals.hint("rebalance", "trans_date")
+    def _add_up(self, charges: DataFrame) -> DataFrame:
+        totals = charges.groupBy("trans_date", "merchant").agg(txn_count(), fraud_txns(), total_amount())
+        # Ranges give a date few files, and still split a very large one.
+        tasks = max(2, tasks_for(charges.sparkSession, self.charges.size_bytes()))
+        return totals.repartitionByRange(tasks, "trans_date", "merchant")

@@ -59,7 +59,7 @@ def publish_events(rows: DataFrame, lake: Lake) -> int:
     Message ids continue from the inbox's last one, and the consumer sees the whole export at once.
     """
     inbox = published_events(lake)
-    first_id = inbox.read().agg(F.zeroifnull(F.max("message_id") + 1)).first()[0]
+    first_id = inbox.read().agg(F.zeroifnull(F.max("message_id") + 1)).first()[0] if inbox.exists() else 0
     unix_time = F.col("unix_time")
     events = with_json_body(in_sends(in_replay_order(rows))).withColumns(
         {

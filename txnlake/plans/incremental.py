@@ -1,6 +1,5 @@
 """Scheduled CSV loads that read each delivered file exactly once."""
 
-import re
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,6 +11,7 @@ from txnlake.plans.bronze import to_bronze
 from txnlake.schemas import FIELDS, INT, TEXT, schema
 from txnlake.sources.csv_archive import export_name, path_of_uri
 from txnlake.sources.csv_files import SOURCE_PATH, read_csv
+from txnlake.sources.files import literal_path
 from txnlake.sources.lake import Lake
 from txnlake.streaming.runtime import Streams
 
@@ -59,7 +59,7 @@ class IncrementalLoad:
         return streams.each_batch("csv_deliveries", listing.select("path"), partial(self._load, run_no))
 
     def _load(self, run_no: int, files: DataFrame, batch_id: int) -> None:
-        literal_paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", file.path) for file in files.collect()]
+        literal_paths = [literal_path(file.path) for file in files.collect()]
         if not literal_paths:
             return
         rows = to_bronze(read_csv(self.lake.spark, literal_paths))

@@ -5,25 +5,25 @@ Each job stores its tables in ``lake_dir``, or in a new scratch lake, and return
 
 from dataclasses import replace
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.functions.measures import sum_or_zero, txn_count
 from txnlake.operators.numbering import with_row_index
 from txnlake.plans.bronze import load_bronze
 from txnlake.plans.daily_totals import DailyTotals
 from txnlake.plans.events import publish_events, published_events
 from txnlake.plans.facts import batch_facts, read_batch_facts, read_merged_facts, read_silver
 from txnlake.plans.incremental import IncrementalLoad
-from txnlake.plans.merge import merge_live, merge_stream_silver, repair_keys, upsert_live
+from txnlake.plans.merge import merge_arrivals, merge_live, merge_stream_silver, repair_keys, upsert_live
 from txnlake.plans.pipelines import control_totals, load_history, run_batch, run_hybrid
 from txnlake.plans.seeding import land_exports, loaded_lake, merged_lake
 from txnlake.plans.serving import VIEWS, count_view_rows, create_views, served_star
 from txnlake.plans.silver import first_arrivals
-from txnlake.plans.star import CUSTOMER, MERCHANT, Star, date_members, star_columns, store_star
+from txnlake.plans.star import CUSTOMER, MERCHANT, Star, date_members, member_facts, star_columns, store_star
 from txnlake.plans.versions import store_versions, with_profile_then
+from txnlake.reports.star_reports import member_usage, totals_by_category_and_label
 from txnlake.schemas import FIELDS
 from txnlake.session import materialize, run_together, small_frame
 from txnlake.sources.csv_archive import archived_files, restore_files
@@ -135,59 +135,15 @@ def hybrid_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None)
     """Run both paths from raw input into one star schema, and report its facts by category and label."""
     lake = Lake(spark, lake_dir, inbox=message_table(spark, data_dir))
     star = served_star(spark, run_hybrid(land_exports(data_dir, lake), streams_for(lake.inbox, lake)))
-    from_csv = batch_facts(lake.silver.read()).select("trans_num", F.lit(True).alias("from_csv"))
-    was_streamed = F.col("trans_num").isNotNull() & F.col("from_csv").isNull()
-    return (
-        star.facts.join(from_csv, "trans_num", "left")
-        .join(star.merchants, "merchant_key", "left")
-        .groupBy("category", "is_fraud")
-        .agg(
-            txn_count(),
-            F.count_if(was_streamed).alias("streamed_txns"),
-            F.count_if(F.col("customer_key").isNull()).alias("unknown_card_txns"),
-            sum_or_zero(F.nanvl("amt", F.lit(0.0))).alias("total_amount"),
-        )
-    )
+    return totals_by_category_and_label(star, member_facts(batch_facts(lake.silver.read()), lake))
 
 
 def late_dimensions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Add the stream's unseen cards, merchants and dates before merging, and list all members with their facts."""
     lake = loaded_lake(spark, data_dir, lake_dir)
-    known = _members(Star.stored(lake)).select("dimension", "surrogate_key", F.lit(True).alias("known"))
+    before = Star.stored(lake)
     merge_live(read_live(spark, data_dir), lake, add_members=True)
-
-    star = Star.stored(lake)
-    keys = star.facts.selectExpr("customer_key AS customer", "merchant_key AS merchant", "date_key AS date")
-    usage = keys.unpivot([], keys.columns, "dimension", "surrogate_key").groupBy("dimension", "surrogate_key").count()
-    return (
-        _members(star)
-        .join(known, ["dimension", "surrogate_key"], "left")
-        .join(usage, ["dimension", "surrogate_key"], "left")
-        .select(
-            "dimension",
-            "natural_key",
-            F.col("known").isNull().alias("added"),
-            F.zeroifnull("count").alias("fact_count"),
-            "surrogate_key",
-        )
-    )
-
-
-def _members(star: Star) -> DataFrame:
-    dimensions = [
-        ("customer", star.customers, "cc_num"),
-        ("merchant", star.merchants, "merchant"),
-        ("date", star.dates, "trans_date"),
-    ]
-    each = (
-        members.where(F.col(natural_key).isNotNull()).select(
-            F.lit(name).alias("dimension"),
-            F.col(natural_key).cast("string").alias("natural_key"),
-            F.col(f"{name}_key").cast("bigint").alias("surrogate_key"),
-        )
-        for name, members, natural_key in dimensions
-    )
-    return reduce(DataFrame.unionByName, each)
+    return member_usage(Star.stored(lake), before)
 
 
 def repair_null_keys(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -221,15 +177,15 @@ def fact_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None)
 def reload_and_remerge(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Rebuild gold after a merge and restore the live facts by merging again, with totals after each step."""
     lake = Lake(spark, lake_dir)
-    silver = materialize(star_columns(read_silver(spark, data_dir)))
-    live = read_live(spark, data_dir)
+    cleaned = read_silver(spark, data_dir), first_arrivals(read_live(spark, data_dir))
+    silver, arrivals = run_together(spark, *(partial(materialize, star_columns(rows)) for rows in cleaned))
     report = []
     for step_no, step in enumerate(["load", "merge", "merge", "load", "merge"], start=1):
         inserted = None
         if step == "load":
             store_star(silver, lake)
         else:
-            inserted = merge_live(live, lake)
+            inserted = merge_arrivals(arrivals, lake, bulk=True)
         totals = control_totals({"facts": lake.facts}).first()
         report.append((step_no, step, totals.row_count, totals.fraud_rows, totals.total_amount, inserted))
     return small_frame(

@@ -10,11 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.operators.joins import new_rows
+from txnlake.operators.joins import broadcast_if_small, join_on_values, new_rows, size_of
 from txnlake.plans.silver import first_arrivals, last_arrivals, with_holder_age
 from txnlake.plans.star import extend_dimensions, looked_up_facts, member_facts, star_columns
 from txnlake.schemas import FACT
-from txnlake.session import materialize
+from txnlake.session import materialize, materialize_measured
 from txnlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -30,28 +30,34 @@ class MergeCounts(NamedTuple):
     fact_rows: int
 
 
-def unmerged(arrivals: DataFrame, lake: Lake) -> DataFrame:
-    """Keep the transactions, given with one row each, that the fact table does not hold yet."""
+def unmerged(arrivals: DataFrame, lake: Lake, bulk: bool = False) -> DataFrame:
+    """Keep the transactions, given with one row each, that the fact table does not hold yet.
+
+    The stored ids are first narrowed to those that arrive. When these are few enough to broadcast, as
+    in a routine merge, a huge fact table costs one scan of its id column and no shuffle. A ``bulk``
+    merge would gain nothing from that step and skips it.
+    """
     lake.facts.recover()
-    return new_rows(arrivals, lake.facts.read(), "trans_num")
+    stored = lake.facts.read().select("trans_num")
+    return new_rows(arrivals, stored if bulk else stored.join(arrivals, "trans_num", "left_semi"), "trans_num")
 
 
-def merge_arrivals(arrivals: DataFrame, lake: Lake, add_members: bool = False) -> int:
+def merge_arrivals(arrivals: DataFrame, lake: Lake, add_members: bool = False, bulk: bool = False) -> int:
     """Insert the transactions, given with one silver row each, that are no facts yet; return their number.
 
     Stored facts never change, so a replay adds nothing and a rerun completes an interrupted merge.
     Unknown cards and merchants get null keys, unless ``add_members`` extends the dimensions first.
     """
     if not add_members:
-        return lake.facts.append(looked_up_facts(unmerged(arrivals, lake), lake))
+        return lake.facts.append(looked_up_facts(unmerged(arrivals, lake, bulk), lake))
     arrivals = materialize(star_columns(arrivals))
     extend_dimensions(arrivals, lake)
-    return lake.facts.append(member_facts(unmerged(arrivals, lake), lake))
+    return lake.facts.append(member_facts(unmerged(arrivals, lake, bulk), lake))
 
 
 def merge_live(live: DataFrame, lake: Lake, add_members: bool = False) -> int:
-    """Merge the first arrival of every transaction, and return how many were new."""
-    return merge_arrivals(first_arrivals(live), lake, add_members)
+    """Merge the first arrival of every transaction in an archived feed, and return how many were new."""
+    return merge_arrivals(first_arrivals(live), lake, add_members, bulk=True)
 
 
 def merge_silver_rows(rows: DataFrame, lake: Lake, add_members: bool = False) -> int:
@@ -69,7 +75,8 @@ def merge_stream_silver(lake: Lake, add_members: bool = False) -> MergeCounts:
 def upsert_live(live: DataFrame, lake: Lake) -> DataFrame:
     """Insert new transactions and apply the latest amounts and labels to stored ones.
 
-    Returns what changed, as ``(trans_num, outcome, previous_amt, previous_is_fraud)``.
+    Only months with a correction are rewritten. Returns what changed, as
+    ``(trans_num, outcome, previous_amt, previous_is_fraud)``.
     """
     lake.facts.recover()
     latest = looked_up_facts(last_arrivals(live), lake).alias("latest")
@@ -86,7 +93,8 @@ def upsert_live(live: DataFrame, lake: Lake) -> DataFrame:
             f"IF({is_new}, 'inserted', 'updated') AS outcome",
         )
     )
-    lake.facts.upsert(changes, ["trans_num"])
+    lake.facts.upsert(changes.where("outcome = 'updated'"), ["trans_num"])
+    lake.facts.append(changes.where("outcome = 'inserted'"))
     return changes.select("trans_num", "outcome", *(f"previous_{name}" for name in CORRECTABLE))
 
 
@@ -96,8 +104,11 @@ def repair_keys(live: DataFrame, lake: Lake) -> DataFrame:
     Returns the facts that had a null key, as ``(trans_num, customer_repaired, merchant_repaired)``.
     """
     lake.facts.recover()
-    broken = materialize(lake.facts.read().where("customer_key IS NULL OR merchant_key IS NULL"))
-    originals = materialize(star_columns(first_arrivals(live)).join(broken, "trans_num", "left_semi"))
+    has_null_key = "customer_key IS NULL OR merchant_key IS NULL"
+    broken, ids = materialize_measured(lake.facts.read().where(has_null_key), bytes=size_of("trans_num"))
+    broken_ids = broadcast_if_small(broken.select("trans_num"), ids["bytes"])
+    deliveries = join_on_values(live, broken_ids, ["trans_num"], "left_semi")
+    originals = materialize(star_columns(first_arrivals(deliveries)))
     extend_dimensions(originals, lake)
 
     found = member_facts(originals, lake).selectExpr(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.measures import has_valid_amount, sum_or_zero
 from txnlake.operators.dedupe import first_per_key
-from txnlake.operators.joins import join_on_values
+from txnlake.operators.joins import join_on_values, look_up
 from txnlake.plans.silver import with_event_columns
 from txnlake.schemas import FIELDS
 
@@ -31,7 +31,7 @@ def rejected_rows(history: DataFrame) -> DataFrame:
     )
     reason = F.when(F.col("row_id") > F.col("first_row_id"), "duplicate").otherwise(F.col("fault"))
     return (
-        join_on_values(history.withColumn("fault", fault), affected_ids, ["trans_num"])
+        look_up(history.withColumn("fault", fault), affected_ids, ["trans_num"])
         .select("row_id", "trans_num", "amt", "is_fraud", reason.alias("reason"), "first_row_id", "transaction_lost")
         .dropna(subset="reason")
     )
@@ -69,7 +69,7 @@ def conflicting_copies(transactions: DataFrame) -> DataFrame:
         )
         .where("history_rows + live_rows > 1")
     )
-    variants = join_on_values(transactions.select(*FIELDS), repeated_ids, ["trans_num"]).distinct()
+    variants = look_up(transactions.select(*FIELDS), repeated_ids, ["trans_num"]).distinct()
     differing = ", ".join(
         f"IF(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)" for name in FIELDS
     )

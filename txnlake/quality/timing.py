@@ -17,7 +17,7 @@ from txnlake.functions.times import (
     time_slot,
     utc_date,
 )
-from txnlake.operators.joins import join_on_values
+from txnlake.operators.joins import look_up
 from txnlake.operators.ordered import max_before, scan_groups
 from txnlake.operators.quantiles import exact_quantiles
 from txnlake.plans.silver import with_trans_ts
@@ -72,7 +72,7 @@ def watermark_costs(live: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -
         )
 
     return (
-        join_on_values(seen, repeated_ids, ["trans_num"], "left")
+        look_up(seen, repeated_ids, ["trans_num"], "left")
         .agg(F.array(*map(costs, delays)).alias("costs"))
         .select(F.inline("costs"))
     )

@@ -1,5 +1,7 @@
 """Reports on the star schema, in which a card or merchant has the attributes of its dimension row."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from txnlake.functions.measures import (
     fraud_totals,
     fraud_txns,
     is_fraud,
+    sum_or_zero,
     txn_count,
 )
 from txnlake.functions.times import utc_date, weekday_name
@@ -42,6 +45,59 @@ def categories_by_fraud(star: Star) -> DataFrame:
     )
 
 
+def totals_by_category_and_label(star: Star, loaded: DataFrame) -> DataFrame:
+    """Totals of a merged star. ``loaded`` holds the facts of the batch load, so the others were streamed.
+
+    The two are counted and subtracted per merchant, which spares matching them id by id.
+    """
+    keys = ("merchant_key", "is_fraud")
+    stored = star.facts.groupBy(*keys).agg(
+        txn_count(),
+        F.count("*").alias("streamed_txns"),
+        F.count_if(F.col("customer_key").isNull()).alias("unknown_card_txns"),
+        F.sum(F.nanvl("amt", F.lit(0.0))).alias("total_amount"),
+    )
+    not_streamed = loaded.groupBy(*keys).agg((-F.count("*")).alias("streamed_txns"))
+    return (
+        stored.unionByName(not_streamed, allowMissingColumns=True)
+        .join(star.merchants, "merchant_key", "left")
+        .groupBy("category", "is_fraud")
+        .agg(*(sum_or_zero(name).alias(name) for name in stored.drop(*keys).columns))
+    )
+
+
+def member_usage(star: Star, before: Star) -> DataFrame:
+    """Every non-null member of the three dimensions, with its facts and whether it was added since ``before``."""
+    member = ["dimension", "surrogate_key"]
+    known = _members(before).select(*member, F.lit(True).alias("known"))
+    keys = star.facts.selectExpr("customer_key AS customer", "merchant_key AS merchant", "date_key AS date")
+    usage = keys.unpivot([], keys.columns, *member).groupBy(*member).count()
+    added, fact_count = F.col("known").isNull().alias("added"), F.zeroifnull("count").alias("fact_count")
+    return (
+        _members(star)
+        .join(known, member, "left")
+        .join(usage, member, "left")
+        .select("dimension", "natural_key", added, fact_count, "surrogate_key")
+    )
+
+
+def _members(star: Star) -> DataFrame:
+    dimensions = [
+        ("customer", star.customers, "cc_num"),
+        ("merchant", star.merchants, "merchant"),
+        ("date", star.dates, "trans_date"),
+    ]
+    each = (
+        members.where(F.col(natural_key).isNotNull()).select(
+            F.lit(name).alias("dimension"),
+            F.col(natural_key).cast("string").alias("natural_key"),
+            F.col(f"{name}_key").cast("bigint").alias("surrogate_key"),
+        )
+        for name, members, natural_key in dimensions
+    )
+    return reduce(DataFrame.unionByName, each)
+
+
 def fraud_by_attribute(star: Star) -> DataFrame:
     """Fraud against all activity for each value of the star's time, merchant and customer attributes.
 

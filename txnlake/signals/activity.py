@@ -7,7 +7,7 @@ from txnlake.functions.geo import distance_km, on_globe
 from txnlake.functions.measures import fraud_amount, fraud_txns, is_fraud, is_labelled
 from txnlake.functions.times import DAY, HOUR, MINUTE, duration, elapsed, seconds_between
 from txnlake.operators.dedupe import ascending
-from txnlake.operators.joins import join_on_values
+from txnlake.operators.joins import look_up
 from txnlake.operators.ordered import previous_row, scan_groups
 from txnlake.operators.quantiles import exact_quantiles
 from txnlake.operators.sessions import with_sessions
@@ -76,7 +76,7 @@ def outsized_charges(facts: DataFrame, factor: int = 8, min_txns: int = 10) -> D
         .where(F.col("card_txns") >= min_txns)
     )
     return (
-        join_on_values(charges, medians, ["cc_num"])
+        look_up(charges, medians, ["cc_num"])
         .where(F.col("amt") > factor * F.col("card_median"))
         .withColumn("amount_ratio", F.col("amt") / F.col("card_median"))
     )

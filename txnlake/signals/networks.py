@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from txnlake.functions.measures import fraud_txns, is_fraud, is_labelled, txn_count
 from txnlake.functions.times import DAY, duration, elapsed
 from txnlake.operators.components import linked_groups
-from txnlake.operators.joins import join_on_values
+from txnlake.operators.joins import broadcast_if_small, join_on_values, look_up
 from txnlake.operators.overlaps import overlapping_sets
-from txnlake.session import materialize
+from txnlake.session import materialize, materialize_measured
+
+# What a node's number and risk take in a broadcast.
+_NODE_BYTES = 40
 
 
 def points_of_compromise(facts: DataFrame, days: int = 14) -> DataFrame:
@@ -20,7 +23,7 @@ def points_of_compromise(facts: DataFrame, days: int = 14) -> DataFrame:
     lead_time = elapsed(F.col("trans_ts"), F.col("first_fraud"))
     exposure = F.when((lead_time > 0) & (lead_time <= duration(days * DAY)), F.col("trans_ts"))
     return (
-        join_on_values(charges.where(~is_fraud()), first_frauds, ["cc_num"], "left")
+        look_up(charges.where(~is_fraud()), first_frauds, ["cc_num"], "left")
         .groupBy("merchant", "cc_num")
         .agg(F.min(exposure).alias("first"), F.max(exposure).alias("last"))
         .groupBy("merchant")
@@ -84,26 +87,31 @@ def households(transactions: DataFrame) -> DataFrame:
 def spread_risk(facts: DataFrame, steps: int = 10, own_weight: float = 0.2) -> DataFrame:
     """Repeatedly mix each card's and merchant's own fraud share with its neighbours' mean risk.
 
-    The edges carry their own counts, so a step is one join and one aggregation. Every step joins the
-    same materialized edges on the same key, which lets Spark shuffle them once for all steps.
+    Nodes are numbered and edges carry their own counts, so a step is one join and one aggregation of
+    numbers. The edges stay in place while the risks fit in a broadcast; beyond that, every step joins
+    them on the same key, which lets Spark shuffle them once for all steps.
     """
-    edges = materialize(
-        facts.groupBy("cc_num", "merchant")
-        .agg(txn_count(), fraud_txns())
-        .selectExpr("*", "concat('card:', cc_num) AS card", "concat('merchant:', merchant) AS shop")
-        .selectExpr("stack(2, card, shop, shop, card) AS (node, neighbour)", "txn_count", "fraud_txns")
-    )
+    card = F.struct(F.lit("card").alias("node_type"), F.col("cc_num").cast("string").alias("node"))
+    shop = F.struct(F.lit("merchant").alias("node_type"), F.col("merchant").alias("node"))
+    pairs = materialize(facts.groupBy("cc_num", "merchant").agg(txn_count(), fraud_txns()))
+    ends = pairs.selectExpr("stack(2, cc_num, NULL, NULL, merchant) AS (cc_num, merchant)").distinct()
+    nodes, found = materialize_measured(ends.withColumn("id", F.monotonically_increasing_id()), count=F.count("*"))
+    for name in ("cc_num", "merchant"):
+        pairs = look_up(pairs, nodes.dropna(subset=name).selectExpr(name, f"id AS {name}_id"), [name])
+    both_ways = "stack(2, cc_num_id, merchant_id, merchant_id, cc_num_id) AS (id, neighbour)"
+    edges = materialize(pairs.drop("cc_num", "merchant")).selectExpr(both_ways, "txn_count", "fraud_txns")
+
     base_risk = F.sum("fraud_txns") / F.sum("txn_count")
     neighbours_risk = F.sum(F.col("txn_count") * F.col("neighbour_risk")) / F.sum("txn_count")
     mixed_risk = own_weight * base_risk + (1 - own_weight) * neighbours_risk
 
-    nodes = edges.groupBy("node").agg(base_risk.alias("base_risk"), base_risk.alias("risk"))
+    risks = edges.groupBy("id").agg(base_risk.alias("base_risk"), base_risk.alias("risk"))
     for _ in range(steps):
-        neighbours = nodes.selectExpr("node AS neighbour", "risk AS neighbour_risk")
-        nodes = (
-            join_on_values(edges, neighbours, ["neighbour"])
-            .groupBy("node")
+        neighbours = risks.selectExpr("id AS neighbour", "risk AS neighbour_risk")
+        risks = (
+            join_on_values(edges, broadcast_if_small(neighbours, found["count"] * _NODE_BYTES), ["neighbour"])
+            .groupBy("id")
             .agg(base_risk.alias("base_risk"), mixed_risk.alias("risk"))
         )
-    kind_and_name = F.split("node", ":", 2)
-    return nodes.select(kind_and_name[0].alias("node_type"), kind_and_name[1].alias("node"), "base_risk", "risk")
+    named = nodes.select("id", F.when(F.col("merchant").isNull(), card).otherwise(shop).alias("name"))
+    return named.join(risks, "id").select("name.*", "base_risk", "risk")

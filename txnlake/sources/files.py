@@ -1,10 +1,16 @@
 """The few file operations that DataFrame writers lack, on any file system that Spark can reach."""
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, addressed through Spark's own Hadoop configuration."""
 

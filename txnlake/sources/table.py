@@ -6,16 +6,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import count
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnlake import settings
-from txnlake.operators.joins import join_on_values
+from txnlake.operators.joins import broadcast_if_small, join_on_values, size_of
 from txnlake.operators.parallelism import deal_into_files
 from txnlake.session import materialize_measured, run_together, small_frame
-from txnlake.sources.files import Location
+from txnlake.sources.files import Location, literal_path
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +70,11 @@ class Table:
             return small_frame(self.spark, [], self.schema)
         return self._scan().selectExpr(*self.schema.names)
 
+    def read_appended_since(self, earlier: DataFrame) -> DataFrame:
+        """The rows of the files that an ``earlier`` result of :meth:`read` lacks, if none was rewritten meanwhile."""
+        files = set(self.read().inputFiles()) - set(earlier.inputFiles())
+        return self.spark.read.schema(self.schema).parquet(*(literal_path(unquote(file)) for file in sorted(files)))
+
     def read_stream(self, **options: str) -> DataFrame:
         """Stream the table's existing rows and those appended later. ``options`` go to the file source."""
         if not self.exists():
@@ -137,11 +143,12 @@ class Table:
         changes = self._laid_out(rows).withColumn("_stays", F.lit(True))
         if obsolete is not None:
             changes = changes.unionByName(self._laid_out(obsolete), allowMissingColumns=True)
-        changes, found = materialize_measured(changes, partitions=F.collect_set(self.partition.column))
+        partitions = F.collect_set(self.partition.column)
+        changes, found = materialize_measured(changes, partitions=partitions, key_bytes=size_of(*keys))
         if not found["partitions"]:
             return
         touched = self._scan().where(F.col(self.partition.column).isin(found["partitions"]))
-        kept = join_on_values(touched, changes.select(*keys), keys, "left_anti")
+        kept = join_on_values(touched, broadcast_if_small(changes.select(*keys), found["key_bytes"]), keys, "left_anti")
         self._rewrite(found["partitions"], kept.unionByName(changes.where("_stays").drop("_stays")))
 
     def files_per_partition(self) -> DataFrame:

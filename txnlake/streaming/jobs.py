@@ -138,10 +138,10 @@ def stream_dedupe_watermark(spark: SparkSession, data_dir: str, lake_dir: str |
 def stream_merge_to_gold(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merge the live stream into the star schema continuously, and return the facts that this run added."""
     lake = _loaded_once(spark, data_dir, lake_dir)
+    lake.facts.recover()
     before = lake.facts.read()
     star = Star.stored(consume_live(data_dir, lake, start_gold_merge, order="arrival_id"))
-    added = star.facts.dropna(subset="trans_num").join(before, "trans_num", "left_anti")
-    return replace(star, facts=added).with_natural_keys()
+    return replace(star, facts=lake.facts.read_appended_since(before)).with_natural_keys()
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
