@@ -76,7 +76,7 @@ def test_few_counters_keep_their_bound_across_restarts(spark, lake):
         lake.stream_bronze.append_batch(live_of(spark, *(transaction("a", merchant=name) for name in names)), number)
         tracker = HeavyMerchants(lake, counters)
         Streams(lake).run_available(tracker.start)
-        assert tracker.summaries.read_batch(number).dropna().count() <= counters
+        assert all(summary.read().dropna().count() <= counters for summary in tracker.summaries)
 
     listed = tuples(tracker.above(0.2))
     assert "steady" in {name for name, _, _ in listed}

@@ -1,6 +1,8 @@
 """How streams are started, stopped and watched, and what single streams do with particular events."""
 
+import time
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
@@ -34,6 +36,16 @@ def test_stopping_the_consumer_leaves_other_streams_running(spark, lake, tmp_pat
     assert tuples(lake.stream_silver.read(), "trans_num", "arrival_id") == [("a", 0), ("b", 2)]
 
 
+def test_a_stream_that_failed_while_running_is_reported(spark, lake):
+    def start_failing(streams: Streams):
+        return streams.each_batch("failing", streams.read(lake.inbox), Mock(side_effect=OSError("No space left")))
+
+    lake.inbox.append_batch(messages_of(spark, transaction("a")), 0)
+    with pytest.raises(Exception, match="No space left"), Streams(lake).running(start_failing) as (query,):
+        while query.isActive:
+            time.sleep(0.05)
+
+
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, lake):
     before = spark.conf.getAll
     deliver(lake, [consumer.start_silver], transaction("a"))

@@ -68,6 +68,19 @@ def test_an_upsert_that_fails_after_clearing_a_partition_is_finished_by_the_next
     assert tuples(table.read()) == [(1, "new"), (2, "old"), (3, "new")]
 
 
+def test_an_append_ignores_the_finished_tasks_of_a_job_that_was_killed(table, rows):
+    table.overwrite(rows((1, "old")))
+    rows((2, "new")).write.parquet(f"{table.path}/_temporary/0/task_202403010000_0001_m_000000/tens=0")
+    table.append(rows((2, "new")))
+    assert tuples(table.read()) == [(1, "old"), (2, "new")]
+
+
+def test_upsert_copes_with_the_empty_folder_of_a_first_write_that_was_killed(table, rows):
+    Path(table.path, "_temporary").mkdir(parents=True)
+    table.upsert(rows((1, "new")), ["id"])
+    assert tuples(table.read()) == [(1, "new")]
+
+
 def test_a_batch_is_invisible_until_whole_and_is_stored_once(lake, rows, monkeypatch):
     table = lake.table("batches", COLUMNS)
     with monkeypatch.context() as patch, pytest.raises(OSError):

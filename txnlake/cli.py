@@ -3,6 +3,8 @@
 import argparse
 import inspect
 import logging
+import signal
+import threading
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -23,8 +25,8 @@ from txnlake.streaming.gold import start_silver_merge
 from txnlake.streaming.progress import log_progress
 from txnlake.streaming.runtime import Streams
 
-# How often the always-on consumer writes its progress log.
-PROGRESS_SECONDS = 60
+# How often the always-on consumer checks its streams and writes their progress log.
+PROGRESS_SECONDS = 30
 
 
 def load(options: argparse.Namespace) -> None:
@@ -42,15 +44,22 @@ def publish(options: argparse.Namespace) -> None:
 
 
 def consume(options: argparse.Namespace) -> None:
-    """Stream the inbox into streaming bronze and silver, resuming from saved progress."""
+    """Stream the inbox into streaming bronze and silver, resuming from saved progress.
+
+    Left running, the streams stop on an interrupt or a termination signal, or when one of them fails.
+    """
     lake = _lake(options)
     streams = Streams(lake, trigger={"processingTime": options.every}, count_state_rows=True)
     starters = [*CONSUMER, partial(start_silver_merge, add_members=options.add_members)] if options.merge else CONSUMER
     if options.once:
         log_progress(streams.run_available(*starters)[: len(CONSUMER)], lake)
         return
+    stop_requested = threading.Event()
+    for request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request, lambda *_: stop_requested.set())
     with streams.running(*starters) as queries:
-        while not lake.spark.streams.awaitAnyTermination(PROGRESS_SECONDS):
+        while not stop_requested.is_set() and all(query.isActive for query in queries):
+            stop_requested.wait(PROGRESS_SECONDS)
             log_progress(queries[: len(CONSUMER)], lake)
 
 

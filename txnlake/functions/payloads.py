@@ -14,13 +14,14 @@ _JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
 _STRING_MARK = "s"
 
 
-def encode_payload(*columns: Column | str) -> Column:
-    """Write columns as one JSON object, leaving out nulls.
+def encode_payload(*extra: Column) -> Column:
+    """Write any ``extra`` columns and the 22 fields as one JSON object, leaving out nulls.
 
     Spark quotes NaN and the infinities, which would make them text to a consumer, so they are unquoted.
     """
-    quoted_number = rf'":"(?=NaN|-?Inf)(?<="(?:{"|".join(fields_of(DOUBLE))})":")(NaN|-?Infinity)"'
-    return F.regexp_replace(F.to_json(F.struct(*columns)), quoted_number, '":$1')
+    text, doubles = F.to_json(F.struct(*extra, *FIELDS)), fields_of(DOUBLE)
+    unquoted = F.regexp_replace(text, rf'("(?:{"|".join(doubles)})":)"(NaN|-?Infinity)"', "$1$2")
+    return F.when(F.greatest(*map(F.abs, doubles)) >= float("inf"), unquoted).otherwise(text)
 
 
 def body_text(body: Column) -> Column:
@@ -66,7 +67,7 @@ def payload_entries(text: Column) -> Column:
         return F.when(F.get(parsed, 1)["end"].isNotNull(), F.map_entries(F.get(parsed, 0)))
 
     elements = F.from_json(listed, "array<map<string,string>>", _STRICT_JSON)
-    return _once(_once(elements, entries_if_complete), _last_per_key)
+    return evaluate_once(evaluate_once(elements, entries_if_complete), _last_per_key)
 
 
 def entry_name(entry: Column) -> Column:
@@ -93,7 +94,7 @@ def entry_type(entry: Column) -> Column:
     )
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` a single time, however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
 

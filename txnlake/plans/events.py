@@ -45,7 +45,7 @@ def in_sends(ordered: DataFrame, size: int = EVENTS_PER_SEND) -> DataFrame:
 
 def with_json_body(rows: DataFrame) -> DataFrame:
     """Add ``body``, a row's index and 22 fields as JSON text."""
-    return rows.withColumn("body", encode_payload(F.col("row_id").alias(INDEX_KEY), *FIELDS))
+    return rows.withColumn("body", encode_payload(F.col("row_id").alias(INDEX_KEY)))
 
 
 def published_events(lake: Lake) -> Table:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.measures import has_valid_amount, sum_or_zero
 from txnlake.operators.dedupe import first_per_key
-from txnlake.operators.joins import join_on_values, look_up
+from txnlake.operators.joins import look_up
 from txnlake.plans.silver import with_event_columns
 from txnlake.schemas import FIELDS
 
@@ -39,13 +39,13 @@ def rejected_rows(history: DataFrame) -> DataFrame:
 
 def merge_outcomes(live: DataFrame, facts: DataFrame) -> DataFrame:
     """What an insert-only merge would do with each live row. No table changes."""
-    repeated_ids = (
+    stored = facts.select("trans_num", F.struct(*COMPARED_FIELDS).alias("stored"))
+    known = (
         live.groupBy("trans_num")
         .agg(F.min("arrival_id").alias("first_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
+        .join(stored, "trans_num", "left")
+        .where("copies > 1 OR stored IS NOT NULL")
     )
-    stored = facts.dropna(subset="trans_num").select("trans_num", F.struct(*COMPARED_FIELDS).alias("stored"))
-    known = stored.join(repeated_ids, "trans_num", "full")
     outcome = (
         F.when(F.col("trans_num").isNull(), "no_id")
         .when(F.col("arrival_id") > F.col("first_id"), "repeat")
@@ -53,7 +53,7 @@ def merge_outcomes(live: DataFrame, facts: DataFrame) -> DataFrame:
         .when(F.col("stored") == F.struct(*COMPARED_FIELDS), "same")
         .otherwise("conflict")
     )
-    return join_on_values(live, known, ["trans_num"], "left").select(
+    return look_up(live, known, ["trans_num"], "left").select(
         "arrival_id", "trans_num", outcome.alias("outcome"), F.col("stored.amt").alias("stored_amt")
     )
 

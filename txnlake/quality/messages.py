@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.functions.payloads import body_text, entry_name, entry_text, entry_type, payload_entries
+from txnlake.functions.payloads import body_text, entry_name, entry_text, entry_type, evaluate_once, payload_entries
 from txnlake.schemas import BIGINT, DOUBLE, FIELDS, INT, TEXT, fields_of
 
 # For each type, the spellings of a value that certainly fit it.
@@ -38,7 +38,7 @@ def fault_of(body: Column) -> Column:
             .when(~F.exists(entries, _is_id), "no_id")
         )
 
-    return F.transform(F.array(payload_entries(body_text(body))), of_entries)[0]
+    return evaluate_once(payload_entries(body_text(body)), of_entries)
 
 
 def with_rejection_reason(messages: DataFrame) -> DataFrame:

@@ -1,33 +1,50 @@
 """Checks of the star schema. They report and never change a table."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.functions.measures import fraud_txns, has_valid_amount, txn_count
+from txnlake.functions.measures import fraud_txns, has_valid_amount, is_labelled, sum_or_zero, txn_count
 from txnlake.operators.joins import join_on_values
 from txnlake.plans.star import MERCHANT, Star
 from txnlake.session import materialize
 
 
 def audit_facts(star: Star) -> DataFrame:
-    """Count the facts that fail each integrity check, in one pass over the fact table."""
-    checks = {
+    """Count the facts that fail each integrity check.
+
+    Each check scans only its own columns. Facts are counted per key before they meet a dimension, so
+    nothing but the ids is shuffled in full.
+    """
+    facts = star.facts
+    row_checks = {
         "null_id": F.col("trans_num").isNull(),
-        "null_customer_key": F.col("customer_key").isNull() | F.col("cc_num").isNull(),
-        "null_merchant_key": F.col("merchant_key").isNull() | F.col("merchant").isNull(),
         "null_date_key": F.col("date_key").isNull(),
-        "dangling_date_key": F.col("date_key").isNotNull() & F.col("trans_date").isNull(),
         "bad_amount": ~has_valid_amount(),
-        "bad_label": F.col("is_fraud").isNull() | ~F.col("is_fraud").isin(0, 1),
+        "bad_label": F.col("is_fraud").isNull() | ~is_labelled(),
+    }
+
+    def without_member(key: str, members: DataFrame, natural_key: str) -> DataFrame:
+        return facts.groupBy(key).count().join(members.dropna(subset=natural_key), key, "left_anti")
+
+    key_checks = {
+        "repeated_id": facts.groupBy("trans_num").count().where("count > 1"),
+        "null_customer_key": without_member("customer_key", star.customers, "cc_num"),
+        "null_merchant_key": without_member("merchant_key", star.merchants, "merchant"),
+        "dangling_date_key": without_member("date_key", star.dates, "trans_date").dropna(),
     }
-    failures = (F.count_if(fails).alias(name) for name, fails in checks.items())
-    per_id = star.joined().groupBy("trans_num").agg(txn_count(), *failures)
-    per_id = per_id.withColumn("repeated_id", F.when(F.col("txn_count") > 1, F.col("txn_count")))
-    names = [*checks, "repeated_id"]
+    per_row = (fails.cast("int").alias(name) for name, fails in row_checks.items())
+    findings = [
+        facts.select(F.lit(1).alias("checked_rows"), *per_row),
+        *(failed.select(F.col("count").alias(name)) for name, failed in key_checks.items()),
+    ]
+    names = [*row_checks, *key_checks]
     return (
-        per_id.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in [*names, "txn_count"]))
-        .unpivot("txn_count", names, "check_name", "failed_rows")
-        .select("check_name", "failed_rows", F.col("txn_count").alias("checked_rows"))
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), findings)
+        .agg(*(sum_or_zero(name).alias(name) for name in [*names, "checked_rows"]))
+        .unpivot("checked_rows", names, "check_name", "failed_rows")
+        .select("check_name", "failed_rows", "checked_rows")
     )
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlake.functions.measures import (
-    FRAUD_TOTALS,
     added_up,
     fraud_amount,
     fraud_rate,
@@ -76,15 +75,21 @@ def merchant_spikes(facts: DataFrame, baseline_days: int = 28, min_frauds: int =
 def filter_cube(facts: DataFrame) -> DataFrame:
     """Totals and exact card counts for every subset of the dashboard's filters.
 
-    Each bit of ``rolled_up`` marks a filter that is not applied. Facts are added up per card first, so
-    only those subtotals are multiplied by the 16 subsets.
+    Each bit of ``rolled_up`` marks a filter that is not applied. Spark's ``cube`` would shuffle a row
+    for every card in every cell to count the cards. Here each card's subtotals are brought together
+    first, at most one per cell, so they are multiplied and made distinct without leaving their task.
     """
-    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
+    bits = {name: 1 << place for place, name in enumerate(reversed(CUBE_FILTERS))}
+    applied = {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()}
     return (
         facts.withColumn("trans_month", month_label(F.col("trans_date")))
         .groupBy(*CUBE_FILTERS, "cc_num")
         .agg(*fraud_totals())
-        .cube(*CUBE_FILTERS)
-        .agg(rolled_up, *added_up(), F.count_distinct("cc_num").alias("card_count"))
-        .select("rolled_up", *CUBE_FILTERS, *FRAUD_TOTALS, "card_count")
+        .repartition("cc_num")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(bits))))))
+        .withColumns(applied)
+        .groupBy("rolled_up", *CUBE_FILTERS, "cc_num")
+        .agg(*added_up())
+        .groupBy("rolled_up", *CUBE_FILTERS)
+        .agg(*added_up(), F.count("cc_num").alias("card_count"))
     )

@@ -25,6 +25,9 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Recording the Python line of every column expression takes longer than building it.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A load generates more classes than Spark keeps by default, and each stream would compile its own.
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     builder = SparkSession.builder.appName("txnlake").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

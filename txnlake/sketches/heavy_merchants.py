@@ -18,14 +18,14 @@ COUNTERS = 1_000
 
 
 class HeavyMerchants:
-    """A stream that stores one summary per batch. Only the latest is needed to go on."""
+    """A stream that keeps the summaries of its last two batches, so that the last can be computed again."""
 
     def __init__(self, lake: Lake, counters: int = COUNTERS) -> None:
         self.lake = lake
         self.counters = counters
         # A row without a merchant carries the totals, which survive even if no counter does.
         columns = schema(merchant=TEXT, approx_count=BIGINT, total_rows=BIGINT, batch_no=BIGINT)
-        self.summaries = lake.table("summaries/heavy_merchants", columns)
+        self.summaries = [lake.table(f"summaries/heavy_merchants/{batches}", columns) for batches in ("even", "odd")]
 
     def start(self, streams: Streams) -> StreamingQuery:
         """Fold every delivery that names a merchant into the summary."""
@@ -34,12 +34,14 @@ class HeavyMerchants:
 
     def above(self, share: float) -> DataFrame:
         """Every merchant with more than ``share`` of the rows, and perhaps some within the error below it."""
-        latest = self.summaries.read().agg(F.max("batch_no")).first()[0]
+        kept = DataFrame.union(*(table.read() for table in self.summaries))
+        is_latest = F.col("batch_no") == kept.agg(F.max("batch_no")).first()[0]
         could_exceed = F.col("approx_count") >= (share - 1 / (self.counters + 1)) * F.col("total_rows")
-        return self.summaries.read_batch(latest or 0).where(could_exceed).drop("batch_no")
+        return kept.where(is_latest & could_exceed).drop("batch_no")
 
     def _fold(self, batch: DataFrame, batch_id: int) -> None:
-        previous = self.summaries.read_batch(batch_id - 1).selectExpr(
+        own, earlier = self.summaries[batch_id % 2], self.summaries[(batch_id - 1) % 2]
+        previous = earlier.read().selectExpr(
             "merchant", "approx_count", "IF(merchant IS NULL, total_rows, 0) AS seen"
         )
         counts, stream = materialize_measured(
@@ -52,4 +54,4 @@ class HeavyMerchants:
         cut = leaders[-1].approx_count if len(leaders) > self.counters else 0
         kept = [(leader.merchant, leader.approx_count - cut) for leader in leaders if leader.approx_count > cut]
         summary = [(*counter, stream["rows"], batch_id) for counter in [*kept, (None, None)]]
-        self.summaries.append_batch(small_frame(self.lake.spark, summary, self.summaries.schema), batch_id)
+        own.overwrite(small_frame(self.lake.spark, summary, own.schema).coalesce(1))

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import count
@@ -10,17 +11,19 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from txnlake import settings
 from txnlake.operators.joins import broadcast_if_small, join_on_values, size_of
 from txnlake.operators.parallelism import deal_into_files
+from txnlake.schemas import INT
 from txnlake.session import materialize_measured, run_together, small_frame
 from txnlake.sources.files import Location, literal_path
 
 log = logging.getLogger(__name__)
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
 class Partition(NamedTuple):
@@ -94,8 +97,12 @@ class Table:
         return self._write(self._laid_out(rows), "overwrite", partitionOverwriteMode="dynamic")
 
     def append(self, rows: DataFrame) -> int:
-        """Add rows, and return their number."""
-        return self._write(self._laid_out(rows), "append")
+        """Add rows, and return their number.
+
+        Each append works under its own attempt number. Otherwise its commit would also publish the
+        tasks that a killed job had finished, and a rerun would store their rows twice.
+        """
+        return self._write(self._laid_out(rows), "append", **{_ATTEMPT: str(secrets.randbelow(2**31))})
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether :meth:`append_batch` has stored this batch."""
@@ -206,7 +213,10 @@ class Table:
 
     def _scan(self) -> DataFrame:
         reader = self.spark.read.option("recursiveFileLookup", self.partition is None)
-        return (reader if self.schema is None else reader.schema(self.schema)).parquet(self.path)
+        if self.schema is not None:
+            hidden = [StructField(self.partition.column, INT)] if self.partition and self.partition.expression else []
+            reader = reader.schema(StructType([*self.schema, *hidden]))
+        return reader.parquet(self.path)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         if self.schema is not None:

@@ -98,12 +98,15 @@ class Streams:
 
     @contextmanager
     def running(self, *starters: Starter) -> Iterator[list[StreamingQuery]]:
-        """Keep streams running for the length of a ``with`` block."""
+        """Keep streams running for the length of a ``with`` block, and raise at its end if one has failed."""
         started: list[StreamingQuery] = []
         try:
             for start in starters:
                 started.append(start(self))
             yield started
+            for query in started:
+                if failure := query.exception():
+                    raise failure
         finally:
             stop_streams(started)
 
