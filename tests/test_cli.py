@@ -3,9 +3,11 @@
 import pytest
 
 from tests.comparison import tuples
+from tests.crashes import lose_last_commits
 from tests.feeds import csv_lines, transaction, write_csv_files
 from txnlake import cli
 from txnlake.catalog import all_jobs
+from txnlake.plans.star import Star
 from txnlake.streaming.progress import progress_table
 
 FRAUDS_BY_CATEGORY = """
@@ -42,6 +44,17 @@ def test_both_paths_from_files_to_a_report(spark, run, lake, tmp_path):
     assert tuples(spark.read.parquet(answer)) == [("grocery", 1), ("travel", 1)]
 
 
+def test_incremental_loads_add_only_new_transactions_to_a_full_load(run, lake, tmp_path):
+    run("load", write_csv_files(tmp_path / "history", {"a.csv": csv_lines([transaction("a")])}), lake.root)
+    delivery = [transaction("a", amt=1.0), transaction("b", merchant="Airline"), transaction("c", amt=0.0)]
+    landing = write_csv_files(tmp_path / "landing", {"b.csv": csv_lines(delivery)})
+    for _ in range(2):
+        run("load", landing, lake.root, "--incremental")
+        lose_last_commits(tmp_path / "lake")
+    facts = tuples(Star.stored(lake).with_natural_keys(), "trans_num", "amt", "merchant")
+    assert facts == [("a", 10.0, "Corner Shop"), ("b", 10.0, "Airline")] and lake.silver.read().count() == 2
+
+
 def test_jobs_are_listed_and_run_by_name(run, lake, awkward_dir):
     assert [line.split()[0] for line in run("jobs").splitlines()] == list(all_jobs())
     assert "from_km" in run("run", "fraud_by_distance", awkward_dir)

@@ -13,6 +13,7 @@ from txnlake.catalog import load_sql
 from txnlake.functions.payloads import body_text
 from txnlake.plans import events, jobs
 from txnlake.quality.messages import fault_of, field_census, is_plainly_usable, with_rejection_reason
+from txnlake.quality.repairs import repaired_messages
 from txnlake.schemas import FIELDS
 from txnlake.sources.feeds import read_history
 from txnlake.steps.jobs import json_encode
@@ -118,6 +119,13 @@ def test_the_quick_check_never_clears_a_body_that_inspection_rejects(spark):
     assert records(cleared.where(fault_of(body).isNotNull())) == []
 
 
+def test_repair_reads_misspelled_numbers_but_never_guesses(spark):
+    fixable = {"trans_num": "a", "cc_num": str(CARD), "amt": "12.5", "zip": 7.0, "lat": math.nan, "is_fraud": True}
+    hopeless = [{"cc_num": float(CARD)}, {"amt": "$12.5"}, {"zip": 7.5}, {"zip": True}, {"trans_num": None}]
+    messages = messages_of(spark, fixable, json.dumps(fixable)[:-1], *(fixable | fault for fault in hopeless))
+    assert tuples(repaired_messages(messages), "message_id", *fixable) == [(0, "a", CARD, 12.5, 7, None, 1)]
+
+
 def test_census_counts_a_repeated_message_and_a_repeated_key_once(spark):
     messages = messages_of(spark, '{"amt": "1", "amt": 1.0, "\\u00e9": {"zip": 1}}', '{"amt": NaN}', "[1]")
     census = field_census(messages.union(messages))

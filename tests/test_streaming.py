@@ -52,6 +52,11 @@ def test_starting_a_stream_leaves_the_session_settings_alone(spark, lake):
     assert spark.conf.getAll == before
 
 
+def test_a_lake_that_may_grow_gets_the_sessions_state_partitions(spark, lake):
+    (kept,), (scratch,) = (deliver(each, [consumer.start_silver], transaction("a")) for each in (lake, Lake(spark)))
+    assert [query.lastProgress.stateOperators[0].numShufflePartitions for query in (kept, scratch)] == [4, 2]
+
+
 def test_bronze_accepts_any_stream_of_messages(spark, lake):
     broker = lake.table("broker", lake.inbox.schema)
     broker.overwrite(messages_of(spark, transaction("a")))

@@ -10,6 +10,7 @@ import pytest
 from tests.ahead import started_ahead
 from tests.awkward import awkward_feeds
 from tests.comparison import assert_matches_sql, records
+from tests.crashes import lose_last_commits
 from tests.feeds import add_to_feeds
 from txnlake import settings
 from txnlake.catalog import all_jobs, expected_sql, load_sql
@@ -37,14 +38,6 @@ RESUMABLE = (
 )
 
 
-def lose_last_commits(lake_dir: Path) -> None:
-    """Leave every stream as if it had crashed after storing its last batch but before saving its progress."""
-    for commits in lake_dir.glob("progress/*/commits"):
-        last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 def run_in_deliveries(job, spark, folder: Path):
     """Run a job after each of several deliveries, with a crash after the second; return its result and its feeds."""
     feeds = awkward_feeds(seed=1)

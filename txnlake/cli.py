@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from txnlake.catalog import all_jobs
 from txnlake.plans.bronze import to_bronze
 from txnlake.plans.events import publish_events
+from txnlake.plans.incremental import IncrementalLoad
 from txnlake.plans.merge import merge_stream_silver
 from txnlake.plans.pipelines import control_totals, run_batch
 from txnlake.plans.serving import create_views
@@ -32,8 +33,15 @@ PROGRESS_SECONDS = 30
 def load(options: argparse.Namespace) -> None:
     """Load a folder of CSV exports into bronze, silver and the star schema."""
     lake = _lake(options)
-    run_batch(options.csv_dir, lake)
-    control_totals({"bronze": lake.bronze, "silver": lake.silver} | lake.gold()).show(truncate=False)
+    bronze = lake.bronze
+    if options.incremental:
+        deliveries = IncrementalLoad(options.csv_dir, lake)
+        deliveries.run()
+        deliveries.extend_star()
+        bronze = deliveries.bronze
+    else:
+        run_batch(options.csv_dir, lake)
+    control_totals({"bronze": bronze, "silver": lake.silver} | lake.gold()).show(truncate=False)
 
 
 def publish(options: argparse.Namespace) -> None:
@@ -115,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
         "job": {"choices": all_jobs(), "metavar": "job", "help": "a name that the jobs command lists"},
         "data_dir": {"help": "the folder that holds the feeds"},
         "--lake": {"help": "where the job stores its tables; a new scratch lake if left out"},
+        "--incremental": {"action": "store_true", "help": "append the files not loaded before instead of rebuilding"},
         "--once": {"action": "store_true", "help": "process what has arrived and stop"},
         "--every": {"default": "10 seconds", "help": "the interval between batches"},
         "--merge": {"action": "store_true", "help": "also merge each batch into the fact table"},
@@ -123,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
         "--show": {"type": int, "default": 50, "metavar": "ROWS", "help": "how many rows to show"},
     }
     usage = {
-        load: ["csv_dir", "lake"],
+        load: ["csv_dir", "lake", "--incremental"],
         publish: ["csv_dir", "lake"],
         consume: ["lake", "--once", "--every", "--merge", "--add-members"],
         merge: ["lake", "--add-members"],

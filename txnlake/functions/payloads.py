@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txnlake.schemas import BOOLEAN, DOUBLE, FIELDS, TRANSACTION, fields_of, schema
 
@@ -29,14 +30,14 @@ def body_text(body: Column) -> Column:
     return F.try_validate_utf8(body.cast("string"))
 
 
-def parse_payload(text: Column) -> Column:
+def parse_payload(text: Column, fields: StructType = TRANSACTION) -> Column:
     """Parse a body against the transaction schema, for :func:`payload_fields` to read.
 
     Spark stops at the end of the first object and would overlook anything after it. So the body is
     parsed inside a wrapper, whose closing flag is reached only if the body is one complete object.
     """
     wrapped = F.concat(F.lit('{"fields":'), text, F.lit(',"complete":true}'))
-    return F.from_json(wrapped, schema(fields=TRANSACTION, complete=BOOLEAN), _STRICT_JSON)
+    return F.from_json(wrapped, schema(fields=fields, complete=BOOLEAN), _STRICT_JSON)
 
 
 def payload_fields(parsed: Column, text: Column) -> list[Column]:

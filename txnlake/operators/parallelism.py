@@ -14,10 +14,10 @@ _MIN_TASK_BYTES = MEGABYTE // 3
 _MAX_TASK_BYTES = 128 * MEGABYTE
 
 
-def tasks_for(spark: SparkSession, size_bytes: int) -> int:
+def tasks_for(spark: SparkSession, size_bytes: int, max_task_bytes: int = _MAX_TASK_BYTES) -> int:
     """Enough tasks to use the cores, unless each would have too little to do, and more for a large input."""
     to_use_cores = min(spark.sparkContext.defaultParallelism, size_bytes // _MIN_TASK_BYTES)
-    return max(1, to_use_cores, math.ceil(size_bytes / _MAX_TASK_BYTES))
+    return max(1, to_use_cores, math.ceil(size_bytes / max_task_bytes))
 
 
 def spread_for_parsing(rows: DataFrame, size_bytes: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Scheduled CSV loads that read each delivered file exactly once."""
+"""Scheduled CSV loads that read each delivered file exactly once, and never rebuild a table."""
 
 from functools import partial
 
@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.functions.measures import is_fraud, total_amount
+from txnlake.operators.joins import new_rows
 from txnlake.plans.bronze import to_bronze
+from txnlake.plans.facts import batch_facts
+from txnlake.plans.merge import unmerged
+from txnlake.plans.silver import to_silver
+from txnlake.plans.star import extend_dimensions, member_facts
 from txnlake.schemas import FIELDS, INT, TEXT, schema
 from txnlake.sources.csv_archive import export_name, path_of_uri
 from txnlake.sources.csv_files import SOURCE_PATH, read_csv
@@ -34,10 +39,22 @@ class IncrementalLoad:
         self.bronze = lake.table("bronze/deliveries", schema(**FIELDS, file_name=TEXT))
         self.loaded_files = lake.table("bronze/loaded_files", schema(file_name=TEXT, run_no=INT))
 
-    def run(self, run_no: int) -> None:
-        """Load the files that no earlier run took, and record them under ``run_no``."""
+    def run(self, run_no: int | None = None) -> None:
+        """Load the files that no earlier run took, and record them under ``run_no`` or the next free number."""
+        if run_no is None:
+            run_no = self.loaded_files.read().agg(F.zeroifnull(F.max("run_no"))).first()[0] + 1
         Streams(self.lake).run_available(partial(self._start, run_no))
 
+    def extend_star(self) -> None:
+        """Clean what bronze has gained, and append its new transactions to silver and the star schema.
+
+        Stored rows never change. So, unlike in a full load, the first delivery with a valid first row of
+        a transaction decides it, and rows without an id are left out.
+        """
+        Streams(self.lake).run_available(
+            lambda streams: streams.each_batch("csv_to_gold", streams.read(self.bronze), self._append_new_transactions)
+        )
+
     def totals_per_file(self) -> DataFrame:
         """For each loaded file, the run that loaded it and its stored rows, frauds and total amount."""
         runs = self.loaded_files.read().groupBy("file_name").agg(F.min("run_no").alias("run_no"))
@@ -66,3 +83,12 @@ class IncrementalLoad:
         self.bronze.append_batch(rows.withColumn("file_name", export_name(path_of_uri(F.col(SOURCE_PATH)))), batch_id)
         loaded = files.select(export_name(F.col("path")).alias("file_name"), F.lit(run_no).alias("run_no"))
         self.loaded_files.append_batch(loaded, batch_id)
+
+    def _append_new_transactions(self, delivered: DataFrame, batch_id: int) -> None:
+        lake = self.lake
+        cleaned = to_silver(delivered)
+        known = lake.silver.read().join(cleaned, "trans_num", "left_semi")
+        lake.silver.append_batch(new_rows(cleaned, known, "trans_num"), batch_id)
+        added = lake.silver.read_batch(batch_id)
+        extend_dimensions(added, lake)
+        lake.facts.append(member_facts(unmerged(batch_facts(added), lake), lake))

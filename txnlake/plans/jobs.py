@@ -10,7 +10,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.operators.numbering import with_row_index
 from txnlake.plans.bronze import load_bronze
 from txnlake.plans.daily_totals import DailyTotals
 from txnlake.plans.events import publish_events, published_events
@@ -18,7 +17,7 @@ from txnlake.plans.facts import batch_facts, read_batch_facts, read_merged_facts
 from txnlake.plans.incremental import IncrementalLoad
 from txnlake.plans.merge import merge_arrivals, merge_live, merge_stream_silver, repair_keys, upsert_live
 from txnlake.plans.pipelines import control_totals, load_history, run_batch, run_hybrid
-from txnlake.plans.seeding import land_exports, loaded_lake, merged_lake
+from txnlake.plans.seeding import deliver_in_halves, land_exports, loaded_lake, merged_lake
 from txnlake.plans.serving import VIEWS, count_view_rows, create_views, served_star
 from txnlake.plans.silver import first_arrivals
 from txnlake.plans.star import CUSTOMER, MERCHANT, Star, date_members, member_facts, star_columns, store_star
@@ -26,8 +25,7 @@ from txnlake.plans.versions import store_versions, with_profile_then
 from txnlake.reports.star_reports import member_usage, totals_by_category_and_label
 from txnlake.schemas import FIELDS
 from txnlake.session import materialize, run_together, small_frame
-from txnlake.sources.csv_archive import archived_files, restore_files
-from txnlake.sources.feeds import message_table, read_all_transactions, read_csv_lines, read_history, read_live
+from txnlake.sources.feeds import message_table, read_all_transactions, read_history, read_live
 from txnlake.sources.lake import Lake
 from txnlake.streaming.consumer import backfill_stream_silver
 from txnlake.streaming.replay import split_at, streams_for
@@ -89,18 +87,21 @@ def csv_incremental_ingest(spark: SparkSession, data_dir: str, lake_dir: str | N
     """
     lake = Lake(spark, lake_dir)
     load = IncrementalLoad(lake.path("landing/deliveries"), lake)
-    lines = read_csv_lines(spark, data_dir)
-    files = with_row_index(archived_files(lines).select("file_name"), ["file_name"], "file_no", start=0)
-    first_half = files.where(F.col("file_no") * 2 < files.count())
-    is_early = F.col("file_name") <= first_half.agg(F.max("file_name")).first()[0]
-    undelivered = lines.join(load.loaded_files.read(), "file_name", "left_anti")
-    for run_no, is_due in enumerate([is_early, ~is_early], start=1):
-        restore_files(undelivered.where(is_due), f"{load.landing_dir}/delivery-{run_no}")
+    for run_no in deliver_in_halves(data_dir, load):
         load.run(run_no)
-    load.run(3)
     return load.totals_per_file()
 
 
+def incremental_batch_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Carry each CSV delivery through to the star schema without a rebuild, and return the control totals."""
+    lake = Lake(spark, lake_dir)
+    load = IncrementalLoad(lake.path("landing/deliveries"), lake)
+    for run_no in deliver_in_halves(data_dir, load):
+        load.run(run_no)
+        load.extend_star()
+    return control_totals({"bronze": load.bronze, "silver": lake.silver} | lake.gold())
+
+
 def event_publish(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Export the history as time-ordered JSON events in sends of 50, for a replay through the live path."""
     lake = Lake(spark, lake_dir)
@@ -133,7 +134,7 @@ def serving_views(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
 
 def hybrid_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Run both paths from raw input into one star schema, and report its facts by category and label."""
-    lake = Lake(spark, lake_dir, inbox=message_table(spark, data_dir))
+    lake = Lake(spark, lake_dir).fed_by(inbox=message_table(spark, data_dir))
     star = served_star(spark, run_hybrid(land_exports(data_dir, lake), streams_for(lake.inbox, lake)))
     return totals_by_category_and_label(star, member_facts(batch_facts(lake.silver.read()), lake))
 

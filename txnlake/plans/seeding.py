@@ -1,10 +1,15 @@
 """Filling a lake from a data folder, the first step of many jobs."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from txnlake.operators.quantiles import exact_quantiles
+from txnlake.plans.incremental import IncrementalLoad
 from txnlake.plans.merge import merge_live
 from txnlake.plans.pipelines import load_history
-from txnlake.sources.csv_archive import restore_files
+from txnlake.sources.csv_archive import archived_files, restore_files
 from txnlake.sources.feeds import read_csv_lines, read_history, read_live
 from txnlake.sources.lake import Lake
 
@@ -28,3 +33,18 @@ def merged_lake(spark: SparkSession, data_dir: str, lake_dir: str | None) -> Lak
     lake = loaded_lake(spark, data_dir, lake_dir)
     merge_live(read_live(spark, data_dir), lake)
     return lake
+
+
+def deliver_in_halves(data_dir: str, load: IncrementalLoad) -> Iterator[int]:
+    """Restore the first half of a data folder's exports by name, then the rest, then nothing.
+
+    After each of the three deliveries it yields the number of the run that is due.
+    """
+    lines = read_csv_lines(load.lake.spark, data_dir)
+    middle = exact_quantiles(archived_files(lines), [], "file_name", last_early=50).first().last_early
+    is_early = F.col("file_name") <= middle
+    undelivered = lines.join(load.loaded_files.read(), "file_name", "left_anti")
+    for run_no, is_due in enumerate([is_early, ~is_early], start=1):
+        restore_files(undelivered.where(is_due), f"{load.landing_dir}/delivery-{run_no}")
+        yield run_no
+    yield 3

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.plans.facts import read_batch_facts
-from txnlake.signals import activity, networks
+from txnlake.signals import activity, backtest, networks
 from txnlake.sources.feeds import read_all_transactions
 
 
@@ -32,6 +32,11 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.repeated_charges(read_batch_facts(spark, data_dir))
 
 
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the signals as review rules by their workload and the labelled fraud that each would have caught."""
+    return backtest.rule_results(read_batch_facts(spark, data_dir))
+
+
 def fraud_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each card's frauds into episodes that a pause of over 48 hours ends."""
     return activity.episodes(read_batch_facts(spark, data_dir))

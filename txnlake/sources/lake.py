@@ -1,5 +1,7 @@
 """The layout of a lake: which table lives where under its root folder."""
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -10,27 +12,18 @@ from txnlake.sources.table import Partition, Table, by_month_of
 
 
 class Lake:
-    """The bronze, silver and gold tables of both paths. Without a ``root`` it is a new scratch lake.
-
-    ``inbox`` and ``stream_bronze`` let streams read a feed that another system keeps outside the lake.
-    """
+    """The bronze, silver and gold tables of both paths. Without a ``root`` it is a new scratch lake."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str | None = None,
-        *,
-        inbox: Table | None = None,
-        stream_bronze: Table | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = Location(spark, root or scratch_dir(spark)).uri()
+        self.is_scratch = not root
 
         self.bronze = self.table("bronze/transactions")
         self.silver = self.table("silver/transactions", schemas.SILVER)
 
-        self.inbox = inbox or self.table("inbox/messages", schemas.MESSAGES)
-        self.stream_bronze = stream_bronze or self.table("bronze_streaming/transactions", schemas.STREAM_BRONZE)
+        self.inbox = self.table("inbox/messages", schemas.MESSAGES)
+        self.stream_bronze = self.table("bronze_streaming/transactions", schemas.STREAM_BRONZE)
         self.stream_silver = self.table("silver_streaming/transactions", schemas.STREAM_SILVER)
 
         self.customers = self.table("gold/dim_customer", schemas.DIM_CUSTOMER)
@@ -38,6 +31,12 @@ class Lake:
         self.dates = self.table("gold/dim_date", schemas.DIM_DATE)
         self.facts = self.table("gold/fact_transaction", schemas.FACT, by_month_of("trans_ts"))
 
+    def fed_by(self, *, inbox: Table | None = None, stream_bronze: Table | None = None) -> "Lake":
+        """The same lake, with its streams reading a feed that another system keeps outside it."""
+        lake = copy(self)
+        lake.inbox, lake.stream_bronze = inbox or self.inbox, stream_bronze or self.stream_bronze
+        return lake
+
     def path(self, name: str) -> str:
         """The full path of a folder in the lake."""
         return f"{self.root}/{name}"

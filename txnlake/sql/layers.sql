@@ -106,6 +106,30 @@ message_entries AS (
          json_each(object) AS entry
     QUALIFY row_number() OVER (PARTITION BY message_id, entry.key ORDER BY entry.id DESC) = 1
 ),
+field_types AS (
+    SELECT column_name AS name, column_type FROM (DESCRIBE SELECT * EXCLUDE (row_id) FROM card_history)
+),
+findings AS (
+    SELECT message_id,
+           bool_or(value_type <> 'null' AND CASE column_type
+               WHEN 'VARCHAR' THEN value_type <> 'string'
+               WHEN 'DOUBLE' THEN value_type NOT IN ('integer', 'decimal')
+               WHEN 'BIGINT' THEN whole IS NULL
+               ELSE try_cast(whole AS INT) IS NULL END) AS has_wrong_type,
+           bool_or(name = 'trans_num' AND text <> '') AS has_id
+    FROM message_entries JOIN field_types USING (name)
+    GROUP BY ALL
+),
+dead_letters AS (
+    SELECT DISTINCT message_id, enqueued_time,
+           CASE WHEN body IS NULL OR octet_length(body) = 0 THEN 'empty'
+                WHEN NOT is_object THEN 'not_an_object'
+                WHEN has_wrong_type THEN 'wrong_type'
+                WHEN has_id IS NOT TRUE THEN 'no_id' END AS reason,
+           body
+    FROM messages LEFT JOIN findings USING (message_id)
+    WHERE reason IS NOT NULL
+),
 
 -- The 22 fields of each CSV line and each message.
 parsed AS (

@@ -261,7 +261,7 @@ def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_stream_source(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Record the messages exactly as a stream over the inbox receives them."""
-    lake = Lake(spark, lake_dir, inbox=message_table(spark, data_dir))
+    lake = Lake(spark, lake_dir).fed_by(inbox=message_table(spark, data_dir))
     received = lake.table("steps/received_messages", lake.inbox.schema)
     streams_for(lake.inbox, lake).run_available(partial(start_copy, "received_messages", lake.inbox, received))
     return received.read()
@@ -298,6 +298,6 @@ def stream_chain(spark: SparkSession, data_dir: str, lake_dir: str | None = None
 
 def stream_available_now(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Run the bronze stream twice as a scheduled job: the first run takes the whole inbox, the second nothing."""
-    streams = Streams(Lake(spark, lake_dir, inbox=message_table(spark, data_dir)))
+    streams = Streams(Lake(spark, lake_dir).fed_by(inbox=message_table(spark, data_dir)))
     runs = [(run_no, rows_read(*streams.run_available(start_bronze))) for run_no in (1, 2)]
     return small_frame(spark, runs, "run_no int, rows_read bigint")

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from txnlake.plans.events import publish_events
 from txnlake.plans.facts import read_batch_facts
 from txnlake.plans.merge import merge_stream_silver
+from txnlake.plans.pipelines import load_history
 from txnlake.plans.seeding import loaded_lake
 from txnlake.plans.star import Star
+from txnlake.quality.repairs import repaired_messages
 from txnlake.session import small_frame
-from txnlake.sources.feeds import live_table, message_table
+from txnlake.sources.feeds import live_table, message_table, read_history
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import row_counts
 from txnlake.streaming import archive, cards, consumer, dead_letters, hourly
@@ -38,7 +40,9 @@ SCHEDULE = (datetime(2024, 3, 10, tzinfo=UTC), datetime(2024, 3, 20, tzinfo=UTC)
 def _loaded_once(spark: SparkSession, data_dir: str, lake_dir: str | None) -> Lake:
     """Load the history before a lake's first stream only, since a reload would drop what the streams merged."""
     lake = Lake(spark, lake_dir)
-    return lake if lake.has_progress() and lake.facts.exists() else loaded_lake(spark, data_dir, lake.root)
+    if not (lake.has_progress() and lake.facts.exists()):
+        load_history(read_history(spark, data_dir), lake)
+    return lake
 
 
 def stream_bronze(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -150,6 +154,11 @@ def stream_dead_letters(spark: SparkSession, data_dir: str, lake_dir: str | None
     return dead_letters.dead_letter_table(lake).read()
 
 
+def dead_letter_repair(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Recover the transactions of quarantined messages that only spell a value wrongly, ready to publish again."""
+    return repaired_messages(stream_dead_letters(spark, data_dir, lake_dir))
+
+
 def stream_enrich(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Attach to each live event what the history knows about its card and merchant."""
     enrichment = Enrichment(Lake(spark, lake_dir))

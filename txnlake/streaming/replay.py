@@ -25,7 +25,7 @@ def consume_messages(data_dir: str, lake: Lake, *stages: Stage, order: str | Non
     feed = message_table(lake.spark, data_dir)
     if order and _is_backlog(feed, lake.inbox, lake):
         return replay(feed, order, lake.inbox, lake, *stages)
-    return _in_place(feed, Lake(lake.spark, lake.root, inbox=feed), stages, order)
+    return _in_place(feed, lake.fed_by(inbox=feed), stages, order)
 
 
 def consume_live(data_dir: str, lake: Lake, *stages: Stage, order: str | None = None) -> Lake:
@@ -38,7 +38,7 @@ def consume_live(data_dir: str, lake: Lake, *stages: Stage, order: str | None =
     feed = live_table(lake.spark, data_dir)
     if order and _is_backlog(feed, lake.stream_bronze, lake):
         return replay(feed, order, lake.stream_bronze, lake, *stages)
-    return _in_place(feed, Lake(lake.spark, lake.root, stream_bronze=feed), stages, order)
+    return _in_place(feed, lake.fed_by(stream_bronze=feed), stages, order)
 
 
 def replay(feed: Table, order: str, into: Table, lake: Lake, *stages: Stage, min_deliveries: int = 1) -> Lake:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txnlake.operators.parallelism import spread_for_parsing, tasks_for
+from txnlake.settings import MEGABYTE
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
 
@@ -29,6 +30,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_FEED_BYTES_PER_STATE_PARTITION = 1024 * MEGABYTE
 
 # On a mounted file system the default manager starts several processes for each file that it renames.
 _MOUNTED_DEFAULTS = {
@@ -44,8 +47,7 @@ class Streams:
 
     ``trigger`` holds the arguments of ``DataStreamWriter.trigger``, and ``source_options`` those of the
     file source, such as ``maxBytesPerTrigger``. ``feed_bytes``, if the input's size is known, sizes the
-    parsing and the state instead of the session's shuffle partitions; state keeps the partitions that
-    it first started with. ``count_state_rows`` reports the size of the state in each batch's progress,
+    parsing and the state. ``count_state_rows`` reports the size of the state in each batch's progress,
     at one more lookup per write.
     """
 
@@ -110,13 +112,19 @@ class Streams:
         finally:
             stop_streams(started)
 
+    def _state_partitions(self) -> int:
+        """State keeps the partitions that it starts with, so only a scratch lake gets fewer than the session's."""
+        spark = self.lake.spark
+        at_least = 2 if self.lake.is_scratch else int(spark.conf.get(_SHUFFLE_PARTITIONS))
+        return max(at_least, tasks_for(spark, self.feed_bytes, _FEED_BYTES_PER_STATE_PARTITION))
+
     def _start(self, name: str, writer: DataStreamWriter, stateful: bool) -> StreamingQuery:
         defaults = _STATE_DEFAULTS | {_COUNT_STATE_ROWS: str(self.count_state_rows).lower()}
         if self.lake.root.startswith("file:"):
             defaults |= _MOUNTED_DEFAULTS
         overrides = {}
         if stateful and self.feed_bytes:
-            overrides["spark.sql.shuffle.partitions"] = str(max(2, tasks_for(self.lake.spark, self.feed_bytes)))
+            overrides[_SHUFFLE_PARTITIONS] = str(self._state_partitions())
         with _settings(self.lake.spark, defaults, overrides):
             return writer.trigger(**self.trigger).start(checkpointLocation=self.lake.progress_dir(name))
 
