@@ -14,7 +14,7 @@ from txnlake.catalog import expected_sql
 from txnlake.functions.times import DAY
 from txnlake.plans import jobs, pipelines
 from txnlake.plans.daily_totals import DailyTotals
-from txnlake.plans.merge import merge_live, repair_keys, upsert_live
+from txnlake.plans.merge import merge_live, merge_stream_silver, repair_keys, upsert_live
 from txnlake.plans.pipelines import StageFailed, load_history, run_batch, run_hybrid
 from txnlake.plans.serving import count_view_rows, create_views
 from txnlake.plans.silver import first_arrivals, to_silver
@@ -23,6 +23,7 @@ from txnlake.quality.star_checks import audit_facts
 from txnlake.schemas import FACT
 from txnlake.sources.lake import Lake
 from txnlake.steps.jobs import merge_insert_only
+from txnlake.streaming.consumer import backfill_stream_silver
 from txnlake.streaming.runtime import Streams
 
 NEW_CARD = CARD + 1
@@ -95,6 +96,12 @@ def test_merge_only_inserts_and_a_second_one_adds_nothing(spark, loaded):
     ]
 
 
+def test_a_transaction_that_streaming_silver_holds_twice_is_merged_once(spark, loaded):
+    backfill_stream_silver(live_of(spark, transaction("a")), loaded)
+    loaded.stream_silver.append(loaded.stream_silver.read())
+    assert merge_stream_silver(loaded) == (1, 2)
+
+
 def test_a_merge_that_stored_only_some_files_is_completed_by_a_rerun(spark, loaded, tmp_path):
     live = live_of(spark, transaction("march"), transaction("april", 40 * DAY))
     merge_live(live, loaded)

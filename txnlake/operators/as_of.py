@@ -13,7 +13,7 @@ def join_as_of(rows: DataFrame, states: DataFrame, key: str, time: str, valid_fr
     Here both sides go into one timeline, along which the latest state is carried forward.
     """
     state = F.struct(valid_from, *states.drop(key, valid_from).columns)
-    changes = states.where(F.col(valid_from).isNotNull()).select(key, F.col(valid_from).alias(time), state.alias("_new"))
+    changes = states.dropna(subset=valid_from).select(key, F.col(valid_from).alias(time), state.alias("_new"))
     timeline = rows.unionByName(changes, allowMissingColumns=True).withColumn("_is_row", F.col("_new").isNull())
     carried = scan_groups(timeline, [key], [time, "_is_row", unique_id], _state=max_before(F.col("_new")))
     return carried.where("_is_row").select(*rows.columns, "_state.*")

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from txnlake import settings
 from txnlake.session import materialize_measured
 
+# What a broadcast hash table needs for each row besides its values.
+_BYTES_PER_ENTRY = 32
+
 
 def join_on_values(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with one row per key, treating null as a value that matches itself.
@@ -48,7 +51,7 @@ def sized_and_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, di
 
 def size_of(*columns: str) -> Column:
     """An aggregate that measures columns in bytes. It takes their length as JSON, which no compression hides."""
-    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*columns)))))
+    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*columns))) + _BYTES_PER_ENTRY))
 
 
 def broadcast_if_small(df: DataFrame, measured_bytes: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txnlake import settings
-from txnlake.operators.joins import join_on_values, sized_and_measured, sized_for_join
+from txnlake.operators.joins import join_on_values, look_up, sized_and_measured
 from txnlake.session import materialize
 
 # A group at the limit is expected to show this many rows in the sample that finds the large groups.
@@ -128,8 +128,8 @@ def scan_in_slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
     summaries = sliced.groupBy(*slice_keys).agg(*(scan.summary(scan.value).alias(name) for name, scan in scans.items()))
     from_others = F.struct(*(scan.over(F.col(name), across).alias(name) for name, scan in scans.items()))
-    carried = sized_for_join(summaries.select(*slice_keys, from_others.alias("_carried")))
+    carried = summaries.select(*slice_keys, from_others.alias("_carried"))
 
     scanned = sliced.withColumns({name: scan.over(scan.value, within) for name, scan in scans.items()})
     results = (scan.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, scan in scans.items())
-    return join_on_values(scanned, carried, slice_keys).select(*df.columns, *results)
+    return look_up(scanned, carried, slice_keys).select(*df.columns, *results)

@@ -15,7 +15,7 @@ from txnlake.plans.daily_totals import DailyTotals
 from txnlake.plans.events import publish_events, published_events
 from txnlake.plans.facts import batch_facts, read_batch_facts, read_merged_facts, read_silver
 from txnlake.plans.incremental import IncrementalLoad
-from txnlake.plans.merge import merge_arrivals, merge_live, merge_stream_silver, repair_keys, upsert_live
+from txnlake.plans.merge import insert_facts, merge_live, merge_stream_silver, repair_keys, unmerged, upsert_live
 from txnlake.plans.pipelines import control_totals, load_history, run_batch, run_hybrid
 from txnlake.plans.seeding import deliver_in_halves, land_exports, loaded_lake, merged_lake
 from txnlake.plans.serving import VIEWS, count_view_rows, create_views, served_star
@@ -186,7 +186,7 @@ def reload_and_remerge(spark: SparkSession, data_dir: str, lake_dir: str | None
         if step == "load":
             store_star(silver, lake)
         else:
-            inserted = merge_arrivals(arrivals, lake, bulk=True)
+            inserted = insert_facts(unmerged(arrivals, lake, bulk=True), lake)
         totals = control_totals({"facts": lake.facts}).first()
         report.append((step_no, step, totals.row_count, totals.fraud_rows, totals.total_amount, inserted))
     return small_frame(

@@ -1,7 +1,8 @@
 """Where the two paths meet: bringing live transactions into the stored star schema.
 
 ``live`` is any frame with ``arrival_id`` and the 22 fields, such as streaming bronze or silver. Rows
-without an id are never merged, because no later run could tell that they are already there.
+without an id are never merged, because no later run could tell that they are already there. A merge
+never changes a stored fact, so a replay adds nothing and a rerun completes an interrupted merge.
 """
 
 import logging
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.operators.joins import broadcast_if_small, join_on_values, new_rows, size_of
-from txnlake.plans.silver import first_arrivals, last_arrivals, with_holder_age
+from txnlake.plans.silver import first_arrivals, last_arrivals
 from txnlake.plans.star import extend_dimensions, looked_up_facts, member_facts, star_columns
 from txnlake.schemas import FACT
 from txnlake.session import materialize, materialize_measured
@@ -31,7 +32,7 @@ class MergeCounts(NamedTuple):
 
 
 def unmerged(arrivals: DataFrame, lake: Lake, bulk: bool = False) -> DataFrame:
-    """Keep the transactions, given with one row each, that the fact table does not hold yet.
+    """Keep the de-duplicated transactions that the fact table does not hold yet.
 
     The stored ids are first narrowed to those that arrive. When these are few enough to broadcast, as
     in a routine merge, a huge fact table costs one scan of its id column and no shuffle. A ``bulk``
@@ -42,27 +43,37 @@ def unmerged(arrivals: DataFrame, lake: Lake, bulk: bool = False) -> DataFrame:
     return new_rows(arrivals, stored if bulk else stored.join(arrivals, "trans_num", "left_semi"), "trans_num")
 
 
-def merge_arrivals(arrivals: DataFrame, lake: Lake, add_members: bool = False, bulk: bool = False) -> int:
-    """Insert the transactions, given with one silver row each, that are no facts yet; return their number.
+def insert_facts(transactions: DataFrame, lake: Lake, add_members: bool = False) -> int:
+    """Store :func:`unmerged` transactions as facts, and return their number.
 
-    Stored facts never change, so a replay adds nothing and a rerun completes an interrupted merge.
     Unknown cards and merchants get null keys, unless ``add_members`` extends the dimensions first.
     """
     if not add_members:
-        return lake.facts.append(looked_up_facts(unmerged(arrivals, lake, bulk), lake))
-    arrivals = materialize(star_columns(arrivals))
-    extend_dimensions(arrivals, lake)
-    return lake.facts.append(member_facts(unmerged(arrivals, lake, bulk), lake))
+        return lake.facts.append(looked_up_facts(transactions, lake))
+    transactions = materialize(star_columns(transactions))
+    extend_dimensions(transactions, lake)
+    return lake.facts.append(member_facts(transactions, lake))
 
 
 def merge_live(live: DataFrame, lake: Lake, add_members: bool = False) -> int:
-    """Merge the first arrival of every transaction in an archived feed, and return how many were new."""
-    return merge_arrivals(first_arrivals(live), lake, add_members, bulk=True)
+    """Merge the first arrival of every transaction in an archived feed, and return how many were new.
+
+    ``add_members`` first extends the dimensions by the members of all those arrivals, new or not.
+    """
+    arrivals = first_arrivals(live)
+    if not add_members:
+        return insert_facts(unmerged(arrivals, lake, bulk=True), lake)
+    arrivals = materialize(star_columns(arrivals))
+    extend_dimensions(arrivals, lake)
+    return lake.facts.append(member_facts(unmerged(arrivals, lake, bulk=True), lake))
 
 
 def merge_silver_rows(rows: DataFrame, lake: Lake, add_members: bool = False) -> int:
-    """Merge rows of streaming silver, which need no further de-duplication, and return how many were new."""
-    return merge_arrivals(with_holder_age(rows.dropna(subset="trans_num")), lake, add_members)
+    """Merge rows of streaming silver, and return how many were new.
+
+    Only the new rows are de-duplicated, in case a backfill and the stream both stored a transaction.
+    """
+    return insert_facts(first_arrivals(unmerged(rows, lake)), lake, add_members)
 
 
 def merge_stream_silver(lake: Lake, add_members: bool = False) -> MergeCounts:

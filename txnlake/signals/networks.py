@@ -11,7 +11,7 @@ from txnlake.operators.overlaps import overlapping_sets
 from txnlake.session import materialize, materialize_measured
 
 # What a node's number and risk take in a broadcast.
-_NODE_BYTES = 40
+_NODE_BYTES = 80
 
 
 def points_of_compromise(facts: DataFrame, days: int = 14) -> DataFrame:

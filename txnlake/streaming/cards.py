@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.functions.measures import fraud_txns, is_fraud, total_amount, txn_count
 from txnlake.functions.times import HOUR, MINUTE, duration, elapsed, seconds_between, time_slot
-from txnlake.operators.joins import join_on_values, sized_for_join
+from txnlake.operators.joins import look_up
 from txnlake.operators.sessions import with_sessions
 from txnlake.schemas import BIGINT, BOOLEAN, DOUBLE, TEXT, TIMESTAMP, schema
+from txnlake.session import materialize
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table, by_hash_of, by_month_of
 from txnlake.streaming.event_log import CARD_SLOT, CardBatch, start_logged
@@ -75,7 +76,7 @@ def start_velocity_alerts(
         may_alert = (F.count("*") >= min_txns) & F.bool_or(batch.is_new())
         busy = windowed.groupBy(*keys).agg(may_alert.alias("may_alert")).where("may_alert")
         alerts = (
-            join_on_values(windowed, sized_for_join(busy), keys, "left_semi")
+            look_up(windowed, busy, keys, "left_semi")
             .groupBy(*keys)
             .agg(
                 F.count_distinct("trans_num").alias("txn_count"),
@@ -126,9 +127,12 @@ def start_card_sessions(streams: Streams, gap_seconds: int = 30 * MINUTE) -> Str
     slots = F.explode(F.sequence(*(time_slot(F.col(end), gap_seconds) for end in ("session_start", "session_end"))))
 
     def update(batch: CardBatch) -> None:
+        if batch.number == 0:
+            table.overwrite(spending_sessions(batch.events(), gap_seconds))
+            return
         table.recover()
-        within_reach = join_on_values(table.read().withColumn("slot", slots), batch.nearby_slots(), CARD_SLOT)
-        reopened = within_reach.drop("slot").distinct()
+        within_reach = look_up(table.read().withColumn("slot", slots), batch.nearby_slots(), CARD_SLOT)
+        reopened = materialize(within_reach.drop("slot").distinct())
         events = batch.with_earlier(reopened.withColumn("slot", slots))
         table.upsert(spending_sessions(events, gap_seconds), ["cc_num", "session_start"], obsolete=reopened)
 
@@ -161,7 +165,7 @@ def start_charges_after_fraud(streams: Streams, within_seconds: int = HOUR) -> S
             "is_unseen AS fraud_is_unseen",
         )
         matches = (
-            join_on_values(_once_each(events, batch.is_new()), sized_for_join(frauds), CARD_SLOT)
+            look_up(_once_each(events, batch.is_new()), frauds, CARD_SLOT)
             .where("(is_unseen OR fraud_is_unseen) AND trans_num != fraud_trans_num")
             .where(elapsed(fraud_ts, trans_ts).between(0, duration(within_seconds)))
             .withColumn("gap_seconds", seconds_between(fraud_ts, trans_ts))

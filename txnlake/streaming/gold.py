@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from txnlake.plans.merge import merge_silver_rows, unmerged
+from txnlake.plans.merge import insert_facts, merge_silver_rows, unmerged
 from txnlake.plans.silver import first_arrivals
-from txnlake.plans.star import extend_dimensions, member_facts, star_columns
-from txnlake.session import materialize
 from txnlake.streaming.runtime import Streams
 
 
@@ -29,8 +27,6 @@ def start_gold_merge(streams: Streams) -> StreamingQuery:
     lake = streams.lake
 
     def merge(batch: DataFrame, _: int) -> None:
-        new_transactions = materialize(unmerged(star_columns(first_arrivals(batch)), lake))
-        extend_dimensions(new_transactions, lake)
-        lake.facts.append(member_facts(new_transactions, lake))
+        insert_facts(unmerged(first_arrivals(batch), lake), lake, add_members=True)
 
     return streams.each_batch("gold_merge", streams.read(lake.stream_bronze), merge)
