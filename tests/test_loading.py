@@ -189,6 +189,16 @@ def test_refreshing_totals_rewrites_only_the_dates_with_new_facts(spark, lake, t
     assert counts == [(date(2024, 3, 1), 1), (date(2024, 3, 2), 2), (None, 1)]
 
 
+def test_refreshing_totals_copes_with_placeholder_dates_and_restores_a_lost_one(spark, lake, tmp_path):
+    daily = DailyTotals(lake)
+    daily.rebuild(to_silver(history_of(spark, transaction("a"))))
+    for file in tmp_path.rglob("trans_date=2024-03-01/*.parquet"):
+        file.unlink()
+    days = ["0001-01-01", "1582-10-10", "9999-12-31"]
+    daily.add(first_arrivals(live_of(spark, *(transaction(day, trans_date_trans_time=day) for day in days))))
+    assert [str(day) for (day,) in tuples(daily.totals.read(), "trans_date")] == sorted([*days, "2024-03-01"])
+
+
 def test_a_failed_stage_stops_the_load_and_a_rerun_completes_it(spark, lake, tmp_path, monkeypatch, caplog):
     csv_dir = write_csv_files(tmp_path / "in", {"a.csv": csv_lines([transaction("a"), transaction("b", DAY)])})
     with monkeypatch.context() as patch, pytest.raises(StageFailed) as failure:

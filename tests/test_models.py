@@ -88,8 +88,11 @@ def test_the_stream_scores_like_a_batch_and_flags_mostly_the_right_events(spark,
 def test_reasons_name_what_is_odd_about_a_flagged_transaction(spark, trained):
     usual = transaction("usual", 12 * HOUR)
     odd = transaction("odd", 3 * HOUR, amt=90_000.0, merch_lat=10.0)
-    explained = tuples(trained[0].explain_flagged(live_of(spark, usual, odd)), "trans_num", "reason")
-    assert explained == [("odd", "far from home"), ("odd", "time of day"), ("odd", "unusual amount for the category")]
+    explained = trained[0].explain_flagged(live_of(spark, usual, odd))
+    place, time, amount = tuples(explained, "trans_num", "reason", "evidence")
+    assert place == ("odd", "far from home", "3336 km away")
+    assert time == ("odd", "time of day", "in the hour from 03:00 UTC")
+    assert amount[:2] == ("odd", "unusual amount for the category") and amount[2].endswith("times the usual amount")
 
 
 def test_a_larger_charge_never_looks_safer_even_on_an_unknown_card(spark, trained):
@@ -133,7 +136,7 @@ def test_anomalies_find_fraud_without_seeing_a_label(spark, large_dir):
     assert list(ranked.anomaly_rank) == list(range(1, len(ranked) + 1))
     assert ranked.anomaly_score.is_monotonic_decreasing
     unseen = run_sql(load_sql("txnlake.models", "unseen_transactions"), large_dir).to_pandas()
-    rows = ranked.merge(unseen, on="trans_num", validate="1:1")
+    rows = ranked.merge(unseen, on=["trans_num", "is_fraud"], validate="1:1")
     assert len(rows) == len(unseen) and roc_area(rows.anomaly_score, rows.is_fraud) > 0.75
 
 

@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.feeds import history_of, live_of, transaction
 from txnlake import settings
 from txnlake.operators.joins import sized_for_join
+from txnlake.operators.ordered import scan_in_slices, sum_before
 from txnlake.plans.events import parse_messages
 from txnlake.plans.facts import batch_facts, read_merged_facts, read_silver
 from txnlake.plans.merge import unmerged
@@ -82,6 +84,13 @@ def test_the_fraud_filter_reaches_the_scan_through_the_views(spark, stored, plan
     assert "EqualTo(is_fraud,1)" in plan and columns_read(plan, "fact_transaction")[0] == {"merchant_key", "is_fraud"}
 
 
+def test_each_slice_of_a_large_group_is_scanned_by_its_own_task(spark, plan_of, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(100).selectExpr("id % 2 AS key", "id")
+    plan = plan_of(scan_in_slices(rows, ["key"], ["id"], below=sum_before(F.col("id"))))
+    assert "Window" in plan and SHUFFLE not in plan and "SinglePartition" not in plan
+
+
 def test_each_message_and_each_csv_line_is_parsed_once(spark, data_dir, plan_of):
     assert plan_of(parse_messages(read_messages(spark, data_dir))).count("from_json") == 1
     assert len(re.findall(r"from_csv\([^\n]*?line_text", plan_of(quality.csv_schema_report(spark, data_dir)))) == 1

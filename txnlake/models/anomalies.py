@@ -26,6 +26,9 @@ TRAITS = {
 # Values beyond this bin, either way, share the outermost one, which bounds the histograms.
 OUTERMOST_BIN = 24
 
+# What the ranking shows of a transaction. The label is there only to tell known fraud from new finds.
+SHOWN = ("trans_num", "trans_ts", "merchant", "amt", "is_fraud")
+
 
 def _bin(trait: str) -> Column:
     value = F.expr(TRAITS[trait])
@@ -52,14 +55,13 @@ class AnomalyModel:
         histograms: dict[str, dict[int, int]] = {trait: {} for trait in TRAITS}
         for trait, number, count in self.histograms.read().collect():
             histograms[trait][number] = count
-        surprises = self.norms.compare(behaviour(transactions, "trans_num", "amt")).withColumns(
+        surprises = self.norms.compare(behaviour(transactions, *SHOWN)).withColumns(
             {trait: _surprise(_bin(trait), counts) for trait, counts in histograms.items()}
         )
         oddest = F.greatest(*(F.struct(F.col(trait).alias("surprise"), F.lit(trait).alias("name")) for trait in TRAITS))
         scored = surprises.select(
-            "trans_num",
+            *SHOWN,
             "cc_num",
-            "amt",
             sum(map(F.col, TRAITS)).alias("anomaly_score"),
             F.when(oddest["surprise"] > 0, oddest["name"]).alias("oddest_trait"),
         )

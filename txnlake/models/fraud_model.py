@@ -29,25 +29,42 @@ from txnlake.streaming.runtime import Streams
 log = logging.getLogger(__name__)
 
 
-class Feature(NamedTuple):
-    """A model input as SQL, where null counts as 0, and the reason under which it is explained."""
+class Reason(NamedTuple):
+    """One way in which a transaction can look risky.
 
-    expression: str
-    reason: str
+    ``features`` are its model inputs as SQL, in which null counts as 0. ``evidence`` is SQL for the text
+    that shows an analyst the transaction's own value.
+    """
+
+    evidence: str
+    features: dict[str, str]
+
+
+def _amount_against(norm: str) -> Reason:
+    return Reason(
+        f"format_string('%.2f times the usual amount', exp(over_{norm}))",
+        {
+            f"above_{norm}_norm": f"least(greatest(over_{norm} - 0.5, 0), 3)",
+            f"below_{norm}_norm": f"least(greatest(-over_{norm} - 1.5, 0), 3)",
+        },
+    )
 
 
 # The plain amount is left out. Beside the norms it gets a negative weight, so that huge charges would look safe.
-FEATURES = {
-    "above_card_norm": Feature("least(greatest(over_card - 0.5, 0), 3)", "unusual amount for the card"),
-    "below_card_norm": Feature("least(greatest(-over_card - 1.5, 0), 3)", "unusual amount for the card"),
-    "above_category_norm": Feature("least(greatest(over_category - 0.5, 0), 3)", "unusual amount for the category"),
-    "below_category_norm": Feature("least(greatest(-over_category - 1.5, 0), 3)", "unusual amount for the category"),
-    "costly_category": Feature("greatest(category_norm - ln(30), 0)", "category with costly goods"),
-    "small_hours": Feature("trans_hour < 6", "time of day"),
-    "late_evening": Feature("trans_hour >= 22", "time of day"),
-    "out_of_town": Feature("km_from_home > 25", "far from home"),
-    "far_from_home": Feature("km_from_home > 150", "far from home"),
+REASONS = {
+    "unusual amount for the card": _amount_against("card"),
+    "unusual amount for the category": _amount_against("category"),
+    "category with costly goods": Reason("category", {"costly_category": "greatest(category_norm - ln(30), 0)"}),
+    "time of day": Reason(
+        "format_string('in the hour from %02d:00 UTC', trans_hour)",
+        {"small_hours": "trans_hour < 6", "late_evening": "trans_hour >= 22"},
+    ),
+    "far from home": Reason(
+        "format_string('%.0f km away', km_from_home)",
+        {"out_of_town": "km_from_home > 25", "far_from_home": "km_from_home > 150"},
+    ),
 }
+FEATURES = {name: feature for reason in REASONS.values() for name, feature in reason.features.items()}
 
 # The grid's points per unit of a feature. Amounts are logarithms, so one step is about 6%.
 GRID_STEPS = 16
@@ -105,21 +122,21 @@ class FraudModel:
         ``odds_factor`` is how many times a reason multiplies the odds of an average transaction.
         """
         contributions = self._contributions()
-        by_reason: dict[str, list[Column]] = {}
-        for name, feature in FEATURES.items():
-            by_reason.setdefault(feature.reason, []).append(contributions[name])
         raised_by = (
-            F.struct(sum(parts).alias("log_odds"), F.lit(reason).alias("reason")) for reason, parts in by_reason.items()
+            F.struct(
+                F.exp(sum(contributions[feature] for feature in reason.features)).alias("odds_factor"),
+                F.lit(name).alias("reason"),
+                F.expr(reason.evidence).alias("evidence"),
+            )
+            for name, reason in REASONS.items()
         )
         strongest = F.slice(F.sort_array(F.array(*raised_by), asc=False), 1, reasons)
         return (
             self._with_features(behaviour(transactions, "trans_num"))
             .withColumn("score", _probability(contributions))
             .select("trans_num", "score", F.posexplode(F.when(F.col("score") > self._stored_threshold(), strongest)))
-            .where("col.log_odds > 0")
-            .selectExpr(
-                "trans_num", "score", "pos + 1 AS reason_rank", "col.reason", "exp(col.log_odds) AS odds_factor"
-            )
+            .selectExpr("trans_num", "score", "pos + 1 AS reason_rank", "col.reason", "col.evidence", "col.odds_factor")
+            .where("odds_factor > 1")
         )
 
     def start_scoring(self, streams: Streams) -> StreamingQuery:
@@ -133,7 +150,7 @@ class FraudModel:
 
     def _with_features(self, rows: DataFrame) -> DataFrame:
         features = (
-            f"coalesce(rint(CAST({feature.expression} AS double) * {GRID_STEPS}) / {GRID_STEPS}, 0) AS {name}"
+            f"coalesce(rint(CAST({feature} AS double) * {GRID_STEPS}) / {GRID_STEPS}, 0) AS {name}"
             for name, feature in FEATURES.items()
         )
         return self.norms.compare(rows).selectExpr("*", *features)

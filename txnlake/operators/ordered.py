@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txnlake import settings
 from txnlake.operators.joins import join_on_values, look_up, sized_and_measured
-from txnlake.session import materialize
+from txnlake.session import materialize, materialize_measured
 
 # A group at the limit is expected to show this many rows in the sample that finds the large groups.
 _SAMPLED_AT_LIMIT = 500
@@ -117,10 +117,11 @@ def scan_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 
 def scan_in_slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **scans: Scan) -> DataFrame:
     """Do the work of :func:`scan_groups` for groups that are known to be large."""
-    sliced = materialize(
+    sliced, found = materialize_measured(
         df.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
+        .withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}),
+        slices=F.zeroifnull(F.max("_slice")) + 1,
     )
     slice_keys = [*keys, "_slice"]
     within = Window.partitionBy(*slice_keys).orderBy("_position")
@@ -130,6 +131,8 @@ def scan_in_slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     from_others = F.struct(*(scan.over(F.col(name), across).alias(name) for name, scan in scans.items()))
     carried = summaries.select(*slice_keys, from_others.alias("_carried"))
 
-    scanned = sliced.withColumns({name: scan.over(scan.value, within) for name, scan in scans.items()})
+    # Left to hash the slices, the window would give some tasks several and others none.
+    one_per_task = sliced.repartitionById(found["slices"], "_slice")
+    scanned = one_per_task.withColumns({name: scan.over(scan.value, within) for name, scan in scans.items()})
     results = (scan.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, scan in scans.items())
     return look_up(scanned, carried, slice_keys).select(*df.columns, *results)

@@ -8,7 +8,7 @@ from txnlake.operators.joins import join_on_values, new_rows
 from txnlake.operators.parallelism import tasks_for
 from txnlake.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, schema
 from txnlake.sources.lake import Lake
-from txnlake.sources.table import Partition
+from txnlake.sources.table import Partition, by_month_of_date
 
 _CHARGES = schema(trans_num=TEXT, trans_date=DATE, merchant=TEXT, amt=DOUBLE, is_fraud=INT)
 _TOTALS = schema(trans_date=DATE, merchant=TEXT, txn_count=BIGINT, fraud_txns=BIGINT, total_amount=DOUBLE)
@@ -21,7 +21,7 @@ class DailyTotals:
     """
 
     def __init__(self, lake: Lake) -> None:
-        self.charges = lake.table("marts/merchant_charges", _CHARGES)
+        self.charges = lake.table("marts/merchant_charges", _CHARGES, by_month_of_date("trans_date"))
         self.totals = lake.table("marts/daily_merchant_totals", _TOTALS, Partition("trans_date"))
 
     def rebuild(self, facts: DataFrame) -> None:
@@ -39,16 +39,18 @@ class DailyTotals:
         """Recompute the dates whose totals count fewer facts than there are.
 
         The stale dates are found in the tables and not remembered, so a refresh also heals one that
-        was interrupted, and repeating it does nothing. The calendar bounds their list.
+        was interrupted, and repeating it does nothing. The calendar bounds their list. Of the other
+        months only the date column is read.
         """
-        charges = self.charges.read()
-        actual = charges.groupBy("trans_date").agg(txn_count())
+        actual = self.charges.read().groupBy("trans_date").agg(txn_count())
         counted = self.totals.read().groupBy("trans_date").agg(F.sum("txn_count").alias("txn_count"))
-        stale = {row.trans_date for row in join_on_values(actual, counted, actual.columns, "left_anti").collect()}
+        # Days travel through Python as numbers, which no calendar or time zone can shift.
+        day, month = F.unix_date("trans_date"), F.expr(self.charges.partition.expression)
+        stale = dict(join_on_values(actual, counted, actual.columns, "left_anti").select(day, month).collect())
         if stale:
-            date = F.col("trans_date")
-            is_stale = date.isin(sorted(stale - {None})) | (date.isNull() & F.lit(None in stale))
-            self.totals.overwrite_partitions(self._add_up(charges.where(is_stale)))
+            is_stale = day.isin(sorted(stale.keys() - {None})) | (day.isNull() & F.lit(None in stale))
+            charges = self.charges.read_partitions(set(stale.values())).where(is_stale)
+            self.totals.overwrite_partitions(self._add_up(charges))
 
     def _add_up(self, charges: DataFrame) -> DataFrame:
         totals = charges.groupBy("trans_date", "merchant").agg(txn_count(), fraud_txns(), total_amount())

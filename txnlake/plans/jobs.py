@@ -30,6 +30,7 @@ from txnlake.sources.lake import Lake
 from txnlake.streaming.consumer import backfill_stream_silver
 from txnlake.streaming.replay import split_at, streams_for
 
+# The arrival times at which a stored feed is cut into deliveries, unless the caller gives others.
 REFRESH_SCHEDULE = (datetime(2024, 3, 16, tzinfo=UTC),)
 
 

@@ -3,7 +3,7 @@
 import json
 import logging
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import count
 from typing import NamedTuple
@@ -37,12 +37,16 @@ class Partition(NamedTuple):
     expression: str | None = None
 
 
-def by_month_of(time: str) -> Partition:
-    """One folder per UTC month of a timestamp column, as ``yyyyMM``; rows without a time go to month 0."""
-    date = f"date_from_unix_date(CAST(floor(unix_seconds({time}) / 86400) AS int))"
+def by_month_of_date(date: str) -> Partition:
+    """One folder per month of a date, given as SQL, named ``yyyyMM``; rows without a date go to month 0."""
     return Partition("month_key", f"coalesce(year({date}) * 100 + month({date}), 0)")
 
 
+def by_month_of(time: str) -> Partition:
+    """One folder per UTC month of a timestamp column."""
+    return by_month_of_date(f"date_from_unix_date(CAST(floor(unix_seconds({time}) / 86400) AS int))")
+
+
 def by_hash_of(key: str, buckets: int) -> Partition:
     """A fixed number of folders, over which the values of a key are spread evenly."""
     return Partition(f"{key}_bucket", f"pmod(hash({key}), {buckets})")
@@ -73,6 +77,10 @@ class Table:
             return small_frame(self.spark, [], self.schema)
         return self._scan().selectExpr(*self.schema.names)
 
+    def read_partitions(self, partitions: Iterable[int]) -> DataFrame:
+        """The rows of the given partitions, with the partition column; no other file is opened."""
+        return self._scan().where(F.col(self.partition.column).isin(sorted(partitions)))
+
     def read_appended_since(self, earlier: DataFrame) -> DataFrame:
         """The rows of the files that an ``earlier`` result of :meth:`read` lacks, if none was rewritten meanwhile."""
         files = set(self.read().inputFiles()) - set(earlier.inputFiles())
@@ -154,7 +162,7 @@ class Table:
         changes, found = materialize_measured(changes, partitions=partitions, key_bytes=size_of(*keys))
         if not found["partitions"]:
             return
-        touched = self._scan().where(F.col(self.partition.column).isin(found["partitions"]))
+        touched = self.read_partitions(found["partitions"])
         kept = join_on_values(touched, broadcast_if_small(changes.select(*keys), found["key_bytes"]), keys, "left_anti")
         self._rewrite(found["partitions"], kept.unionByName(changes.where("_stays").drop("_stays")))
 
@@ -180,7 +188,7 @@ class Table:
         fragmented = self.files_per_partition().where(F.col("file_count") >= 2 * needed)
         files = dict(fragmented.select(column, needed).collect())
         if files:
-            rows = self._scan().where(F.col(column).isin(*files))
+            rows = self.read_partitions(files)
             self._rewrite(list(files), deal_into_files(rows, F.col(column), files, F.xxhash64(*self.schema.names)))
         return sorted(files)
 

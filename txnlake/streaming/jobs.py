@@ -33,6 +33,7 @@ from txnlake.streaming.runtime import catch_up, start_copy
 # How many batches the jobs that are about batches cut a feed into, at the least.
 SEVERAL_BATCHES = 3
 
+# The arrival times at which a stored feed is cut into runs, unless the caller gives others.
 RESTART_AT = datetime(2024, 3, 20, tzinfo=UTC)
 SCHEDULE = (datetime(2024, 3, 10, tzinfo=UTC), datetime(2024, 3, 20, tzinfo=UTC))
 
