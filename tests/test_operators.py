@@ -11,6 +11,7 @@ from tests.comparison import tuples
 from tests.feeds import at
 from txnlake.operators import keys, ordered
 from txnlake.operators.as_of import join_as_of
+from txnlake.operators.bloom import narrowed_to
 from txnlake.operators.components import linked_groups
 from txnlake.operators.dedupe import ascending, first_per_key
 from txnlake.operators.joins import join_on_values, new_rows
@@ -22,7 +23,7 @@ from txnlake.operators.sampling import sample_exactly
 from txnlake.operators.sessions import with_sessions
 from txnlake.operators.trailing import Trailing, with_trailing_sums
 from txnlake.session import small_frame
-from txnlake.settings import MEGABYTE
+from txnlake.settings import MAX_BROADCAST_BYTES, MEGABYTE
 
 _rng = random.Random(0)
 
@@ -142,6 +143,13 @@ def test_null_matches_itself_in_value_joins_but_is_never_a_new_key(spark):
     assert tuples(new_rows(source, target.dropna(), "key")) == [("b", 2)]
 
 
+@pytest.mark.parametrize("limit, most_others", [(128 * MEGABYTE, 0), (10_000, 1_000), (0, 49_000)])
+def test_narrowing_never_loses_an_arriving_key_however_small_its_filter(spark, configure, limit, most_others):
+    configure(MAX_BROADCAST_BYTES.key, limit)
+    kept = {key for (key,) in tuples(narrowed_to(spark.range(50_000), spark.range(0, 50_000, 50), "id"))}
+    assert kept >= set(range(0, 50_000, 50)) and len(kept) <= 1_000 + most_others
+
+
 def test_components_follow_long_chains_and_crowded_links(spark):
     nodes = random.Random(1).sample(range(1000), 400)
     chain, crowd, loners = nodes[:200], nodes[200:390], nodes[390:]

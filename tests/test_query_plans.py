@@ -74,9 +74,11 @@ def test_facts_get_their_keys_without_a_join_or_a_shuffle(stored, plan_of):
     assert "Exchange" not in plan and "Join" not in plan
 
 
-def test_a_routine_merge_reads_only_the_ids_of_the_facts_and_does_not_shuffle_them(stored, plan_of):
+def test_a_routine_merge_reads_only_the_ids_of_the_facts_and_filters_them_in_place(stored, plan_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = plan_of(unmerged(stored.stream_silver.read(), stored))
-    assert columns_read(plan, "fact_transaction") == [{"trans_num"}] and SHUFFLE not in plan
+    assert columns_read(plan, "fact_transaction") == [{"trans_num"}]
+    assert "Exchange" not in plan[plan.index("BroadcastHashJoin") : plan.index("fact_transaction")]
 
 
 def test_the_fraud_filter_reaches_the_scan_through_the_views(spark, stored, plan_of):

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.operators.bloom import narrowed_to
 from txnlake.operators.joins import broadcast_if_small, join_on_values, new_rows, size_of
 from txnlake.plans.silver import first_arrivals, last_arrivals
 from txnlake.plans.star import extend_dimensions, looked_up_facts, member_facts, star_columns
@@ -34,13 +35,13 @@ class MergeCounts(NamedTuple):
 def unmerged(arrivals: DataFrame, lake: Lake, bulk: bool = False) -> DataFrame:
     """Keep the de-duplicated transactions that the fact table does not hold yet.
 
-    The stored ids are first narrowed to those that arrive. When these are few enough to broadcast, as
-    in a routine merge, a huge fact table costs one scan of its id column and no shuffle. A ``bulk``
-    merge would gain nothing from that step and skips it.
+    The stored ids first pass a Bloom filter of those that arrive. So a routine merge into a huge fact
+    table scans its id column and shuffles next to none of it. A ``bulk`` merge would fill the filter
+    and gain nothing, so it skips that step.
     """
     lake.facts.recover()
     stored = lake.facts.read().select("trans_num")
-    return new_rows(arrivals, stored if bulk else stored.join(arrivals, "trans_num", "left_semi"), "trans_num")
+    return new_rows(arrivals, stored if bulk else narrowed_to(stored, arrivals, "trans_num"), "trans_num")
 
 
 def insert_facts(transactions: DataFrame, lake: Lake, add_members: bool = False) -> int:

@@ -1,30 +1,17 @@
-"""A Bloom filter of transaction ids, stored as a table so that it may be larger than any one machine.
+"""A Bloom filter of the history's transaction ids, stored as a table so that it may outgrow any one machine."""
 
-It is register-blocked (Putze et al., "Cache-, Hash- and Space-Efficient Bloom Filters", 2007): all
-bits of an id lie in one 64-bit word. Building is one aggregation and probing is one join.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.operators.bloom import bloom_words, passes
 from txnlake.schemas import BIGINT, schema
 from txnlake.sources.lake import Lake
 
-# With five ids to a word and six bits to an id, about 0.8% of unknown ids look known.
+# With five ids to a word, about 0.8% of unknown ids look known.
 IDS_PER_WORD = 5
-BITS_PER_ID = 6
 MIN_WORDS = 1024
 
 
-def _word_no(word_count: int) -> Column:
-    return F.pmod(F.xxhash64("trans_num"), F.lit(word_count)).alias("word_no")
-
-
-def _bits() -> Column:
-    picks = (f"CAST(shiftright(xxhash64('bits', trans_num), {6 * at}) & 63 AS int)" for at in range(BITS_PER_ID))
-    return F.expr(" | ".join(f"shiftleft(1L, {pick})" for pick in picks))
-
-
 class KnownIds:
     """The stored filter. It never misses a known id, and takes about 3 bytes per history row."""
 
@@ -34,13 +21,12 @@ class KnownIds:
     def store(self, history: DataFrame) -> None:
         """Replace the filter with one of the history's ids."""
         word_count = max(MIN_WORDS, history.count() // IDS_PER_WORD)
-        words = history.dropna(subset="trans_num").groupBy(_word_no(word_count)).agg(F.bit_or(_bits()).alias("bits"))
+        words = bloom_words(history, "trans_num", word_count)
         self.words.overwrite(words.withColumn("word_count", F.lit(word_count).cast("bigint")))
 
     def screen(self, rows: DataFrame) -> DataFrame:
         """Add ``maybe_known``; false means that the row's ``trans_num`` is certainly new."""
         words = self.words.read()
         any_word = words.first()
-        probes = rows.select("*", _word_no(any_word.word_count if any_word else MIN_WORDS), _bits().alias("wanted"))
-        all_set = F.expr("(bits & wanted) <=> wanted")
-        return probes.join(words, "word_no", "left").select(*rows.columns, all_set.alias("maybe_known"))
+        probed = rows.join(words, passes("trans_num", any_word.word_count if any_word else MIN_WORDS), "left")
+        return probed.select(*rows.columns, F.col("bits").isNotNull().alias("maybe_known"))
