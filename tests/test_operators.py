@@ -14,7 +14,7 @@ from txnlake.operators.as_of import join_as_of
 from txnlake.operators.bloom import narrowed_to
 from txnlake.operators.components import linked_groups
 from txnlake.operators.dedupe import ascending, first_per_key
-from txnlake.operators.joins import join_on_values, new_rows
+from txnlake.operators.joins import join_on_values, look_up, new_rows
 from txnlake.operators.numbering import with_count_rank, with_row_index
 from txnlake.operators.overlaps import overlapping_sets
 from txnlake.operators.parallelism import spread_for_parsing, tasks_for
@@ -146,10 +146,18 @@ def test_null_matches_itself_in_value_joins_but_is_never_a_new_key(spark):
 @pytest.mark.parametrize("limit, most_others", [(128 * MEGABYTE, 0), (10_000, 1_000), (0, 49_000)])
 def test_narrowing_never_loses_an_arriving_key_however_small_its_filter(spark, configure, limit, most_others):
     configure(MAX_BROADCAST_BYTES.key, limit)
-    kept = {key for (key,) in tuples(narrowed_to(spark.range(50_000), spark.range(0, 50_000, 50), "id"))}
+    kept = {key for (key,) in tuples(narrowed_to(spark.range(50_000), spark.range(0, 50_000, 50), ["id"]))}
     assert kept >= set(range(0, 50_000, 50)) and len(kept) <= 1_000 + most_others
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_gives_the_plain_join(spark, configure, how):
+    configure(MAX_BROADCAST_BYTES.key, 1000)
+    rows = spark.range(500).selectExpr("nullif(id, 0) AS key", "id")
+    per_key = spark.range(0, 500, 5).selectExpr("CAST(nullif(id, 0) AS int) AS key", "-id AS value")
+    assert tuples(look_up(rows, per_key, ["key"], how)) == tuples(join_on_values(rows, per_key, ["key"], how))
+
+
 def test_components_follow_long_chains_and_crowded_links(spark):
     nodes = random.Random(1).sample(range(1000), 400)
     chain, crowd, loners = nodes[:200], nodes[200:390], nodes[390:]

@@ -18,15 +18,13 @@ from txnlake.plans.facts import read_batch_facts
 from txnlake.plans.star import Star
 from txnlake.sources.feeds import live_table, message_table
 from txnlake.sources.lake import Lake
-from txnlake.streaming import jobs
+from txnlake.streaming import jobs, live_table
 
 DELIVERIES = 3
 
+UPSERTING = ("stream_card_sessions", "stream_velocity_alerts", "stream_card_totals", "stream_fraud_metrics")
 RESUMABLE = (
-    "stream_card_sessions",
-    "stream_velocity_alerts",
-    "stream_card_totals",
-    "stream_fraud_metrics",
+    *UPSERTING,
     "stream_charges_after_fraud",
     "stream_closed_windows",
     "stream_consumer",
@@ -59,18 +57,27 @@ def run_in_deliveries(job, spark, folder: Path):
 def resumed(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("resumed")
 
-    def check(name: str) -> None:
+    def check(name: str, tables: str) -> None:
+        session = spark.newSession()
+        if tables == "large":
+            session.conf.set(settings.FILE_BYTES.key, 1)
+            session.conf.set(settings.MAX_BROADCAST_BYTES.key, 2000)
         job = all_jobs()[name]
-        result, data_dir = run_in_deliveries(job, spark, folder / name)
+        result, data_dir = run_in_deliveries(job, session, folder / tables / name)
         assert_matches_sql(result, expected_sql(job), data_dir)
 
-    with started_ahead(request, check) as running:
-        yield running
+    with pytest.MonkeyPatch.context() as patch:
+        # Tables this small would otherwise take in their changes after every batch.
+        patch.setattr(live_table, "REWRITE_RATIO", 0.7)
+        with started_ahead(request, check) as running:
+            yield running
 
 
-@pytest.mark.parametrize("name", RESUMABLE)
-def test_stream_resumes_to_the_result_of_one_run(resumed, name):
-    resumed[name,].result()
+@pytest.mark.parametrize(
+    "name, tables", [*((name, "large") for name in UPSERTING), *((name, "small") for name in RESUMABLE)]
+)
+def test_stream_resumes_to_the_result_of_one_run(resumed, name, tables):
+    resumed[name, tables].result()
 
 
 @pytest.fixture(scope="module")

@@ -1,45 +1,60 @@
 """Bloom filters kept as tables of 64-bit words, so that building is one aggregation and probing is one join.
 
 They are register-blocked (Putze et al., "Cache-, Hash- and Space-Efficient Bloom Filters", 2007): all
-bits of a key lie in one word.
+bits of a key lie in one word. Keys are hashed, so they must have the same types when built and probed.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake import settings
 
 BITS_PER_KEY = 6
 
+# With more keys to a word than this, over a third of all other keys would pass.
+_MOST_KEYS_PER_WORD = 20
+
 # What a word takes in a broadcast hash table.
 _BYTES_PER_WORD = 48
 
 
-def bloom_words(rows: DataFrame, key: str, word_count: int) -> DataFrame:
-    """The filter of the non-null keys: ``(word_no, bits)`` for those of its ``word_count`` words that are in use."""
-    return rows.dropna(subset=key).groupBy(_word_no(key, word_count)).agg(F.bit_or(_bits(key))).toDF("word_no", "bits")
+def bloom_words(rows: DataFrame, keys: Sequence[str], word_count: int) -> DataFrame:
+    """The filter of the rows' keys: ``(word_no, bits)`` for those of its ``word_count`` words that are in use."""
+    return rows.groupBy(_word_no(keys, word_count)).agg(F.bit_or(_bits(keys))).toDF("word_no", "bits")
 
 
-def passes(key: str, word_count: int) -> Column:
+def passes(keys: Sequence[str], word_count: int) -> Column:
     """The condition on which a row joins the filter's words if its key may be in the filter."""
-    has_all_bits = F.bitwise_not("bits").bitwiseAND(_bits(key)) == 0
-    return (_word_no(key, word_count) == F.col("word_no")) & has_all_bits
+    has_all_bits = F.bitwise_not("bits").bitwiseAND(_bits(keys)) == 0
+    return (_word_no(keys, word_count) == F.col("word_no")) & has_all_bits
 
 
-def narrowed_to(stored: DataFrame, arriving: DataFrame, key: str) -> DataFrame:
-    """Without shuffling ``stored``, keep every row whose key is arriving, and few others.
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Without shuffling ``rows``, keep all whose key is wanted, and few others.
 
-    The filter has as many words as the broadcast limit allows. More arrivals never make it larger
+    The filter has as many words as the broadcast limit allows. More wanted keys never make it larger
     than that; they only let more rows through.
     """
-    word_count = max(1, settings.MAX_BROADCAST_BYTES.of(stored.sparkSession) // _BYTES_PER_WORD)
-    return stored.join(F.broadcast(bloom_words(arriving, key, word_count)), passes(key, word_count), "left_semi")
+    word_count = _broadcast_words(rows.sparkSession)
+    return rows.join(F.broadcast(bloom_words(wanted, keys, word_count)), passes(keys, word_count), "left_semi")
+
+
+def is_worth_narrowing(spark: SparkSession, wanted_keys: int) -> bool:
+    """Whether :func:`narrowed_to` would still remove most unwanted rows."""
+    return wanted_keys <= _MOST_KEYS_PER_WORD * _broadcast_words(spark)
+
+
+def _broadcast_words(spark: SparkSession) -> int:
+    return max(1, settings.MAX_BROADCAST_BYTES.of(spark) // _BYTES_PER_WORD)
 
 
-def _word_no(key: str, word_count: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(word_count))
+def _word_no(keys: Sequence[str], word_count: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(word_count))
 
 
-def _bits(key: str) -> Column:
-    picks = (f"CAST(shiftright(xxhash64('bits', {key}), {6 * at}) & 63 AS int)" for at in range(BITS_PER_KEY))
+def _bits(keys: Sequence[str]) -> Column:
+    digest = f"xxhash64('bits', {', '.join(keys)})"
+    picks = (f"CAST(shiftright({digest}, {6 * at}) & 63 AS int)" for at in range(BITS_PER_KEY))
     return F.expr(" | ".join(f"shiftleft(1L, {pick})" for pick in picks))

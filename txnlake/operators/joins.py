@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake import settings
+from txnlake.operators.bloom import is_worth_narrowing, narrowed_to
 from txnlake.session import materialize_measured
 
 # What a broadcast hash table needs for each row besides its values.
@@ -28,9 +29,16 @@ def join_on_values(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how
 def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like :func:`join_on_values`, for a computed table that is usually far smaller than the rows.
 
-    Spark cannot estimate such a table, and would shuffle all rows before it learned the size.
+    Spark cannot estimate such a table, and would shuffle all rows before it learned the size. Here it
+    is measured first and broadcast if it fits. Otherwise, unless it is huge, a Bloom filter keeps
+    most of the rows that the join would drop out of the shuffle.
     """
-    return join_on_values(rows, sized_for_join(per_key), keys, how)
+    lookup, found = sized_and_measured(per_key)
+    spark = rows.sparkSession
+    is_shuffled = found["bytes"] > settings.MAX_BROADCAST_BYTES.of(spark)
+    if is_shuffled and how in ("inner", "left_semi") and is_worth_narrowing(spark, found["rows"]):
+        rows = narrowed_to(rows, lookup.select(*keys).to(rows.select(*keys).schema.toNullable()), keys)
+    return join_on_values(rows, lookup, keys, how)
 
 
 def new_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:

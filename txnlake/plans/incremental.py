@@ -87,7 +87,7 @@ class IncrementalLoad:
 
     def _append_new_transactions(self, delivered: DataFrame, batch_id: int) -> None:
         lake = self.lake
-        known = narrowed_to(lake.silver.read(), delivered, "trans_num")
+        known = narrowed_to(lake.silver.read(), delivered, ["trans_num"])
         lake.silver.append_batch(new_rows(to_silver(delivered), known, "trans_num"), batch_id)
         added = lake.silver.read_batch(batch_id)
         extend_dimensions(added, lake)

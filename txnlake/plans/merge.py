@@ -41,7 +41,7 @@ def unmerged(arrivals: DataFrame, lake: Lake, bulk: bool = False) -> DataFrame:
     """
     lake.facts.recover()
     stored = lake.facts.read().select("trans_num")
-    return new_rows(arrivals, stored if bulk else narrowed_to(stored, arrivals, "trans_num"), "trans_num")
+    return new_rows(arrivals, stored if bulk else narrowed_to(stored, arrivals, ["trans_num"]), "trans_num")
 
 
 def insert_facts(transactions: DataFrame, lake: Lake, add_members: bool = False) -> int:

@@ -21,12 +21,12 @@ class KnownIds:
     def store(self, history: DataFrame) -> None:
         """Replace the filter with one of the history's ids."""
         word_count = max(MIN_WORDS, history.count() // IDS_PER_WORD)
-        words = bloom_words(history, "trans_num", word_count)
+        words = bloom_words(history, ["trans_num"], word_count)
         self.words.overwrite(words.withColumn("word_count", F.lit(word_count).cast("bigint")))
 
     def screen(self, rows: DataFrame) -> DataFrame:
         """Add ``maybe_known``; false means that the row's ``trans_num`` is certainly new."""
         words = self.words.read()
         any_word = words.first()
-        probed = rows.join(words, passes("trans_num", any_word.word_count if any_word else MIN_WORDS), "left")
+        probed = rows.join(words, passes(["trans_num"], any_word.word_count if any_word else MIN_WORDS), "left")
         return probed.select(*rows.columns, F.col("bits").isNotNull().alias("maybe_known"))

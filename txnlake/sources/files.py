@@ -1,7 +1,9 @@
 """The few file operations that DataFrame writers lack, on any file system that Spark can reach."""
 
 import re
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +54,15 @@ class Location:
             return ""
         with closing(self._files.open(self._path)) as stream:
             return stream.readAllBytes().decode()
+
+
+@contextmanager
+def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Name a new folder in ``parent``, and remove that folder if the block succeeds.
+
+    After a failure it stays, so that the interrupted work can be finished from it.
+    """
+    name = uuid.uuid4().hex
+    yield name
+    own = Location(spark, f"{parent}/{name}")
+    own._files.delete(own._path, True)

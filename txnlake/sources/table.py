@@ -18,7 +18,7 @@ from txnlake.operators.joins import broadcast_if_small, join_on_values, size_of
 from txnlake.operators.parallelism import deal_into_files
 from txnlake.schemas import INT
 from txnlake.session import materialize_measured, run_together, small_frame
-from txnlake.sources.files import Location, literal_path
+from txnlake.sources.files import Location, literal_path, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -195,20 +195,21 @@ class Table:
     def recover(self) -> None:
         """Finish an interrupted rewrite of partitions. Call it before reading a table in order to change it."""
         pending = self._at("_staged/pending")
-        partitions = json.loads(pending.read_text() or "[]")
-        if not partitions:
+        if not (noted := pending.read_text()):
             return
+        folder, partitions = json.loads(noted)
         filled = Observation()
-        staged = self.spark.read.parquet(f"{self.path}/_staged/rows")
+        staged = self.spark.read.parquet(f"{self.path}/_staged/{folder}")
         self.overwrite_partitions(staged.observe(filled, F.collect_set(self.partition.column).alias("partitions")))
         for emptied in set(partitions) - set(filled.get["partitions"]):
             self._write_empty_partition(emptied)
         pending.write_text("")
 
     def _rewrite(self, partitions: list[int], contents: DataFrame) -> None:
-        contents.write.mode("overwrite").parquet(f"{self.path}/_staged/rows")
-        self._at("_staged/pending").write_text(json.dumps(partitions))
-        self.recover()
+        with work_folder(self.spark, f"{self.path}/_staged") as folder:
+            contents.write.parquet(f"{self.path}/_staged/{folder}")
+            self._at("_staged/pending").write_text(json.dumps([folder, partitions]))
+            self.recover()
 
     def _at(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")

@@ -13,10 +13,11 @@ from txnlake.session import materialize
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table, by_hash_of, by_month_of
 from txnlake.streaming.event_log import CARD_SLOT, CardBatch, start_logged
+from txnlake.streaming.live_table import LiveTable
 from txnlake.streaming.runtime import Streams
 
 
-def card_totals_table(lake: Lake) -> Table:
+def card_totals_table(lake: Lake) -> LiveTable:
     """A running profile per card."""
     columns = schema(
         cc_num=BIGINT,
@@ -27,7 +28,7 @@ def card_totals_table(lake: Lake) -> Table:
         last_ts=TIMESTAMP,
         last_merchant=TEXT,
     )
-    return lake.table("live/card_totals", columns, by_hash_of("cc_num", buckets=8))
+    return LiveTable(lake.table("live/card_totals", columns, by_hash_of("cc_num", buckets=8)), ["cc_num"])
 
 
 def start_card_totals(streams: Streams, silver: Table | None = None) -> StreamingQuery:
@@ -40,10 +41,10 @@ def start_card_totals(streams: Streams, silver: Table | None = None) -> Streamin
         .agg(txn_count(), fraud_txns(), total_amount(), F.min("trans_ts").alias("first_ts"), latest.alias("latest"))
         .withColumns({"last_ts": F.col("latest.trans_ts"), "last_merchant": F.col("latest.merchant")})
     )
-    return streams.upsert("card_totals", profiles, card_totals_table(streams.lake), ["cc_num"])
+    return streams.each_change("card_totals", profiles, card_totals_table(streams.lake).apply)
 
 
-def velocity_alerts_table(lake: Lake) -> Table:
+def velocity_alerts_table(lake: Lake) -> LiveTable:
     """One alert per card and window."""
     columns = schema(
         cc_num=BIGINT,
@@ -53,7 +54,8 @@ def velocity_alerts_table(lake: Lake) -> Table:
         merchant_count=BIGINT,
         max_amount=DOUBLE,
     )
-    return lake.table("live/velocity_alerts", columns, by_month_of("window_start"))
+    table = lake.table("live/velocity_alerts", columns, by_month_of("window_start"))
+    return LiveTable(table, ["cc_num", "window_start"])
 
 
 def start_velocity_alerts(
@@ -84,12 +86,12 @@ def start_velocity_alerts(
                 F.max("amt").alias("max_amount"),
             )
         )
-        velocity_alerts_table(streams.lake).upsert(alerts.where(F.col("txn_count") >= min_txns), keys)
+        velocity_alerts_table(streams.lake).apply(alerts.where(F.col("txn_count") >= min_txns), batch.number)
 
     return start_logged(streams, "velocity_alerts", window_seconds, ["merchant", "amt"], update)
 
 
-def card_sessions_table(lake: Lake) -> Table:
+def card_sessions_table(lake: Lake) -> LiveTable:
     """Each card's spending sessions, open ones included."""
     columns = schema(
         cc_num=BIGINT,
@@ -99,7 +101,8 @@ def card_sessions_table(lake: Lake) -> Table:
         max_amount=DOUBLE,
         has_fraud=BOOLEAN,
     )
-    return lake.table("live/card_sessions", columns, by_month_of("session_start"))
+    table = lake.table("live/card_sessions", columns, by_month_of("session_start"))
+    return LiveTable(table, ["cc_num", "session_start"])
 
 
 def spending_sessions(events: DataFrame, gap_seconds: int) -> DataFrame:
@@ -123,18 +126,19 @@ def start_card_sessions(streams: Streams, gap_seconds: int = 30 * MINUTE) -> Str
     Without a watermark, Spark's session windows re-emit every session in every batch. Here a batch
     rebuilds only the stored sessions that its events are close enough to extend.
     """
-    table = card_sessions_table(streams.lake)
+    sessions = card_sessions_table(streams.lake)
     slots = F.explode(F.sequence(*(time_slot(F.col(end), gap_seconds) for end in ("session_start", "session_end"))))
 
     def update(batch: CardBatch) -> None:
         if batch.number == 0:
-            table.overwrite(spending_sessions(batch.events(), gap_seconds))
+            sessions.table.overwrite(spending_sessions(batch.events(), gap_seconds))
             return
-        table.recover()
-        within_reach = look_up(table.read().withColumn("slot", slots), batch.nearby_slots(), CARD_SLOT)
-        reopened = materialize(within_reach.drop("slot").distinct())
+        sessions.table.recover()
+        # A session only ever grows, so if one of its versions is within reach, the latest is too.
+        within_reach = look_up(sessions.versions().withColumn("slot", slots), batch.nearby_slots(), CARD_SLOT)
+        reopened = materialize(sessions.current(within_reach))
         events = batch.with_earlier(reopened.withColumn("slot", slots))
-        table.upsert(spending_sessions(events, gap_seconds), ["cc_num", "session_start"], obsolete=reopened)
+        sessions.apply(spending_sessions(events, gap_seconds), batch.number, obsolete=reopened)
 
     return start_logged(streams, "card_sessions", gap_seconds, ["amt", "is_fraud"], update)
 

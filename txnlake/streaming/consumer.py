@@ -14,7 +14,7 @@ from txnlake.schemas import SILVER, STREAM_BRONZE, STREAM_SILVER
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
 from txnlake.streaming.dedupe import first_ever, with_copy_counts, without_recent_repeats
-from txnlake.streaming.runtime import Streams
+from txnlake.streaming.runtime import Streams, append_once
 
 # The name under which each batch's progress reports the rows that it read.
 INPUT_METRIC = "input"
@@ -96,13 +96,9 @@ def _start_first_arrivals(
     """Append each id's first event to a table, after passing it through ``steps``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
-            # The rows were stored before a failure, but the state only advances if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
         rows = first_ever(batch)
         for step in steps:
             rows = step(rows)
-        table.append_batch(rows, batch_id)
+        append_once(rows, table, batch_id)
 
     return streams.each_change(name, _counted(with_copy_counts(events)), store)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.functions.times import DAY, floor_div, time_slot
-from txnlake.operators.joins import join_on_values, sized_and_measured
+from txnlake.operators.joins import look_up
 from txnlake.plans.silver import with_trans_ts
+from txnlake.session import materialize_measured
 from txnlake.sources.table import Table
 from txnlake.streaming.runtime import Streams
 
@@ -47,9 +48,9 @@ class CardBatch:
         if self.number == 0:
             return self.events()
         # The calendar bounds the list of days, which lets the scan skip the rest of the log.
-        wanted, found = sized_and_measured(slots.select(*CARD_SLOT), days=F.collect_set(_day(self.slot_seconds)))
+        wanted, found = materialize_measured(slots.select(*CARD_SLOT), days=F.collect_set(_day(self.slot_seconds)))
         earlier = self.log.read().where((F.col("batch_no") < self.number) & F.col("day").isin(found["days"]))
-        return self.events().unionByName(join_on_values(earlier, wanted, CARD_SLOT, "left_semi"))
+        return self.events().unionByName(look_up(earlier, wanted, CARD_SLOT, "left_semi"))
 
 
 def start_logged(

@@ -10,6 +10,7 @@ from txnlake.plans.silver import with_trans_ts
 from txnlake.schemas import BIGINT, DOUBLE, STREAM_BRONZE, TEXT, TIMESTAMP, schema
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table, by_month_of
+from txnlake.streaming.live_table import LiveTable
 from txnlake.streaming.runtime import Streams
 
 # How far a row's transaction time may lie from its arrival, either way, to be on time.
@@ -19,7 +20,7 @@ ON_TIME_HOURS = 1
 CLOSES_AFTER_HOURS = 3
 
 
-def fraud_metrics_table(lake: Lake) -> Table:
+def fraud_metrics_table(lake: Lake) -> LiveTable:
     """Running totals per clock hour and category."""
     columns = schema(
         window_start=TIMESTAMP,
@@ -31,7 +32,8 @@ def fraud_metrics_table(lake: Lake) -> Table:
         fraud_amount=DOUBLE,
         fraud_rate=DOUBLE,
     )
-    return lake.table("live/fraud_metrics", columns, by_month_of("window_start"))
+    table = lake.table("live/fraud_metrics", columns, by_month_of("window_start"))
+    return LiveTable(table, ["window_start", "category"])
 
 
 def start_fraud_metrics(streams: Streams, silver: Table | None = None) -> StreamingQuery:
@@ -42,7 +44,7 @@ def start_fraud_metrics(streams: Streams, silver: Table | None = None) -> Stream
         .agg(*fraud_totals())
         .select("*", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), fraud_rate())
     )
-    return streams.upsert("fraud_metrics", totals, fraud_metrics_table(streams.lake), ["window_start", "category"])
+    return streams.each_change("fraud_metrics", totals, fraud_metrics_table(streams.lake).apply)
 
 
 def closed_hours_table(lake: Lake) -> Table:

@@ -1,0 +1,72 @@
+"""Tables with one row per key that a stream changes in every batch.
+
+Parquet files cannot be changed in place, and a batch's changes are scattered over all of them. A small
+table is simply upserted each time. A large one collects the changes beside it, and takes them in once
+they are worth a rewrite, so that a batch costs on average a fixed multiple of its own size.
+"""
+
+from collections.abc import Sequence
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from txnlake import settings
+from txnlake.operators.dedupe import first_per_key
+from txnlake.schemas import BIGINT, BOOLEAN, schema
+from txnlake.sources.files import Location
+from txnlake.sources.table import Table
+from txnlake.streaming.runtime import append_once
+
+# Collected changes are taken in when the table is no more than this many times their size.
+REWRITE_RATIO = 8
+
+
+class LiveTable:
+    """A table and its collected changes. :meth:`read` is current after every batch."""
+
+    def __init__(self, table: Table, keys: Sequence[str]) -> None:
+        self.table = table
+        self.keys = keys
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self.current(self.versions()) if self.changes().exists() else self.table.read()
+
+    def changes(self) -> Table:
+        """The changes since the last rewrite. Each rewrite starts a new folder for them."""
+        columns = StructType([*self.table.schema, *schema(changed_in=BIGINT, is_removed=BOOLEAN)])
+        folders = (f"{self.table.path}_changes/{number}" for number in count())
+        return Table(self.table.spark, next(each for each in folders if not self._taken_in(each).exists()), columns)
+
+    def versions(self) -> DataFrame:
+        """The stored rows and their changes, to be thinned out before :meth:`current` shuffles them."""
+        return self.table.read().unionByName(self.changes().read(), allowMissingColumns=True)
+
+    def current(self, versions: DataFrame) -> DataFrame:
+        """The latest of each key's versions, unless that removes it."""
+        return self._latest(versions).where("is_removed IS NOT TRUE").select(*self.table.schema.names)
+
+    def apply(self, rows: DataFrame, batch_id: int, obsolete: DataFrame | None = None) -> None:
+        """Put a batch's ``rows`` in place of those with their keys or the keys of ``obsolete``."""
+        table, changes = self.table, self.changes()
+        is_large = table.exists() and table.size_bytes() > settings.FILE_BYTES.of(table.spark)
+        if not (is_large or changes.exists()):
+            table.upsert(rows, self.keys, obsolete)
+            return
+        table.recover()
+        changed = rows.withColumn("is_removed", F.lit(False))
+        if obsolete is not None:
+            changed = changed.unionByName(obsolete.withColumn("is_removed", F.lit(True)), allowMissingColumns=True)
+        append_once(changed.withColumn("changed_in", F.lit(batch_id).cast(BIGINT)), changes, batch_id)
+        if table.size_bytes() <= REWRITE_RATIO * changes.size_bytes():
+            latest = self._latest(changes.read())
+            table.upsert(latest.where("NOT is_removed"), self.keys, obsolete=latest.where("is_removed"))
+            self._taken_in(changes.path).write_text("")
+
+    def _taken_in(self, folder: str) -> Location:
+        return Location(self.table.spark, f"{folder}/_taken_in")
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, self.keys, [F.desc_nulls_last("changed_in"), "is_removed"])

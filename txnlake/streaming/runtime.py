@@ -77,10 +77,6 @@ class Streams:
         """Like :meth:`each_batch`, but with the rows of a streaming aggregate that each batch changed."""
         return self._start(name, totals.writeStream.outputMode("update").foreachBatch(handle), stateful=True)
 
-    def upsert(self, name: str, totals: DataFrame, table: Table, keys: Sequence[str]) -> StreamingQuery:
-        """Keep a table equal to a streaming aggregate."""
-        return self.each_change(name, totals, lambda changed, _: table.upsert(changed, keys))
-
     def run_available(self, *stages: Stage) -> list[StreamingQuery]:
         """Process what has arrived and stop; return the finished queries.
 
@@ -134,6 +130,15 @@ def start_copy(name: str, source: Table, target: Table, streams: Streams) -> Str
     return streams.append(name, streams.read(source), target)
 
 
+def append_once(rows: DataFrame, table: Table, batch_id: int) -> None:
+    """Store what a stream with state makes of one batch, unless an attempt before a failure did."""
+    if table.has_batch(batch_id):
+        # The state only advances if the batch is computed.
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.append_batch(rows, batch_id)
+
+
 def catch_up(queries: Iterable[StreamingQuery]) -> None:
     """Wait until running streams, given upstream first, have processed everything that has arrived."""
     for query in queries:
