@@ -1,5 +1,8 @@
 """The command line, from CSV files to an answer."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.comparison import tuples
@@ -62,3 +65,8 @@ def test_jobs_are_listed_and_run_by_name(run, lake, awkward_dir):
     assert lake.dates.exists()
     with pytest.raises(SystemExit):
         run("run", "no_such_job", awkward_dir)
+
+
+def test_every_job_is_documented():
+    listed = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(), re.MULTILINE)
+    assert listed == list(all_jobs())

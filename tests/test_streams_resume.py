@@ -18,7 +18,7 @@ from txnlake.plans.facts import read_batch_facts
 from txnlake.plans.star import Star
 from txnlake.sources.feeds import live_table, message_table
 from txnlake.sources.lake import Lake
-from txnlake.streaming import jobs, live_table
+from txnlake.streaming import jobs, keyed_table
 
 DELIVERIES = 3
 
@@ -68,7 +68,7 @@ def resumed(request, spark, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch:
         # Tables this small would otherwise take in their changes after every batch.
-        patch.setattr(live_table, "REWRITE_RATIO", 0.7)
+        patch.setattr(keyed_table, "REWRITE_RATIO", 0.7)
         with started_ahead(request, check) as running:
             yield running
 

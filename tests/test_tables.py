@@ -15,7 +15,7 @@ from txnlake.sources.feeds import read_history
 from txnlake.sources.files import Location
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Partition, Table
-from txnlake.streaming.live_table import LiveTable
+from txnlake.streaming.keyed_table import KeyedTable
 
 COLUMNS = schema(id=BIGINT, note=TEXT)
 
@@ -84,9 +84,9 @@ def test_upsert_copes_with_the_empty_folder_of_a_first_write_that_was_killed(tab
     assert tuples(table.read()) == [(1, "new")]
 
 
-def test_a_large_live_table_is_current_after_each_batch_but_rarely_rewritten(spark, table, rows, configure):
+def test_a_large_keyed_table_is_current_after_each_batch_but_rarely_rewritten(spark, table, rows, configure):
     configure(settings.FILE_BYTES.key, 1)
-    live = LiveTable(table, ["id"])
+    live = KeyedTable(table, ["id"])
     long_note = random.Random(0).randbytes(30_000).hex()
     live.apply(rows((1, "old"), (2, "old"), (3, long_note)), 0)
     first_files = files_of(table, "tens=0")

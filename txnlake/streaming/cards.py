@@ -13,11 +13,11 @@ from txnlake.session import materialize
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table, by_hash_of, by_month_of
 from txnlake.streaming.event_log import CARD_SLOT, CardBatch, start_logged
-from txnlake.streaming.live_table import LiveTable
+from txnlake.streaming.keyed_table import KeyedTable
 from txnlake.streaming.runtime import Streams
 
 
-def card_totals_table(lake: Lake) -> LiveTable:
+def card_totals_table(lake: Lake) -> KeyedTable:
     """A running profile per card."""
     columns = schema(
         cc_num=BIGINT,
@@ -28,7 +28,7 @@ def card_totals_table(lake: Lake) -> LiveTable:
         last_ts=TIMESTAMP,
         last_merchant=TEXT,
     )
-    return LiveTable(lake.table("live/card_totals", columns, by_hash_of("cc_num", buckets=8)), ["cc_num"])
+    return KeyedTable(lake.table("live/card_totals", columns, by_hash_of("cc_num", buckets=8)), ["cc_num"])
 
 
 def start_card_totals(streams: Streams, silver: Table | None = None) -> StreamingQuery:
@@ -44,7 +44,7 @@ def start_card_totals(streams: Streams, silver: Table | None = None) -> Streamin
     return streams.each_change("card_totals", profiles, card_totals_table(streams.lake).apply)
 
 
-def velocity_alerts_table(lake: Lake) -> LiveTable:
+def velocity_alerts_table(lake: Lake) -> KeyedTable:
     """One alert per card and window."""
     columns = schema(
         cc_num=BIGINT,
@@ -55,7 +55,7 @@ def velocity_alerts_table(lake: Lake) -> LiveTable:
         max_amount=DOUBLE,
     )
     table = lake.table("live/velocity_alerts", columns, by_month_of("window_start"))
-    return LiveTable(table, ["cc_num", "window_start"])
+    return KeyedTable(table, ["cc_num", "window_start"])
 
 
 def start_velocity_alerts(
@@ -91,7 +91,7 @@ def start_velocity_alerts(
     return start_logged(streams, "velocity_alerts", window_seconds, ["merchant", "amt"], update)
 
 
-def card_sessions_table(lake: Lake) -> LiveTable:
+def card_sessions_table(lake: Lake) -> KeyedTable:
     """Each card's spending sessions, open ones included."""
     columns = schema(
         cc_num=BIGINT,
@@ -102,7 +102,7 @@ def card_sessions_table(lake: Lake) -> LiveTable:
         has_fraud=BOOLEAN,
     )
     table = lake.table("live/card_sessions", columns, by_month_of("session_start"))
-    return LiveTable(table, ["cc_num", "session_start"])
+    return KeyedTable(table, ["cc_num", "session_start"])
 
 
 def spending_sessions(events: DataFrame, gap_seconds: int) -> DataFrame:

@@ -10,7 +10,7 @@ from txnlake.plans.silver import with_trans_ts
 from txnlake.schemas import BIGINT, DOUBLE, STREAM_BRONZE, TEXT, TIMESTAMP, schema
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table, by_month_of
-from txnlake.streaming.live_table import LiveTable
+from txnlake.streaming.keyed_table import KeyedTable
 from txnlake.streaming.runtime import Streams
 
 # How far a row's transaction time may lie from its arrival, either way, to be on time.
@@ -20,7 +20,7 @@ ON_TIME_HOURS = 1
 CLOSES_AFTER_HOURS = 3
 
 
-def fraud_metrics_table(lake: Lake) -> LiveTable:
+def fraud_metrics_table(lake: Lake) -> KeyedTable:
     """Running totals per clock hour and category."""
     columns = schema(
         window_start=TIMESTAMP,
@@ -33,7 +33,7 @@ def fraud_metrics_table(lake: Lake) -> LiveTable:
         fraud_rate=DOUBLE,
     )
     table = lake.table("live/fraud_metrics", columns, by_month_of("window_start"))
-    return LiveTable(table, ["window_start", "category"])
+    return KeyedTable(table, ["window_start", "category"])
 
 
 def start_fraud_metrics(streams: Streams, silver: Table | None = None) -> StreamingQuery:

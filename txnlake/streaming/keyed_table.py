@@ -23,7 +23,7 @@ from txnlake.streaming.runtime import append_once
 REWRITE_RATIO = 8
 
 
-class LiveTable:
+class KeyedTable:
     """A table and its collected changes. :meth:`read` is current after every batch."""
 
     def __init__(self, table: Table, keys: Sequence[str]) -> None:
