@@ -152,6 +152,12 @@ def test_case_files_hold_the_returned_rows_and_a_rerun_replaces_them(spark, lake
     )
 
 
+def test_a_feed_smaller_than_the_sample_is_taken_whole(spark, awkward_dir):
+    sample = reports.sample_extract(spark, awkward_dir).where("table_name = 'card_history'").drop("table_name")
+    history = read_history(spark, awkward_dir).withColumnRenamed("row_id", "source_id")
+    assert_same_rows(sample, history.select(*sample.columns))
+
+
 def test_samples_are_representative_and_fit_for_the_batch_load(spark, lake, large_dir):
     sample = reports.sample_extract(spark, large_dir, lake.root)
     assert tuples(sample.distinct().groupBy("table_name").count()) == [("card_history", 10_000), ("card_live", 10_000)]

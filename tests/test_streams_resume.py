@@ -14,6 +14,7 @@ from tests.crashes import lose_last_commits
 from tests.feeds import add_to_feeds
 from txnlake import settings
 from txnlake.catalog import all_jobs, expected_sql, load_sql
+from txnlake.operators.parallelism import usual_tasks
 from txnlake.plans.facts import read_batch_facts
 from txnlake.plans.star import Star
 from txnlake.sources.feeds import live_table, message_table
@@ -89,7 +90,7 @@ def replayed(request, spark, awkward_dir, tmp_path_factory):
         lake = Lake(session, str(folder / name))
         feed, copy = (message_table, lake.inbox) if name == "stream_consumer" else (live_table, lake.stream_bronze)
         batch_bytes = feed(session, awkward_dir).size_bytes() // 2
-        session.conf.set(settings.BATCH_BYTES_PER_CORE.key, batch_bytes // spark.sparkContext.defaultParallelism - 1)
+        session.conf.set(settings.BATCH_BYTES_PER_TASK.key, batch_bytes // usual_tasks(session) - 1)
         job = all_jobs()[name]
         for _ in range(2):
             assert_matches_sql(job(session, awkward_dir, lake.root), expected_sql(job), awkward_dir)

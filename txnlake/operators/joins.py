@@ -41,9 +41,15 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return join_on_values(rows, lookup, keys, how)
 
 
-def new_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    """Keep the source rows whose key is neither null nor in the target. Keys are unique on both sides."""
-    return source.dropna(subset=key).join(target.select(key), key, "left_anti").select(*source.columns)
+def new_rows(source: DataFrame, target: DataFrame, key: str, bulk: bool = False) -> DataFrame:
+    """Keep the source rows whose key is neither null nor in the target. Neither side may have a hot key.
+
+    The target's keys first pass a Bloom filter of the source's. So a routine delivery to a huge target
+    scans its key column and shuffles next to none of it. A ``bulk`` source, of the target's own order
+    of size, would gain nothing from that step and skips it.
+    """
+    keyed, known = source.dropna(subset=key), target.select(key)
+    return keyed.join(known if bulk else narrowed_to(known, keyed, [key]), key, "left_anti").select(*source.columns)
 
 
 def sized_for_join(df: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ lookup. A member that is at home has the same key in every rebuild.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnlake.operators.bloom import narrowed_to
 from txnlake.operators.joins import sized_for_join
 
 # With this many hex digits, ten billion members displace about 11,000 of their number.
@@ -25,8 +26,7 @@ def unseen_with_keys(members: DataFrame, stored: DataFrame, natural_key: str, ke
     home = _home_key(natural_key).alias("_home")
     candidates = members.dropna(subset=natural_key).select("*", home)
     taken = (
-        stored.select(natural_key, key, home)
-        .join(candidates, "_home", "left_semi")
+        narrowed_to(stored.withColumn("_home", F.col(key) - F.col(key) % KEYS_PER_HOME), candidates, ["_home"])
         .groupBy("_home")
         .agg(F.collect_list(natural_key).alias("_residents"), (F.max(key) + 1).alias("_next_key"))
     )

@@ -1,8 +1,8 @@
 """How many tasks an amount of data is worth, and dealing rows out to them."""
 
 import math
-from collections.abc import Iterable, Mapping
-from itertools import accumulate, islice
+from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ _MIN_TASK_BYTES = MEGABYTE // 3
 _MAX_TASK_BYTES = 128 * MEGABYTE
 
 
+def usual_tasks(spark: SparkSession) -> int:
+    """The tasks of one stage. A cluster that grows on demand starts with few cores, so those alone would mislead."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def tasks_for(spark: SparkSession, size_bytes: int, max_task_bytes: int = _MAX_TASK_BYTES) -> int:
     """Enough tasks to use the cores, unless each would have too little to do, and more for a large input."""
     to_use_cores = min(spark.sparkContext.defaultParallelism, size_bytes // _MIN_TASK_BYTES)
@@ -36,10 +41,9 @@ def deal_into_files(rows: DataFrame, folder: Column, files: Mapping[int, int], s
     ``files`` holds the number of files for each value of ``folder``, an integer, and the hash ``spread``
     picks one of them for each row. Hashing both into partitions would put some files together.
     """
-    firsts = accumulate(files.values(), initial=0)
-
-    def own(numbers: Iterable[int]) -> Column:
-        return F.map_from_arrays(F.lit(list(files)), F.lit(list(islice(numbers, len(files)))))[folder]
-
-    file_no = own(firsts) + F.pmod(spread, own(files.values()))
-    return rows.repartitionById(sum(files.values()), file_no.cast("int")) if files else rows
+    if not files:
+        return rows
+    counts = list(files.values())
+    *firsts, total = accumulate(counts, initial=0)
+    first, count = (F.map_from_arrays(F.lit(list(files)), F.lit(numbers))[folder] for numbers in (firsts, counts))
+    return rows.repartitionById(total, (first + F.pmod(spread, count)).cast("int"))

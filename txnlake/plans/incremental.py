@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.functions.measures import is_fraud, total_amount
-from txnlake.operators.bloom import narrowed_to
 from txnlake.operators.joins import new_rows
 from txnlake.plans.bronze import to_bronze
 from txnlake.plans.facts import batch_facts
@@ -87,8 +86,7 @@ class IncrementalLoad:
 
     def _append_new_transactions(self, delivered: DataFrame, batch_id: int) -> None:
         lake = self.lake
-        known = narrowed_to(lake.silver.read(), delivered, ["trans_num"])
-        lake.silver.append_batch(new_rows(to_silver(delivered), known, "trans_num"), batch_id)
+        lake.silver.append_batch(new_rows(to_silver(delivered), lake.silver.read(), "trans_num"), batch_id)
         added = lake.silver.read_batch(batch_id)
         extend_dimensions(added, lake)
         lake.facts.append(member_facts(unmerged(batch_facts(added), lake), lake))

@@ -1,8 +1,8 @@
 """Where the two paths meet: bringing live transactions into the stored star schema.
 
 ``live`` is any frame with ``arrival_id`` and the 22 fields, such as streaming bronze or silver. Rows
-without an id are never merged, because no later run could tell that they are already there. A merge
-never changes a stored fact, so a replay adds nothing and a rerun completes an interrupted merge.
+without an id are never merged, because no later run could tell that they are already there. Every step
+compares with what is stored, so a replay adds nothing and a rerun completes interrupted work.
 """
 
 import logging
@@ -33,15 +33,9 @@ class MergeCounts(NamedTuple):
 
 
 def unmerged(arrivals: DataFrame, lake: Lake, bulk: bool = False) -> DataFrame:
-    """Keep the de-duplicated transactions that the fact table does not hold yet.
-
-    The stored ids first pass a Bloom filter of those that arrive. So a routine merge into a huge fact
-    table scans its id column and shuffles next to none of it. A ``bulk`` merge would fill the filter
-    and gain nothing, so it skips that step.
-    """
+    """Keep the de-duplicated transactions that the fact table does not hold yet; see :func:`new_rows`."""
     lake.facts.recover()
-    stored = lake.facts.read().select("trans_num")
-    return new_rows(arrivals, stored if bulk else narrowed_to(stored, arrivals, ["trans_num"]), "trans_num")
+    return new_rows(arrivals, lake.facts.read(), "trans_num", bulk)
 
 
 def insert_facts(transactions: DataFrame, lake: Lake, add_members: bool = False) -> int:
@@ -92,11 +86,12 @@ def upsert_live(live: DataFrame, lake: Lake) -> DataFrame:
     """
     lake.facts.recover()
     latest = looked_up_facts(last_arrivals(live), lake).alias("latest")
+    stored = narrowed_to(lake.facts.read(), live, ["trans_num"]).alias("stored")
     is_new = "stored.trans_num IS NULL"
     differs = " OR ".join(f"latest.{name} IS DISTINCT FROM stored.{name}" for name in CORRECTABLE)
     settled = (name for name in FACT.names if name not in CORRECTABLE)
     changes = materialize(
-        latest.join(lake.facts.read().alias("stored"), F.expr("latest.trans_num = stored.trans_num"), "left")
+        latest.join(stored, F.expr("latest.trans_num = stored.trans_num"), "left")
         .where(f"{is_new} OR {differs}")
         .selectExpr(
             *(f"IF({is_new}, latest.{name}, stored.{name}) AS {name}" for name in settled),

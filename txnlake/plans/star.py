@@ -123,7 +123,7 @@ def extend_dimensions(rows: DataFrame, lake: Lake) -> None:
         lake.spark,
         partial(CUSTOMER.extend, rows, lake),
         partial(MERCHANT.extend, rows, lake),
-        partial(lake.dates.append, new_rows(date_members(rows), lake.dates.read(), "date_key")),
+        partial(lake.dates.append, new_rows(date_members(rows), lake.dates.read(), "date_key", bulk=True)),
     )
 
 

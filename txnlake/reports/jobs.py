@@ -54,7 +54,7 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = _narrow_silver(spark, data_dir, *holder)
     facts = batch_facts(silver)
     arrivals = first_arrivals(read_live(spark, data_dir)).select(*facts.columns)
-    star = Star.unstored(silver, facts.unionByName(new_rows(arrivals, facts, "trans_num")))
+    star = Star.unstored(silver, facts.unionByName(new_rows(arrivals, facts, "trans_num", bulk=True)))
     own = ("trans_num", "trans_ts", "amt", "is_fraud")
     return star.joined().select(*own, "cc_num", *holder, "merchant", "category", "trans_date", "day_of_week")
 

@@ -24,8 +24,8 @@ MAX_BROADCAST_BYTES = Setting("spark.txnlake.maxBroadcastBytes", 128 * MEGABYTE)
 # The rows from which an ordered group is cut into slices instead of being scanned by one task.
 MAX_GROUP_ROWS = Setting("spark.txnlake.maxGroupRows", 50_000)
 
-# How much of a stored feed a stream takes in one batch, for each core of the cluster.
-BATCH_BYTES_PER_CORE = Setting("spark.txnlake.batchBytesPerCore", 256 * MEGABYTE)
+# How much of a stored feed a stream takes in one batch, for each task of a stage.
+BATCH_BYTES_PER_TASK = Setting("spark.txnlake.batchBytesPerTask", 256 * MEGABYTE)
 
 # The size of file that compaction aims for.
 FILE_BYTES = Setting("spark.txnlake.fileBytes", 128 * MEGABYTE)

@@ -91,16 +91,7 @@ def spread_risk(facts: DataFrame, steps: int = 10, own_weight: float = 0.2) -> D
     numbers. The edges stay in place while the risks fit in a broadcast; beyond that, every step joins
     them on the same key, which lets Spark shuffle them once for all steps.
     """
-    card = F.struct(F.lit("card").alias("node_type"), F.col("cc_num").cast("string").alias("node"))
-    shop = F.struct(F.lit("merchant").alias("node_type"), F.col("merchant").alias("node"))
-    pairs = materialize(facts.groupBy("cc_num", "merchant").agg(txn_count(), fraud_txns()))
-    ends = pairs.selectExpr("stack(2, cc_num, NULL, NULL, merchant) AS (cc_num, merchant)").distinct()
-    nodes, found = materialize_measured(ends.withColumn("id", F.monotonically_increasing_id()), count=F.count("*"))
-    for name in ("cc_num", "merchant"):
-        pairs = look_up(pairs, nodes.dropna(subset=name).selectExpr(name, f"id AS {name}_id"), [name])
-    both_ways = "stack(2, cc_num_id, merchant_id, merchant_id, cc_num_id) AS (id, neighbour)"
-    edges = materialize(pairs.drop("cc_num", "merchant")).selectExpr(both_ways, "txn_count", "fraud_txns")
-
+    nodes, edges, node_count = _numbered_network(facts)
     base_risk = F.sum("fraud_txns") / F.sum("txn_count")
     neighbours_risk = F.sum(F.col("txn_count") * F.col("neighbour_risk")) / F.sum("txn_count")
     mixed_risk = own_weight * base_risk + (1 - own_weight) * neighbours_risk
@@ -109,9 +100,25 @@ def spread_risk(facts: DataFrame, steps: int = 10, own_weight: float = 0.2) -> D
     for _ in range(steps):
         neighbours = risks.selectExpr("id AS neighbour", "risk AS neighbour_risk")
         risks = (
-            join_on_values(edges, broadcast_if_small(neighbours, found["count"] * _NODE_BYTES), ["neighbour"])
+            join_on_values(edges, broadcast_if_small(neighbours, node_count * _NODE_BYTES), ["neighbour"])
             .groupBy("id")
             .agg(base_risk.alias("base_risk"), mixed_risk.alias("risk"))
         )
-    named = nodes.select("id", F.when(F.col("merchant").isNull(), card).otherwise(shop).alias("name"))
-    return named.join(risks, "id").select("name.*", "base_risk", "risk")
+    return nodes.join(risks, "id").selectExpr(
+        "IF(merchant IS NULL, 'card', 'merchant') AS node_type",
+        "coalesce(merchant, CAST(cc_num AS string)) AS node",
+        "base_risk",
+        "risk",
+    )
+
+
+def _numbered_network(facts: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The cards and merchants with an ``id`` each, their edges in both directions, and the number of nodes."""
+    pairs = materialize(facts.groupBy("cc_num", "merchant").agg(txn_count(), fraud_txns()))
+    ends = pairs.selectExpr("stack(2, cc_num, NULL, NULL, merchant) AS (cc_num, merchant)").distinct()
+    nodes, found = materialize_measured(ends.withColumn("id", F.monotonically_increasing_id()), count=F.count("*"))
+    for name in ("merchant", "cc_num"):
+        ids = nodes.dropna(subset=name).selectExpr(name, f"id AS {name}_id")
+        pairs = look_up(pairs, ids, [name], "left").drop(name)
+    both_ways = "stack(2, cc_num_id, merchant_id, merchant_id, cc_num_id) AS (id, neighbour)"
+    return nodes, materialize(pairs).selectExpr(both_ways, "txn_count", "fraud_txns"), found["count"]

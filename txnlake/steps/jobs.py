@@ -207,7 +207,7 @@ def sort_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_rows_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the live arrivals that a merge would insert."""
     arrivals = first_arrivals(read_live(spark, data_dir)).select("arrival_id", "trans_num")
-    return new_rows(arrivals, read_batch_facts(spark, data_dir), "trans_num")
+    return new_rows(arrivals, read_batch_facts(spark, data_dir), "trans_num", bulk=True)
 
 
 def merge_insert_only(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

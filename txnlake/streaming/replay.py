@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake import settings
+from txnlake.operators.parallelism import usual_tasks
 from txnlake.sources.feeds import live_table, message_table
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
@@ -89,7 +90,7 @@ def split_at(rows: DataFrame, column: str, cuts: Sequence) -> list[DataFrame]:
 
 
 def _batch_bytes(spark: SparkSession) -> int:
-    return settings.BATCH_BYTES_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
+    return settings.BATCH_BYTES_PER_TASK.of(spark) * usual_tasks(spark)
 
 
 def _is_backlog(feed: Table, replayed: Table, lake: Lake) -> bool:
