@@ -3,7 +3,7 @@
 The idea is from Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning" (2006).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.operators.joins import join_on_values
@@ -48,7 +48,7 @@ def _candidates(prefixes: DataFrame, tile_sets: int) -> DataFrame:
     """Count the members that prefixes share, spreading a widespread member's matches over many tasks."""
     tiles = F.ceil(F.col("spread") / tile_sets)
 
-    def side(suffix: str, tile) -> DataFrame:
+    def side(suffix: str, tile: Column) -> DataFrame:
         own = (F.col(column).alias(f"{column}_{suffix}") for column in ("set", "size", "aside"))
         return prefixes.select("member", tile.alias("tile"), *own)
 

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txnlake.functions.times import MICROS
@@ -31,7 +31,7 @@ def with_trailing_sums(df: DataFrame, key: str, time: str, **sums: Trailing) ->
 
 
 def _sum_in_one_window(rows: DataFrame, key: str, sums: dict[str, Trailing]) -> DataFrame:
-    def older_than(seconds: int):
+    def older_than(seconds: int) -> WindowSpec:
         return Window.partitionBy(key).orderBy("_at").rangeBetween(Window.unboundedPreceding, -seconds * MICROS - 1)
 
     def total(value: Column, seconds: int) -> Column:

@@ -1,6 +1,6 @@
 """Silver: one row per transaction, with typed times and derived columns. Both paths share these rules."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.holders import age_on, full_name
@@ -60,6 +60,6 @@ def last_arrivals(live: DataFrame) -> DataFrame:
     return _one_arrival_each(live, F.desc("arrival_id"))
 
 
-def _one_arrival_each(live: DataFrame, order) -> DataFrame:
+def _one_arrival_each(live: DataFrame, order: Column) -> DataFrame:
     identified = with_event_columns(live.where(F.col("trans_num").isNotNull()))
     return with_holder_age(first_per_key(identified, ["trans_num"], [order]))

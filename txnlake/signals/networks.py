@@ -1,6 +1,6 @@
 """Signals from how cards, holders and merchants are connected."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.measures import fraud_txns, is_fraud, is_labelled, txn_count
@@ -50,7 +50,7 @@ def merchants_sharing_victims(facts: DataFrame) -> DataFrame:
     )
 
 
-def _with_group(cards: DataFrame, memberships: DataFrame, group: str, *group_totals) -> DataFrame:
+def _with_group(cards: DataFrame, memberships: DataFrame, group: str, *group_totals: Column) -> DataFrame:
     """Give each card the id and totals of its group; cards are linked by the other columns of ``memberships``."""
     groups = linked_groups(memberships, "cc_num", memberships.drop("cc_num").columns, group)
     grouped = materialize(cards.join(groups, "cc_num", "left").withColumn(group, F.coalesce(group, "cc_num")))
