@@ -22,7 +22,13 @@ def linked_groups(memberships: DataFrame, node: str, links: Sequence[str], group
     """
     members = materialize(memberships.select(*links, F.col(node).alias("high")).distinct())
     smallest = members.groupBy(*links).agg(F.min("high").alias("low"))
-    edges = materialize(_proper(join_on_values(members, smallest, links)))
+    return connected_components(join_on_values(members, smallest, links).select("high", "low"), node, group)
+
+
+def connected_components(pairs: DataFrame, node: str, group: str) -> DataFrame:
+    """Like :func:`linked_groups`, for a table whose two columns are the ends of undirected edges."""
+    ordered = pairs.select(F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low"))
+    edges = materialize(_proper(ordered))
     while not _are_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.select(F.col("high").alias(node), F.col("low").alias(group))

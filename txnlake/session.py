@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from txnlake.sources.files import literal_path
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -67,6 +69,13 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: smaller, and each later reader scans only the columns it needs."""
+    path = scratch_dir(df.sparkSession)
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: StructType | str) -> DataFrame:
     """Turn a few Python rows, such as control totals, into a DataFrame that needs no Python worker."""
     struct = StructType.fromDDL(columns) if isinstance(columns, str) else columns
