@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame
 
 from tests.feeds import FEEDS
 
+# Made up for the tests, so that SQL can state the customer keys.
+KEY_SECRET = "known to the tests"
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a query over the feeds of a data folder."""
     with duckdb.connect() as database:
+        database.execute(f"SET VARIABLE key_secret = '{KEY_SECRET}'")
         for feed in FEEDS:
             table = Path(data_dir, f"{feed}.parquet")
             database.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create(feed)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_feeds
+from tests.comparison import KEY_SECRET
 from tests.feeds import add_to_feeds
 from txnlake import settings
 from txnlake.session import CHECKPOINT_DIR, create_session
@@ -19,6 +20,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     options = {
         CHECKPOINT_DIR: str(scratch / "shared"),
+        settings.KEY_SECRET: KEY_SECRET,
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
@@ -45,6 +47,8 @@ def cramped_spark(spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

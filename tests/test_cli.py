@@ -43,13 +43,14 @@ def test_both_paths_from_files_to_a_report(spark, run, lake, tmp_path):
     assert tuples(progress_table(lake).read(), "stream_name", "input_rows") == [("bronze", 3), ("silver", 3)]
 
     answer = str(tmp_path / "answer")
-    run("sql", lake.root, FRAUDS_BY_CATEGORY, "--output", answer)
+    run("sql", lake.root, FRAUDS_BY_CATEGORY, "--database", "named_by_the_user", "--output", answer)
+    assert spark.table("named_by_the_user.vw_fact_transaction").count() == 3
     assert tuples(spark.read.parquet(answer)) == [("grocery", 1), ("travel", 1)]
 
 
-def test_incremental_loads_add_only_new_transactions_to_a_full_load(run, lake, tmp_path):
+def test_incremental_loads_continue_a_full_load(run, lake, tmp_path):
     run("load", write_csv_files(tmp_path / "history", {"a.csv": csv_lines([transaction("a")])}), lake.root)
-    delivery = [transaction("a", amt=1.0), transaction("b", merchant="Airline"), transaction("c", amt=0.0)]
+    delivery = [transaction("a", 5, amt=1.0), transaction("b", merchant="Airline"), transaction("c", amt=0.0)]
     landing = write_csv_files(tmp_path / "landing", {"b.csv": csv_lines(delivery)})
     for _ in range(2):
         run("load", landing, lake.root, "--incremental")

@@ -2,6 +2,7 @@
 
 import logging
 import math
+import random
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -10,10 +11,12 @@ import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows, tuples
 from tests.feeds import CARD, at, csv_lines, history_of, live_of, messages_of, transaction, write_csv_files
+from txnlake import settings
 from txnlake.catalog import expected_sql
 from txnlake.functions.times import DAY
 from txnlake.plans import jobs, pipelines
 from txnlake.plans.daily_totals import DailyTotals
+from txnlake.plans.incremental import IncrementalLoad
 from txnlake.plans.merge import merge_live, merge_stream_silver, repair_keys, upsert_live
 from txnlake.plans.pipelines import StageFailed, load_history, run_batch, run_hybrid
 from txnlake.plans.serving import count_view_rows, create_views
@@ -79,6 +82,39 @@ def test_a_rebuild_with_more_members_keeps_the_keys(spark, loaded):
     assert tuples(loaded.customers.read(), "cc_num", "customer_key")[1:] == before
 
 
+def test_customer_keys_differ_between_lakes_and_survive_a_rebuild(spark, tmp_path, configure):
+    configure(settings.KEY_SECRET, "")
+
+    def keys_in(name: str) -> list[tuple]:
+        lake = Lake(spark, str(tmp_path / name))
+        load_history(history_of(spark, transaction("a")), lake)
+        return tuples(Star.stored(lake).with_natural_keys(), "cc_num", "customer_key")
+
+    first, other, rebuilt = map(keys_in, ["one", "other", "one"])
+    assert first == rebuilt != other and first[0][0] == other[0][0] == CARD
+
+
+def test_incremental_loads_end_like_a_full_load_however_files_are_delivered(spark, tmp_path):
+    rng = random.Random(1)
+    choices = {"amt": [0.0, 1.0, 2.0], "cc_num": [None, *range(CARD, CARD + 12)], "merchant": [None, *"ABCDEFGH"], "job": "xyz"}
+
+    def copy() -> dict:
+        changes = {name: rng.choice(values) for name, values in choices.items()}
+        return transaction(rng.choice([None, *"abcdefghijkl"]), rng.randrange(4) * 20 * DAY, **changes)
+
+    stepwise, at_once = (Lake(spark, str(tmp_path / name)) for name in ("stepwise", "at_once"))
+    load = IncrementalLoad(str(tmp_path / "landing"), stepwise)
+    for number in range(3):
+        write_csv_files(tmp_path / "landing", {f"{number}.csv": csv_lines(copy() for _ in range(15))})
+        load.run()
+        load.extend_star()
+    run_batch(load.landing_dir, at_once)
+    assert not load.changes.read().where("NOT is_added").isEmpty()
+    assert_same_rows(stepwise.silver.read(), at_once.silver.read())
+    for name, table in at_once.gold().items():
+        assert_same_rows(stepwise.gold()[name].read(), table.read())
+
+
 def test_merge_only_inserts_and_a_second_one_adds_nothing(spark, loaded):
     live = live_of(
         spark,

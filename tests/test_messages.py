@@ -76,10 +76,24 @@ def test_text_fields_take_other_values_as_json_and_only_exact_top_level_keys_cou
     assert parsed(spark, body) == [{"state": "12", "city": "true", "job": '{"a":[1]}', "cc_num": CARD}]
 
 
+def test_values_are_read_as_they_were_written(spark):
+    expected = {
+        '{"amt":1e999,"lat":-1E999,"long":1e2}': {"long": 100.0},
+        '{"amt":NaN,"d":{"amt":"x"}}': {"amt": math.nan},
+        '{"amt":"NaN","lat":-Infinity}': {"lat": -math.inf},
+        '{"job":NaN}': {"job": "NaN"},
+        '{"city":1E3,"job":1.10}': {"city": "1E3", "job": "1.10"},
+        '{"job": [1.10, null, {"b": "s \\"b1\\""}]}': {"job": '[1.10,null,{"b":"s \\"b1\\""}]'},
+        '{"city":"{x","job":"null","zip":1,"zip":"2","dob":""}': {"city": "{x", "job": "null", "dob": ""},
+        '{"\\u007aip":7,"job":"x","job":null}': {"zip": 7},
+    }
+    assert repr(parsed(spark, *expected)) == repr(list(expected.values()))
+
+
 def test_anything_but_one_complete_object_gives_no_fields(spark):
     whole = '{"trans_num": "a"}'
     broken = [None, "", whole[:-1], f"[{whole}]", f"{whole} x", whole * 2, f"{whole}}}", "{'trans_num': 'a'}"]
-    broken += [b'{"trans_num": "\xff"}', '{"trans_num": "a",}']
+    broken += [b'{"trans_num": "\xff"}', '{"trans_num": "a",}', '{"trans_num":"a"},"x":1', '{"zip": 01}']
     assert parsed(spark, f" {whole}\n", *broken) == [{"trans_num": "a"}, *[{}] * len(broken)]
 
 
@@ -104,7 +118,8 @@ def test_the_first_reason_that_applies_rejects_a_message(spark):
     assert [reason for _, reason in found] == list(expected.values())
 
 
-def test_the_quick_check_never_clears_a_body_that_inspection_rejects(spark):
+@pytest.fixture(scope="module")
+def damaged_messages(spark):
     rng = random.Random(0)
     whole = json.dumps(transaction("a", job='say "é"', cc_num=9 * 10**17, zip=999_999_999) | {"Unnamed: 0": 1})
 
@@ -112,13 +127,28 @@ def test_the_quick_check_never_clears_a_body_that_inspection_rejects(spark):
         start = rng.randrange(len(whole))
         return whole[:start] + rng.choice(["", *'"\\,:{}09.-e \t', "null"]) + whole[start + rng.randrange(3) :]
 
+    return messages_of(spark, whole, *(damaged() for _ in range(5000)))
+
+
+def test_the_quick_check_never_clears_a_body_that_inspection_rejects(damaged_messages):
     body = F.col("body")
-    messages = messages_of(spark, whole, *(damaged() for _ in range(5000)))
-    cleared = messages.where(is_plainly_usable(body_text(body)))
+    cleared = damaged_messages.where(is_plainly_usable(body_text(body)))
     assert 500 < cleared.count() < 4500
     assert records(cleared.where(fault_of(body).isNotNull())) == []
 
 
+def test_bronze_has_no_fields_exactly_where_the_validator_finds_no_object(damaged_messages):
+    broken = with_rejection_reason(damaged_messages).where("reason = 'not_an_object'")
+    rows = tuples(events.parse_messages(damaged_messages), "arrival_id", *FIELDS)
+    without_fields = [(number,) for number, *fields in rows if fields == [None] * len(FIELDS)]
+    assert len(without_fields) > 500 and without_fields == tuples(broken, "message_id")
+
+
+def test_plain_bodies_give_the_same_fields_when_read_value_by_value(damaged_messages):
+    padded = damaged_messages.withColumn("body", F.concat("body", F.lit(b" ")))
+    assert_same_rows(events.parse_messages(padded), events.parse_messages(damaged_messages))
+
+
 def test_repair_reads_misspelled_numbers_but_never_guesses(spark):
     fixable = {"trans_num": "a", "cc_num": str(CARD), "amt": "12.5", "zip": 7.0, "lat": math.nan, "is_fraud": True}
     hopeless = [{"cc_num": float(CARD)}, {"amt": "$12.5"}, {"zip": 7.5}, {"zip": True}, {"trans_num": None}]

@@ -15,7 +15,7 @@ from txnlake.plans.merge import unmerged
 from txnlake.plans.pipelines import load_history
 from txnlake.plans.serving import create_views, served_star
 from txnlake.plans.silver import to_silver
-from txnlake.plans.star import member_facts
+from txnlake.plans.star import MERCHANT, date_members, member_facts
 from txnlake.quality import jobs as quality
 from txnlake.reports import jobs as reports
 from txnlake.reports.star_reports import categories_by_fraud
@@ -81,6 +81,26 @@ def test_a_routine_merge_reads_only_the_ids_of_the_facts_and_filters_them_in_pla
     assert "Exchange" not in plan[plan.index("BroadcastHashJoin") : plan.index("fact_transaction")]
 
 
+def test_a_full_merge_builds_no_filter_of_its_ids(stored, plan_of):
+    assert "bit_or" not in plan_of(unmerged(stored.stream_silver.read(), stored, bulk=True))
+
+
+def test_each_dimension_scans_only_its_own_columns(stored, plan_of):
+    silver = stored.silver.read()
+    assert columns_read(plan_of(date_members(silver)), "silver") == [{"trans_date"}]
+    assert columns_read(plan_of(MERCHANT.members(silver)), "silver") == [{"merchant", "category", "trans_ts", "trans_num"}]
+
+
+def test_the_merchant_lookup_splits_a_hot_merchant(spark, stored, plan_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 40)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    rows = spark.range(60_000, numPartitions=6).selectExpr("id", "IF(id % 3 = 0, 'Corner Shop', string(id)) AS merchant")
+    keyed = MERCHANT.look_up(rows, stored)
+    assert len(keyed.collect()) == 60_000 and "skew=true" in plan_of(keyed)
+
+
 def test_the_fraud_filter_reaches_the_scan_through_the_views(spark, stored, plan_of):
     plan = plan_of(categories_by_fraud(served_star(spark, create_views(stored))))
     assert "EqualTo(is_fraud,1)" in plan and columns_read(plan, "fact_transaction")[0] == {"merchant_key", "is_fraud"}
@@ -93,8 +113,10 @@ def test_each_slice_of_a_large_group_is_scanned_by_its_own_task(spark, plan_of,
     assert "Window" in plan and SHUFFLE not in plan and "SinglePartition" not in plan
 
 
-def test_each_message_and_each_csv_line_is_parsed_once(spark, data_dir, plan_of):
-    assert plan_of(parse_messages(read_messages(spark, data_dir))).count("from_json") == 1
+def test_each_plain_message_and_each_csv_line_is_parsed_once(spark, data_dir, plan_of):
+    plan = plan_of(parse_messages(read_messages(spark, data_dir)))
+    for_plain_bodies, for_others = re.split(r"CASE WHEN NOT _is_plain#\d+ THEN", plan)
+    assert for_plain_bodies.count("from_json") == 1 and "from_json" not in for_others.split("AS _spelled")[1]
     assert len(re.findall(r"from_csv\([^\n]*?line_text", plan_of(quality.csv_schema_report(spark, data_dir)))) == 1
 
 

@@ -8,14 +8,16 @@ import pytest
 
 from tests.comparison import records, tuples
 from tests.feeds import CARD, at, history_of, live_of, messages_of, transaction
+from txnlake import settings
 from txnlake.functions.times import DAY, HOUR, MINUTE
+from txnlake.plans.events import Envelope
 from txnlake.plans.pipelines import load_history
 from txnlake.sources.feeds import read_messages
 from txnlake.sources.lake import Lake
 from txnlake.streaming import archive, cards, consumer, dead_letters, hourly, jobs
 from txnlake.streaming.consumer import CONSUMER
 from txnlake.streaming.gold import start_silver_merge
-from txnlake.streaming.progress import log_progress, progress_table
+from txnlake.streaming.progress import ProgressLog, batch_reports, progress_table
 from txnlake.streaming.runtime import Streams, catch_up
 
 
@@ -64,13 +66,80 @@ def test_bronze_accepts_any_stream_of_messages(spark, lake):
     assert tuples(lake.stream_bronze.read(), "trans_num", "cc_num") == [("a", CARD)]
 
 
-def test_scheduled_merge_reads_only_what_silver_has_gained(spark, lake):
+def test_messages_with_only_a_body_and_a_time_reach_silver(spark, lake):
+    bodies = [transaction("a", amt=amount) for amount in (9.0, 1.0)] + [transaction("b", amt=amount) for amount in (None, 7.0, 5.0)]
+    sent = messages_of(spark, *bodies).selectExpr("body AS value", "timestamp_seconds(least(message_id, 2)) AS enqueuedTime")
+    broker = lake.table("broker", sent.schema)
+    broker.overwrite(sent)
+    bronze = partial(consumer.start_bronze, messages=broker.read_stream(), envelope=Envelope("value", "enqueuedTime", None))
+    Streams(lake).run_available(bronze, partial(consumer.start_silver, ties_by_fields=True))
+    assert tuples(lake.stream_silver.read(), "trans_num", "amt") == [("a", 9.0), ("b", 5.0)]
+
+
+def spoil(files) -> None:
+    """Make files unreadable, to show that nothing opens them."""
+    spoiled = [file.write_bytes(b"spoiled by the test") for file in files]
+    assert spoiled
+
+
+def test_scheduled_merge_restores_facts_after_a_reload_and_otherwise_reads_only_new_rows(spark, lake, tmp_path):
     load_history(history_of(spark, transaction("old")), lake)
     stages = [consumer.start_silver, start_silver_merge]
     deliver(lake, stages, transaction("old", amt=1.0), transaction("a"))
     load_history(history_of(spark, transaction("old")), lake)
+    Streams(lake).run_available(start_silver_merge)
+    assert tuples(lake.facts.read(), "trans_num", "amt") == [("a", 10.0), ("old", 10.0)]
+
+    spoil(tmp_path.glob("lake/silver_streaming/transactions/batch_id=0/*.parquet"))
     deliver(lake, stages, transaction("a"), transaction("b"), transaction(None))
-    assert tuples(lake.facts.read(), "trans_num", "amt") == [("b", 10.0), ("old", 10.0)]
+    assert tuples(lake.facts.read(), "trans_num") == [("a",), ("b",), ("old",)]
+
+
+def test_batches_are_bounded_and_all_counted_however_few_spark_remembers(spark, lake, configure):
+    configure(settings.BATCH_BYTES_PER_TASK.key, 1)
+    configure("spark.sql.streaming.numRecentProgressUpdates", 3)
+    for number in range(6):
+        lake.inbox.append_batch(messages_of(spark, transaction(str(number)), first_id=number).coalesce(1), number)
+    with batch_reports(spark) as reports, batch_reports(spark) as counts:
+        bronze, silver = Streams(lake, feed_bytes=1).run_available(*CONSUMER)
+        assert counts.rows_read(bronze) == counts.rows_read(silver) == 6
+        assert ProgressLog(lake, reports).update([bronze, silver]) == 12
+    backlog = tuples(progress_table(lake).read().where("stream_name = 'silver'"), "batch_id", "backlog_rows")
+    assert backlog == [(number, 5 - number) for number in range(6)]
+
+
+def test_stored_folders_of_live_tables_are_current_after_every_batch(spark, lake, configure):
+    configure(settings.FILE_BYTES.key, 1)
+    live = [cards.start_card_totals, hourly.start_fraud_metrics, cards.start_velocity_alerts, cards.start_card_sessions]
+    tables = [cards.card_totals_table, hourly.fraud_metrics_table, cards.velocity_alerts_table, cards.card_sessions_table]
+
+    def stored_after(*rows: dict) -> list[list[tuple]]:
+        deliver(lake, [consumer.start_silver, live], *rows)
+        return [tuples(spark.read.parquet(table(lake).path), *table(lake).schema.names) for table in tables]
+
+    assert stored_after(transaction("a", 1), transaction("b", 299), transaction("c", 599, merchant="Kiosk")) == [
+        [(CARD, 3, 0, 30.0, at(1), at(599), "Kiosk")],
+        [(at(0), at(HOUR), "grocery", 3, 0, 30.0, 0.0, 0.0)],
+        [(CARD, at(0), at(600), 3, 2, 10.0)],
+        [(CARD, at(1), at(599), 3, 10.0, False)],
+    ]
+    configure(settings.CARD_BUCKETS.key, 3)
+    assert stored_after(transaction("a", 1), transaction("late", 0, amt=50.0, is_fraud=1), transaction("d", HOUR, amt=None)) == [
+        [(CARD, 5, 1, 80.0, at(0), at(HOUR), "Corner Shop")],
+        [(at(0), at(HOUR), "grocery", 4, 1, 80.0, 50.0, 0.25), (at(HOUR), at(2 * HOUR), "grocery", 1, 0, 0.0, 0.0, 0.0)],
+        [(CARD, at(-300), at(300), 3, 1, 50.0), (CARD, at(0), at(600), 4, 2, 50.0)],
+        [(CARD, at(0), at(599), 4, 50.0, True), (CARD, at(HOUR), at(HOUR), 1, None, False)],
+    ]
+
+
+def test_a_batch_of_one_day_opens_no_file_of_an_unrelated_day(lake, tmp_path):
+    stages = [[cards.start_velocity_alerts, cards.start_card_sessions, cards.start_charges_after_fraud]]
+    deliver(lake, stages, *(transaction(f"{day}-{n}", day * DAY + n, is_fraud=1) for day in (0, 5) for n in range(3)))
+    unrelated = int(at(0).timestamp()) // DAY
+    spoil(tmp_path.glob(f"lake/*/*/day*={unrelated}/**/*.parquet"))
+    deliver(lake, stages, transaction("new", 5 * DAY + 9))
+    assert tuples(cards.card_sessions_table(lake).read_from_partition(unrelated + 1), "txn_count") == [(4,)]
+    assert cards.charges_after_fraud_table(lake).read().where("trans_num = 'new'").count() == 3
 
 
 def test_bounded_dedupe_forgets_old_ids_and_accepts_old_transactions(lake):
@@ -144,8 +213,9 @@ def test_progress_log_holds_each_batch_once(spark, lake):
     streams = Streams(lake, feed_bytes=1, count_state_rows=True)
     for number, ids in enumerate(["aab", "bc"]):
         lake.inbox.append_batch(messages_of(spark, *map(transaction, ids), first_id=10 * number), number)
-        queries = streams.run_available(*CONSUMER)
-        assert [log_progress(queries, lake), log_progress(queries, lake)] == [2, 0]
+        with batch_reports(spark) as reports:
+            log, queries = ProgressLog(lake, reports), streams.run_available(*CONSUMER)
+            assert [log.update(queries), log.update(queries)] == [2, 0]
     figures = ("stream_name", "batch_id", "input_rows", "backlog_rows", "remembered_ids")
     assert tuples(progress_table(lake).read(), *figures) == [
         ("bronze", 0, 3, 0, 0),

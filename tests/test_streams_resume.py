@@ -1,5 +1,7 @@
 """Streams must reach the same tables however their feed is cut into batches, and across stops and crashes."""
 
+import os
+import time
 from collections import Counter
 from datetime import timedelta
 from itertools import groupby, pairwise
@@ -9,17 +11,17 @@ import pytest
 
 from tests.ahead import started_ahead
 from tests.awkward import awkward_feeds
-from tests.comparison import assert_matches_sql, records
+from tests.comparison import assert_matches_sql, records, tuples
 from tests.crashes import lose_last_commits
-from tests.feeds import add_to_feeds
+from tests.feeds import add_to_feeds, as_live, as_messages, transaction
 from txnlake import settings
 from txnlake.catalog import all_jobs, expected_sql, load_sql
+from txnlake.functions.times import DAY
 from txnlake.operators.parallelism import usual_tasks
-from txnlake.plans.facts import read_batch_facts
 from txnlake.plans.star import Star
 from txnlake.sources.feeds import live_table, message_table
 from txnlake.sources.lake import Lake
-from txnlake.streaming import jobs, keyed_table
+from txnlake.streaming import jobs
 
 DELIVERIES = 3
 
@@ -67,11 +69,8 @@ def resumed(request, spark, tmp_path_factory):
         result, data_dir = run_in_deliveries(job, session, folder / tables / name)
         assert_matches_sql(result, expected_sql(job), data_dir)
 
-    with pytest.MonkeyPatch.context() as patch:
-        # Tables this small would otherwise take in their changes after every batch.
-        patch.setattr(keyed_table, "REWRITE_RATIO", 0.7)
-        with started_ahead(request, check) as running:
-            yield running
+    with started_ahead(request, check) as running:
+        yield running
 
 
 @pytest.mark.parametrize(
@@ -105,12 +104,37 @@ def test_backlog_too_large_for_one_batch_is_replayed_in_order_and_only_once(repl
     replayed[name,].result()
 
 
+def arrivals(*id_ranges: range) -> list[dict]:
+    return [row for ids in id_ranges for row in as_live((transaction(f"id-{number}") for number in ids), ids.start)]
+
+
+@pytest.mark.parametrize("bytes_per_task", [2**28, 1000])
+def test_a_new_file_is_taken_whatever_its_ids_and_its_age(spark, tmp_path, configure, bytes_per_task):
+    configure(settings.BATCH_BYTES_PER_TASK.key, bytes_per_task)
+    feeds, lake_dir = tmp_path / "feeds", str(tmp_path / "lake")
+    assert jobs.stream_silver(spark, add_to_feeds(feeds, card_live=arrivals(range(100, 120))), lake_dir).count() == 20
+
+    add_to_feeds(feeds, card_live=arrivals(range(10), range(200, 205)))
+    add_to_feeds(feeds, card_live=as_live([transaction("id-3"), transaction("restored")], first_id=300))
+    os.utime(feeds / "card_live.parquet" / "part-2.parquet", (time.time() - 30 * DAY,) * 2)
+    kept = dict(tuples(jobs.stream_silver(spark, str(feeds), lake_dir), "trans_num", "arrival_id"))
+    assert (len(kept), kept["id-3"], kept["restored"]) == (36, 3, 301)
+
+
+def test_jobs_that_cut_a_feed_into_runs_take_new_rows_when_called_again(spark, tmp_path):
+    for ids in (range(20), range(20, 30)):
+        messages = as_messages((transaction(f"id-{number}") for number in ids), ids.start)
+        data_dir = add_to_feeds(tmp_path / "feeds", card_live=arrivals(ids), card_messages=messages)
+        accounted = jobs.stream_stop_resume(spark, data_dir, str(tmp_path / "restarted"))
+        runs = jobs.stream_scheduled_runs(spark, data_dir, str(tmp_path / "scheduled"), schedule=())
+        assert tuples(accounted, "bronze_rows", "silver_rows") == [(1, 1)] * ids.stop
+        assert tuples(runs, "rows_read", "fact_rows") == [(len(ids), ids.stop)]
+
+
 def test_continuous_merge_adds_each_fact_and_member_once(spark, tmp_path):
-    _, data_dir = run_in_deliveries(jobs.stream_merge_to_gold, spark, tmp_path)
+    added, data_dir = run_in_deliveries(jobs.stream_merge_to_gold, spark, tmp_path)
 
     star = Star.stored(Lake(spark, str(tmp_path / "lake")))
-    identified = star.with_natural_keys().dropna(subset="trans_num")
-    added = identified.join(read_batch_facts(spark, data_dir), "trans_num", "left_anti")
     expected = load_sql("txnlake.streaming", "streamed_facts")
     assert_matches_sql(added.drop("customer_key", "merchant_key"), expected, data_dir)
     assert star.joined().where("date_key IS NOT NULL AND trans_date IS NULL").isEmpty()

@@ -1,6 +1,5 @@
 """Stored tables and the shared folder, with writes that fail midway."""
 
-import random
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -15,7 +14,6 @@ from txnlake.sources.feeds import read_history
 from txnlake.sources.files import Location
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Partition, Table
-from txnlake.streaming.keyed_table import KeyedTable
 
 COLUMNS = schema(id=BIGINT, note=TEXT)
 
@@ -53,7 +51,7 @@ def test_upsert_rewrites_only_the_partitions_that_change(table, rows):
     table.upsert(rows((1, "new"), (31, "new")), ["id"], obsolete=rows((21, "old")))
     assert tuples(table.read()) == [(1, "new"), (2, "old"), (11, "old"), (31, "new")]
     assert files_of(table, "tens=1") == untouched
-    assert not list(Path(table.path, "_staged").rglob("*.parquet"))
+    assert not list(Path(table.path).with_name("_staged").rglob("*.parquet"))
 
 
 def test_an_upsert_that_fails_after_clearing_a_partition_is_finished_by_the_next(table, rows, monkeypatch):
@@ -84,21 +82,19 @@ def test_upsert_copes_with_the_empty_folder_of_a_first_write_that_was_killed(tab
     assert tuples(table.read()) == [(1, "new")]
 
 
-def test_a_large_keyed_table_is_current_after_each_batch_but_rarely_rewritten(spark, table, rows, configure):
-    configure(settings.FILE_BYTES.key, 1)
-    live = KeyedTable(table, ["id"])
-    long_note = random.Random(0).randbytes(30_000).hex()
-    live.apply(rows((1, "old"), (2, "old"), (3, long_note)), 0)
-    first_files = files_of(table, "tens=0")
+def test_a_rewrite_that_fails_after_clearing_the_table_is_finished_later(table, rows, monkeypatch):
+    table.overwrite(rows((1, "old"), (11, "old")))
+    overwrite = Table.overwrite
 
-    for _ in range(2):
-        live.apply(rows((1, "new"), (4, "new")), 1, obsolete=rows((1, "old"), (2, "old")))
-    assert tuples(live.read()) == [(1, "new"), (3, long_note), (4, "new")] and files_of(table, "tens=0") == first_files
+    def clear_and_fail(self, _):
+        overwrite(self, rows())
+        raise OSError("The storage went away.")
 
-    for _ in range(2):
-        live.apply(rows((4, long_note)), 2)
-    assert tuples(table.read()) == tuples(live.read()) == [(1, "new"), (3, long_note), (4, long_note)]
-    assert not live.changes().exists()
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "overwrite", clear_and_fail)
+        table.rewrite(table.read().selectExpr("id", "upper(note) AS note"))
+    table.recover()
+    assert tuples(table.read()) == [(1, "OLD"), (11, "OLD")]
 
 
 def test_a_batch_is_invisible_until_whole_and_is_stored_once(lake, rows, monkeypatch):

@@ -23,7 +23,7 @@ from txnlake.sources.csv_files import read_csv
 from txnlake.sources.lake import Lake
 from txnlake.streaming.consumer import CONSUMER
 from txnlake.streaming.gold import start_silver_merge
-from txnlake.streaming.progress import log_progress
+from txnlake.streaming.progress import ProgressLog, batch_reports
 from txnlake.streaming.runtime import Streams
 
 # How often the always-on consumer checks its streams and writes their progress log.
@@ -59,16 +59,18 @@ def consume(options: argparse.Namespace) -> None:
     lake = _lake(options)
     streams = Streams(lake, trigger={"processingTime": options.every}, count_state_rows=True)
     starters = [*CONSUMER, partial(start_silver_merge, add_members=options.add_members)] if options.merge else CONSUMER
-    if options.once:
-        log_progress(streams.run_available(*starters)[: len(CONSUMER)], lake)
-        return
-    stop_requested = threading.Event()
-    for request in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(request, lambda *_: stop_requested.set())
-    with streams.running(*starters) as queries:
-        while not stop_requested.is_set() and all(query.isActive for query in queries):
-            stop_requested.wait(PROGRESS_SECONDS)
-            log_progress(queries[: len(CONSUMER)], lake)
+    with batch_reports(lake.spark) as reports:
+        log = ProgressLog(lake, reports)
+        if options.once:
+            log.update(streams.run_available(*starters)[: len(CONSUMER)])
+            return
+        stop_requested = threading.Event()
+        for request in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(request, lambda *_: stop_requested.set())
+        with streams.running(*starters) as queries:
+            while not stop_requested.is_set() and all(query.isActive for query in queries):
+                stop_requested.wait(PROGRESS_SECONDS)
+                log.update(queries[: len(CONSUMER)])
 
 
 def merge(options: argparse.Namespace) -> None:
@@ -82,7 +84,7 @@ def sql(options: argparse.Namespace) -> None:
     lake = _lake(options)
     catalog = lake.spark.catalog
     before = catalog.currentDatabase()
-    catalog.setCurrentDatabase(create_views(lake))
+    catalog.setCurrentDatabase(create_views(lake, options.database))
     try:
         _deliver(lake.spark.sql(options.statement), options)
     finally:
@@ -123,11 +125,12 @@ def _parser() -> argparse.ArgumentParser:
         "job": {"choices": all_jobs(), "metavar": "job", "help": "a name that the jobs command lists"},
         "data_dir": {"help": "the folder that holds the feeds"},
         "--lake": {"help": "where the job stores its tables; a new scratch lake if left out"},
-        "--incremental": {"action": "store_true", "help": "append the files not loaded before instead of rebuilding"},
+        "--incremental": {"action": "store_true", "help": "take in the files not loaded before instead of rebuilding"},
         "--once": {"action": "store_true", "help": "process what has arrived and stop"},
         "--every": {"default": "10 seconds", "help": "the interval between batches"},
         "--merge": {"action": "store_true", "help": "also merge each batch into the fact table"},
         "--add-members": {"action": "store_true", "help": "add unseen cards, merchants and dates before merging"},
+        "--database": {"help": "the name of the views' database; derived from the lake's path if left out"},
         "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
         "--show": {"type": int, "default": 50, "metavar": "ROWS", "help": "how many rows to show"},
     }
@@ -136,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
         publish: ["csv_dir", "lake"],
         consume: ["lake", "--once", "--every", "--merge", "--add-members"],
         merge: ["lake", "--add-members"],
-        sql: ["lake", "statement", "--output", "--show"],
+        sql: ["lake", "statement", "--database", "--output", "--show"],
         run: ["job", "data_dir", "--lake", "--output", "--show"],
         jobs: [],
     }

@@ -1,18 +1,29 @@
 """The JSON bodies of broker messages: writing them, parsing them and inspecting their value types."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType
 
-from txnlake.schemas import BOOLEAN, DOUBLE, FIELDS, TRANSACTION, fields_of, schema
+from txnlake.schemas import BIGINT, DOUBLE, FIELDS, INT, TEXT, TRANSACTION, fields_of, schema
 
 # Producers write a missing number as a bare NaN, which Spark accepts. Single quotes are not JSON.
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
 _STRING_MARK = "s"
+_BARE_MARK = "b"
+_NEXT_BARE_VALUE = r'\G((?:"(?:[^"\\]++|\\.)*+"|[\s{}\[\],:])*+)([^\s"{}\[\],:]++)'
+_MARKED_VALUE = rf'"{_BARE_MARK}([^"]*+)"|("){_STRING_MARK}{_JSON_STRING[1:]}'
+
+# For each type, the spellings of a value that certainly fit it.
+_SAFE_VALUES = {
+    TEXT: r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"',
+    DOUBLE: r"-?(?:0|[1-9]\d{0,19})(?:\.\d{1,20})?|NaN",
+    BIGINT: r"-?(?:0|[1-8]\d{0,18}|9\d{0,17})",
+    INT: r"-?(?:0|[1-9]\d{0,8})",
+}
 
 
 def encode_payload(*extra: Column) -> Column:
@@ -30,45 +41,62 @@ def body_text(body: Column) -> Column:
     return F.try_validate_utf8(body.cast("string"))
 
 
-def parse_payload(text: Column, fields: StructType = TRANSACTION) -> Column:
-    """Parse a body against the transaction schema, for :func:`payload_fields` to read.
+def is_plain(text: Column) -> Column:
+    """Whether a body is a flat object of values that certainly fit their fields.
 
-    Spark stops at the end of the first object and would overlook anything after it. So the body is
-    parsed inside a wrapper, whose closing flag is reached only if the body is one complete object.
+    Nearly all traffic is, and one pattern clears it many times faster than inspecting its entries.
+    False says nothing about a body.
     """
-    wrapped = F.concat(F.lit('{"fields":'), text, F.lit(',"complete":true}'))
-    return F.from_json(wrapped, schema(fields=fields, complete=BOOLEAN), _STRICT_JSON)
+    known = (rf'"(?:{"|".join(fields_of(kind))})": ?(?:{value}|null)' for kind, value in _SAFE_VALUES.items())
+    extra = rf'"(?!(?:{"|".join(FIELDS)})")[\w :]*+": ?(?:{_SAFE_VALUES[TEXT]}|{_SAFE_VALUES[DOUBLE]}|null)'
+    return text.rlike(rf'\A\{{(?:(?:{"|".join([*known, extra])})(?:, ?(?=")|(?=\}})))++\}}\z')
 
 
-def payload_fields(parsed: Column, text: Column) -> list[Column]:
-    """The 22 transaction columns of a parsed body.
+def with_payload_fields(rows: DataFrame, text: str) -> DataFrame:
+    """Add the 22 fields of the JSON body in column ``text``.
 
-    A value of the wrong type nulls only its own field, and a broken body nulls them all.
+    A value of the wrong type nulls only its own field, and a broken body nulls them all. A plain body is parsed
+    once, against the schema. Only the others are read value by value.
     """
-    fields = F.when(parsed["complete"], parsed["fields"])
-    columns = {name: fields[name] for name in FIELDS}
-    for name in fields_of(DOUBLE):
-        # "NaN" and "Infinity" are the only quoted numbers that Spark lets through.
-        was_quoted = (F.abs(columns[name]) >= float("inf")) & text.rlike(rf'"{name}"\s*:\s*"')
-        columns[name] = F.when(~was_quoted, columns[name])
-    return [column.alias(name) for name, column in columns.items()]
+    body, plain = F.col(text), F.col("_is_plain")
+    parsed = rows.withColumn("_is_plain", is_plain(body)).withColumns(
+        {
+            "_typed": F.when(plain, F.from_json(body, TRANSACTION, _STRICT_JSON)),
+            "_spelled": F.when(~plain, spelled_values(body, FIELDS)),
+        }
+    )
+    fields = (f"coalesce(_typed.{name}, {value_as(f'_spelled.{name}', FIELDS[name])}) AS {name}" for name in FIELDS)
+    return parsed.selectExpr("* EXCEPT (_is_plain, _typed, _spelled)", *fields)
 
 
-def payload_entries(text: Column) -> Column:
-    """List a body's top-level entries, for the ``entry_`` functions to read; null unless it is a JSON object.
+def spelled_values(text: Column, keys: Iterable[str]) -> Column:
+    """The last value under each of the top-level ``keys``, for :func:`value_as`; null unless the body is one object.
 
-    Of a repeated key only the last entry is listed. Reading values as text hides whether they were
-    quoted, so each string first gets a mark, which also keeps a body from imitating the unmarked
-    element that follows it.
+    Every bare word and number is first put in marked quotes, so that parsing keeps it as it was written.
     """
-    marked = F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1')
-    listed = F.concat(F.lit("["), marked, F.lit(',{"end":1}]'))
+    quoted = F.regexp_replace(_with_marked_strings(text), _NEXT_BARE_VALUE, f'$1"{_BARE_MARK}$2"')
+    values = F.from_json(quoted, schema(**{_STRING_MARK + key: TEXT for key in keys}), _STRICT_JSON)
+    return F.when(_all_entries(text).isNotNull(), values.cast(schema(**dict.fromkeys(keys, TEXT))))
 
-    def entries_if_complete(parsed: Column) -> Column:
-        return F.when(F.get(parsed, 1)["end"].isNotNull(), F.map_entries(F.get(parsed, 0)))
 
-    elements = F.from_json(listed, "array<map<string,string>>", _STRICT_JSON)
-    return evaluate_once(evaluate_once(elements, entries_if_complete), _last_per_key)
+def value_as(spelled: str, kind: DataType) -> str:
+    """SQL that reads one of :func:`spelled_values`. Text takes any value; a number must be bare, and must fit."""
+    written = f"substr({spelled}, 2)"
+    if kind == TEXT:
+        nested = f"regexp_replace({spelled}, r'{_MARKED_VALUE}', '$1$2$3')"
+        return f"IF({spelled} = '{_BARE_MARK}null', NULL, IF(left({spelled}, 1) IN ('{{', '['), {nested}, {written}))"
+    number = f"IF(startswith({spelled}, '{_BARE_MARK}'), try_cast({written} AS {kind.simpleString()}), NULL)"
+    if kind == DOUBLE:
+        return f"IF(abs({number}) = double('Infinity') AND {spelled} RLIKE '[0-9]', NULL, {number})"
+    return number
+
+
+def payload_entries(text: Column) -> Column:
+    """List a body's top-level entries, for the ``entry_`` functions to read; null unless it is a JSON object.
+
+    Of a repeated key only the last entry is listed.
+    """
+    return evaluate_once(_all_entries(text), _last_per_key)
 
 
 def entry_name(entry: Column) -> Column:
@@ -100,6 +128,24 @@ def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _with_marked_strings(text: Column) -> Column:
+    return F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1')
+
+
+def _all_entries(text: Column) -> Column:
+    """The one test of whether a body is a complete object: its entries if so, and null if not.
+
+    Spark stops at the end of the first value and would overlook anything after it, so a second element must be
+    reached too. Each string gets a mark, which shows that it was quoted and keeps a body from imitating that element.
+    """
+    listed = F.concat(F.lit("["), _with_marked_strings(text), F.lit(',{"end":1}]'))
+
+    def entries_if_complete(parsed: Column) -> Column:
+        return F.when(F.get(parsed, 1)["end"].isNotNull(), F.map_entries(F.get(parsed, 0)))
+
+    return evaluate_once(F.from_json(listed, "array<map<string,string>>", _STRICT_JSON), entries_if_complete)
+
+
 def _last_per_key(entries: Column) -> Column:
     keys = entries["key"]
     return F.when(F.size(F.array_distinct(keys)) == F.size(entries), entries).otherwise(

@@ -2,7 +2,8 @@
 
 A member's home key is the start of its MD5 digest, followed by one free byte. Members with the same
 home are numbered within that byte, so keys are always unique, and only the displaced few need a
-lookup. A member that is at home has the same key in every rebuild.
+lookup. A member that is at home has the same key in every rebuild. Where natural keys could be
+guessed, as card numbers can, a ``secret`` goes into the digest too.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,14 +17,14 @@ DIGEST_DIGITS = 13
 KEYS_PER_HOME = 256
 
 
-def with_keys(members: DataFrame, natural_key: str, key: str) -> DataFrame:
+def with_keys(members: DataFrame, natural_key: str, key: str, secret: str = "") -> DataFrame:
     """Give members, one row each, unique keys. Null is a member like any other."""
-    return _numbered(members.withColumn("_home", _home_key(natural_key)), natural_key, key, F.col("_home"))
+    return _numbered(members.withColumn("_home", _home_key(natural_key, secret)), natural_key, key, F.col("_home"))
 
 
-def unseen_with_keys(members: DataFrame, stored: DataFrame, natural_key: str, key: str) -> DataFrame:
+def unseen_with_keys(members: DataFrame, stored: DataFrame, natural_key: str, key: str, secret: str = "") -> DataFrame:
     """Keep the non-null members that are not stored yet, and give them keys that no stored member has."""
-    home = _home_key(natural_key).alias("_home")
+    home = _home_key(natural_key, secret).alias("_home")
     candidates = members.dropna(subset=natural_key).select("*", home)
     taken = (
         narrowed_to(stored.withColumn("_home", F.col(key) - F.col(key) % KEYS_PER_HOME), candidates, ["_home"])
@@ -41,17 +42,19 @@ def displaced_members(stored: DataFrame, natural_key: str, key: str) -> DataFram
     return None if displaced.isEmpty() else sized_for_join(displaced)
 
 
-def with_member_keys(rows: DataFrame, displaced: DataFrame | None, natural_key: str, key: str) -> DataFrame:
+def with_member_keys(
+    rows: DataFrame, displaced: DataFrame | None, natural_key: str, key: str, secret: str = ""
+) -> DataFrame:
     """Add the stored key to rows whose natural key is known to be stored; a null gets a null key."""
-    at_home = F.when(F.col(natural_key).isNotNull(), _home_key(natural_key))
+    at_home = F.when(F.col(natural_key).isNotNull(), _home_key(natural_key, secret))
     if displaced is None:
         return rows.withColumn(key, at_home)
     return rows.join(displaced, natural_key, "left").withColumn(key, F.coalesce(key, at_home))
 
 
-def _home_key(natural_key: str) -> Column:
-    digits = f"left(md5(CAST({natural_key} AS string)), {DIGEST_DIGITS})"
-    return F.expr(f"coalesce(CAST(conv({digits}, 16, 10) AS bigint), 0) * {KEYS_PER_HOME}")
+def _home_key(natural_key: str, secret: str) -> Column:
+    digest = F.md5(F.concat(F.lit(secret), F.col(natural_key).cast("string")))
+    return F.zeroifnull(F.conv(F.substring(digest, 1, DIGEST_DIGITS), 16, 10).cast("bigint")) * KEYS_PER_HOME
 
 
 def _numbered(members: DataFrame, natural_key: str, key: str, first_free: Column) -> DataFrame:

@@ -5,13 +5,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from txnlake.functions.times import MICROS
+from txnlake.functions.times import MICROS, floor_div
 from txnlake.operators.joins import join_on_values
-from txnlake.operators.ordered import max_before, scan_in_slices, split_by_group_size, sum_before
+from txnlake.operators.ordered import max_before, scan_groups, scan_in_slices, split_by_group_size, sum_before
 
 
 class Trailing(NamedTuple):
-    """What to sum and over how many seconds. Sums are subtracted, so use integers or decimals."""
+    """What to sum and over how many seconds."""
 
     value: Column
     seconds: int
@@ -22,6 +22,7 @@ def with_trailing_sums(df: DataFrame, key: str, time: str, **sums: Trailing) ->
 
     Also adds ``previous_time``, the key's latest earlier time. A sliding window frame would add up
     its rows anew for every row; differences of running totals take linear time however busy a key is.
+    They are exact only for integers and decimals.
     """
     ordinary, large = split_by_group_size(df.withColumn("_at", F.unix_micros(time)), [key])
     summed = _sum_in_one_window(ordinary, key, sums)
@@ -30,6 +31,25 @@ def with_trailing_sums(df: DataFrame, key: str, time: str, **sums: Trailing) ->
     return summed.select(*df.columns, *sums, F.timestamp_micros("_previous").alias("previous_time"))
 
 
+def trailing_float_sums(df: DataFrame, key: str, time: str, name: str, summed: Trailing) -> DataFrame:
+    """Return ``(key, time, name)`` for each distinct key and time: a trailing sum of doubles of any size.
+
+    Nothing is subtracted, so a huge value or a NaN affects only its own period. Time is cut into slots of one period,
+    and a row's period is the start of its own slot plus the end of the slot before.
+    """
+    period, at = summed.seconds * MICROS, F.unix_micros(time)
+    moments = df.select(key, at.alias("_at"), summed.value.alias("_value")).selectExpr(
+        key, f"stack(2, _at, true, _value, NULL, _at + {period}, false, NULL, _value) AS (_at, _has_rows, _new, _old)"
+    )
+    timeline = moments.groupBy(key, floor_div(F.col("_at"), period).alias("_slot"), "_at").agg(
+        F.max("_has_rows").alias("_has_rows"), F.sum("_new").alias("_new"), F.sum("_old").alias("_old")
+    )
+    timeline = scan_groups(timeline, [key, "_slot"], ["_at"], _entered=sum_before(F.col("_new")))
+    timeline = scan_groups(timeline, [key, "_slot"], [F.desc("_at")], _staying=sum_before(F.col("_old")))
+    total = f"_entered + _staying + zeroifnull(_old) AS {name}"
+    return timeline.where("_has_rows").selectExpr(key, f"timestamp_micros(_at) AS {time}", total)
+
+
 def _sum_in_one_window(rows: DataFrame, key: str, sums: dict[str, Trailing]) -> DataFrame:
     def older_than(seconds: int) -> WindowSpec:
         return Window.partitionBy(key).orderBy("_at").rangeBetween(Window.unboundedPreceding, -seconds * MICROS - 1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.csv_cells import typed_cell
 from txnlake.schemas import FIELDS
-from txnlake.sources.csv_files import SOURCE_PATH, read_csv
+from txnlake.sources.csv_files import SOURCE_PATH, CsvFiles, read_csv
 from txnlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -65,7 +65,7 @@ def to_bronze(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_bronze(csv_dir: str, lake: Lake) -> int:
+def load_bronze(csv_dir: CsvFiles, lake: Lake) -> int:
     """Replace the bronze table with the contents of a CSV folder, and return its row count."""
     bronze = to_bronze(read_csv(lake.spark, csv_dir)).drop(SOURCE_PATH)
     log.info("Bronze schema: %s", bronze.schema.simpleString())

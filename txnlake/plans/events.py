@@ -2,15 +2,16 @@
 
 import logging
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.functions.payloads import body_text, encode_payload, parse_payload, payload_fields
+from txnlake.functions.payloads import body_text, encode_payload, with_payload_fields
 from txnlake.functions.times import floor_div
 from txnlake.operators.dedupe import ascending
 from txnlake.operators.numbering import with_row_index
-from txnlake.schemas import BIGINT, BINARY, FIELDS, TIMESTAMP, schema
+from txnlake.schemas import BIGINT, BINARY, FIELDS, STREAM_BRONZE, TIMESTAMP, schema
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
 
@@ -27,6 +28,18 @@ _CALENDAR = (-62_135_596_800, 253_402_300_799)
 _PUBLISHED = schema(message_id=BIGINT, row_id=BIGINT, seq=BIGINT, batch_no=BIGINT, enqueued_time=TIMESTAMP, body=BINARY)
 
 
+class Envelope(NamedTuple):
+    """The names of a message's columns.
+
+    Without an ``id`` that rises with arrival, messages are ordered by their time: its microseconds become the
+    ``arrival_id``, and a message without a time comes last.
+    """
+
+    body: str = "body"
+    time: str = "enqueued_time"
+    id: str | None = "message_id"
+
+
 def in_replay_order(rows: DataFrame) -> DataFrame:
     """Number rows from 0 by ``unix_time``, as ``seq``; ``trans_num`` and the unique ``row_id`` break ties.
 
@@ -73,17 +86,14 @@ def publish_events(rows: DataFrame, lake: Lake) -> int:
     return published
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, envelope: Envelope = Envelope()) -> DataFrame:
     """Give each message's position, its body as ``json_text``, and its arrival time."""
-    return messages.select(
-        F.col("message_id").alias("arrival_id"),
-        body_text(F.col("body")).alias("json_text"),
-        F.col("enqueued_time").alias("event_enqueued_ts"),
-    )
+    time = F.col(envelope.time).cast("timestamp")
+    position = F.col(envelope.id).cast("bigint") if envelope.id else F.coalesce(F.unix_micros(time), F.lit(2**63 - 1))
+    text = body_text(F.col(envelope.body))
+    return messages.select(position.alias("arrival_id"), text.alias("json_text"), time.alias("event_enqueued_ts"))
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame, envelope: Envelope = Envelope()) -> DataFrame:
     """Turn messages, batch or streaming, into streaming bronze rows: one each, however broken."""
-    text = F.col("json_text")
-    parsed = decode_messages(messages).withColumn("payload", parse_payload(text))
-    return parsed.select("arrival_id", *payload_fields(F.col("payload"), text), "event_enqueued_ts")
+    return with_payload_fields(decode_messages(messages, envelope), "json_text").select(*STREAM_BRONZE.names)

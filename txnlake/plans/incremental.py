@@ -1,27 +1,30 @@
-"""Scheduled CSV loads that read each delivered file exactly once, and never rebuild a table."""
+"""Scheduled CSV loads that read each delivered file exactly once, and keep the tables as a full load would make them."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from txnlake.functions.measures import is_fraud, total_amount
-from txnlake.operators.joins import new_rows
+from txnlake.operators.joins import join_on_values, look_up, sized_for_join
 from txnlake.plans.bronze import to_bronze
 from txnlake.plans.facts import batch_facts
-from txnlake.plans.merge import unmerged
 from txnlake.plans.silver import to_silver
-from txnlake.plans.star import extend_dimensions, member_facts
-from txnlake.schemas import FIELDS, INT, TEXT, schema
+from txnlake.plans.star import member_facts, refresh_dimensions
+from txnlake.schemas import BOOLEAN, FIELDS, INT, SILVER, TEXT, schema
+from txnlake.session import materialize
 from txnlake.sources.csv_archive import export_name, path_of_uri
 from txnlake.sources.csv_files import SOURCE_PATH, read_csv
 from txnlake.sources.files import literal_path
 from txnlake.sources.lake import Lake
+from txnlake.sources.table import ANY_FILE_AGE
 from txnlake.streaming.runtime import Streams
 
 FILES_PER_BATCH = 10_000
 
+_ID = ["trans_num"]
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -38,6 +41,7 @@ class IncrementalLoad:
         self.lake = lake
         self.bronze = lake.table("bronze/deliveries", schema(**FIELDS, file_name=TEXT))
         self.loaded_files = lake.table("bronze/loaded_files", schema(file_name=TEXT, run_no=INT))
+        self.changes = lake.table("silver/changes", StructType([*SILVER, *schema(is_added=BOOLEAN)]))
 
     def run(self, run_no: int | None = None) -> None:
         """Load the files that no earlier run took, and record them under ``run_no`` or the next free number."""
@@ -46,13 +50,13 @@ class IncrementalLoad:
         Streams(self.lake).run_available(partial(self._start, run_no))
 
     def extend_star(self) -> None:
-        """Clean what bronze has gained, and append its new transactions to silver and the star schema.
+        """Carry what bronze has gained into silver and the star schema.
 
-        Stored rows never change. So, unlike in a full load, the first delivery with a valid first row of
-        a transaction decides it, and rows without an id are left out.
+        The result does not depend on how files were split into deliveries: an earlier copy of a transaction
+        that is delivered later takes the place of the stored one. Only the months that change are rewritten.
         """
         Streams(self.lake).run_available(
-            lambda streams: streams.each_batch("csv_to_gold", streams.read(self.bronze), self._append_new_transactions)
+            lambda streams: streams.each_batch("csv_to_gold", streams.read(self.bronze), self._take_in)
         )
 
     def totals_per_file(self) -> DataFrame:
@@ -70,7 +74,7 @@ class IncrementalLoad:
         listing = (
             self.lake.spark.readStream.format("binaryFile")
             .schema(_FILE_LISTING)
-            .options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d")
+            .options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=ANY_FILE_AGE)
             .load(self.landing_dir)
         )
         return streams.each_batch("csv_deliveries", listing.select("path"), partial(self._load, run_no))
@@ -84,9 +88,26 @@ class IncrementalLoad:
         loaded = files.select(export_name(F.col("path")).alias("file_name"), F.lit(run_no).alias("run_no"))
         self.loaded_files.append_batch(loaded, batch_id)
 
-    def _append_new_transactions(self, delivered: DataFrame, batch_id: int) -> None:
+    def _take_in(self, delivered: DataFrame, batch_id: int) -> None:
+        """Record what a delivery changes, and then apply that. Each later step can be repeated after a failure."""
         lake = self.lake
-        lake.silver.append_batch(new_rows(to_silver(delivered), lake.silver.read(), "trans_num"), batch_id)
-        added = lake.silver.read_batch(batch_id)
-        extend_dimensions(added, lake)
-        lake.facts.append(member_facts(unmerged(batch_facts(added), lake), lake))
+        lake.silver.recover()
+        if not self.changes.has_batch(batch_id):
+            self.changes.append_batch(self._changes_by(delivered), batch_id)
+        changed = self.changes.read_batch(batch_id)
+        lake.silver.upsert(changed.where("is_added"), _ID, obsolete=changed.where("NOT is_added"))
+        refresh_dimensions(changed, lake.silver.read(), lake)
+
+        lake.facts.recover()
+        replaced = look_up(lake.facts.read(), batch_facts(changed).select(*_ID).distinct(), _ID, "left_semi")
+        lake.facts.upsert(member_facts(batch_facts(changed.where("is_added")), lake), _ID, obsolete=replaced)
+
+    def _changes_by(self, delivered: DataFrame) -> DataFrame:
+        """Clean all copies of the delivered ids anew, rejected ones included, and compare the result with silver."""
+        lake = self.lake
+        ids = sized_for_join(delivered.select(*_ID).distinct())
+        loaded = (table.read().select(*FIELDS) for table in (self.bronze, lake.bronze) if table.exists())
+        wanted = materialize(to_silver(join_on_values(reduce(DataFrame.union, loaded), ids, _ID, "left_semi")))
+        stored = materialize(join_on_values(lake.silver.read(), ids, _ID, "left_semi"))
+        added = wanted.subtract(stored).withColumn("is_added", F.lit(True))
+        return added.union(stored.subtract(wanted).withColumn("is_added", F.lit(False)))

@@ -24,11 +24,12 @@ from txnlake.plans.star import CUSTOMER, MERCHANT, Star, date_members, member_fa
 from txnlake.plans.versions import store_versions, with_profile_then
 from txnlake.reports.star_reports import member_usage, totals_by_category_and_label
 from txnlake.schemas import FIELDS
-from txnlake.session import materialize, run_together, small_frame
+from txnlake.session import materialize, materialize_columns, run_together, small_frame
 from txnlake.sources.feeds import message_table, read_all_transactions, read_history, read_live
 from txnlake.sources.lake import Lake
 from txnlake.streaming.consumer import backfill_stream_silver
-from txnlake.streaming.replay import split_at, streams_for
+from txnlake.streaming.replay import split_at
+from txnlake.streaming.runtime import Streams
 
 # The arrival times at which a stored feed is cut into deliveries, unless the caller gives others.
 REFRESH_SCHEDULE = (datetime(2024, 3, 16, tzinfo=UTC),)
@@ -135,8 +136,9 @@ def serving_views(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
 
 def hybrid_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Run both paths from raw input into one star schema, and report its facts by category and label."""
-    lake = Lake(spark, lake_dir).fed_by(inbox=message_table(spark, data_dir))
-    star = served_star(spark, run_hybrid(land_exports(data_dir, lake), streams_for(lake.inbox, lake)))
+    lake = Lake(spark, lake_dir)
+    database = run_hybrid(land_exports(data_dir, lake), Streams(lake), messages=message_table(spark, data_dir))
+    star = served_star(spark, database)
     return totals_by_category_and_label(star, member_facts(batch_facts(lake.silver.read()), lake))
 
 
@@ -180,7 +182,7 @@ def reload_and_remerge(spark: SparkSession, data_dir: str, lake_dir: str | None
     """Rebuild gold after a merge and restore the live facts by merging again, with totals after each step."""
     lake = Lake(spark, lake_dir)
     cleaned = read_silver(spark, data_dir), first_arrivals(read_live(spark, data_dir))
-    silver, arrivals = run_together(spark, *(partial(materialize, star_columns(rows)) for rows in cleaned))
+    silver, arrivals = run_together(spark, *(partial(materialize_columns, star_columns(rows)) for rows in cleaned))
     report = []
     for step_no, step in enumerate(["load", "merge", "merge", "load", "merge"], start=1):
         inserted = None

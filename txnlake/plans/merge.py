@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.operators.bloom import narrowed_to
 from txnlake.operators.joins import broadcast_if_small, join_on_values, new_rows, size_of
 from txnlake.plans.silver import first_arrivals, last_arrivals
 from txnlake.plans.star import extend_dimensions, looked_up_facts, member_facts, star_columns
@@ -63,17 +62,18 @@ def merge_live(live: DataFrame, lake: Lake, add_members: bool = False) -> int:
     return lake.facts.append(member_facts(unmerged(arrivals, lake, bulk=True), lake))
 
 
-def merge_silver_rows(rows: DataFrame, lake: Lake, add_members: bool = False) -> int:
+def merge_silver_rows(rows: DataFrame, lake: Lake, add_members: bool = False, bulk: bool = False) -> int:
     """Merge rows of streaming silver, and return how many were new.
 
     Only the new rows are de-duplicated, in case a backfill and the stream both stored a transaction.
     """
-    return insert_facts(first_arrivals(unmerged(rows, lake)), lake, add_members)
+    return insert_facts(first_arrivals(unmerged(rows, lake, bulk)), lake, add_members)
 
 
 def merge_stream_silver(lake: Lake, add_members: bool = False) -> MergeCounts:
     """Merge all of streaming silver, which also restores the facts that a batch reload dropped."""
-    counts = MergeCounts(merge_silver_rows(lake.stream_silver.read(), lake, add_members), lake.facts.read().count())
+    inserted = merge_silver_rows(lake.stream_silver.read(), lake, add_members, bulk=True)
+    counts = MergeCounts(inserted, lake.facts.read().count())
     log.info("The merge inserted %d facts; there are now %d", *counts)
     return counts
 
@@ -86,7 +86,7 @@ def upsert_live(live: DataFrame, lake: Lake) -> DataFrame:
     """
     lake.facts.recover()
     latest = looked_up_facts(last_arrivals(live), lake).alias("latest")
-    stored = narrowed_to(lake.facts.read(), live, ["trans_num"]).alias("stored")
+    stored = lake.facts.read().alias("stored")
     is_new = "stored.trans_num IS NULL"
     differs = " OR ".join(f"latest.{name} IS DISTINCT FROM stored.{name}" for name in CORRECTABLE)
     settled = (name for name in FACT.names if name not in CORRECTABLE)

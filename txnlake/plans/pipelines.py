@@ -14,10 +14,12 @@ from txnlake.plans.merge import merge_stream_silver
 from txnlake.plans.serving import create_views
 from txnlake.plans.silver import to_silver
 from txnlake.plans.star import star_columns, store_star
-from txnlake.session import materialize
+from txnlake.session import materialize_columns
+from txnlake.sources.csv_files import CsvFiles
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
 from txnlake.streaming.consumer import CONSUMER
+from txnlake.streaming.replay import replay
 from txnlake.streaming.runtime import Streams
 
 log = logging.getLogger(__name__)
@@ -41,7 +43,7 @@ def _stage(name: str) -> Iterator[None]:
         raise StageFailed(name) from error
 
 
-def run_batch(csv_dir: str, lake: Lake) -> None:
+def run_batch(csv_dir: CsvFiles, lake: Lake) -> None:
     """Load a folder of CSV exports into bronze, silver and the star schema, replacing all three."""
     with _stage("bronze"):
         load_bronze(csv_dir, lake)
@@ -51,12 +53,18 @@ def run_batch(csv_dir: str, lake: Lake) -> None:
         store_star(lake.silver.read(), lake)
 
 
-def run_hybrid(csv_dir: str, streams: Streams, database: str | None = None) -> str:
-    """Load the CSV history, consume the lake's inbox, merge the two and return the serving database."""
+def run_hybrid(csv_dir: CsvFiles, streams: Streams, database: str | None = None, messages: Table | None = None) -> str:
+    """Load the CSV history, consume the lake's inbox, merge the two and return the serving database.
+
+    A stored feed of ``messages`` is delivered to the inbox on the way, in order.
+    """
     lake = streams.lake
     run_batch(csv_dir, lake)
     with _stage("stream"):
-        streams.run_available(*CONSUMER)
+        if messages:
+            replay(messages, "message_id", lake.inbox, lake, *CONSUMER)
+        else:
+            streams.run_available(*CONSUMER)
     with _stage("merge"):
         merge_stream_silver(lake)
     with _stage("serving"):
@@ -65,7 +73,7 @@ def run_hybrid(csv_dir: str, streams: Streams, database: str | None = None) -> s
 
 def load_history(history: DataFrame, lake: Lake) -> dict[str, int]:
     """Replace the star schema with that of an already typed history, and return its row counts."""
-    return store_star(materialize(star_columns(to_silver(history))), lake)
+    return store_star(materialize_columns(star_columns(to_silver(history))), lake)
 
 
 def control_totals(tables: dict[str, Table]) -> DataFrame:

@@ -10,15 +10,14 @@ from txnlake.plans.incremental import IncrementalLoad
 from txnlake.plans.merge import merge_live
 from txnlake.plans.pipelines import load_history
 from txnlake.sources.csv_archive import archived_files, restore_files
+from txnlake.sources.csv_files import KnownFiles
 from txnlake.sources.feeds import read_csv_lines, read_history, read_live
 from txnlake.sources.lake import Lake
 
 
-def land_exports(data_dir: str, lake: Lake) -> str:
+def land_exports(data_dir: str, lake: Lake) -> KnownFiles:
     """Restore a data folder's archived CSV exports into the lake's landing folder, and return that."""
-    landing_dir = lake.path("landing/exports")
-    restore_files(read_csv_lines(lake.spark, data_dir), landing_dir)
-    return landing_dir
+    return restore_files(read_csv_lines(lake.spark, data_dir), lake.path("landing/exports"))
 
 
 def loaded_lake(spark: SparkSession, data_dir: str, lake_dir: str | None) -> Lake:

@@ -5,7 +5,7 @@ members AS (
     UNION ALL SELECT 'merchant', merchant, false, merchant_key FROM merchants
     UNION ALL SELECT 'date', trans_date::VARCHAR, false, date_key FROM dates
     UNION ALL
-    SELECT 'customer', cc_num::VARCHAR, true, coalesce(('0x' || md5(cc_num::VARCHAR)[:13])::BIGINT, 0) * 256
+    SELECT 'customer', cc_num::VARCHAR, true, coalesce(('0x' || md5(coalesce(getvariable('key_secret'), '') || cc_num)[:13])::BIGINT, 0) * 256
     FROM (SELECT cc_num FROM arrivals EXCEPT SELECT cc_num FROM customers)
     UNION ALL
     SELECT 'merchant', merchant, true, coalesce(('0x' || md5(merchant)[:13])::BIGINT, 0) * 256

@@ -1,5 +1,6 @@
 """Gold: the fact table and its customer, merchant and date dimensions."""
 
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
@@ -11,10 +12,10 @@ from pyspark.sql.types import StructType
 from txnlake import schemas
 from txnlake.functions.times import date_key, weekday_name
 from txnlake.operators.dedupe import ascending, first_per_key
-from txnlake.operators.joins import join_on_values, new_rows
+from txnlake.operators.joins import join_on_values, look_up, new_rows
 from txnlake.operators.keys import displaced_members, unseen_with_keys, with_keys, with_member_keys
 from txnlake.plans.facts import batch_facts
-from txnlake.session import run_together
+from txnlake.session import materialize, run_together
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
 
@@ -32,12 +33,16 @@ def star_columns(silver: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension with one member, and one surrogate key, per value of its natural key."""
+    """A dimension with one member, and one surrogate key, per value of its natural key.
+
+    The keys of a ``confidential`` one are derived with the lake's secret, so they reveal nothing.
+    """
 
     natural_key: str
     surrogate_key: str
     schema: StructType
     table_in: Callable[[Lake], Table]
+    confidential: bool = False
 
     def members(self, silver: DataFrame) -> DataFrame:
         """One row per natural key, null included, with the attributes of its earliest transaction."""
@@ -46,12 +51,27 @@ class Dimension:
 
     def rebuild(self, silver: DataFrame, lake: Lake) -> int:
         """Replace the stored dimension, and return its row count."""
-        return self.table_in(lake).overwrite(with_keys(self.members(silver), self.natural_key, self.surrogate_key))
+        return self.table_in(lake).overwrite(with_keys(self.members(silver), *self._keying(lake)))
 
     def extend(self, rows: DataFrame, lake: Lake) -> int:
         """Append the unseen non-null members of ``rows``, and return their number. Stored members stay."""
         table = self.table_in(lake)
-        return table.append(unseen_with_keys(self.members(rows), table.read(), self.natural_key, self.surrogate_key))
+        return table.append(unseen_with_keys(self.members(rows), table.read(), *self._keying(lake)))
+
+    def refresh(self, changed: DataFrame, silver: DataFrame, lake: Lake) -> None:
+        """Make the members of the ``changed`` rows what a rebuild would make them, or drop them. Stored keys stay."""
+        table, by = self.table_in(lake), [self.natural_key]
+        table.recover()
+        stored, touched = table.read(), changed.select(*by).distinct()
+        members = self.members(look_up(silver, touched, by, "left_semi"))
+        keyed = materialize(join_on_values(members, stored.select(*by, self.surrogate_key), by, "left"))
+        unseen = keyed.where(F.isnull(self.surrogate_key)).drop(self.surrogate_key)
+        table.rewrite(
+            join_on_values(stored, touched, by, "left_anti")
+            .unionByName(keyed.dropna(subset=self.surrogate_key))
+            .unionByName(unseen_with_keys(unseen, stored, *self._keying(lake)))
+            .unionByName(with_keys(unseen.where(F.isnull(self.natural_key)), *self._keying(lake)))
+        )
 
     def look_up(self, rows: DataFrame, lake: Lake, how: str = "left") -> DataFrame:
         """Add the stored surrogate key. Rows that find none get null (``left``) or go (``inner``).
@@ -65,10 +85,13 @@ class Dimension:
     def key_adder(self, lake: Lake) -> Callable[[DataFrame], DataFrame]:
         """A step that adds the surrogate key without a shuffle, to rows whose members are all stored by now."""
         displaced = displaced_members(self.table_in(lake).read(), self.natural_key, self.surrogate_key)
-        return lambda rows: with_member_keys(rows, displaced, self.natural_key, self.surrogate_key)
+        return lambda rows: with_member_keys(rows, displaced, *self._keying(lake))
 
+    def _keying(self, lake: Lake) -> tuple[str, str, str]:
+        return self.natural_key, self.surrogate_key, lake.key_secret() if self.confidential else ""
 
-CUSTOMER = Dimension("cc_num", "customer_key", schemas.DIM_CUSTOMER, lambda lake: lake.customers)
+
+CUSTOMER = Dimension("cc_num", "customer_key", schemas.DIM_CUSTOMER, lambda lake: lake.customers, confidential=True)
 MERCHANT = Dimension("merchant", "merchant_key", schemas.DIM_MERCHANT, lambda lake: lake.merchants)
 
 
@@ -104,8 +127,8 @@ def _as_facts(keyed: DataFrame) -> DataFrame:
 def store_star(silver: DataFrame, lake: Lake) -> dict[str, int]:
     """Replace the four gold tables and return their row counts.
 
-    ``silver`` is read four times, so pass a stored or materialized frame. Only the dimensions'
-    candidate rows are shuffled; the facts go straight from the scan to their files.
+    ``silver`` is read four times, each time with only that table's columns, so pass a stored frame.
+    The facts compute their keys without a join, and are shuffled only to gather each month's files.
     """
     customers, merchants, dates = run_together(
         lake.spark,
@@ -114,6 +137,7 @@ def store_star(silver: DataFrame, lake: Lake) -> dict[str, int]:
         partial(lake.dates.overwrite, date_members(silver)),
     )
     facts = lake.facts.overwrite(member_facts(batch_facts(silver), lake))
+    lake.last_load.write_text(uuid.uuid4().hex)
     return {"fact_transaction": facts, "dim_customer": customers, "dim_merchant": merchants, "dim_date": dates}
 
 
@@ -127,6 +151,18 @@ def extend_dimensions(rows: DataFrame, lake: Lake) -> None:
     )
 
 
+def refresh_dimensions(changed: DataFrame, silver: DataFrame, lake: Lake) -> None:
+    """Bring the cards, merchants and dates of rows that came into ``silver``, or left it, up to date."""
+    lake.dates.recover()
+    stored, touched, current = (rows.select("trans_date") for rows in (lake.dates.read(), changed, silver))
+    run_together(
+        lake.spark,
+        partial(CUSTOMER.refresh, changed, silver, lake),
+        partial(MERCHANT.refresh, changed, silver, lake),
+        partial(lake.dates.rewrite, date_members(stored.subtract(touched).union(current))),
+    )
+
+
 @dataclass(frozen=True)
 class Star:
     """The four frames of the star schema, which reports take as their input."""

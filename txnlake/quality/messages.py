@@ -3,28 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.functions.payloads import body_text, entry_name, entry_text, entry_type, evaluate_once, payload_entries
+from txnlake.functions.payloads import (
+    body_text,
+    entry_name,
+    entry_text,
+    entry_type,
+    evaluate_once,
+    is_plain,
+    payload_entries,
+)
 from txnlake.schemas import BIGINT, DOUBLE, FIELDS, INT, TEXT, fields_of
 
-# For each type, the spellings of a value that certainly fit it.
-_SAFE_VALUES = {
-    TEXT: r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"',
-    DOUBLE: r"-?(?:0|[1-9]\d{0,19})(?:\.\d{1,20})?|NaN",
-    BIGINT: r"-?(?:0|[1-8]\d{0,18}|9\d{0,17})",
-    INT: r"-?(?:0|[1-9]\d{0,8})",
-}
-
 
 def is_plainly_usable(text: Column) -> Column:
-    """Whether a body is a flat object of safe values, with an id.
-
-    Nearly all traffic is, and one pattern clears it many times faster than inspecting its entries.
-    False says nothing about a body.
-    """
-    known = (rf'"(?:{"|".join(fields_of(kind))})": ?(?:{value}|null)' for kind, value in _SAFE_VALUES.items())
-    extra = rf'"(?!(?:{"|".join(FIELDS)})")[\w :]*+": ?(?:{_SAFE_VALUES[TEXT]}|{_SAFE_VALUES[DOUBLE]}|null)'
-    flat_object = rf'\A\{{(?:(?:{"|".join([*known, extra])})(?:, ?(?=")|(?=\}})))++\}}\z'
-    return text.rlike(flat_object) & text.contains('"trans_num":') & ~text.rlike('"trans_num": ?(?:null|"")')
+    """Whether a body is plain and has an id. False says nothing about a body."""
+    return is_plain(text) & text.contains('"trans_num":') & ~text.rlike('"trans_num": ?(?:null|"")')
 
 
 def fault_of(body: Column) -> Column:

@@ -7,27 +7,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.csv_cells import typed_cell
-from txnlake.functions.payloads import body_text, parse_payload
-from txnlake.schemas import BIGINT, DOUBLE, FIELDS, INT, TEXT, fields_of, schema
+from txnlake.functions.payloads import body_text, spelled_values, value_as
+from txnlake.schemas import BIGINT, DOUBLE, FIELDS, INT, TEXT, fields_of
 
 # From here up a double no longer holds every digit of a whole number, so a card number could be wrong.
 _EXACT_IN_DOUBLES = 2**53
 
-# How a missing number reads as text, written bare and quoted.
-_NOT_A_NUMBER = ('"NaN"', "NaN")
-
 
 def repaired_messages(rejected: DataFrame) -> DataFrame:
     """Parse the messages that have an id and whose every number can be read without guessing.
 
     That allows quoted numbers, whole numbers written as decimals, and a label written as true or false.
     """
-    parsed = parse_payload(body_text(F.col("body")), schema(**dict.fromkeys(FIELDS, TEXT)))
-    texts = rejected.select("message_id", F.inline(F.array(parsed))).where("complete").select("message_id", "fields.*")
+    spelled = rejected.select("message_id", F.inline(F.array(spelled_values(body_text(F.col("body")), FIELDS))))
+    texts = spelled.selectExpr("message_id", *(f"{value_as(name, TEXT)} AS {name}" for name in FIELDS))
     numbers = {name: _number(name) for name in fields_of(INT, BIGINT, DOUBLE)}
-    is_readable = (
-        F.col(name).isNull() | F.col(name).isin(*_NOT_A_NUMBER) | number.isNotNull() for name, number in numbers.items()
-    )
+    is_readable = (F.isnull(name) | (F.col(name) == "NaN") | number.isNotNull() for name, number in numbers.items())
     return texts.where(reduce(and_, is_readable, F.col("trans_num") != "")).withColumns(numbers)
 
 

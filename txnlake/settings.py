@@ -1,4 +1,4 @@
-"""The library's tuning settings. They are set like any Spark setting, and none of them changes a result."""
+"""The library's settings. They are set like any Spark setting."""
 
 from typing import NamedTuple
 
@@ -29,3 +29,9 @@ BATCH_BYTES_PER_TASK = Setting("spark.txnlake.batchBytesPerTask", 256 * MEGABYTE
 
 # The size of file that compaction aims for.
 FILE_BYTES = Setting("spark.txnlake.fileBytes", 128 * MEGABYTE)
+
+# The folders of a new table of card totals. A batch rewrites those that hold its cards.
+CARD_BUCKETS = Setting("spark.txnlake.cardBuckets", 8)
+
+# The text from which a new lake derives its customer keys. If it is not set, each lake draws its own.
+KEY_SECRET = "spark.txnlake.keySecret"

@@ -11,8 +11,8 @@ from txnlake.operators.joins import look_up
 from txnlake.operators.ordered import previous_row, scan_groups
 from txnlake.operators.quantiles import exact_quantiles
 from txnlake.operators.sessions import with_sessions
-from txnlake.operators.trailing import Trailing, with_trailing_sums
-from txnlake.session import materialize
+from txnlake.operators.trailing import Trailing, trailing_float_sums, with_trailing_sums
+from txnlake.session import materialize, materialize_measured
 
 
 def _timed(facts: DataFrame, *columns: str) -> DataFrame:
@@ -22,26 +22,20 @@ def _timed(facts: DataFrame, *columns: str) -> DataFrame:
 def recent_card_activity(facts: DataFrame) -> DataFrame:
     """For each fact, its card's transactions in the hour and day before, and the time since the last one.
 
-    Running totals of money are kept in decimals so that their differences are exact. NaN and amounts
-    from 1e20 up, which count as infinite, are tallied apart and so spoil only the day they fall in.
+    Running totals of money are kept in decimals so that their differences are exact. The rare amounts that
+    those cannot hold, such as NaN, 1e20 or 1e-12, are added up apart, as doubles.
     """
     one, amount = F.lit(1), F.col("amt")
-    exact_amount = amount.try_cast("decimal(30, 10)")
-    recent = with_trailing_sums(
-        _timed(facts, "trans_num", "cc_num", "amt"),
-        "cc_num",
-        "trans_ts",
-        txns_1h=Trailing(one, HOUR),
-        txns_24h=Trailing(one, DAY),
-        spent=Trailing(exact_amount, DAY),
-        not_numbers=Trailing(F.isnan(amount).cast("int"), DAY),
-        beyond_range=Trailing(exact_amount.isNull().cast("int"), DAY),
-    )
-    spent = (
-        F.when(F.col("not_numbers") > 0, float("nan"))
-        .when(F.col("beyond_range") > 0, float("inf"))
-        .otherwise(F.col("spent").cast("double"))
-    )
+    decimal = amount.try_cast("decimal(30, 10)")
+    is_odd = ~decimal.cast("double").eqNullSafe(amount)
+    timed, found = materialize_measured(_timed(facts, "trans_num", "cc_num", "amt"), odd=F.count_if(is_odd))
+    sums = {"txns_1h": Trailing(one, HOUR), "txns_24h": Trailing(one, DAY)}
+    recent = with_trailing_sums(timed, "cc_num", "trans_ts", **sums, spent=Trailing(F.when(~is_odd, decimal), DAY))
+    spent = F.col("spent").cast("double")
+    if found["odd"]:
+        of_odd_cards = look_up(timed, timed.where(is_odd).select("cc_num").distinct(), ["cc_num"], "left_semi")
+        odd_sums = trailing_float_sums(of_odd_cards, "cc_num", "trans_ts", "odd", Trailing(F.when(is_odd, amount), DAY))
+        recent, spent = look_up(recent, odd_sums, ["cc_num", "trans_ts"], "left"), spent + F.zeroifnull("odd")
     pause = seconds_between(F.col("previous_time"), F.col("trans_ts"))
     return recent.select(
         "trans_num",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txnlake.operators.joins import sized_for_join
 from txnlake.operators.parallelism import spread_for_parsing
 from txnlake.settings import MEGABYTE
-from txnlake.sources.csv_files import split_headers, with_cells
+from txnlake.sources.csv_files import SOURCE_PATH, KnownFiles, split_headers, with_cells
 from txnlake.sources.table import Table
 
 PART_BYTES = 32 * MEGABYTE
@@ -20,21 +20,21 @@ def _non_empty(lines: DataFrame) -> DataFrame:
 
 
 def archived_files(lines: DataFrame) -> DataFrame:
-    """One row per file that has a header, with the header's ``header_id`` and the file's ``bytes``."""
+    """One row per file that has a header, with that ``header``, its ``header_id`` and the file's ``bytes``."""
     return (
         _non_empty(lines)
         .groupBy("file_name")
-        .agg(F.min("line_id").alias("header_id"), F.sum(F.octet_length("line_text")).alias("bytes"))
+        .agg(
+            F.min("line_id").alias("header_id"),
+            F.min_by("line_text", "line_id").alias("header"),
+            F.sum(F.octet_length("line_text")).alias("bytes"),
+        )
     )
 
 
 def archived_headers(lines: DataFrame) -> tuple[DataFrame, int]:
     """Return each file's ``(file_name, header_id, names)``, and the widest header's length."""
-    return split_headers(
-        _non_empty(lines)
-        .groupBy("file_name")
-        .agg(F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header"))
-    )
+    return split_headers(archived_files(lines).drop("bytes"))
 
 
 def data_lines(archive: Table, headers: DataFrame, width: int) -> DataFrame:
@@ -44,8 +44,8 @@ def data_lines(archive: Table, headers: DataFrame, width: int) -> DataFrame:
     return with_cells(after_header, "line_text", width)
 
 
-def restore_files(lines: DataFrame, folder: str, part_bytes: int = PART_BYTES) -> None:
-    """Replace ``folder`` with archived exports as CSV files, one subfolder per export.
+def restore_files(lines: DataFrame, folder: str, part_bytes: int = PART_BYTES) -> KnownFiles:
+    """Replace ``folder`` with archived exports as CSV files, one subfolder per export, and return those files.
 
     An export longer than ``part_bytes`` becomes several parts that each start with its header, so no
     task has to write a huge file alone.
@@ -62,8 +62,7 @@ def restore_files(lines: DataFrame, folder: str, part_bytes: int = PART_BYTES) -
             F.concat(F.url_encode("file_name"), F.lit(".parts")).alias("export"),
             F.explode(line_parts).alias("part"),
             "line_id",
-            # CSV readers skip a line of blanks unless its one cell is quoted.
-            F.regexp_replace("line_text", r"\A[\x00-\x20]+\z", '"$0"').alias("line_text"),
+            _as_written("line_text"),
         )
         .repartition("export", "part")
         .sortWithinPartitions("export", "part", "line_id")
@@ -73,6 +72,18 @@ def restore_files(lines: DataFrame, folder: str, part_bytes: int = PART_BYTES) -
         .partitionBy("export", "part")
         .text(folder)
     )
+    # Only the names are selected, so no file is opened.
+    listing = lines.sparkSession.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    written = listing.select(F.col("_metadata.file_path").alias(SOURCE_PATH))
+    named = written.withColumn("file_name", export_name(path_of_uri(F.col(SOURCE_PATH)))).join(files, "file_name")
+    # Readers drop a byte order mark.
+    header = F.regexp_replace(_as_written("header"), r"\A\uFEFF", "").alias("header")
+    return KnownFiles(folder, named.select(SOURCE_PATH, header))
+
+
+def _as_written(line: str) -> Column:
+    """CSV readers skip a line of blanks unless its one cell is quoted."""
+    return F.regexp_replace(line, r"\A[\x00-\x20]+\z", '"$0"').alias(line)
 
 
 def path_of_uri(uri: Column) -> Column:

@@ -1,6 +1,7 @@
 """Folders of CSV files whose headers differ from file to file."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,20 @@ from txnlake.session import materialize_measured
 
 SOURCE_PATH = "_source_path"
 
+# More distinct column names than this mean that files lack their headers.
+MAX_COLUMNS = 10_000
+
+
+@dataclass(frozen=True)
+class KnownFiles:
+    """A folder of CSV files whose ``headers``, as ``(_source_path, header)``, need not be searched for."""
+
+    folder: str
+    headers: DataFrame
+
+
+CsvFiles = str | Sequence[str] | KnownFiles
+
 
 def with_cells(lines: DataFrame, line: str, width: int) -> DataFrame:
     """Add ``cells``, the first ``width`` cells of each line. Empty and missing cells are null."""
@@ -29,14 +44,16 @@ def split_headers(headers: DataFrame) -> tuple[DataFrame, int]:
     return with_cells(counted, "header", width).withColumn("names", names).drop("header", "cells", "_width"), width
 
 
-def read_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_csv(spark: SparkSession, files: CsvFiles) -> DataFrame:
     """Read CSV files as text columns, binding each file's cells by its own header.
 
     The result has every column of any header, under its raw name, and then ``_source_path``. Spark on
     its own applies one header to all files and would silently shift the others' fields. So the files
     are read by position, split over tasks as usual, and joined to each file's own positions.
     """
-    headers, width = split_headers(_header_lines(spark, paths))
+    are_known = isinstance(files, KnownFiles)
+    paths = files.folder if are_known else files
+    headers, width = split_headers(files.headers if are_known else _header_lines(spark, paths))
     labelled = headers.select(SOURCE_PATH, F.transform("names", _name_and_repeat).alias("labels"))
     labels = (
         labelled.select(F.posexplode("labels").alias("position", "label"))
@@ -44,7 +61,9 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         .agg(F.min("position").alias("position"))
         .select("label.repeat", "position", "label.name")
     )
-    columns = [(name, repeat) for repeat, _, name in sorted(labels.collect())]
+    columns = [(name, repeat) for repeat, _, name in labels.orderBy(*labels.columns).take(MAX_COLUMNS + 1)]
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"The files' first lines name over {MAX_COLUMNS} columns. Does every file have a header?")
 
     wanted = (F.struct(F.lit(name).alias("name"), F.lit(repeat).alias("repeat")) for name, repeat in columns)
     positions = F.array(*((F.array_position("labels", label) - 1).cast("int") for label in wanted))

@@ -17,7 +17,8 @@ class Location:
     """A file or folder, addressed through Spark's own Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._path_of(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -34,6 +35,12 @@ class Location:
             raise FileNotFoundError(self.uri())
         return self._files.getContentSummary(self._path).getLength()
 
+    def numbered_folders(self, *names: str) -> list[tuple[int, ...]]:
+        """The sorted numbers of the nested subfolders ``name=number``, one level for each name."""
+        pattern = "/".join([literal_path(self.uri()), *(f"{name}=*[0-9]" for name in names)])
+        found = (status.getPath().toString() for status in self._files.globStatus(self._path_of(pattern)) or [])
+        return sorted(tuple(int(part.split("=")[1]) for part in path.split("/")[-len(names) :]) for path in found)
+
     def make_folder(self) -> None:
         """Create the folder and its parents, if they are missing."""
         self._files.mkdirs(self._path)

@@ -1,11 +1,13 @@
 """The layout of a lake: which table lives where under its root folder."""
 
+import secrets
+from collections.abc import Callable
 from copy import copy
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from txnlake import schemas
+from txnlake import schemas, settings
 from txnlake.session import scratch_dir
 from txnlake.sources.files import Location
 from txnlake.sources.table import Partition, Table, by_month_of
@@ -20,7 +22,7 @@ class Lake:
         self.is_scratch = not root
 
         self.bronze = self.table("bronze/transactions")
-        self.silver = self.table("silver/transactions", schemas.SILVER)
+        self.silver = self.table("silver/transactions", schemas.SILVER, by_month_of("trans_ts"))
 
         self.inbox = self.table("inbox/messages", schemas.MESSAGES)
         self.stream_bronze = self.table("bronze_streaming/transactions", schemas.STREAM_BRONZE)
@@ -31,6 +33,9 @@ class Lake:
         self.dates = self.table("gold/dim_date", schemas.DIM_DATE)
         self.facts = self.table("gold/fact_transaction", schemas.FACT, by_month_of("trans_ts"))
 
+        # Changes with every load that replaces the facts.
+        self.last_load = self.note("last_load")
+
     def fed_by(self, *, inbox: Table | None = None, stream_bronze: Table | None = None) -> "Lake":
         """The same lake, with its streams reading a feed that another system keeps outside it."""
         lake = copy(self)
@@ -49,9 +54,24 @@ class Lake:
         """Where a stream saves its progress and state."""
         return self.path(f"progress/{stream_name}")
 
-    def has_progress(self) -> bool:
-        """Whether any stream has run in this lake."""
-        return Location(self.spark, self.progress_dir("")).exists()
+    def has_progress(self, stream_name: str = "") -> bool:
+        """Whether the named stream, or any, has run in this lake."""
+        return Location(self.spark, self.progress_dir(stream_name)).exists()
+
+    def note(self, name: str) -> Location:
+        """A small text that the lake keeps about itself, outside every layer that is served."""
+        return Location(self.spark, self.path(f"private/{name}"))
+
+    def settled(self, name: str, choose: Callable[[], object]) -> str:
+        """A choice that is made when it is first needed, and then holds for the lake's life."""
+        note = self.note(name)
+        if not (text := note.read_text()):
+            note.write_text(text := str(choose()))
+        return text
+
+    def key_secret(self) -> str:
+        """The text without which no card number can be recovered from its key."""
+        return self.settled("key_secret", lambda: self.spark.conf.get(settings.KEY_SECRET, "") or secrets.token_hex(16))
 
     def gold(self) -> dict[str, Table]:
         """The four tables of the star schema, by name."""

@@ -5,9 +5,7 @@ import logging
 import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from itertools import count
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,31 +23,41 @@ log = logging.getLogger(__name__)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ATTEMPT = "mapreduce.job.application.attempt.id"
 
+# By default a stream skips new files that are dated a week before the newest, as restored ones are.
+ANY_FILE_AGE = "365000d"
+
 
 class Partition(NamedTuple):
     """The column that names a table's folders.
 
     With an ``expression`` (SQL that gives a non-null integer) the column is derived on writing and
-    hidden on reading.
+    hidden on reading. If it ``gathers``, a write first brings each folder's rows together, so that not
+    every task leaves a small file in every folder.
     """
 
     column: str
     expression: str | None = None
+    gathers: bool = False
 
 
 def by_month_of_date(date: str) -> Partition:
     """One folder per month of a date, given as SQL, named ``yyyyMM``; rows without a date go to month 0."""
-    return Partition("month_key", f"coalesce(year({date}) * 100 + month({date}), 0)")
+    return Partition("month_key", f"coalesce(year({date}) * 100 + month({date}), 0)", gathers=True)
 
 
 def by_month_of(time: str) -> Partition:
     """One folder per UTC month of a timestamp column."""
-    return by_month_of_date(f"date_from_unix_date(CAST(floor(unix_seconds({time}) / 86400) AS int))")
+    return by_month_of_date(f"date_from_unix_date({by_day_of(time).expression})")
+
+
+def by_day_of(time: str) -> Partition:
+    """One folder per UTC day of a non-null timestamp column, numbered from 1970."""
+    return Partition("day_no", f"CAST(floor(unix_seconds({time}) / 86400) AS int)", gathers=True)
 
 
 def by_hash_of(key: str, buckets: int) -> Partition:
     """A fixed number of folders, over which the values of a key are spread evenly."""
-    return Partition(f"{key}_bucket", f"pmod(hash({key}), {buckets})")
+    return Partition(f"{key}_bucket", f"pmod(hash({key}), {buckets})", gathers=True)
 
 
 @dataclass(frozen=True)
@@ -81,20 +89,22 @@ class Table:
         """The rows of the given partitions, with the partition column; no other file is opened."""
         return self._scan().where(F.col(self.partition.column).isin(sorted(partitions)))
 
-    def read_appended_since(self, earlier: DataFrame) -> DataFrame:
-        """The rows of the files that an ``earlier`` result of :meth:`read` lacks, if none was rewritten meanwhile."""
-        files = set(self.read().inputFiles()) - set(earlier.inputFiles())
-        return self.spark.read.schema(self.schema).parquet(*(literal_path(unquote(file)) for file in sorted(files)))
+    def read_from_partition(self, first: int) -> DataFrame:
+        """The rows of the partitions from ``first`` on; no earlier file is opened."""
+        if not self.exists():
+            return self.read()
+        return self._scan().where(F.col(self.partition.column) >= first).selectExpr(*self.schema.names)
 
     def read_stream(self, **options: str) -> DataFrame:
         """Stream the table's existing rows and those appended later. ``options`` go to the file source."""
         if not self.exists():
             self._at("").make_folder()
-        return self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **options).parquet(self.path)
+        reader = self.spark.readStream.schema(self.schema)
+        return reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, **options).parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the table, and return its new row count."""
-        written = self._write(self._laid_out(rows), "overwrite", partitionOverwriteMode="static")
+        written = self._write(self._gathered(self._laid_out(rows)), "overwrite", partitionOverwriteMode="static")
         if self.partition and not written:
             # Spark leaves no file at all here, and SQL views need one to learn the columns from.
             self._write_empty_partition(_NULL_PARTITION)
@@ -110,20 +120,25 @@ class Table:
         Each append works under its own attempt number. Otherwise its commit would also publish the
         tasks that a killed job had finished, and a rerun would store their rows twice.
         """
-        return self._write(self._laid_out(rows), "append", **{_ATTEMPT: str(secrets.randbelow(2**31))})
+        return self._write(self._gathered(self._laid_out(rows)), "append", **{_ATTEMPT: str(secrets.randbelow(2**31))})
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether :meth:`append_batch` has stored this batch."""
         return self._batch(batch_id).exists()
 
     def next_batch_id(self) -> int:
-        """The lowest number under which no batch is stored."""
-        return next(number for number in count() if not self.has_batch(number))
+        """The number after that of the last stored batch."""
+        return max((number + 1 for (number,) in self._at("").numbered_folders("batch_id")), default=0)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one numbered batch; none if it was never stored."""
         return self._batch(batch_id).read()
 
+    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of several stored batches; no other folder is listed."""
+        folders = (literal_path(self._batch(batch_id).path) for batch_id in batch_ids)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
     def append_batch(self, rows: DataFrame, batch_id: int) -> int:
         """Add a numbered batch of rows, unless it is there already, and return how many were added.
 
@@ -132,18 +147,16 @@ class Table:
         """
         if self.has_batch(batch_id):
             return 0
-        written = self._incoming()._batch(batch_id).overwrite(rows)
-        self.release_batch(batch_id)
+        incoming = replace(self, path=f"{self.path}/_incoming")._batch(batch_id)
+        written = incoming.overwrite(rows)
+        incoming._at("").move_to(self._batch(batch_id)._at(""))
         return written
 
-    def stage_batches(self, rows: DataFrame) -> None:
-        """Write many batches out of sight in one pass. The column ``batch_id`` says which each row is in."""
-        columns = StructType(list(self.schema)).add("batch_id", "long")
-        replace(self._incoming(), schema=columns, partition=Partition("batch_id")).overwrite(rows)
-
-    def release_batch(self, batch_id: int) -> None:
-        """Make a staged batch visible, all at once."""
-        self._incoming()._batch(batch_id)._at("").move_to(self._batch(batch_id)._at(""))
+    def adopt_batch(self, folder: str) -> int:
+        """Make a finished folder of files the next batch, all at once, and return its number."""
+        batch_id = self.next_batch_id()
+        Location(self.spark, folder).move_to(self._batch(batch_id)._at(""))
+        return batch_id
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], obsolete: DataFrame | None = None) -> None:
         """Add ``rows``, in place of the stored rows that have their keys or those of ``obsolete``.
@@ -164,7 +177,11 @@ class Table:
             return
         touched = self.read_partitions(found["partitions"])
         kept = join_on_values(touched, broadcast_if_small(changes.select(*keys), found["key_bytes"]), keys, "left_anti")
-        self._rewrite(found["partitions"], kept.unionByName(changes.where("_stays").drop("_stays")))
+        self._rewrite(found["partitions"], self._gathered(kept.unionByName(changes.where("_stays").drop("_stays"))))
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the whole table by rows that may be derived from it. Like an upsert, it is staged first."""
+        self._rewrite(None, rows)
 
     def files_per_partition(self) -> DataFrame:
         """Each partition's ``file_count``, ``bytes`` and ``row_count``, from the footers of its non-empty files."""
@@ -193,30 +210,37 @@ class Table:
         return sorted(files)
 
     def recover(self) -> None:
-        """Finish an interrupted rewrite of partitions. Call it before reading a table in order to change it."""
-        pending = self._at("_staged/pending")
+        """Finish an interrupted rewrite. Call it before reading a table in order to change it."""
+        pending = Location(self.spark, self._staged("pending"))
         if not (noted := pending.read_text()):
             return
         folder, partitions = json.loads(noted)
+        staged = self.spark.read.parquet(self._staged(folder))
+        if partitions is None:
+            self.overwrite(staged)
+        else:
+            self._replace_partitions(partitions, staged)
+        pending.write_text("")
+
+    def _replace_partitions(self, partitions: list[int], staged: DataFrame) -> None:
         filled = Observation()
-        staged = self.spark.read.parquet(f"{self.path}/_staged/{folder}")
         self.overwrite_partitions(staged.observe(filled, F.collect_set(self.partition.column).alias("partitions")))
         for emptied in set(partitions) - set(filled.get["partitions"]):
             self._write_empty_partition(emptied)
-        pending.write_text("")
 
-    def _rewrite(self, partitions: list[int], contents: DataFrame) -> None:
-        with work_folder(self.spark, f"{self.path}/_staged") as folder:
-            contents.write.parquet(f"{self.path}/_staged/{folder}")
-            self._at("_staged/pending").write_text(json.dumps([folder, partitions]))
+    def _rewrite(self, partitions: list[int] | None, contents: DataFrame) -> None:
+        with work_folder(self.spark, self._staged("")) as folder:
+            contents.write.parquet(self._staged(folder))
+            Location(self.spark, self._staged("pending")).write_text(json.dumps([folder, partitions]))
             self.recover()
 
+    def _staged(self, name: str) -> str:
+        parent, _, table = self.path.rpartition("/")
+        return f"{parent}/_staged/{table}/{name}"
+
     def _at(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
-    def _incoming(self) -> "Table":
-        return replace(self, path=f"{self.path}/_incoming")
-
     def _batch(self, batch_id: int) -> "Table":
         return replace(self, path=f"{self.path}/batch_id={batch_id}")
 
@@ -234,6 +258,9 @@ class Table:
             rows = rows.withColumn(self.partition.column, F.expr(self.partition.expression))
         return rows
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.partition.column) if self.partition and self.partition.gathers else rows
+
     def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write

@@ -26,14 +26,15 @@ first_live AS (SELECT * FROM live QUALIFY row_number() OVER (PARTITION BY trans_
 silver AS (SELECT * FROM first_history WHERE amt > 0),
 
 -- The star schema of the history, and the live feed merged into it.
--- Surrogate keys are stated for dimensions in which no two digests start alike.
+-- Surrogate keys are stated for dimensions in which no two digests start alike. Customer keys need the
+-- lake's secret in the variable key_secret.
 facts AS (SELECT * FROM silver WHERE cc_num IS NOT NULL AND merchant IS NOT NULL),
 timed_facts AS (SELECT * FROM facts WHERE trans_ts IS NOT NULL),
 streamed AS (SELECT * FROM first_live ANTI JOIN facts USING (trans_num) WHERE trans_num IS NOT NULL),
 merged AS (SELECT 'batch' AS origin, * FROM facts UNION ALL BY NAME SELECT 'stream' AS origin, * FROM streamed),
 customers AS (
     SELECT cc_num, full_name, gender, birth_date AS dob, customer_age, job, street, city, state, zip,
-           coalesce(('0x' || md5(cc_num::VARCHAR)[:13])::BIGINT, 0) * 256 AS customer_key
+           coalesce(('0x' || md5(coalesce(getvariable('key_secret'), '') || cc_num)[:13])::BIGINT, 0) * 256 AS customer_key
     FROM (SELECT * FROM silver QUALIFY row_number() OVER (PARTITION BY cc_num ORDER BY trans_ts, trans_num) = 1)
 ),
 merchants AS (

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.functions.measures import is_fraud
+from txnlake.functions.payloads import with_payload_fields
 from txnlake.operators.dedupe import first_per_key
 from txnlake.operators.joins import new_rows
 from txnlake.plans import bronze, events
@@ -25,7 +26,8 @@ from txnlake.sources.csv_files import SOURCE_PATH, read_csv, with_inferred_types
 from txnlake.sources.feeds import live_table, message_table, read_history, read_live, read_messages
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
-from txnlake.streaming.consumer import CONSUMER, rows_read, start_bronze, start_silver
+from txnlake.streaming.consumer import CONSUMER, start_bronze, start_silver
+from txnlake.streaming.progress import batch_reports
 from txnlake.streaming.replay import consume_live, consume_messages, replay, streams_for
 from txnlake.streaming.runtime import Streams, start_copy
 
@@ -172,7 +174,7 @@ def _looked_up(spark: SparkSession, data_dir: str, lake_dir: str | None, how: st
 
 
 def key_lookup_inner(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Look up live rows' merchant keys as the batch load does, losing the rows that find none."""
+    """Look up live rows' merchant keys by an inner join, losing the rows that find none."""
     return _looked_up(spark, data_dir, lake_dir, "inner")
 
 
@@ -249,9 +251,8 @@ def decode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the fields that parsing finds in each broker message."""
-    filled = " + ".join(f"CAST({name} IS NOT NULL AS int)" for name in FIELDS)
-    return flatten_payload(spark, data_dir).selectExpr("arrival_id", f"{filled} AS parsed_fields")
+    """Show each broker message's body beside the values that parsing finds in it."""
+    return with_payload_fields(decode_envelope(spark, data_dir).select("arrival_id", "json_text"), "json_text")
 
 
 def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,5 +300,6 @@ def stream_chain(spark: SparkSession, data_dir: str, lake_dir: str | None = None
 def stream_available_now(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Run the bronze stream twice as a scheduled job: the first run takes the whole inbox, the second nothing."""
     streams = Streams(Lake(spark, lake_dir).fed_by(inbox=message_table(spark, data_dir)))
-    runs = [(run_no, rows_read(*streams.run_available(start_bronze))) for run_no in (1, 2)]
+    with batch_reports(spark) as reports:
+        runs = [(run_no, reports.rows_read(*streams.run_available(start_bronze))) for run_no in (1, 2)]
     return small_frame(spark, runs, "run_no int, rows_read bigint")

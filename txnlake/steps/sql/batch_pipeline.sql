@@ -1,5 +1,5 @@
 WITH keyed AS (
-    SELECT *, coalesce(('0x' || md5(cc_num::VARCHAR)[:13])::BIGINT, 0) * 256 AS customer_key,
+    SELECT *, coalesce(('0x' || md5(coalesce(getvariable('key_secret'), '') || cc_num)[:13])::BIGINT, 0) * 256 AS customer_key,
            coalesce(('0x' || md5(merchant)[:13])::BIGINT, 0) * 256 AS merchant_key
     FROM csv_silver
 )

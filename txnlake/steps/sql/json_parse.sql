@@ -1,3 +1,2 @@
-SELECT message_id AS arrival_id,
-       list_count([UNPACK(COLUMNS(* EXCLUDE (message_id, trans_ts, event_enqueued_ts))::VARCHAR)])::INT AS parsed_fields
-FROM message_bronze
+SELECT message_id AS arrival_id, json_text, p.* EXCLUDE (feed, id, trans_ts)
+FROM messages LEFT JOIN (SELECT * FROM parsed WHERE feed = 'json') p ON id = message_id

@@ -4,20 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txnlake import settings
 from txnlake.functions.measures import fraud_txns, is_fraud, total_amount, txn_count
-from txnlake.functions.times import HOUR, MINUTE, duration, elapsed, seconds_between, time_slot
+from txnlake.functions.times import DAY, HOUR, MINUTE, duration, elapsed, seconds_between, time_slot
 from txnlake.operators.joins import look_up
 from txnlake.operators.sessions import with_sessions
 from txnlake.schemas import BIGINT, BOOLEAN, DOUBLE, TEXT, TIMESTAMP, schema
 from txnlake.session import materialize
 from txnlake.sources.lake import Lake
-from txnlake.sources.table import Table, by_hash_of, by_month_of
+from txnlake.sources.table import Table, by_day_of, by_hash_of
 from txnlake.streaming.event_log import CARD_SLOT, CardBatch, start_logged
-from txnlake.streaming.keyed_table import KeyedTable
 from txnlake.streaming.runtime import Streams
 
 
-def card_totals_table(lake: Lake) -> KeyedTable:
+def card_totals_table(lake: Lake) -> Table:
     """A running profile per card."""
     columns = schema(
         cc_num=BIGINT,
@@ -28,7 +28,8 @@ def card_totals_table(lake: Lake) -> KeyedTable:
         last_ts=TIMESTAMP,
         last_merchant=TEXT,
     )
-    return KeyedTable(lake.table("live/card_totals", columns, by_hash_of("cc_num", buckets=8)), ["cc_num"])
+    buckets = lake.settled("card_buckets", lambda: settings.CARD_BUCKETS.of(lake.spark))
+    return lake.table("live/card_totals", columns, by_hash_of("cc_num", int(buckets)))
 
 
 def start_card_totals(streams: Streams, silver: Table | None = None) -> StreamingQuery:
@@ -41,10 +42,11 @@ def start_card_totals(streams: Streams, silver: Table | None = None) -> Streamin
         .agg(txn_count(), fraud_txns(), total_amount(), F.min("trans_ts").alias("first_ts"), latest.alias("latest"))
         .withColumns({"last_ts": F.col("latest.trans_ts"), "last_merchant": F.col("latest.merchant")})
     )
-    return streams.each_change("card_totals", profiles, card_totals_table(streams.lake).apply)
+    table = card_totals_table(streams.lake)
+    return streams.each_change("card_totals", profiles, lambda changed, _: table.upsert(changed, ["cc_num"]))
 
 
-def velocity_alerts_table(lake: Lake) -> KeyedTable:
+def velocity_alerts_table(lake: Lake) -> Table:
     """One alert per card and window."""
     columns = schema(
         cc_num=BIGINT,
@@ -54,8 +56,7 @@ def velocity_alerts_table(lake: Lake) -> KeyedTable:
         merchant_count=BIGINT,
         max_amount=DOUBLE,
     )
-    table = lake.table("live/velocity_alerts", columns, by_month_of("window_start"))
-    return KeyedTable(table, ["cc_num", "window_start"])
+    return lake.table("live/velocity_alerts", columns, by_day_of("window_start"))
 
 
 def start_velocity_alerts(
@@ -86,13 +87,13 @@ def start_velocity_alerts(
                 F.max("amt").alias("max_amount"),
             )
         )
-        velocity_alerts_table(streams.lake).apply(alerts.where(F.col("txn_count") >= min_txns), batch.number)
+        velocity_alerts_table(streams.lake).upsert(alerts.where(F.col("txn_count") >= min_txns), keys)
 
     return start_logged(streams, "velocity_alerts", window_seconds, ["merchant", "amt"], update)
 
 
-def card_sessions_table(lake: Lake) -> KeyedTable:
-    """Each card's spending sessions, open ones included."""
+def card_sessions_table(lake: Lake) -> Table:
+    """Each card's spending sessions, open ones included, filed under the day on which they end."""
     columns = schema(
         cc_num=BIGINT,
         session_start=TIMESTAMP,
@@ -101,8 +102,7 @@ def card_sessions_table(lake: Lake) -> KeyedTable:
         max_amount=DOUBLE,
         has_fraud=BOOLEAN,
     )
-    table = lake.table("live/card_sessions", columns, by_month_of("session_start"))
-    return KeyedTable(table, ["cc_num", "session_start"])
+    return lake.table("live/card_sessions", columns, by_day_of("session_end"))
 
 
 def spending_sessions(events: DataFrame, gap_seconds: int) -> DataFrame:
@@ -131,14 +131,15 @@ def start_card_sessions(streams: Streams, gap_seconds: int = 30 * MINUTE) -> Str
 
     def update(batch: CardBatch) -> None:
         if batch.number == 0:
-            sessions.table.overwrite(spending_sessions(batch.events(), gap_seconds))
+            sessions.overwrite(spending_sessions(batch.events, gap_seconds))
             return
-        sessions.table.recover()
-        # A session only ever grows, so if one of its versions is within reach, the latest is too.
-        within_reach = look_up(sessions.versions().withColumn("slot", slots), batch.nearby_slots(), CARD_SLOT)
-        reopened = materialize(sessions.current(within_reach))
+        sessions.recover()
+        stored = sessions.read_from_partition(batch.reach.start // DAY)
+        begun = stored.where(F.col("session_start") < F.timestamp_seconds(F.lit(batch.reach.stop)))
+        within_reach = look_up(begun.withColumn("slot", slots), batch.nearby_slots(), CARD_SLOT, "left_semi")
+        reopened = materialize(within_reach.drop("slot").distinct())
         events = batch.with_earlier(reopened.withColumn("slot", slots))
-        sessions.apply(spending_sessions(events, gap_seconds), batch.number, obsolete=reopened)
+        sessions.upsert(spending_sessions(events, gap_seconds), ["cc_num", "session_end"], obsolete=reopened)
 
     return start_logged(streams, "card_sessions", gap_seconds, ["amt", "is_fraud"], update)
 

@@ -1,6 +1,6 @@
 """The consumer: broker messages to streaming bronze, and on to de-duplicated streaming silver."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from txnlake.operators.dedupe import first_per_key
-from txnlake.plans.events import parse_messages
+from txnlake.plans.events import Envelope, parse_messages
 from txnlake.plans.silver import keep_valid_amounts, with_event_columns, with_holder_age, with_trans_ts
-from txnlake.schemas import SILVER, STREAM_BRONZE, STREAM_SILVER
+from txnlake.schemas import FIELDS, SILVER, STREAM_BRONZE, STREAM_SILVER
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
 from txnlake.streaming.dedupe import first_ever, with_copy_counts, without_recent_repeats
@@ -24,25 +24,26 @@ def _counted(stream: DataFrame) -> DataFrame:
     return stream.observe(INPUT_METRIC, F.count("arrival_id").alias("rows"))
 
 
-def rows_read(query: StreamingQuery) -> int:
-    """The rows that the bronze or silver stream read in its recent batches, repeats included."""
-    return sum(batch.observedMetrics[INPUT_METRIC]["rows"] for batch in query.recentProgress if batch.observedMetrics)
-
-
-def start_bronze(streams: Streams, messages: DataFrame | None = None) -> StreamingQuery:
+def start_bronze(
+    streams: Streams, messages: DataFrame | None = None, envelope: Envelope = Envelope()
+) -> StreamingQuery:
     """Parse every message and append it to streaming bronze.
 
-    Messages come from the lake's inbox, unless a stream with the same three columns is given.
+    Messages come from the lake's inbox, unless another stream is given; ``envelope`` names its columns.
     """
     if messages is None:
         messages = streams.read_inbox()
-    return streams.append("bronze", _counted(parse_messages(messages)), streams.lake.stream_bronze)
+    return streams.append("bronze", _counted(parse_messages(messages, envelope)), streams.lake.stream_bronze)
 
 
-def start_silver(streams: Streams) -> StreamingQuery:
-    """Append each transaction's first arrival to streaming silver, however old it is and whatever its amount."""
-    events = streams.read(streams.lake.stream_bronze)
-    return _start_first_arrivals(streams, "silver", events, streams.lake.stream_silver, with_event_columns)
+def start_silver(streams: Streams, ties_by_fields: bool = False) -> StreamingQuery:
+    """Append each transaction's first arrival to streaming silver, however old it is and whatever its amount.
+
+    Messages without an id can arrive together. With ``ties_by_fields`` the smallest by the 22 fields then wins.
+    """
+    events, table = streams.read(streams.lake.stream_bronze), streams.lake.stream_silver
+    ties = list(FIELDS) if ties_by_fields else []
+    return _start_first_arrivals(streams, "silver", events, table, with_event_columns, ties=ties)
 
 
 # Both streams of the consumer, upstream first.
@@ -91,12 +92,17 @@ def start_bounded_dedupe(streams: Streams, memory: str = "1 hour") -> StreamingQ
 
 
 def _start_first_arrivals(
-    streams: Streams, name: str, events: DataFrame, table: Table, *steps: Callable[[DataFrame], DataFrame]
+    streams: Streams,
+    name: str,
+    events: DataFrame,
+    table: Table,
+    *steps: Callable[[DataFrame], DataFrame],
+    ties: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append each id's first event to a table, after passing it through ``steps``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows = first_ever(batch)
+        rows = first_ever(batch, ties)
         for step in steps:
             rows = step(rows)
         append_once(rows, table, batch_id)

@@ -3,12 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.plans.events import parse_messages
 from txnlake.quality.messages import with_rejection_reason
 from txnlake.schemas import BIGINT, BINARY, TEXT, TIMESTAMP, schema
-from txnlake.session import run_together
+from txnlake.session import materialize_measured, run_together
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
 from txnlake.streaming.runtime import Streams
@@ -29,9 +30,11 @@ def start_validating_bronze(streams: Streams) -> StreamingQuery:
     quarantine = dead_letter_table(lake)
 
     def sort_out(batch: DataFrame, batch_id: int) -> None:
-        judged = with_rejection_reason(batch)
+        message_id = F.col("message_id")
+        judged, ids = materialize_measured(with_rejection_reason(batch), low=F.min(message_id), high=F.max(message_id))
         accepted = parse_messages(judged.where("reason IS NULL"))
-        rejected = judged.where("reason IS NOT NULL").distinct().join(quarantine.read(), "message_id", "left_anti")
+        stored = quarantine.read().where(message_id.between(ids["low"], ids["high"]))
+        rejected = judged.where("reason IS NOT NULL").distinct().join(stored, "message_id", "left_anti")
         run_together(
             lake.spark,
             partial(lake.stream_bronze.append_batch, accepted, batch_id),

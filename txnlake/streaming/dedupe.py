@@ -1,5 +1,7 @@
 """Removing repeated transactions from a stream."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,18 @@ def with_copy_counts(events: DataFrame) -> DataFrame:
     return events.unionByName(copies, allowMissingColumns=True)
 
 
-def first_ever(batch: DataFrame) -> DataFrame:
-    """Keep the first arrival of each id that is new, which it is if this batch holds all its copies."""
+def first_ever(batch: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
+    """Keep the first arrival of each id that is new, which it is if this batch holds all its copies.
+
+    Among copies that arrived together, the smallest by the columns in ``ties`` is first, with nulls last.
+    """
+    nulls_last = (part for name in ties for part in (F.isnull(name), name))
+    order = F.when(F.isnotnull("arrival_id"), F.struct("arrival_id", *nulls_last)) if ties else "arrival_id"
     event = F.struct(*(name for name in batch.columns if name != "_copies_so_far"))
     return (
         batch.groupBy("trans_num")
         .agg(
-            F.min_by(event, "arrival_id").alias("event"),
+            F.min_by(event, order).alias("event"),
             (F.count("arrival_id") == F.max("_copies_so_far")).alias("is_new"),
         )
         .where("is_new")

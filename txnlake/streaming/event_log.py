@@ -2,7 +2,7 @@
 
 Without a limit on lateness such a stream must remember every event. A state store would hold them all
 on the executors and send a busy card, or a flood of copies, to a single task. Here they go to a narrow
-Parquet log, from which a batch fetches just the cards and time slots that it touches. The batch is
+Parquet log with a folder per day, of which a batch opens just the days that it touches. The batch is
 then ordinary DataFrame code, which aggregates before it shuffles and can split a hot key.
 """
 
@@ -17,7 +17,7 @@ from txnlake.functions.times import DAY, floor_div, time_slot
 from txnlake.operators.joins import look_up
 from txnlake.plans.silver import with_trans_ts
 from txnlake.session import materialize_measured
-from txnlake.sources.table import Table
+from txnlake.sources.files import Location, literal_path
 from txnlake.streaming.runtime import Streams
 
 CARD_SLOT = ("cc_num", "slot")
@@ -25,15 +25,16 @@ CARD_SLOT = ("cc_num", "slot")
 
 @dataclass(frozen=True)
 class CardBatch:
-    """One batch of a stream, already logged. Every event carries its time ``slot`` and ``batch_no``."""
+    """One batch of a stream, already logged. Every event carries its time ``slot`` and ``batch_no``.
 
-    log: Table
+    ``reach`` holds the seconds since the epoch from the slot before the batch's first to that after its last.
+    """
+
+    log_dir: str
     number: int
     slot_seconds: int
-
-    def events(self) -> DataFrame:
-        """The batch's own events."""
-        return self.log.read_batch(self.number)
+    events: DataFrame
+    reach: range
 
     def is_new(self) -> Column:
         """Whether an event is one of the batch's own."""
@@ -41,22 +42,28 @@ class CardBatch:
 
     def nearby_slots(self) -> DataFrame:
         """The cards and slots of the batch's events, with the slot before and after each."""
-        return self.events().selectExpr("cc_num", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
+        return self.events.selectExpr("cc_num", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
 
     def with_earlier(self, slots: DataFrame) -> DataFrame:
         """The batch's events, and those of earlier batches in the given distinct cards and slots."""
         if self.number == 0:
-            return self.events()
-        # The calendar bounds the list of days, which lets the scan skip the rest of the log.
+            return self.events
+        spark = self.events.sparkSession
+        # The calendar bounds both lists of days.
         wanted, found = materialize_measured(slots.select(*CARD_SLOT), days=F.collect_set(_day(self.slot_seconds)))
-        earlier = self.log.read().where((F.col("batch_no") < self.number) & F.col("day").isin(found["days"]))
-        return self.events().unionByName(look_up(earlier, wanted, CARD_SLOT, "left_semi"))
+        days = {day for (day,) in Location(spark, self.log_dir).numbered_folders("day")} & set(found["days"])
+        if not days:
+            return self.events
+        folders = (literal_path(f"{self.log_dir}/day={day}") for day in days)
+        logged = spark.read.schema(self.events.schema).option("basePath", self.log_dir).parquet(*folders)
+        earlier = logged.where(F.col("batch_no") < self.number)
+        return self.events.unionByName(look_up(earlier, wanted, CARD_SLOT, "left_semi"))
 
 
 def start_logged(
     streams: Streams, name: str, slot_seconds: int, columns: Sequence[str], handle: Callable[[CardBatch], None]
 ) -> StreamingQuery:
-    """Log each delivery that has a card, an id and a valid time, with ``columns``, and handle each batch."""
+    """Log each delivery that has a card, an id and a valid time, with ``columns``, and handle each batch of them."""
     identity = ["cc_num", "trans_num", "trans_ts"]
     events = (
         with_trans_ts(streams.read(streams.lake.stream_bronze))
@@ -64,12 +71,18 @@ def start_logged(
         .select(*identity, *columns, time_slot(F.col("trans_ts"), slot_seconds).alias("slot"))
         .withColumn("day", _day(slot_seconds))
     )
+    log_dir = streams.lake.path(f"event_logs/{name}")
 
     def log_and_handle(batch: DataFrame, number: int) -> None:
-        numbered = batch.withColumn("batch_no", F.lit(number).cast("bigint"))
-        log = streams.lake.table(f"event_logs/{name}", numbered.schema)
-        log.append_batch(numbered.sortWithinPartitions("day"), number)
-        handle(CardBatch(log, number, slot_seconds))
+        numbered = batch.withColumn("batch_no", F.lit(number).cast("bigint")).hint("rebalance", "day")
+        own, slots = materialize_measured(numbered, first=F.min("slot"), last=F.max("slot"))
+        if slots["first"] is None:
+            return
+        # A batch that is repeated after a failure replaces its own folders.
+        writer = own.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("day", "batch_no").parquet(log_dir)
+        reach = range((slots["first"] - 1) * slot_seconds, (slots["last"] + 2) * slot_seconds)
+        handle(CardBatch(log_dir, number, slot_seconds, own, reach))
 
     return streams.each_batch(name, events, log_and_handle)
 

@@ -1,21 +1,25 @@
-"""Merging the live stream into the star schema as it arrives."""
+"""Merging the live stream into the star schema as it arrives.
+
+A reload of the history drops the streamed facts. Both streams notice that, when they start and before each batch,
+and then merge their whole source once more.
+"""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.plans.merge import insert_facts, merge_silver_rows, unmerged
 from txnlake.plans.silver import first_arrivals
+from txnlake.sources.table import Table
 from txnlake.streaming.runtime import Streams
 
 
 def start_silver_merge(streams: Streams, add_members: bool = False) -> StreamingQuery:
-    """Merge what streaming silver has gained since the last batch, so that no run reads its older rows again."""
-    lake = streams.lake
-
-    def merge(batch: DataFrame, _: int) -> None:
-        merge_silver_rows(batch, lake, add_members)
-
-    return streams.each_batch("silver_merge", streams.read(lake.stream_silver), merge)
+    """Merge what streaming silver has gained since the last batch, so that no routine run reads its older rows."""
+    merge = partial(merge_silver_rows, lake=streams.lake, add_members=add_members)
+    return _start_merge(streams, "silver_merge", streams.lake.stream_silver, merge)
 
 
 def start_gold_merge(streams: Streams) -> StreamingQuery:
@@ -26,7 +30,25 @@ def start_gold_merge(streams: Streams) -> StreamingQuery:
     """
     lake = streams.lake
 
-    def merge(batch: DataFrame, _: int) -> None:
-        insert_facts(unmerged(first_arrivals(batch), lake), lake, add_members=True)
+    def merge(rows: DataFrame, bulk: bool) -> None:
+        insert_facts(unmerged(first_arrivals(rows), lake, bulk), lake, add_members=True)
+
+    return _start_merge(streams, "gold_merge", lake.stream_bronze, merge)
+
+
+def _start_merge(streams: Streams, name: str, source: Table, merge: Callable[..., object]) -> StreamingQuery:
+    lake = streams.lake
+    merged_into = lake.note(f"{name}_load")
+
+    def restore_after_reload() -> None:
+        if (load := lake.last_load.read_text()) != merged_into.read_text():
+            if lake.has_progress(name):
+                merge(source.read(), bulk=True)
+            merged_into.write_text(load)
+
+    def merge_batch(batch: DataFrame, _: int) -> None:
+        restore_after_reload()
+        merge(batch, bulk=False)
 
-    return streams.each_batch("gold_merge", streams.read(lake.stream_bronze), merge)
+    restore_after_reload()
+    return streams.each_batch(name, streams.read(source), merge_batch)

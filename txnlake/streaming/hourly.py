@@ -9,8 +9,7 @@ from txnlake.functions.times import HOUR, duration, elapsed
 from txnlake.plans.silver import with_trans_ts
 from txnlake.schemas import BIGINT, DOUBLE, STREAM_BRONZE, TEXT, TIMESTAMP, schema
 from txnlake.sources.lake import Lake
-from txnlake.sources.table import Table, by_month_of
-from txnlake.streaming.keyed_table import KeyedTable
+from txnlake.sources.table import Table, by_day_of
 from txnlake.streaming.runtime import Streams
 
 # How far a row's transaction time may lie from its arrival, either way, to be on time.
@@ -20,7 +19,7 @@ ON_TIME_HOURS = 1
 CLOSES_AFTER_HOURS = 3
 
 
-def fraud_metrics_table(lake: Lake) -> KeyedTable:
+def fraud_metrics_table(lake: Lake) -> Table:
     """Running totals per clock hour and category."""
     columns = schema(
         window_start=TIMESTAMP,
@@ -32,8 +31,7 @@ def fraud_metrics_table(lake: Lake) -> KeyedTable:
         fraud_amount=DOUBLE,
         fraud_rate=DOUBLE,
     )
-    table = lake.table("live/fraud_metrics", columns, by_month_of("window_start"))
-    return KeyedTable(table, ["window_start", "category"])
+    return lake.table("live/fraud_metrics", columns, by_day_of("window_start"))
 
 
 def start_fraud_metrics(streams: Streams, silver: Table | None = None) -> StreamingQuery:
@@ -44,7 +42,8 @@ def start_fraud_metrics(streams: Streams, silver: Table | None = None) -> Stream
         .agg(*fraud_totals())
         .select("*", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), fraud_rate())
     )
-    return streams.each_change("fraud_metrics", totals, fraud_metrics_table(streams.lake).apply)
+    table, keys = fraud_metrics_table(streams.lake), ["window_start", "category"]
+    return streams.each_change("fraud_metrics", totals, lambda changed, _: table.upsert(changed, keys))
 
 
 def closed_hours_table(lake: Lake) -> Table:

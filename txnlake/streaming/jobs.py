@@ -11,6 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlake.operators.joins import new_rows
 from txnlake.plans.events import publish_events
 from txnlake.plans.facts import read_batch_facts
 from txnlake.plans.merge import merge_stream_silver
@@ -26,8 +27,8 @@ from txnlake.streaming import archive, cards, consumer, dead_letters, hourly
 from txnlake.streaming.consumer import CONSUMER, start_bronze, start_silver
 from txnlake.streaming.enrich import Enrichment
 from txnlake.streaming.gold import start_gold_merge, start_silver_merge
-from txnlake.streaming.progress import log_progress, progress_table
-from txnlake.streaming.replay import consume_live, consume_messages, replay, split_at, stage_deliveries, streams_for
+from txnlake.streaming.progress import ProgressLog, batch_reports, progress_table
+from txnlake.streaming.replay import Deliveries, consume_live, consume_messages, replay, streams_for
 from txnlake.streaming.runtime import catch_up, start_copy
 
 # How many batches the jobs that are about batches cut a feed into, at the least.
@@ -76,9 +77,11 @@ def stream_stop_resume(
     lake = Lake(spark, lake_dir)
     feed = message_table(spark, data_dir)
     streams = streams_for(feed, lake)
+    deliveries = Deliveries(feed, lake.inbox, lake)
+    deliveries.take_in_periods("enqueued_time", [restart_at])
     bronze_after_run = []
-    for number, traffic in enumerate(split_at(feed.read(), "enqueued_time", [restart_at])):
-        lake.inbox.append_batch(traffic, number)
+    for period in range(2):
+        deliveries.release(period)
         with streams.running(*CONSUMER) as queries:
             catch_up(queries)
         bronze_after_run.append(lake.stream_bronze.read())
@@ -103,13 +106,17 @@ def stream_scheduled_runs(
     lake = _loaded_once(spark, data_dir, lake_dir)
     feed = live_table(spark, data_dir)
     streams = streams_for(feed, lake)
+    deliveries = Deliveries(feed, lake.stream_bronze, lake)
+    deliveries.take_in_periods("event_enqueued_ts", schedule)
     runs = []
     silver_rows, fact_rows = row_counts(lake.stream_silver, lake.facts)
-    for run_no, traffic in enumerate(split_at(feed.read(), "event_enqueued_ts", schedule), start=1):
-        lake.stream_bronze.append_batch(traffic, run_no)
-        silver, _ = streams.run_available(start_silver, start_silver_merge)
+    for period in range(len(schedule) + 1):
+        deliveries.release(period)
+        with batch_reports(spark) as reports:
+            silver, _ = streams.run_available(start_silver, start_silver_merge)
+            rows_read = reports.rows_read(silver)
         silver_now, facts_now = row_counts(lake.stream_silver, lake.facts)
-        runs.append((run_no, consumer.rows_read(silver), silver_now - silver_rows, facts_now - fact_rows, facts_now))
+        runs.append((period + 1, rows_read, silver_now - silver_rows, facts_now - fact_rows, facts_now))
         silver_rows, fact_rows = silver_now, facts_now
     return small_frame(
         spark, runs, "run_no int, rows_read bigint, silver_added bigint, facts_added bigint, fact_rows bigint"
@@ -141,12 +148,11 @@ def stream_dedupe_watermark(spark: SparkSession, data_dir: str, lake_dir: str |
 
 
 def stream_merge_to_gold(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Merge the live stream into the star schema continuously, and return the facts that this run added."""
+    """Merge the live stream into the star schema continuously, and return all facts that it has added."""
     lake = _loaded_once(spark, data_dir, lake_dir)
-    lake.facts.recover()
-    before = lake.facts.read()
     star = Star.stored(consume_live(data_dir, lake, start_gold_merge, order="arrival_id"))
-    return replace(star, facts=lake.facts.read_appended_since(before)).with_natural_keys()
+    streamed = new_rows(star.facts, read_batch_facts(spark, data_dir), "trans_num", bulk=True)
+    return replace(star, facts=streamed).with_natural_keys()
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -173,13 +179,15 @@ def stream_progress_log(spark: SparkSession, data_dir: str, lake_dir: str | None
     lake = Lake(spark, lake_dir)
     feed = message_table(spark, data_dir)
     streams = replace(streams_for(feed, lake), count_state_rows=True)
-    deliveries = stage_deliveries(feed, "message_id", lake.inbox, SEVERAL_BATCHES)
-    with streams.running(*CONSUMER) as queries:
-        for batch_id in deliveries:
-            lake.inbox.release_batch(batch_id)
-            log_progress(queries, lake)
-        catch_up(queries)
-    log_progress(queries, lake)
+    deliveries = Deliveries(feed, lake.inbox, lake)
+    deliveries.take_in_order("message_id", SEVERAL_BATCHES)
+    with batch_reports(spark) as reports:
+        log = ProgressLog(lake, reports)
+        with streams.running(*CONSUMER) as queries:
+            for _ in deliveries.released():
+                log.update(queries)
+            catch_up(queries)
+        log.update(queries)
     return progress_table(lake).read()
 
 

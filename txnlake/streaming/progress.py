@@ -1,10 +1,15 @@
-"""A table of what each batch of the consumer did, for watching ingestion."""
+"""What each batch of the consumer did, for watching ingestion."""
 
-from collections.abc import Sequence
+import threading
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from txnlake.schemas import BIGINT, DOUBLE, TEXT, TIMESTAMP, schema
 from txnlake.session import small_frame
@@ -12,6 +17,56 @@ from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
 from txnlake.streaming.consumer import INPUT_METRIC
 
+_REPORT_TIMEOUT_SECONDS = 120
+
+
+class BatchReports(StreamingQueryListener):
+    """Keeps the report of every bronze and silver batch until it is taken. Spark itself keeps only the latest few."""
+
+    def __init__(self) -> None:
+        self._untaken = defaultdict(list)
+        self._last_heard = defaultdict(lambda: -1)
+        self._arrival = threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        """A start has no figures."""
+
+    def onQueryTerminated(self, event) -> None:
+        """Nor has an end."""
+
+    def onQueryProgress(self, event) -> None:
+        """Keep the report of a batch that read rows."""
+        report = event.progress
+        if INPUT_METRIC in report.observedMetrics:
+            with self._arrival:
+                self._untaken[str(report.runId)].append(report)
+                self._last_heard[str(report.runId)] = report.batchId
+                self._arrival.notify_all()
+
+    def take(self, query: StreamingQuery) -> list[StreamingQueryProgress]:
+        """The reports of all batches that a stream has finished since the last call."""
+        finished = [report.batchId for report in query.recentProgress if INPUT_METRIC in report.observedMetrics]
+        run, latest = query.runId, max(finished, default=-1)
+        with self._arrival:
+            if not self._arrival.wait_for(lambda: self._last_heard[run] >= latest, _REPORT_TIMEOUT_SECONDS):
+                raise TimeoutError(f"Spark did not deliver the report of batch {latest}.")
+            return self._untaken.pop(run, [])
+
+    def rows_read(self, query: StreamingQuery) -> int:
+        """The rows, repeats included, of the batches that :meth:`take` returns."""
+        return sum(map(_input_rows, self.take(query)))
+
+
+@contextmanager
+def batch_reports(spark: SparkSession) -> Iterator[BatchReports]:
+    """Listen to the streams that run within a ``with`` block."""
+    reports = BatchReports()
+    spark.streams.addListener(reports)
+    try:
+        yield reports
+    finally:
+        spark.streams.removeListener(reports)
+
 
 def progress_table(lake: Lake) -> Table:
     """One row per stream and batch. ``backlog_rows`` is what waited in its source after the batch."""
@@ -29,36 +84,51 @@ def progress_table(lake: Lake) -> Table:
     return lake.table("monitoring/consumer_progress", columns)
 
 
-def log_progress(consumer: Sequence[StreamingQuery], lake: Lake) -> int:
-    """Append the batches of the bronze and silver streams that are not logged yet; return their number.
-
-    Call it regularly while the streams run, or once after a scheduled run. Spark remembers the last
-    ``spark.sql.streaming.numRecentProgressUpdates`` batches, and the backlog is measured against the
-    rows that each source holds at the time of the call.
-    """
-    table = progress_table(lake)
-    logged = table.read().groupBy("stream_name").agg(F.max("batch_id"), F.sum("input_rows")).collect()
-    position = {name: (last_batch, rows_read) for name, last_batch, rows_read in logged}
-
-    entries = []
-    for query, (name, source) in zip(consumer, [("bronze", lake.inbox), ("silver", lake.stream_bronze)], strict=True):
-        last_batch, rows_read = position.get(name, (-1, 0))
-        batches = [done for done in query.recentProgress if done.batchId > last_batch and done.observedMetrics]
-        backlog = source.read().count() - rows_read
-        for batch in batches:
-            rows = batch.observedMetrics[INPUT_METRIC]["rows"]
-            backlog -= rows
-            entries.append(
-                (
-                    name,
-                    batch.batchId,
-                    datetime.fromisoformat(batch.timestamp),
-                    batch.batchDuration,
-                    rows,
-                    1000 * rows / max(batch.batchDuration, 1),
-                    backlog,
-                    sum(state.numRowsTotal for state in batch.stateOperators),
-                    sum(state.memoryUsedBytes for state in batch.stateOperators),
+class ProgressLog:
+    """Appends the consumer's reports to :func:`progress_table`. Each delivery to the inbox is counted only once."""
+
+    def __init__(self, lake: Lake, reports: BatchReports) -> None:
+        self._lake, self._reports, self._table = lake, reports, progress_table(lake)
+        logged = self._table.read().groupBy("stream_name").agg(F.sum("input_rows"))
+        self._rows_read = defaultdict(int, logged.collect())
+        self._inbox_rows = self._inbox_batches = 0
+
+    def update(self, consumer: Sequence[StreamingQuery]) -> int:
+        """Log the batches that the bronze and silver streams have finished, and return their number.
+
+        The backlog is measured against what each stream's source holds at the time of the call.
+        """
+        bronze, silver = consumer
+        # Taken downstream first, silver's reports are never ahead of bronze's.
+        silver_reports = self._reports.take(silver)
+        entries, source_rows = [], self._count_inbox()
+        for name, reports in [("bronze", self._reports.take(bronze)), ("silver", silver_reports)]:
+            for report in reports:
+                rows = _input_rows(report)
+                self._rows_read[name] += rows
+                entries.append(
+                    (
+                        name,
+                        report.batchId,
+                        datetime.fromisoformat(report.timestamp),
+                        report.batchDuration,
+                        rows,
+                        1000 * rows / max(report.batchDuration, 1),
+                        max(0, source_rows - self._rows_read[name]),
+                        sum(state.numRowsTotal for state in report.stateOperators),
+                        sum(state.memoryUsedBytes for state in report.stateOperators),
+                    )
                 )
-            )
-    return table.append(small_frame(lake.spark, entries, table.schema)) if entries else 0
+            source_rows = self._rows_read[name]
+        return self._table.append(small_frame(self._lake.spark, entries, self._table.schema)) if entries else 0
+
+    def _count_inbox(self) -> int:
+        delivered = self._lake.inbox.next_batch_id()
+        if delivered > self._inbox_batches:
+            self._inbox_rows += self._lake.inbox.read_batches(range(self._inbox_batches, delivered)).count()
+            self._inbox_batches = delivered
+        return self._inbox_rows
+
+
+def _input_rows(report: StreamingQueryProgress) -> int:
+    return report.observedMetrics[INPUT_METRIC]["rows"]

@@ -1,19 +1,24 @@
-"""Running streams over a stored feed: where it lies, or replayed in ordered deliveries."""
+"""Running streams over a stored feed, in bounded batches, with progress kept by source file.
+
+A feed's files may hold rows in any order. Streams that do not mind read it where it lies. Those that need an order
+get it in deliveries, whatever its size: the files that it has gained are cut into consecutive parts, and each part
+is one batch.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from txnlake import settings
-from txnlake.operators.parallelism import usual_tasks
 from txnlake.sources.feeds import live_table, message_table
+from txnlake.sources.files import Location
 from txnlake.sources.lake import Lake
-from txnlake.sources.table import Table
-from txnlake.streaming.runtime import Stage, Streams
+from txnlake.sources.table import Partition, Table
+from txnlake.streaming.runtime import Stage, Streams, batch_bytes
 
 
 def streams_for(feed: Table, lake: Lake) -> Streams:
@@ -24,94 +29,103 @@ def streams_for(feed: Table, lake: Lake) -> Streams:
 def consume_messages(data_dir: str, lake: Lake, *stages: Stage, order: str | None = None) -> Lake:
     """Run streams on a data folder's messages, as the inbox; see :func:`consume_live`."""
     feed = message_table(lake.spark, data_dir)
-    if order and _is_backlog(feed, lake.inbox, lake):
-        return replay(feed, order, lake.inbox, lake, *stages)
-    return _in_place(feed, lake.fed_by(inbox=feed), stages, order)
+    return replay(feed, order, lake.inbox, lake, *stages) if order else _in_place(feed, lake.fed_by(inbox=feed), stages)
 
 
 def consume_live(data_dir: str, lake: Lake, *stages: Stage, order: str | None = None) -> Lake:
     """Run streams on a data folder's live events, as streaming bronze, and return the lake as they saw it.
 
-    A later call resumes, and takes only the files that the feed has gained. A feed's files may hold
-    rows in any order. So streams that need an ``order`` get all new files in one batch, unless those
-    are a backlog too large for that, which is replayed.
+    A later call resumes, and takes every file that the feed has gained, whatever its age or its rows.
     """
     feed = live_table(lake.spark, data_dir)
-    if order and _is_backlog(feed, lake.stream_bronze, lake):
+    if order:
         return replay(feed, order, lake.stream_bronze, lake, *stages)
-    return _in_place(feed, lake.fed_by(stream_bronze=feed), stages, order)
+    return _in_place(feed, lake.fed_by(stream_bronze=feed), stages)
 
 
 def replay(feed: Table, order: str, into: Table, lake: Lake, *stages: Stage, min_deliveries: int = 1) -> Lake:
-    """Deliver a feed to a table in ``order``, a batch's worth at a time, and run the streams after each delivery.
-
-    The streams stop in between and resume from their saved progress. The replay itself resumes after
-    the last row that it delivered.
-    """
-    streams = streams_for(feed, lake)
-    parts = max(min_deliveries, math.ceil(feed.size_bytes() / _batch_bytes(lake.spark)))
-    if into.exists():
+    """Deliver a feed's new files to a table in ``order``, and run the streams after each delivery."""
+    streams = replace(streams_for(feed, lake), takes_whole_deliveries=True)
+    deliveries = Deliveries(feed, into, lake)
+    has_run_before = into.exists()
+    deliveries.take_in_order(order, min_deliveries)
+    if has_run_before or not deliveries.waiting():
         streams.run_available(*stages)
-    for batch_id in stage_deliveries(feed, order, into, parts):
-        into.release_batch(batch_id)
+    for _ in deliveries.released():
         streams.run_available(*stages)
     return lake
 
 
-def stage_deliveries(feed: Table, order: str, into: Table, parts: int) -> range:
-    """Stage the undelivered rows as at most ``parts`` consecutive batches of about equal size; return their ids.
+class Deliveries:
+    """Takes in the files that a feed gains, holds their rows back in numbered parts, and releases those to a table.
 
-    ``order`` is a non-null column, and may have ties. The feed is copied in one pass, however many parts there are.
+    Spark's file source remembers the files. A part is held or released by one rename, so a rerun after any failure
+    neither loses nor repeats a row.
     """
-    rows = _undelivered(feed, into, order)
-    position = _position(rows, order)
-    starts = sorted(set(rows.agg(F.percentile_approx(position, [at / parts for at in range(parts)])).first()[0] or []))
-    first_id = into.next_batch_id()
-    if starts:
-        passed = F.filter(F.lit(starts), lambda start, at: (at > 0) & (start <= position))
-        into.stage_batches(rows.withColumn("batch_id", first_id + F.size(passed)))
-    return range(first_id, first_id + len(starts))
-
-
-def _undelivered(feed: Table, into: Table, order: str) -> DataFrame:
-    rows = feed.read()
-    last = into.read().agg(F.max(_position(rows, order))).first()[0] if into.exists() else None
-    if last is None:
-        return rows
-    boundary = _literal(rows, order, last)
-    tied = rows.where(F.col(order) == boundary).exceptAll(into.read().where(F.col(order) == boundary))
-    return rows.where(F.col(order) > boundary).unionByName(tied)
 
+    def __init__(self, feed: Table, into: Table, lake: Lake) -> None:
+        self._feed, self._into, self._lake = feed, into, lake
+        columns = StructType(list(into.schema)).add("part", "integer")
+        self._held = Table(lake.spark, f"{into.path}/_held", columns, Partition("part"))
 
-def split_at(rows: DataFrame, column: str, cuts: Sequence) -> list[DataFrame]:
-    """Split rows on a non-null column; each of the ascending ``cuts`` starts a new part."""
-    before = [F.lit(False), *(F.col(column) < F.lit(cut) for cut in cuts), F.lit(True)]
-    return [rows.where(~before_start & before_end) for before_start, before_end in pairwise(before)]
+    def take_in_order(self, order: str, min_parts: int = 1) -> None:
+        """Cut the new rows into parts of a batch's size that follow each other in ``order``; nulls come first."""
 
+        def part_of(rows: DataFrame) -> Column:
+            parts = max(min_parts, self._batches_for(rows))
+            if parts == 1:
+                return F.lit(0)
+            position = F.unix_micros(order) if dict(rows.dtypes)[order] == "timestamp" else F.col(order)
+            starts = rows.agg(F.percentile_approx(position, [at / parts for at in range(1, parts)])).first()[0]
+            return _cuts_passed(position, starts or [])
 
-def _batch_bytes(spark: SparkSession) -> int:
-    return settings.BATCH_BYTES_PER_TASK.of(spark) * usual_tasks(spark)
+        self._take_in(part_of)
 
+    def take_in_periods(self, time: str, cuts: Sequence) -> None:
+        """Cut the new rows by time: part n holds those that have passed n of the ascending ``cuts``."""
+        self._take_in(lambda _: _cuts_passed(F.col(time), cuts))
 
-def _is_backlog(feed: Table, replayed: Table, lake: Lake) -> bool:
-    """Saved progress names files, so streams must go on reading from where they began."""
-    return replayed.exists() or (feed.size_bytes() > _batch_bytes(lake.spark) and not lake.has_progress())
+    def waiting(self) -> list[tuple[int, int]]:
+        """The intake and part of each delivery that is held back, in order."""
+        return Location(self._lake.spark, self._held.path).numbered_folders("batch_id", "part")
 
+    def released(self, last_part: float = math.inf) -> Iterator[int]:
+        """Release the deliveries up to ``last_part`` one by one, and yield the batch number that each gets."""
+        for intake, part in self.waiting():
+            if part <= last_part:
+                yield self._into.adopt_batch(f"{self._held.path}/batch_id={intake}/part={part}")
 
-def _in_place(feed: Table, lake: Lake, stages: Sequence[Stage], order: str | None) -> Lake:
-    limit = {} if order else {"maxBytesPerTrigger": str(_batch_bytes(lake.spark))}
-    replace(streams_for(feed, lake), source_options=limit).run_available(*stages)
-    return lake
+    def release(self, last_part: int) -> list[int]:
+        """Release the deliveries up to ``last_part`` at once."""
+        return list(self.released(last_part))
 
+    def _take_in(self, part_of: Callable[[DataFrame], Column]) -> None:
+        def hold(rows: DataFrame, intake: int) -> None:
+            self._held.append_batch(rows.withColumn("part", part_of(rows)), intake)
 
-def _is_time(rows: DataFrame, column: str) -> bool:
-    return dict(rows.dtypes)[column] == "timestamp"
+        # Rows can only be put in order among all that a run finds, so this one copying pass is not cut into batches.
+        name = f"intake/{self._into.path.removeprefix(self._lake.root).strip('/')}".replace("/", "_")
+        Streams(self._lake, takes_whole_deliveries=True).run_available(
+            lambda streams: streams.each_batch(name, streams.read(self._feed), hold)
+        )
 
+    def _batches_for(self, rows: DataFrame) -> int:
+        for_whole_feed = self._feed.size_bytes() / batch_bytes(self._lake.spark)
+        if for_whole_feed <= 1:
+            return 1
+        return math.ceil(for_whole_feed * rows.count() / max(1, self._feed.read().count()))
 
-def _position(rows: DataFrame, order: str) -> Column:
-    """Times travel through Python as microseconds, which no time zone can shift."""
-    return F.unix_micros(order) if _is_time(rows, order) else F.col(order)
 
+def split_at(rows: DataFrame, column: str, cuts: Sequence) -> list[DataFrame]:
+    """Split rows on a non-null column; each of the ascending ``cuts`` starts a new part."""
+    before = [F.lit(False), *(F.col(column) < F.lit(cut) for cut in cuts), F.lit(True)]
+    return [rows.where(~before_start & before_end) for before_start, before_end in pairwise(before)]
 
-def _literal(rows: DataFrame, order: str, position: int) -> Column:
-    return F.timestamp_micros(F.lit(position)) if _is_time(rows, order) else F.lit(position)
+
+def _cuts_passed(position: Column, cuts: Sequence) -> Column:
+    return F.size(F.filter(F.lit(list(cuts)), lambda cut: cut <= position)) if cuts else F.lit(0)
+
+
+def _in_place(feed: Table, lake: Lake, stages: Sequence[Stage]) -> Lake:
+    streams_for(feed, lake).run_available(*stages)
+    return lake

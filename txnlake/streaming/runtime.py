@@ -12,8 +12,8 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from txnlake.operators.parallelism import spread_for_parsing, tasks_for
-from txnlake.settings import MEGABYTE
+from txnlake.operators.parallelism import spread_for_parsing, tasks_for, usual_tasks
+from txnlake.settings import BATCH_BYTES_PER_TASK, MEGABYTE
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
 
@@ -45,21 +45,22 @@ _changing_settings = threading.Lock()
 class Streams:
     """How the streams of one lake are run.
 
-    ``trigger`` holds the arguments of ``DataStreamWriter.trigger``, and ``source_options`` those of the
-    file source, such as ``maxBytesPerTrigger``. ``feed_bytes``, if the input's size is known, sizes the
-    parsing and the state. ``count_state_rows`` reports the size of the state in each batch's progress,
-    at one more lookup per write.
+    ``trigger`` holds the arguments of ``DataStreamWriter.trigger``. ``feed_bytes``, if the input's size is
+    known, sizes the parsing and the state. ``count_state_rows`` reports the size of the state in each batch's
+    progress, at one more lookup per write. A backlog is taken in batches of :func:`batch_bytes`, oldest file
+    first, unless the caller bounds them itself and asks that each ``takes_whole_deliveries``.
     """
 
     lake: Lake
     trigger: dict = field(default_factory=lambda: {"processingTime": "0 seconds"})
     feed_bytes: int = 0
     count_state_rows: bool = False
-    source_options: dict[str, str] = field(default_factory=dict)
+    takes_whole_deliveries: bool = False
 
     def read(self, table: Table) -> DataFrame:
         """Stream one of the lake's tables."""
-        return table.read_stream(**self.source_options)
+        limit = {} if self.takes_whole_deliveries else {"maxBytesPerTrigger": str(batch_bytes(self.lake.spark))}
+        return table.read_stream(**limit)
 
     def read_inbox(self) -> DataFrame:
         """Stream the broker's messages, in enough partitions to parse them on all cores."""
@@ -125,6 +126,11 @@ class Streams:
             return writer.trigger(**self.trigger).start(checkpointLocation=self.lake.progress_dir(name))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much stored input one batch takes."""
+    return BATCH_BYTES_PER_TASK.of(spark) * usual_tasks(spark)
+
+
 def start_copy(name: str, source: Table, target: Table, streams: Streams) -> StreamingQuery:
     """Append the rows of one table to another, unchanged, as they come."""
     return streams.append(name, streams.read(source), target)
