@@ -53,11 +53,15 @@ def test_threshold_short_texts_and_long_ones(spark):
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     draw = random.Random(3)
     text = prose(draw, 100)
-    rows = [(5, text), (2, with_changes(draw, text, 1)), (7, "twice"), (7, "twice"), (7, "other"), (8, None), (None, text)]
+    rows = [
+        (5, text), (2, with_changes(draw, text, 1)), (7, "twice"), (7, "twice"), (7, "other"), (8, None), (None, text)
+    ]
     docs = with_clashing_columns(documents(spark, rows)).withColumn("tags", F.create_map(F.lit("a"), F.lit(1)))
     expected = [rows[1], (7, "other"), (7, "twice"), (8, None), (None, text)]
     assert tuples(drop_near_duplicates(docs).drop("tags")) == [(*row, *CLASHING) for row in expected]
-    assert tuples(near_duplicate_groups(docs), "doc_id", "component_id") == [(2, 2), (5, 2), *[(7, 7)] * 3, (8, 8), (None, None)]
+    assert tuples(
+        near_duplicate_groups(docs), "doc_id", "component_id"
+    ) == [(2, 2), (5, 2), *[(7, 7)] * 3, (8, 8), (None, None)]
 
 
 def test_empty_table_gives_no_rows(spark):

@@ -62,10 +62,14 @@ def test_pieces_restore_documents_and_fill_their_windows(cramped_spark):
     by_document, by_sequence = defaultdict(list), defaultdict(list)
     pieces, expected = records(packed), encoded(texts)
     for piece in sorted(pieces, key=lambda piece: piece["start"]):
-        assert (piece["start"], piece["doc_tokens"]) == (len(by_document[piece["doc_id"]]), len(expected[piece["doc_id"]]))
+        assert (piece["start"], piece["doc_tokens"]) == (
+            len(by_document[piece["doc_id"]]), len(expected[piece["doc_id"]])
+        )
         by_document[piece["doc_id"]] += as_ids(piece["ids"])
     for piece in sorted(pieces, key=lambda piece: piece["offset"]):
-        assert piece["offset"] == len(by_sequence[piece["sequence_id"]]) and 0 < piece["length"] == len(piece["ids"]) // 4
+        assert piece["offset"] == len(
+            by_sequence[piece["sequence_id"]]
+        ) and 0 < piece["length"] == len(piece["ids"]) // 4
         by_sequence[piece["sequence_id"]] += as_ids(piece["ids"])
     assert [by_document[doc_id] for doc_id in range(len(texts))] == expected
 
@@ -73,7 +77,9 @@ def test_pieces_restore_documents_and_fill_their_windows(cramped_spark):
     assert [one["sequence_id"] for one in sequences] == list(range(len(sequences)))
     assert {one["window"] for one in sequences} == {32, 64, 128}
     assert sum(sum(one["lengths"]) != one["window"] for one in sequences) <= 1
-    assert all(as_ids(one["ids"]) == (by_sequence[one["sequence_id"]] + [7] * 128)[: one["window"]] for one in sequences)
+    assert all(
+        as_ids(one["ids"]) == (by_sequence[one["sequence_id"]] + [7] * 128)[: one["window"]] for one in sequences
+    )
 
     costs = [(one["window"], sum(length**2 for length in one["lengths"]), one["step"]) for one in sequences]
     assert costs == sorted(costs) and [step for *_, step in costs] == sorted(step for *_, step in costs)
@@ -90,7 +96,9 @@ def test_gaps_of_long_windows_take_whole_short_documents():
 def test_every_odd_row_is_packed_once(spark):
     docs = with_clashing_columns(documents(spark, [(1, None), (2, ""), (3, "a b"), (3, "a b"), (None, "a")]))
     packed = pack_documents(docs, tokenizer_path(PACKING_TOKENIZER))
-    assert tuples(packed, "doc_id", "length", "sequence_id") == [(1, 1, 0), (2, 1, 0), (3, 3, 0), (3, 3, 0), (None, 2, 0)]
+    assert tuples(packed, "doc_id", "length", "sequence_id") == [
+        (1, 1, 0), (2, 1, 0), (3, 3, 0), (3, 3, 0), (None, 2, 0)
+    ]
 
 
 def test_empty_table_gives_no_rows(spark):

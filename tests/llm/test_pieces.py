@@ -29,7 +29,9 @@ def model() -> PieceModel:
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, model, max_table_bytes):
     draw, pieces = random.Random(1), list(model.pieces)
     glued = ["".join(draw.choices(pieces[: draw.choice([300, 3000, 32_000])], k=60)) for _ in range(150)]
-    rows = [*enumerate([*ODD_TEXTS, *glued, prose(draw, 60_000), None]), (None, "no id"), (3, ODD_TEXTS[3]), (3, "other")]
+    rows = [
+        *enumerate([*ODD_TEXTS, *glued, prose(draw, 60_000), None]), (None, "no id"), (3, ODD_TEXTS[3]), (3, "other")
+    ]
     encoded = encode_pieces(with_clashing_columns(documents(spark, rows)), model, max_table_bytes)
 
     library = SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL))
@@ -45,7 +47,10 @@ def test_unigram_model_takes_the_path_with_the_highest_score(spark):
     texts = ["".join(draw.choices("ab", k=draw.randint(1, 9))) for _ in range(60)]
 
     def best_score(text: str) -> float:
-        cuts = ([0, *(at + 1 for at, cut in enumerate(marks) if cut), len(text)] for marks in product([0, 1], repeat=len(text) - 1))
+        cuts = (
+            [0, *(at + 1 for at, cut in enumerate(marks) if cut), len(text)]
+            for marks in product([0, 1], repeat=len(text) - 1)
+        )
         paths = ([text[start:stop] for start, stop in pairwise(bounds)] for bounds in cuts)
         return max(sum(pieces[piece][1] for piece in path) for path in paths if set(path) <= set(pieces))
 
@@ -63,7 +68,9 @@ def test_ties_go_to_the_longer_last_piece_and_unknown_neighbours_are_one(spark):
 
 def test_odd_ids_decode_without_failing(spark, model):
     word, half_a_letter = model.pieces[" the"][0], model.byte_ids[0xC3]
-    ids = small_frame(spark, enumerate([None, [], [1, word, 2], [half_a_letter], [word, -5], [word, None]]), "n int, ids array<int>")
+    ids = small_frame(
+        spark, enumerate([None, [], [1, word, 2], [half_a_letter], [word, -5], [word, None]]), "n int, ids array<int>"
+    )
     decoded = [text for _, text in tuples(ids.select("n", decode_pieces("ids", model)))]
     assert decoded == [None, "", "the", "�", "the ⁇ ", "the ⁇ "]
 

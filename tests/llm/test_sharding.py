@@ -47,7 +47,10 @@ def test_odd_rows_are_placed_and_written_whole(spark, tmp_path):
     rows = [(1, None), (2, ""), (3, "same"), (3, "same"), (4, long_text), (None, "x")]
     docs = with_clashing_columns(documents(spark, rows))
     placed = shard_documents(docs, str(tmp_path / "map"), 3)
-    expected = [(doc_id, len((text or "").encode()) + 16, None if text is None else zlib.crc32(text.encode())) for doc_id, text in rows]
+    expected = [
+        (doc_id, len((text or "").encode()) + 16, None if text is None else zlib.crc32(text.encode()))
+        for doc_id, text in rows
+    ]
     assert tuples(placed, "doc_id", "size", "text_crc32") == expected
     assert len(set(tuples(placed, "shard", "position"))) == len(rows)
 

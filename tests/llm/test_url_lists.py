@@ -47,7 +47,10 @@ def test_entries_become_intervals_that_never_overlap(spark):
 
 
 def test_capture_meets_the_list_as_it_stood_in_utc(cramped_spark):
-    log = [(None, "domain", "a.example", action, listed, ends) for action, listed, ends in [("block", 2, None), ("remove", 5, None), ("block", 8, 10)]]
+    log = [
+        (None, "domain", "a.example", action, listed, ends)
+        for action, listed, ends in [("block", 2, None), ("remove", 5, None), ("block", 8, 10)]
+    ]
     times = {1.9999: True, 2: False, 4.9999: False, 5: True, 8: False, 9.9999: False, 10: True, None: True}
     assert_verdicts(cramped_spark, log, *(("http://a.example/", days, kept) for days, kept in times.items()))
 
@@ -81,7 +84,9 @@ def test_most_specific_active_rule_governs(spark):
 
 def test_odd_and_repeated_captures_come_back_with_their_columns(spark):
     pages = with_clashing_columns(captures(spark, (None, 5), ("", 5), ("not a url", 5), ("http://a.example", 5)))
-    judged = judge_captures(pages.union(pages), entries(spark, *[("spam", "domain", "a.example", "block", 1, None)] * 2))
+    judged = judge_captures(
+        pages.union(pages), entries(spark, *[("spam", "domain", "a.example", "block", 1, None)] * 2)
+    )
     assert judged.columns == [*pages.columns, "rule", "kept"]
     expected = [(number, *CLASHING, number < 3) for number in (0, 0, 1, 1, 2, 2, 3, 3)]
     assert tuples(judged.drop("url", "fetched_at", "rule")) == expected

@@ -40,7 +40,9 @@ def test_probing_every_list_finds_exactly_the_true_links(cramped_spark):
 def test_default_index_fitted_on_a_sample_recalls_nearly_all_links(spark):
     vectors, labels = clustered(3000, 500), np.zeros(3000, int)
     docs = embeddings(spark, zip(range(3000), vectors.tolist(), labels.tolist()))
-    found = np.array([links for _, links in tuples(near_duplicate_vectors(docs, index=Index(sample_size=1000)), "vec_id", "n_links")])
+    found = np.array(
+        [links for _, links in tuples(near_duplicate_vectors(docs, index=Index(sample_size=1000)), "vec_id", "n_links")]
+    )
     expected = true_links(vectors, labels).sum(axis=1)
     assert (found <= expected).all() and found.sum() >= 0.97 * expected.sum()
 
@@ -70,7 +72,9 @@ def test_search_equals_brute_force_ties_included(spark, width, block_values):
     expected = [
         (query, rank, other, grid[query] @ grid[other])
         for query in range(0, 500, 5)
-        for rank, other in enumerate([at for at in np.argsort(-grid @ grid[query], kind="stable") if at != query][:5], 1)
+        for rank, other in enumerate(
+            [at for at in np.argsort(-grid @ grid[query], kind="stable") if at != query][:5], 1
+        )
     ]
     assert tuples(top_k_search(docs.where("vec_id % 5 = 0"), docs, block_values=block_values)) == expected
 
@@ -84,7 +88,9 @@ def test_search_stops_once_no_bound_can_reach_the_top():
 def test_search_leaves_out_odd_rows_and_returns_what_there_is(spark):
     rows = [(0, [1.0, -0.001], 0), (1, [0.5], None), (1, [0.5], None), (2, [], 0), (None, [1.0, 1.0], 0)]
     docs = with_clashing_columns(embeddings(spark, rows + [(50, vector, 0) for vector in UNUSABLE]))
-    assert tuples(top_k_search(docs.where("vec_id % 50 = 0"), docs)) == [(0, 1, 1, 32_768), (0, 2, 1, 32_768), (0, 3, 2, 0)]
+    assert tuples(top_k_search(docs.where("vec_id % 50 = 0"), docs)) == [
+        (0, 1, 1, 32_768), (0, 2, 1, 32_768), (0, 3, 2, 0)
+    ]
 
 
 def test_search_refuses_scores_that_might_overflow(spark):

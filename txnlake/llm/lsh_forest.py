@@ -172,7 +172,8 @@ def _sorted_neighbours(signed: DataFrame, forest: Forest) -> DataFrame:
 def _deepest_neighbours(members: DataFrame, count: int) -> DataFrame:
     """Pair each document with its closest neighbours among the smaller keys. It has at most two in each tree."""
     ends = F.greatest("key", "other").alias("key"), F.least("key", "other").alias("other")
-    pairs = members.dropna(subset="other").groupBy(*ends).agg(F.max("depth").alias("depth"), F.count("*").alias("trees"))
+    closeness = F.max("depth").alias("depth"), F.count("*").alias("trees")
+    pairs = members.dropna(subset="other").groupBy(*ends).agg(*closeness)
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("depth"), F.desc("trees"), "other"))
     return pairs.withColumn("place", place).where(F.col("place") <= count).select("key", "other")
 

@@ -131,4 +131,5 @@ def _in_steps(pieces: DataFrame, spans: Sequence[Span], step_tokens: int) -> Dat
     costs = pieces.groupBy("planned", "window").agg(F.sum(F.col("length") * F.col("length")).alias("cost"))
     numbered = with_row_index(costs, ["window", "cost", "planned"], "sequence_id", start=0)
     step = "first_step + (sequence_id - first_id) div per_step AS step"
-    return pieces.join(numbered.join(F.broadcast(starts), "window").selectExpr("planned", "sequence_id", step), "planned")
+    stepped = numbered.join(F.broadcast(starts), "window").selectExpr("planned", "sequence_id", step)
+    return pieces.join(stepped, "planned")

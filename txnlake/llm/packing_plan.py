@@ -80,7 +80,7 @@ def _exact_layouts(histogram: Mapping[int, int], tiers: Sequence[int]) -> tuple[
 
 
 def _fill(left: np.ndarray, length: int, gap: int) -> Counter | None:
-    """Fill a gap exactly, starting with ``length``. One item that closes it is preferred, then two, then the longest."""
+    """Fill a gap exactly, from ``length`` on. One item that closes it is preferred, then two, then the longest."""
     lengths = Counter()
     while True:
         lengths[length] += 1

@@ -35,8 +35,9 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         words.repartition(usual_tasks(spark), "word_id")
         .selectExpr("word_id", "split(word, '') AS letters")
         .selectExpr("*", "explode(sequence(1, size(letters))) AS stop")
-        .selectExpr("word_id", "stop", f"array_join(slice(letters, greatest(stop - {longest}, 0) + 1, least(stop, {longest})), '') AS ending")
-        .selectExpr("*", f"explode(sequence(greatest(stop - {longest}, 0), stop - 1)) AS start")
+        .selectExpr("*", f"least(stop, {longest}) AS reach")
+        .selectExpr("word_id", "stop", "reach", "array_join(slice(letters, stop - reach + 1, reach), '') AS ending")
+        .selectExpr("*", "explode(sequence(stop - reach, stop - 1)) AS start")
         .selectExpr("word_id", "start", "stop", "right(ending, stop - start) AS piece")
     )
     matched = substrings.join(F.broadcast(pieces), "piece", "left").where("id IS NOT NULL OR stop - start = 1")
@@ -77,12 +78,14 @@ def _best_path(edges: Column, longest: int, merges: bool) -> Column:
         score, path = before["score"] + edge["score"], F.concat_ws(" ", before["path"], edge["ids"])
         is_rival = edge["stop"] == latest["stop"]
         if merges:
-            is_best = ~is_rival & ~_merge_across(before, edge, F.slice(edges, before["seen"] + 1, number - before["seen"]))
+            folded_since = F.slice(edges, before["seen"] + 1, number - before["seen"])
+            is_best = ~is_rival & ~_merge_across(before, edge, folded_since)
         else:
             is_best = ~is_rival | (score > latest["score"])
         values = {"stop": edge["stop"], "score": score, "path": path, "tails": edge["tails"], "seen": number + 1}
         node = F.struct(*(value.alias(name) for name, value in values.items()))
-        return F.when(is_best, F.concat(F.array(node), F.slice(nodes, is_rival.cast("int") + 1, longest))).otherwise(nodes)
+        earlier = F.slice(nodes, is_rival.cast("int") + 1, longest)
+        return F.when(is_best, F.concat(F.array(node), earlier)).otherwise(nodes)
 
     origin = F.expr(f"CAST(array((0, 0, '', NULL, 0)) AS array<{_NODE_TYPE}>)")
     return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), origin, step, lambda nodes: nodes[0]["path"])

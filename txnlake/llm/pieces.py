@@ -14,7 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.llm.batches import binary_array, bytes_of, cut_words, offsets_of, owners_of, slices_by_weight, small_batches
+from txnlake.llm.batches import (
+    binary_array,
+    bytes_of,
+    cut_words,
+    offsets_of,
+    owners_of,
+    slices_by_weight,
+    small_batches,
+)
 from txnlake.llm.frames import KEY_TYPE, document_key
 from txnlake.llm.piece_lattice import segment_words
 from txnlake.llm.piece_model import BLANK, UNKNOWN_TEXT, PieceModel
@@ -29,9 +37,9 @@ def encode_pieces(docs: DataFrame, model: PieceModel, max_table_bytes: int = 128
     """Return ``(doc_id, ids)`` for every row: the ids that SentencePiece itself gives, without control pieces.
 
     ``max_table_bytes`` bounds the broadcast words and never changes a result. A null text has null ids and an empty
-    one has none. Texts of any length are encoded whole, but the time for one unbroken word grows with the square of its
-    length, which shows from some 100,000 letters. Between equal scores the longer last piece wins. Null ids and repeated
-    rows are encoded like any other. Other columns are ignored, and an empty table gives no rows.
+    one has none. Texts of any length are encoded whole, but the time for one unbroken word grows with the square of
+    its length, which shows from some 100,000 letters. Between equal scores the longer last piece wins. Null ids and
+    repeated rows are encoded like any other. Other columns are ignored, and an empty table gives no rows.
     """
     keyed = docs.select(document_key().alias("key"), "text")
     joinable = _joinable_bytes(model)
@@ -137,7 +145,7 @@ def _missing_words(keyed: DataFrame, joinable: np.ndarray, frequent: pa.Table) -
 
 
 def _looked_up(keyed: DataFrame, joinable: np.ndarray, frequent: pa.Table, unknown_id: int | None) -> DataFrame:
-    """Replace words by their ids, from the frequent ones or the batch's ``rare`` ones. Unknown neighbours become one."""
+    """Look words up among the frequent ones and the batch's ``rare`` ones. Unknown neighbours become one id."""
     shared = keyed.sparkSession.sparkContext.broadcast(frequent)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from txnlake.llm.batches import list_rows, matrix_of
 from txnlake.llm.frames import hash_sample, is_finite_vector
+from txnlake.operators.parallelism import usual_tasks
 from txnlake.session import materialize
 
 _PIVOT_SAMPLE = 4096
+_HIT_COLUMNS = "row bigint, query_id bigint, vec_id bigint, score bigint"
 
 # Bounds are raised by this share of the squared lengths involved, far more than rounding can take from them.
 _SLACK = 1e-9
@@ -61,15 +63,13 @@ def top_k_search(
         )
     )
     # Tiles cost far more than their bytes suggest, so they are kept from being merged into a few tasks.
-    tasks = min(query_blocks * candidate_blocks, 16 * int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(query_blocks * candidate_blocks, 16 * usual_tasks(queries.sparkSession))
     number = (F.col("query_block") * candidate_blocks + F.col("candidate_block")) % tasks
     found = (
         tiles.withColumn("task", number.cast("int"))
         .repartitionById(tasks, "task")
         .groupBy("task", "query_block", "candidate_block")
-        .applyInArrow(
-            lambda tile: _search_tile(tile, k, width, len(chosen)), "row bigint, query_id bigint, vec_id bigint, score bigint"
-        )
+        .applyInArrow(lambda tile: _search_tile(tile, k, width, len(chosen)), _HIT_COLUMNS)
     )
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

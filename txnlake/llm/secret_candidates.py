@@ -17,6 +17,7 @@ _ISSUED = (
     r"eyJ[\w-]{8,1000}\.[\w-]{8,}\.[\w-]{8,}",
 )
 _SECRET_NAMES = "pass(?:word|wd|phrase)|pwd|secret|token|credential|(?:api|access|auth|private)[_ -]?key"
+_IS_SET_TO = " {0,8}(?:=>|:=|[:=]) {0,8}"
 _KEY_MARKER = "[A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,6}-----"
 
 # Rules from the most telling to the least; each one's group is the candidate. RE2 and Python read them alike.
@@ -24,7 +25,7 @@ RULES = {
     "private_key": rf"(-----BEGIN {_KEY_MARKER}(?:(?:-?[^-])+-----END {_KEY_MARKER}|(?:\s+[A-Za-z0-9+/=]{{16,}})+))",
     "issued_token": rf"\b({'|'.join(_ISSUED)})",
     "url_password": r"://[^\s/:@]{1,100}:([^\s/@]{3,})@",
-    "assignment": rf"""(?i)(?:(?:{_SECRET_NAMES})\w{{0,32}}["']? {{0,8}}(?:=>|:=|[:=]) {{0,8}}|bearer )["']?([^\s"']{{6,}})""",
+    "assignment": rf"""(?i)(?:(?:{_SECRET_NAMES})\w{{0,32}}["']?{_IS_SET_TO}|bearer )["']?([^\s"']{{6,}})""",
     "long_string": r"([\w+/-]{20,}={0,2})",
 }
 

@@ -84,7 +84,8 @@ class _Examples(random.Random):
             case _:
                 digest = self._characters(_HEX, *[self.choice([32, 40, 64])] * 2)
                 values = [digest, str(uuid.UUID(int=self.getrandbits(128))), self._characters(_BASE_64, 20, 200)]
-                return self.choice(["{}", self.choice(HARMLESS_WORDS) + self.choice([" {}", ": {}"])]), self.choice(values)
+                cue = self.choice(HARMLESS_WORDS) + self.choice([" {}", ": {}"])
+                return self.choice(["{}", cue]), self.choice(values)
 
     def words(self, count: int, separator: str) -> str:
         return separator.join(self.choices(self.choice(self._vocabularies), k=count))

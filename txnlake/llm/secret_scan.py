@@ -39,7 +39,8 @@ def frequent_words(docs: DataFrame, size: int = 20_000) -> list[str]:
             yield pa.record_batch({"word": words, "n": counts}).filter(pc.ascii_is_alpha(words))
 
     words = docs.select("text").mapInArrow(count, "word string, n bigint")
-    totals = words.where(F.length("word").between(SHORTEST_WORD, LONGEST_WORD)).groupBy("word").agg(F.sum("n").alias("n"))
+    telling = words.where(F.length("word").between(SHORTEST_WORD, LONGEST_WORD))
+    totals = telling.groupBy("word").agg(F.sum("n").alias("n"))
     return [row.word for row in totals.where("n > 1").orderBy(F.desc("n"), "word").take(size)]
 
 
@@ -96,17 +97,16 @@ def mask_secrets(docs: DataFrame, model: SecretModel, path: str | None = None, t
     suspects = keyed_rows(docs.where(is_suspect)).withColumn("path", _path(F.col("row")[path] if path else None))
     found = look_up(suspects, per_document, ["key", "path"], "left")
     none = F.array().cast(_SECRETS_TYPE)
-    masked = found.select("row", F.coalesce("secrets", none).alias("secrets")).select(
-        F.col("row").withField("text", _masked("row.text", "secrets")).withField("secrets", F.col("secrets")).alias("row")
-    )
-    return docs.where(~is_suspect).withColumn("secrets", none).union(masked.select("row.*"))
+    secrets = F.coalesce("secrets", none)
+    masked = F.col("row").withField("text", _masked(F.col("row.text"), secrets)).withField("secrets", secrets)
+    return docs.where(~is_suspect).withColumn("secrets", none).union(found.select(masked.alias("row")).select("row.*"))
 
 
 def _path(column: Column | None) -> Column:
     return F.lit("") if column is None else F.coalesce(column.cast("string"), F.lit(""))
 
 
-def _feature_array(rows: list[list[float]]) -> pa.Array:
+def _feature_array(rows: Sequence[list[float]]) -> pa.Array:
     return pa.array([list(map(float, row)) for row in rows], pa.list_(pa.float64()))
 
 
@@ -116,13 +116,16 @@ def _scored(docs: DataFrame, model: SecretModel, path: str | None) -> DataFrame:
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batch.filter(may_hold_candidates(batch["text"])) for batch in batches):
             texts, paths = batch["text"].to_pylist(), batch["path"].to_pylist()
-            if found := [(row, one) for row, text in enumerate(texts) for one in candidates_in(text)]:
-                rows, candidates = zip(*found, strict=True)
-                starts, ends, kinds, *_ = zip(*candidates, strict=True)
-                described = [features(one.kind, one.value, one.before, one.after, paths[row], dictionary) for row, one in found]
+            found = [
+                (row, start, end, kind, features(kind, *strings, paths[row], dictionary))
+                for row, text in enumerate(texts)
+                for start, end, kind, *strings in candidates_in(text)
+            ]
+            if found:
+                rows, *place, described = zip(*found, strict=True)
                 origin = batch.select(["key", "path"]).take(list(rows)).columns
                 names = ["key", "path", "start", "end", "kind", "features"]
-                yield pa.record_batch([*origin, *map(pa.array, (starts, ends, kinds)), _feature_array(described)], names)
+                yield pa.record_batch([*origin, *map(pa.array, place), _feature_array(described)], names)
 
     keyed = docs.select(document_key().alias("key"), _path(F.col(path) if path else None).alias("path"), "text")
     columns = f"key {KEY_TYPE}, path string, start bigint, end bigint, kind string, features array<double>"
@@ -130,7 +133,7 @@ def _scored(docs: DataFrame, model: SecretModel, path: str | None) -> DataFrame:
     return model.forest.transform(candidates).withColumn("probability", vector_to_array("probability")[1])
 
 
-def _masked(text: str, secrets: str) -> Column:
+def _masked(text: Column, secrets: Column) -> Column:
     @F.arrow_udf("string")
     def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array(map(_mask_spans, texts.to_pylist(), spans.to_pylist()), pa.string())

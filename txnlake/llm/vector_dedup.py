@@ -26,7 +26,7 @@ from txnlake.operators.parallelism import usual_tasks
 from txnlake.session import materialize
 
 _CELL = ["label", "size", "list"]
-_ENCODED_AT_ONCE = 1024
+_AT_ONCE = 1024
 _ROUNDING = 1e-6
 
 
@@ -80,7 +80,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, index: I
 
 
 def _links(distinct: DataFrame, threshold: float, index: Index) -> DataFrame:
-    """``(key, links, root)`` for each tile in which a vector has links; ``root`` is a vector that it is connected to."""
+    """``(key, links, root)`` for each tile in which a vector has links; ``root`` is one that it is connected to."""
     spark = distinct.sparkSession
     quantizer = _fitted(distinct, index)
     shared = spark.sparkContext.broadcast(tuple(quantizer))
@@ -90,7 +90,8 @@ def _links(distinct: DataFrame, threshold: float, index: Index) -> DataFrame:
     sizes = entries.groupBy(*_CELL).agg(F.ceil(F.count("*") / index.block_rows).alias("blocks"))
     cut = look_up(entries, sizes.where("blocks > 1"), _CELL, "left").fillna({"blocks": 1})
     placed = cut.withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
-    tiles = placed.selectExpr("*", "explode(transform(sequence(0, blocks - 1), b -> sort_array(array(block, b)))) AS tile")
+    with_every_block = "transform(sequence(0, blocks - 1), other -> sort_array(array(block, other)))"
+    tiles = placed.selectExpr("*", f"explode({with_every_block}) AS tile")
     return (
         tiles.repartition(usual_tasks(spark), *_CELL, "tile")
         .groupBy(*_CELL, "tile")
@@ -130,14 +131,14 @@ def _entries(distinct: DataFrame, quantizer: Broadcast, margin: float) -> DataFr
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Quantizer(*quantizer.value)
         lists, width = model.centroids.shape
-        for batch in (whole.slice(at, _ENCODED_AT_ONCE) for whole in batches for at in range(0, len(whole), _ENCODED_AT_ONCE)):
+        for batch in (whole.slice(at, _AT_ONCE) for whole in batches for at in range(0, len(whole), _AT_ONCE)):
             units = _unit_rows(batch["vector"], width)
             homes, codes, errors = model.encode(units)
             ahead = np.arange(lists) - homes[:, None]
             rows, visited = np.nonzero((ahead == 0) | (ahead > 0) & model.probes(units, homes, margin))
             at_home = pa.array(rows, mask=visited != homes[rows])
-            placed = batch.take(rows).append_column("list", pa.array(visited))
-            yield placed.append_column("code", binary_rows(codes).take(at_home)).append_column("error", pa.array(errors[rows]))
+            added = {"list": visited, "code": binary_rows(codes).take(at_home), "error": errors[rows]}
+            yield pa.record_batch({name: batch[name].take(rows) for name in batch.column_names} | added)
 
     rows = distinct.select("key", "copies", "label", F.size("vector").alias("size"), "vector")
     return rows.mapInArrow(place, f"{rows.schema.toNullable().toDDL()}, list bigint, code binary, error double")
