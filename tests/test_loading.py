@@ -96,7 +96,9 @@ def test_customer_keys_differ_between_lakes_and_survive_a_rebuild(spark, tmp_pat
 
 def test_incremental_loads_end_like_a_full_load_however_files_are_delivered(spark, tmp_path):
     rng = random.Random(1)
-    choices = {"amt": [0.0, 1.0, 2.0], "cc_num": [None, *range(CARD, CARD + 12)], "merchant": [None, *"ABCDEFGH"], "job": "xyz"}
+    choices = {
+        "amt": [0.0, 1.0, 2.0], "cc_num": [None, *range(CARD, CARD + 12)], "merchant": [None, *"ABCDEFGH"], "job": "xyz"
+    }
 
     def copy() -> dict:
         changes = {name: rng.choice(values) for name, values in choices.items()}

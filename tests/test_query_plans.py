@@ -88,7 +88,9 @@ def test_a_full_merge_builds_no_filter_of_its_ids(stored, plan_of):
 def test_each_dimension_scans_only_its_own_columns(stored, plan_of):
     silver = stored.silver.read()
     assert columns_read(plan_of(date_members(silver)), "silver") == [{"trans_date"}]
-    assert columns_read(plan_of(MERCHANT.members(silver)), "silver") == [{"merchant", "category", "trans_ts", "trans_num"}]
+    assert columns_read(plan_of(MERCHANT.members(silver)), "silver") == [
+        {"merchant", "category", "trans_ts", "trans_num"}
+    ]
 
 
 def test_the_merchant_lookup_splits_a_hot_merchant(spark, stored, plan_of, configure):
@@ -96,7 +98,9 @@ def test_the_merchant_lookup_splits_a_hot_merchant(spark, stored, plan_of, confi
     configure("spark.sql.shuffle.partitions", 40)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
-    rows = spark.range(60_000, numPartitions=6).selectExpr("id", "IF(id % 3 = 0, 'Corner Shop', string(id)) AS merchant")
+    rows = spark.range(60_000, numPartitions=6).selectExpr(
+        "id", "IF(id % 3 = 0, 'Corner Shop', string(id)) AS merchant"
+    )
     keyed = MERCHANT.look_up(rows, stored)
     assert len(keyed.collect()) == 60_000 and "skew=true" in plan_of(keyed)
 

@@ -28,7 +28,9 @@ def test_a_huge_or_nan_amount_spoils_only_the_day_after_it(spark):
 def test_amounts_of_any_size_are_summed_as_they_are(request, session):
     amounts = {0: 1e20, DAY: 1e-12, DAY + 1: 1e300, 3 * DAY: 1 / 3, **{3 * DAY + 900 * n: 1e-12 for n in range(1, 200)}}
     rows = (transaction(str(seconds), seconds, amt=amount) for seconds, amount in amounts.items())
-    found = tuples(activity.recent_card_activity(facts_of(request.getfixturevalue(session), *rows)), "trans_ts", "amount_24h")
+    found = tuples(
+        activity.recent_card_activity(facts_of(request.getfixturevalue(session), *rows)), "trans_ts", "amount_24h"
+    )
     expected = [math.fsum(amount for then, amount in amounts.items() if 0 < now - then <= DAY) for now in amounts]
     assert [spent for _, spent in found] == pytest.approx(expected, rel=1e-12, abs=0)
     assert [spent for _, spent in found[:3]] == [0.0, 1e20, 1e-12]

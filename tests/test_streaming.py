@@ -67,11 +67,17 @@ def test_bronze_accepts_any_stream_of_messages(spark, lake):
 
 
 def test_messages_with_only_a_body_and_a_time_reach_silver(spark, lake):
-    bodies = [transaction("a", amt=amount) for amount in (9.0, 1.0)] + [transaction("b", amt=amount) for amount in (None, 7.0, 5.0)]
-    sent = messages_of(spark, *bodies).selectExpr("body AS value", "timestamp_seconds(least(message_id, 2)) AS enqueuedTime")
+    bodies = [transaction("a", amt=amount) for amount in (9.0, 1.0)] + [
+        transaction("b", amt=amount) for amount in (None, 7.0, 5.0)
+    ]
+    sent = messages_of(spark, *bodies).selectExpr(
+        "body AS value", "timestamp_seconds(least(message_id, 2)) AS enqueuedTime"
+    )
     broker = lake.table("broker", sent.schema)
     broker.overwrite(sent)
-    bronze = partial(consumer.start_bronze, messages=broker.read_stream(), envelope=Envelope("value", "enqueuedTime", None))
+    bronze = partial(
+        consumer.start_bronze, messages=broker.read_stream(), envelope=Envelope("value", "enqueuedTime", None)
+    )
     Streams(lake).run_available(bronze, partial(consumer.start_silver, ties_by_fields=True))
     assert tuples(lake.stream_silver.read(), "trans_num", "amt") == [("a", 9.0), ("b", 5.0)]
 
@@ -111,7 +117,9 @@ def test_batches_are_bounded_and_all_counted_however_few_spark_remembers(spark,
 def test_stored_folders_of_live_tables_are_current_after_every_batch(spark, lake, configure):
     configure(settings.FILE_BYTES.key, 1)
     live = [cards.start_card_totals, hourly.start_fraud_metrics, cards.start_velocity_alerts, cards.start_card_sessions]
-    tables = [cards.card_totals_table, hourly.fraud_metrics_table, cards.velocity_alerts_table, cards.card_sessions_table]
+    tables = [
+        cards.card_totals_table, hourly.fraud_metrics_table, cards.velocity_alerts_table, cards.card_sessions_table
+    ]
 
     def stored_after(*rows: dict) -> list[list[tuple]]:
         deliver(lake, [consumer.start_silver, live], *rows)
@@ -124,9 +132,14 @@ def test_stored_folders_of_live_tables_are_current_after_every_batch(spark, lake
         [(CARD, at(1), at(599), 3, 10.0, False)],
     ]
     configure(settings.CARD_BUCKETS.key, 3)
-    assert stored_after(transaction("a", 1), transaction("late", 0, amt=50.0, is_fraud=1), transaction("d", HOUR, amt=None)) == [
+    assert stored_after(
+        transaction("a", 1), transaction("late", 0, amt=50.0, is_fraud=1), transaction("d", HOUR, amt=None)
+    ) == [
         [(CARD, 5, 1, 80.0, at(0), at(HOUR), "Corner Shop")],
-        [(at(0), at(HOUR), "grocery", 4, 1, 80.0, 50.0, 0.25), (at(HOUR), at(2 * HOUR), "grocery", 1, 0, 0.0, 0.0, 0.0)],
+        [
+            (at(0), at(HOUR), "grocery", 4, 1, 80.0, 50.0, 0.25),
+            (at(HOUR), at(2 * HOUR), "grocery", 1, 0, 0.0, 0.0, 0.0),
+        ],
         [(CARD, at(-300), at(300), 3, 1, 50.0), (CARD, at(0), at(600), 4, 2, 50.0)],
         [(CARD, at(0), at(599), 4, 50.0, True), (CARD, at(HOUR), at(HOUR), 1, None, False)],
     ]

@@ -19,7 +19,9 @@ NO_TIME = {"trans_date_trans_time": "soon"}
 @pytest.fixture
 def run(spark, tmp_path):
     def job(name: str, history=(), live=()):
-        return all_jobs()[name](spark, add_to_feeds(tmp_path, card_history=as_history(history), card_live=as_live(live)))
+        return all_jobs()[name](
+            spark, add_to_feeds(tmp_path, card_history=as_history(history), card_live=as_live(live))
+        )
 
     return job
 
@@ -31,7 +33,9 @@ def fraud(trans_num: str, seconds: int = 0, **changes) -> dict:
 def test_summary_counts_every_fact_but_averages_only_known_amounts(run):
     history = [transaction("a"), transaction("b", amt=30.0), fraud("c", amt=0.0)]
     live = [fraud("a"), fraud("c", amt=-4.0), fraud("d", amt=None), transaction("e", amt=None, is_fraud=None)]
-    assert tuples(run("fraud_summary", history, live)) == [(0, 2, 20.0, 40.0), (1, 2, -4.0, -4.0), (None, 1, None, None)]
+    assert tuples(run("fraud_summary", history, live)) == [
+        (0, 2, 20.0, 40.0), (1, 2, -4.0, -4.0), (None, 1, None, None)
+    ]
 
 
 def test_breakdown_takes_times_from_the_fact_and_holders_from_the_first_row(run):
@@ -47,7 +51,11 @@ def test_breakdown_takes_times_from_the_fact_and_holders_from_the_first_row(run)
 
 
 def test_top_merchants_break_ties_by_name_and_share_with_those_left_out(run):
-    history = [*(fraud(name, merchant=name) for name in "abcdefghijk"), fraud("x", merchant="k"), transaction("y", merchant="k")]
+    history = [
+        *(fraud(name, merchant=name) for name in "abcdefghijk"),
+        fraud("x", merchant="k"),
+        transaction("y", merchant="k"),
+    ]
     expected = [("grocery", rank, name, 1, 1, 10.0, 1 / 12) for rank, name in enumerate("abcdefghi", 2)]
     assert tuples(run("top_fraud_merchants", history)) == [("grocery", 1, "k", 3, 2, 20.0, 2 / 12), *expected]
 
@@ -68,7 +76,9 @@ def test_amount_rule_flags_from_the_whole_number_up(run):
 
 def test_card_summary_breaks_category_ties_and_skips_invalid_times(run):
     history = [fraud("a", DAY - 1, category="travel"), transaction("b", DAY, merchant="Kiosk")]
-    history += [transaction("c", category=None, **NO_TIME), transaction("d", cc_num=OTHER_CARD, category=None, **NO_TIME)]
+    history += [
+        transaction("c", category=None, **NO_TIME), transaction("d", cc_num=OTHER_CARD, category=None, **NO_TIME)
+    ]
     assert tuples(run("card_summary", history)) == [
         (CARD, 3, 30.0, 1, 10.0, 2, at(DAY - 1), at(DAY), 2, "grocery", 1),
         (OTHER_CARD, 1, 10.0, 0, 0.0, 1, None, None, 0, None, 2),
@@ -78,7 +88,9 @@ def test_card_summary_breaks_category_ties_and_skips_invalid_times(run):
 def test_profile_counts_blanks_and_code_points_and_ignores_nan_in_extremes(run):
     values = [(" ", math.nan, CARD), ("😀é", -2.0, OTHER_CARD), (None, 3.0, CARD), ("", None, CARD)]
     profile = run("column_profile", [transaction("a", job=job, amt=amt, cc_num=card) for job, amt, card in values])
-    assert tuples(profile.where("column_name IN ('job', 'amt', 'cc_num') AND table_name = 'card_history'").drop("table_name")) == [
+    assert tuples(
+        profile.where("column_name IN ('job', 'amt', 'cc_num') AND table_name = 'card_history'").drop("table_name")
+    ) == [
         ("amt", 4, 1, 3, None, None, -2.0, 3.0),
         ("cc_num", 4, 0, 2, None, None, float(CARD), float(CARD)),
         ("job", 4, 1, 3, 2, 2, None, None),
@@ -96,7 +108,12 @@ def test_drift_smooths_each_share_by_one_row_per_bucket(run):
 
 def test_reconciliation_dates_an_id_by_its_history_row(run):
     history = [transaction("same", amt=None), transaction("differs"), transaction("old"), transaction(None)]
-    live = [transaction("same", DAY, amt=None), transaction("differs", amt=1.0), transaction("differs"), transaction("new", DAY)]
+    live = [
+        transaction("same", DAY, amt=None),
+        transaction("differs", amt=1.0),
+        transaction("differs"),
+        transaction("new", DAY),
+    ]
     assert tuples(run("batch_stream_reconciliation", history, live)) == [
         (date(2024, 3, 1), 1, 0, 1, 1, 20.0, 1.0),
         (date(2024, 3, 2), 0, 1, 0, 0, 0.0, 10.0),
@@ -120,7 +137,9 @@ def test_rejects_get_their_first_reason(run):
 
 
 def test_frauds_are_misfiled_under_a_merchants_first_category(run):
-    history = [fraud("a", 1), fraud("b", 2), transaction("c", 3), fraud("d", category=None), fraud("e", merchant="Kiosk")]
+    history = [
+        fraud("a", 1), fraud("b", 2), transaction("c", 3), fraud("d", category=None), fraud("e", merchant="Kiosk")
+    ]
     expected = [(SHOP, "grocery", 3, 2, 0.75, None, 2), (SHOP, None, 1, 1, 0.25, None, 0)]
     assert tuples(run("merchant_category_conflicts", history)) == expected
 

@@ -48,6 +48,11 @@ def total_amount() -> Column:
     return sum_or_zero("amt").alias("total_amount")
 
 
+def total_of_numbers() -> Column:
+    """Like :func:`total_amount`, but leaving out amounts that are NaN."""
+    return sum_or_zero(F.when(~F.isnan("amt"), F.col("amt"))).alias("total_amount")
+
+
 def fraud_amount() -> Column:
     """The money lost to fraud."""
     return sum_or_zero(F.when(is_fraud(), F.col("amt"))).alias("fraud_amount")

@@ -1,6 +1,6 @@
 """The JSON bodies of broker messages: writing them, parsing them and inspecting their value types."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +69,7 @@ def with_payload_fields(rows: DataFrame, text: str) -> DataFrame:
     return parsed.selectExpr("* EXCEPT (_is_plain, _typed, _spelled)", *fields)
 
 
-def spelled_values(text: Column, keys: Iterable[str]) -> Column:
+def spelled_values(text: Column, keys: Collection[str]) -> Column:
     """The last value under each of the top-level ``keys``, for :func:`value_as`; null unless the body is one object.
 
     Every bare word and number is first put in marked quotes, so that parsing keeps it as it was written.
@@ -91,6 +91,16 @@ def value_as(spelled: str, kind: DataType) -> str:
     return number
 
 
+def string_value(spelled: str) -> str:
+    """SQL for the text of one of :func:`spelled_values`; null unless it is a string."""
+    return f"IF(startswith({spelled}, '{_STRING_MARK}'), substr({spelled}, 2), NULL)"
+
+
+def object_value(spelled: str) -> str:
+    """SQL for the JSON text of one of :func:`spelled_values`; null unless it is an object."""
+    return f"IF(startswith({spelled}, '{{'), {value_as(spelled, TEXT)}, NULL)"
+
+
 def payload_entries(text: Column) -> Column:
     """List a body's top-level entries, for the ``entry_`` functions to read; null unless it is a JSON object.
 

@@ -1,4 +1,4 @@
-"""Scheduled CSV loads that read each delivered file exactly once, and keep the tables as a full load would make them."""
+"""Scheduled CSV loads that read each delivered file once, and keep the tables as a full load would make them."""
 
 from functools import partial, reduce
 

@@ -11,29 +11,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.plans.bronze import load_bronze
+from txnlake.plans.consolidation import consolidate_merchants, consolidation_report
 from txnlake.plans.daily_totals import DailyTotals
+from txnlake.plans.erasure import Erasure
 from txnlake.plans.events import publish_events, published_events
 from txnlake.plans.facts import batch_facts, read_batch_facts, read_merged_facts, read_silver
 from txnlake.plans.incremental import IncrementalLoad
+from txnlake.plans.lineage import Lineage
 from txnlake.plans.merge import insert_facts, merge_live, merge_stream_silver, repair_keys, unmerged, upsert_live
 from txnlake.plans.pipelines import control_totals, load_history, run_batch, run_hybrid
-from txnlake.plans.seeding import deliver_in_halves, land_exports, loaded_lake, merged_lake
-from txnlake.plans.serving import VIEWS, count_view_rows, create_views, served_star
+from txnlake.plans.publishing import build_and_publish
+from txnlake.plans.seeding import deliver_in_halves, land_exports, loaded_lake, merged_lake, store_all_layers
+from txnlake.plans.serving import VIEWS, count_view_rows, create_views, default_database, served_star
 from txnlake.plans.silver import first_arrivals
 from txnlake.plans.star import CUSTOMER, MERCHANT, Star, date_members, member_facts, star_columns, store_star
 from txnlake.plans.versions import store_versions, with_profile_then
 from txnlake.reports.star_reports import member_usage, totals_by_category_and_label
 from txnlake.schemas import FIELDS
 from txnlake.session import materialize, materialize_columns, run_together, small_frame
-from txnlake.sources.feeds import message_table, read_all_transactions, read_history, read_live
+from txnlake.sources.feeds import csv_line_table, message_table, read_all_transactions, read_history, read_live
 from txnlake.sources.lake import Lake
-from txnlake.streaming.consumer import backfill_stream_silver
-from txnlake.streaming.replay import split_at
+from txnlake.streaming.consumer import CONSUMER, backfill_stream_silver
+from txnlake.streaming.replay import consume_messages, split_at
 from txnlake.streaming.runtime import Streams
 
 # The arrival times at which a stored feed is cut into deliveries, unless the caller gives others.
 REFRESH_SCHEDULE = (datetime(2024, 3, 16, tzinfo=UTC),)
 
+# A card without a transaction from this moment on is no longer in use, unless the caller gives another.
+IN_USE_SINCE = datetime(2024, 3, 1, tzinfo=UTC)
+
+
+def _stored_for_reuse(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The cleaned history and the first live arrivals, for jobs that build several stars from them."""
+    cleaned = read_silver(spark, data_dir), first_arrivals(read_live(spark, data_dir))
+    return run_together(spark, *(partial(materialize_columns, star_columns(rows)) for rows in cleaned))
+
 
 def bronze_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land CSV exports with differing headers as a typed bronze table, without losing a row."""
@@ -181,8 +194,7 @@ def fact_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None)
 def reload_and_remerge(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Rebuild gold after a merge and restore the live facts by merging again, with totals after each step."""
     lake = Lake(spark, lake_dir)
-    cleaned = read_silver(spark, data_dir), first_arrivals(read_live(spark, data_dir))
-    silver, arrivals = run_together(spark, *(partial(materialize_columns, star_columns(rows)) for rows in cleaned))
+    silver, arrivals = _stored_for_reuse(spark, data_dir)
     report = []
     for step_no, step in enumerate(["load", "merge", "merge", "load", "merge"], start=1):
         inserted = None
@@ -231,3 +243,68 @@ def compact_fact_table(spark: SparkSession, data_dir: str, lake_dir: str | None
     facts.compact()
     after = facts.files_per_partition().selectExpr("month_key", "file_count AS files_after", "row_count")
     return before.join(after, "month_key", "full")
+
+
+def audited_publish(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Build three stars beside the served one, and switch the views to each only if all its facts find their members.
+
+    The first holds the history, the second also the live feed, and the third that feed's new members too.
+    """
+    lake = Lake(spark, lake_dir)
+    database = database or default_database(lake)
+    silver, arrivals = _stored_for_reuse(spark, data_dir)
+    merged = materialize_columns(read_merged_facts(spark, data_dir).select("trans_num", "cc_num", "merchant"))
+
+    def build(number: int, candidate: Lake) -> None:
+        store_star(silver, candidate)
+        if number > 1:
+            insert_facts(unmerged(arrivals, candidate, bulk=True), candidate, add_members=number > 2)
+
+    report = []
+    for number in (1, 2, 3):
+        audit = build_and_publish(lake, database, partial(build, number), merged)
+        served = count_view_rows(spark, database)
+        report.append((number, *audit, audit.passed, *(served[view] for view in VIEWS)))
+    columns = ", ".join(f"served_{name} bigint" for name in ("facts", "customers", "merchants", "dates"))
+    return small_frame(
+        spark, report, f"candidate_no int, fact_rows bigint, unresolved_facts bigint, published boolean, {columns}"
+    )
+
+
+def fact_lineage(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Run both paths from raw input, and trace every fact back to its CSV line or broker message."""
+    lineage = Lineage(Lake(spark, lake_dir))
+    lineage.load(csv_line_table(spark, data_dir))
+    merge_stream_silver(consume_messages(data_dir, lineage.lake, *CONSUMER, order="message_id"))
+    lineage.trace()
+    return lineage.table.read()
+
+
+def holder_data_erasure(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, cut_off: datetime = IN_USE_SINCE
+) -> DataFrame:
+    """Erase the holders of unused cards from every layer, and return each table's control totals.
+
+    The layers are first stored from the feeds, unless an earlier call did that.
+    """
+    lake = Lake(spark, lake_dir)
+    if not (is_stored := lake.note("all_layers_stored")).exists():
+        store_all_layers(data_dir, lake)
+        is_stored.write_text("")
+    erasure = Erasure(lake, cut_off)
+    erasure.run()
+    return erasure.report()
+
+
+def merchant_consolidation(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Merge merchants that are spellings of one name, and list each spelling's facts before and after.
+
+    The history is loaded first, unless the lake has a star already.
+    """
+    lake = Lake(spark, lake_dir)
+    if not lake.last_load.exists():
+        load_history(read_history(spark, data_dir), lake)
+    consolidate_merchants(lake)
+    return consolidation_report(lake)

@@ -1,18 +1,23 @@
 """Filling a lake from a data folder, the first step of many jobs."""
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.operators.quantiles import exact_quantiles
 from txnlake.plans.incremental import IncrementalLoad
-from txnlake.plans.merge import merge_live
+from txnlake.plans.merge import merge_live, merge_stream_silver
 from txnlake.plans.pipelines import load_history
+from txnlake.plans.silver import to_silver
+from txnlake.plans.star import store_star
+from txnlake.session import run_together
 from txnlake.sources.csv_archive import archived_files, restore_files
 from txnlake.sources.csv_files import KnownFiles
 from txnlake.sources.feeds import read_csv_lines, read_history, read_live
 from txnlake.sources.lake import Lake
+from txnlake.streaming.consumer import backfill_stream_silver
 
 
 def land_exports(data_dir: str, lake: Lake) -> KnownFiles:
@@ -34,6 +39,20 @@ def merged_lake(spark: SparkSession, data_dir: str, lake_dir: str | None) -> Lak
     return lake
 
 
+def store_all_layers(data_dir: str, lake: Lake) -> None:
+    """Store bronze and silver of both typed feeds, and the merged star schema, in batch jobs."""
+    history, live = read_history(lake.spark, data_dir), read_live(lake.spark, data_dir)
+    run_together(
+        lake.spark,
+        partial(lake.bronze.overwrite, history),
+        partial(lake.silver.overwrite, to_silver(history)),
+        partial(lake.stream_bronze.overwrite, live),
+        partial(backfill_stream_silver, live, lake),
+    )
+    store_star(lake.silver.read(), lake)
+    merge_stream_silver(lake)
+
+
 def deliver_in_halves(data_dir: str, load: IncrementalLoad) -> Iterator[int]:
     """Restore the first half of a data folder's exports by name, then the rest, then nothing.
 

@@ -16,14 +16,18 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def default_database(lake: Lake) -> str:
+    """A name derived from the lake's root, so that two lakes never share views."""
+    return f"gold_{hashlib.sha256(lake.root.encode()).hexdigest()[:12]}"
+
+
 def create_views(lake: Lake, database: str | None = None) -> str:
     """Create or replace the four views in the session's catalog, and return their database's name.
 
-    The default name is derived from the lake's root, so two lakes never share views. The views read
-    the table folders directly. A catalog table in between would cache its file list and hide merged
-    rows until someone refreshed it.
+    The views read the table folders directly. A catalog table in between would cache its file list and
+    hide merged rows until someone refreshed it.
     """
-    database = database or f"gold_{hashlib.sha256(lake.root.encode()).hexdigest()[:12]}"
+    database = database or default_database(lake)
     location = lake.path("catalog").replace("\\", "\\\\").replace("'", "\\'")
     lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION '{location}'")
     statements = (

@@ -1,4 +1,4 @@
-"""CSV files for people and tools outside the lake."""
+"""Extracts for people and tools outside the lake."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +7,9 @@ from txnlake.functions.measures import is_fraud
 from txnlake.functions.times import month_label
 from txnlake.operators.sampling import sample_exactly
 from txnlake.schemas import FIELDS
-from txnlake.session import materialize
+from txnlake.session import materialize, materialize_columns
 from txnlake.sources.csv_files import write_csv
+from txnlake.sources.table import Table
 
 
 def export_fraud_cases(facts: DataFrame, folder: str) -> DataFrame:
@@ -26,3 +27,19 @@ def export_sample(transactions: DataFrame, unique_id: str, size: int, folder: st
     sample = sample_exactly(transactions, size, unique_id)
     write_csv(sample.select(*FIELDS), folder)
     return sample
+
+
+def export_pseudonymous(facts: DataFrame, secret: str, table: Table) -> int:
+    """Replace a table with merged facts whose cards are tokens and whose holders are only an age band and a state.
+
+    A token is a keyed SHA-256 of the card number. Nothing is written if two cards would share one.
+    """
+    token = F.col("cc_num").cast("string")
+    for role in ("inner", "outer"):
+        token = F.sha2(F.concat(F.lit(f"{role}:{secret}:"), token), 256)
+    age_band = F.expr("IF(customer_age >= 0, int(customer_age div 10 * 10), NULL) AS age_band")
+    details = ("trans_ts", "merchant", "category", "state", age_band, "amt", "is_fraud")
+    rows = materialize_columns(facts.select("trans_num", "cc_num", *details))
+    if not rows.select("cc_num").distinct().groupBy(token).count().where("count > 1").isEmpty():
+        raise RuntimeError("Two cards have the same token. Choose another secret.")
+    return table.overwrite(rows.withColumn("cc_num", token).withColumnRenamed("cc_num", "card_token"))

@@ -138,3 +138,13 @@ def sample_extract(spark: SparkSession, data_dir: str, lake_dir: str | None = No
         partial(export, "card_live", read_live(spark, data_dir), "arrival_id"),
     )
     return history.unionByName(live)
+
+
+def pseudonymous_extract(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, secret: str | None = None
+) -> DataFrame:
+    """Hand analysts all merged transactions under card tokens that only the secret, by default the lake's, explains."""
+    lake = Lake(spark, lake_dir)
+    table = lake.table("extracts/pseudonymous")
+    extracts.export_pseudonymous(read_merged_facts(spark, data_dir), secret or lake.key_secret(), table)
+    return table.read()

@@ -161,7 +161,8 @@ csv_silver AS (
         QUALIFY row_number() OVER (
             PARTITION BY trans_num
             ORDER BY trans_ts, trans_date_trans_time, cc_num, merchant, category, amt, first, last, gender, street,
-                     city, state, zip, lat, long, city_pop, job, dob, unix_time, merch_lat, merch_long, is_fraud) = 1
+                     city, state, zip, lat, long, city_pop, job, dob, unix_time, merch_lat, merch_long, is_fraud,
+                     line_id) = 1
     )
     WHERE amt > 0
 ),

@@ -11,15 +11,18 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlake.functions.measures import total_of_numbers, txn_count
 from txnlake.operators.joins import new_rows
-from txnlake.plans.events import publish_events
+from txnlake.plans.events import Envelope, publish_events
 from txnlake.plans.facts import read_batch_facts
 from txnlake.plans.merge import merge_stream_silver
-from txnlake.plans.pipelines import load_history
-from txnlake.plans.seeding import loaded_lake
+from txnlake.plans.pipelines import load_history, run_batch
+from txnlake.plans.seeding import land_exports, loaded_lake
+from txnlake.plans.serving import create_views, served_star
 from txnlake.plans.star import Star
 from txnlake.quality.repairs import repaired_messages
-from txnlake.session import small_frame
+from txnlake.schemas import BINARY, TIMESTAMP, schema
+from txnlake.session import materialize, small_frame
 from txnlake.sources.feeds import live_table, message_table, read_history
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import row_counts
@@ -30,6 +33,7 @@ from txnlake.streaming.gold import start_gold_merge, start_silver_merge
 from txnlake.streaming.progress import ProgressLog, batch_reports, progress_table
 from txnlake.streaming.replay import Deliveries, consume_live, consume_messages, replay, streams_for
 from txnlake.streaming.runtime import catch_up, start_copy
+from txnlake.streaming.upgrade import PayloadVersion
 
 # How many batches the jobs that are about batches cut a feed into, at the least.
 SEVERAL_BATCHES = 3
@@ -38,6 +42,9 @@ SEVERAL_BATCHES = 3
 RESTART_AT = datetime(2024, 3, 20, tzinfo=UTC)
 SCHEDULE = (datetime(2024, 3, 10, tzinfo=UTC), datetime(2024, 3, 20, tzinfo=UTC))
 
+# What the producer sends after its upgrade, unless the caller says otherwise.
+WIDER_PAYLOAD = PayloadVersion(2, {"channel": ["channel"], "device_state": ["device", "state"]}, {"amt": "amount"})
+
 
 def _loaded_once(spark: SparkSession, data_dir: str, lake_dir: str | None) -> Lake:
     """Load the history before a lake's first stream only, since a reload would drop what the streams merged."""
@@ -241,3 +248,62 @@ def compact_stream_table(spark: SparkSession, data_dir: str, lake_dir: str | Non
     replay(feed, "arrival_id", parsed, lake, append, min_deliveries=SEVERAL_BATCHES)
     archive.compact_stream_bronze(lake)
     return archive.archive_contents(lake)
+
+
+def scheduled_reload_recovery(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    envelope: Envelope = Envelope("body", "enqueuedTime", None),
+    database: str | None = None,
+    restart_at: datetime = RESTART_AT,
+) -> DataFrame:
+    """Reload the history between scheduled runs over messages without ids, and total the served facts after each step.
+
+    The steps are a load, a run, a load, a run that finds nothing new but restores the streamed facts, and a last run.
+    """
+    lake = Lake(spark, lake_dir)
+    feed, exports = message_table(spark, data_dir), land_exports(data_dir, lake)
+    streams = streams_for(feed, lake)
+    broker = lake.table("inbox/envelopes", schema(**{envelope.body: BINARY, envelope.time: TIMESTAMP}))
+    deliveries = Deliveries(feed, broker, lake, {"body": envelope.body, "enqueued_time": envelope.time})
+    deliveries.take_in_periods("enqueued_time", [restart_at])
+
+    def scheduled_run(period: int) -> int:
+        deliveries.release(period)
+        bronze = partial(start_bronze, messages=streams.read(broker), envelope=envelope)
+        silver = partial(start_silver, ties_by_fields=True)
+        with batch_reports(spark) as reports:
+            return reports.rows_read(streams.run_available(bronze, silver, start_silver_merge)[0])
+
+    load, early_run, last_run = partial(run_batch, exports, lake), partial(scheduled_run, 0), partial(scheduled_run, 1)
+    steps = []
+    for step_no, step in enumerate([load, early_run, load, early_run, last_run], start=1):
+        messages_read = step() or 0
+        served = served_star(spark, create_views(lake, database))
+        totals = served.facts.groupBy("is_fraud").agg(txn_count(), total_of_numbers())
+        steps.append(materialize(totals.selectExpr(f"{step_no} AS step_no", "*", f"{messages_read}L AS messages_read")))
+    return reduce(DataFrame.union, steps)
+
+
+def stream_schema_upgrade(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    wider: PayloadVersion = WIDER_PAYLOAD,
+    restart_at: datetime = RESTART_AT,
+) -> DataFrame:
+    """Restart the bronze stream under a schema with added and renamed keys, keeping its table and its progress."""
+    lake = Lake(spark, lake_dir)
+    feed = message_table(spark, data_dir)
+    deliveries = Deliveries(feed, lake.inbox, lake)
+    deliveries.take_in_periods("enqueued_time", [restart_at])
+    upgraded = lake.note("payload_upgraded")
+    if not upgraded.exists():
+        deliveries.release(0)
+        streams_for(feed, lake).run_available(PayloadVersion().start_bronze)
+        upgraded.write_text("")
+    deliveries.release(1)
+    streams_for(feed, lake).run_available(wider.start_bronze)
+    shown = ("schema_version", "trans_num", "state", "amt", *wider.added)
+    return wider.table(lake).read().selectExpr("arrival_id AS message_id", *shown)

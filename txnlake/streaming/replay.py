@@ -6,7 +6,7 @@ is one batch.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from itertools import pairwise
 
@@ -60,11 +60,11 @@ class Deliveries:
     """Takes in the files that a feed gains, holds their rows back in numbered parts, and releases those to a table.
 
     Spark's file source remembers the files. A part is held or released by one rename, so a rerun after any failure
-    neither loses nor repeats a row.
+    neither loses nor repeats a row. ``renamed`` maps the feed's columns to the table's, where their names differ.
     """
 
-    def __init__(self, feed: Table, into: Table, lake: Lake) -> None:
-        self._feed, self._into, self._lake = feed, into, lake
+    def __init__(self, feed: Table, into: Table, lake: Lake, renamed: Mapping[str, str] | None = None) -> None:
+        self._feed, self._into, self._lake, self._renamed = feed, into, lake, dict(renamed or {})
         columns = StructType(list(into.schema)).add("part", "integer")
         self._held = Table(lake.spark, f"{into.path}/_held", columns, Partition("part"))
 
@@ -101,7 +101,7 @@ class Deliveries:
 
     def _take_in(self, part_of: Callable[[DataFrame], Column]) -> None:
         def hold(rows: DataFrame, intake: int) -> None:
-            self._held.append_batch(rows.withColumn("part", part_of(rows)), intake)
+            self._held.append_batch(rows.withColumn("part", part_of(rows)).withColumnsRenamed(self._renamed), intake)
 
         # Rows can only be put in order among all that a run finds, so this one copying pass is not cut into batches.
         name = f"intake/{self._into.path.removeprefix(self._lake.root).strip('/')}".replace("/", "_")
