@@ -24,21 +24,23 @@ _NODE_TYPE = "struct<stop: int, score: float, path: string, tails: array<int>, s
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Turn ``(word_id, word)``, with unique ids and no empty word, into ``(word_id, ids)``.
+    """Add ``ids`` to a table with one row for each ``word``, none of which is empty.
 
-    Words are dealt out before they are exploded and the piece table is broadcast, so no edge is ever shuffled.
+    Words are dealt out before they are exploded and the piece table is broadcast, so no edge is ever shuffled. Edges
+    name their word by a digest, and only the first one carries its row.
     """
     spark = words.sparkSession
     longest = max(map(len, model.pieces), default=1)
     pieces = small_frame(spark, piece_rows(model), _PIECE_COLUMNS)
     substrings = (
-        words.repartition(usual_tasks(spark), "word_id")
-        .selectExpr("word_id", "split(word, '') AS letters")
+        words.selectExpr("unhex(md5(word)) AS word_id", "struct(*) AS row")
+        .repartition(usual_tasks(spark), "word_id")
+        .selectExpr("*", "split(string(row.word), '') AS letters")
         .selectExpr("*", "explode(sequence(1, size(letters))) AS stop")
-        .selectExpr("*", f"least(stop, {longest}) AS reach")
-        .selectExpr("word_id", "stop", "reach", "array_join(slice(letters, stop - reach + 1, reach), '') AS ending")
+        .withColumns({"reach": F.least("stop", F.lit(longest)), "row": F.expr("IF(stop = 1, row, NULL)")})
+        .selectExpr("* EXCEPT (letters)", "array_join(slice(letters, stop - reach + 1, reach), '') AS ending")
         .selectExpr("*", "explode(sequence(stop - reach, stop - 1)) AS start")
-        .selectExpr("word_id", "start", "stop", "right(ending, stop - start) AS piece")
+        .selectExpr("word_id", "row", "start", "stop", "right(ending, stop - start) AS piece")
     )
     matched = substrings.join(F.broadcast(pieces), "piece", "left").where("id IS NOT NULL OR stop - start = 1")
     unknown_score = min((score for _, score in model.pieces.values()), default=0.0) - _UNKNOWN_PENALTY
@@ -51,9 +53,11 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         "heads",
         "tails",
     )
-    lattices = matched.groupBy("word_id").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    lattices = matched.groupBy("word_id").agg(
+        F.any_value("row", True).alias("row"), F.sort_array(F.collect_list(edge)).alias("edges")
+    )
     path = let(F.col("edges"), lambda edges: _best_path(edges, longest, model.merges))
-    return lattices.select("word_id", F.split(F.ltrim(path), " ").cast("array<int>").alias("ids"))
+    return lattices.select("row.*", F.split(F.ltrim(path), " ").cast("array<int>").alias("ids"))
 
 
 def _spelled(character: Column, model: PieceModel) -> Column:

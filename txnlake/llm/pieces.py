@@ -2,10 +2,10 @@
 
 Texts are cut into words wherever no piece could reach across. Each distinct word goes through the lattice once,
 however often it occurs, and documents then look their words up. The most frequent words are broadcast, up to a
-fixed size; the rest reach the documents that need them through a join.
+fixed size; the rest reach the documents that need them through a join, for which the texts are compressed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from txnlake.llm.batches import (
     binary_array,
@@ -43,9 +44,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, max_table_bytes: int = 128
     """
     keyed = docs.select(document_key().alias("key"), "text")
     joinable = _joinable_bytes(model)
-    words = materialize_columns(_word_counts(keyed, joinable).withColumn("word_id", F.monotonically_increasing_id()))
-    segmented = segment_words(words.select("word_id", F.col("word").cast("string")), model)
-    lexicon = materialize_columns(words.join(segmented, "word_id").drop("word_id"))
+    lexicon = materialize_columns(segment_words(_word_counts(keyed, joinable), model))
 
     rare_count = _highest_rare_count(lexicon, max_table_bytes)
     frequent = lexicon.where(F.col("n") > rare_count).select("word", "ids").toArrow()
@@ -53,7 +52,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, max_table_bytes: int = 128
         needs = _missing_words(keyed, joinable, frequent)
         answers = join_on_values(needs, lexicon.where(F.col("n") <= rare_count), ["word"])
         per_document = answers.groupBy("key").agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
-        keyed = join_on_values(keyed, per_document, ["key"], "left")
+        keyed = join_on_values(_compressed(keyed), per_document, ["key"], "left")
     return _looked_up(keyed, joinable, frequent, None if model.byte_ids else model.unknown_id)
 
 
@@ -144,17 +143,31 @@ def _missing_words(keyed: DataFrame, joinable: np.ndarray, frequent: pa.Table) -
     return keyed.mapInArrow(find, f"key {KEY_TYPE}, word binary")
 
 
+def _compressed(keyed: DataFrame) -> DataFrame:
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_with_texts(batch, ZstdCompressor().compress) for batch in small_batches(batches))
+
+    return keyed.mapInArrow(compress, f"key {KEY_TYPE}, text binary")
+
+
+def _with_texts(batch: pa.RecordBatch, change: Callable[[bytes], bytes]) -> pa.RecordBatch:
+    texts = [text and change(text) for text in batch["text"].cast(pa.binary()).to_pylist()]
+    return batch.drop_columns("text").append_column("text", pa.array(texts, pa.binary()))
+
+
 def _looked_up(keyed: DataFrame, joinable: np.ndarray, frequent: pa.Table, unknown_id: int | None) -> DataFrame:
     """Look words up among the frequent ones and the batch's ``rare`` ones. Unknown neighbours become one id."""
-    shared = keyed.sparkSession.sparkContext.broadcast(frequent)
+    shared, has_rare = keyed.sparkSession.sparkContext.broadcast(frequent), "rare" in keyed.columns
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbered, known = _numbered(shared.value["word"]), shared.value["ids"].combine_chunks()
+        if has_rare:
+            batches = (_with_texts(batch, ZstdDecompressor().decompress) for batch in small_batches(batches))
         for batch in small_batches(batches):
             words, firsts = _words_of(batch["text"], joinable)
             places = _places(words.dictionary, numbered)
             per_word = known.take(pa.array(places, mask=places < 0))
-            if "rare" in batch.column_names:
+            if has_rare:
                 rare_words, rare_ids = batch["rare"].flatten().flatten()
                 per_word = pc.coalesce(per_word, rare_ids.take(pc.index_in(words.dictionary, rare_words)))
             spelled = per_word.take(words.indices)
