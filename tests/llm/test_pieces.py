@@ -9,6 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from tests.comparison import tuples
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from txnlake.llm.jobs import PIECE_MODEL
+from txnlake.llm.piece_lattice import segment_words
 from txnlake.llm.piece_model import PieceModel, load_piece_model
 from txnlake.llm.pieces import decode_pieces, encode_pieces
 from txnlake.llm.token_ids import tokenizer_path
@@ -40,6 +41,13 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, model, max_table_b
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_a_word_longer_than_one_lattice_is_resumed_exactly(spark, model):
+    words = [" short", " " + "a" * 3001, " " + "".join(random.Random(1).choices("ACGT", k=3500)), " " * 2500]
+    segmented = segment_words(small_frame(spark, zip(words), "word string"), model, stretch=1000)
+    library = SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL))
+    assert dict(tuples(segmented)) == {word: library.encode(word[1:]) for word in words}
+
+
 def test_unigram_model_takes_the_path_with_the_highest_score(spark):
     draw = random.Random(2)
     longer = ["".join(letters) for size in (2, 3, 4) for letters in product("ab", repeat=size) if draw.random() < 0.6]

@@ -8,39 +8,67 @@ the only one in which every two neighbours, merged by themselves, stay two (Berg
 "Formalizing BPE Tokenization", 2023). So the same fold finds it once all other transitions are forbidden.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.llm.frames import let
 from txnlake.llm.piece_model import PieceModel, piece_rows
 from txnlake.operators.parallelism import usual_tasks
-from txnlake.session import small_frame
+from txnlake.session import materialize_columns, small_frame
 
 # How far below the rarest piece a character without a piece scores.
 _UNKNOWN_PENALTY = 10.0
 
 _PIECE_COLUMNS = "piece string, id int, score float, turn int, heads array<int>, tails array<int>"
-_NODE_TYPE = "struct<stop: int, score: float, path: string, tails: array<int>, seen: int>"
+_NODE_TYPE = "struct<stop: int, score: float, older: string, path: string, tails: array<int>, seen: int>"
+
+# A path is copied whenever it grows, so its ids move on to an older part once they take this many bytes.
+_RECENT_PATH_BYTES = 1024
 
 
-def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``ids`` to a table with one row for each ``word``, none of which is empty.
+def segment_words(words: DataFrame, model: PieceModel, stretch: int = 2**16) -> DataFrame:
+    """Add ``ids`` to a table with one row for each ``word``, none of which is empty, and store the result.
+
+    No lattice covers much more than ``stretch`` letters. A longer word, such as a gene sequence, takes further passes that
+    resume its fold exactly where it stopped.
+    """
+    pieces = small_frame(words.sparkSession, piece_rows(model), _PIECE_COLUMNS)
+    pending = words.selectExpr("struct(*) AS row", f"CAST(array((0, 0, '', '', NULL, 0)) AS array<{_NODE_TYPE}>) nodes")
+    is_done = "nodes[0].stop = length(string(row.word))"
+    finished = []
+    while not finished or not pending.isEmpty():
+        folded = materialize_columns(
+            _advance(pending, pieces, model, stretch).selectExpr(
+                "row",
+                f"IF({is_done}, NULL, nodes) AS nodes",
+                f"IF({is_done}, CAST(split(ltrim(nodes[0].older || nodes[0].path), ' ') AS array<int>), NULL) AS ids",
+            )
+        )
+        finished.append(folded.dropna(subset="ids").select("row.*", "ids"))
+        pending = folded.dropna(subset="nodes").drop("ids")
+    return reduce(DataFrame.union, finished)
+
+
+def _advance(pending: DataFrame, pieces: DataFrame, model: PieceModel, stretch: int) -> DataFrame:
+    """Fold the next letters of each word into its ``nodes``.
 
     Words are dealt out before they are exploded and the piece table is broadcast, so no edge is ever shuffled. Edges
-    name their word by a digest, and only the first one carries its row.
+    name their word by a digest, and only the first one carries its state.
     """
-    spark = words.sparkSession
     longest = max(map(len, model.pieces), default=1)
-    pieces = small_frame(spark, piece_rows(model), _PIECE_COLUMNS)
     substrings = (
-        words.selectExpr("unhex(md5(word)) AS word_id", "struct(*) AS row")
-        .repartition(usual_tasks(spark), "word_id")
-        .selectExpr("*", "split(string(row.word), '') AS letters")
+        pending.selectExpr("unhex(md5(row.word)) AS word_id", "struct(*) AS state")
+        .repartition(usual_tasks(pending.sparkSession), "word_id")
+        # Edges that end shortly before the stretch can still forbid a transition in it.
+        .selectExpr("*", f"greatest(state.nodes[0].stop - {2 * longest}, 0) AS skipped")
+        .selectExpr("*", f"split(substr(string(state.row.word), skipped + 1, {2 * longest + stretch}), '') AS letters")
         .selectExpr("*", "explode(sequence(1, size(letters))) AS stop")
-        .withColumns({"reach": F.least("stop", F.lit(longest)), "row": F.expr("IF(stop = 1, row, NULL)")})
+        .withColumns({"reach": F.least("stop", F.lit(longest)), "state": F.expr("IF(stop = 1, state, NULL)")})
         .selectExpr("* EXCEPT (letters)", "array_join(slice(letters, stop - reach + 1, reach), '') AS ending")
-        .selectExpr("*", "explode(sequence(stop - reach, stop - 1)) AS start")
-        .selectExpr("word_id", "row", "start", "stop", "right(ending, stop - start) AS piece")
+        .withColumns({"stop": F.expr("skipped + stop"), "size": F.expr("explode(sequence(1, reach))")})
+        .selectExpr("word_id", "state", "stop - size AS start", "stop", "right(ending, size) AS piece")
     )
     matched = substrings.join(F.broadcast(pieces), "piece", "left").where("id IS NOT NULL OR stop - start = 1")
     unknown_score = min((score for _, score in model.pieces.values()), default=0.0) - _UNKNOWN_PENALTY
@@ -54,10 +82,11 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         "tails",
     )
     lattices = matched.groupBy("word_id").agg(
-        F.any_value("row", True).alias("row"), F.sort_array(F.collect_list(edge)).alias("edges")
+        F.any_value("state", True).alias("state"), F.sort_array(F.collect_list(edge)).alias("edges")
     )
-    path = let(F.col("edges"), lambda edges: _best_path(edges, longest, model.merges))
-    return lattices.select("row.*", F.split(F.ltrim(path), " ").cast("array<int>").alias("ids"))
+    resumed = F.transform("state.nodes", lambda node: node.withField("seen", F.lit(0)))
+    nodes = let(F.col("edges"), lambda edges: _best_paths(resumed, edges, longest, model.merges))
+    return lattices.select("state.row", nodes.alias("nodes"))
 
 
 def _spelled(character: Column, model: PieceModel) -> Column:
@@ -69,30 +98,35 @@ def _spelled(character: Column, model: PieceModel) -> Column:
     return F.array_join(F.transform(digits, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")]), " ")
 
 
-def _best_path(edges: Column, longest: int, merges: bool) -> Column:
-    """Fold edges, sorted by their ends, into the ids of the best path.
+def _best_paths(so_far: Column, edges: Column, longest: int, merges: bool) -> Column:
+    """Fold edges, sorted by their ends, into the best path to each of the last positions, latest first.
 
-    The state is the best path to each of the last positions, latest first. ``seen`` counts the edges that had been
-    folded when a path was found.
+    ``seen`` counts the edges that had been folded when a path was found.
     """
 
     def step(nodes: Column, number: Column) -> Column:
         edge, latest = edges[number], nodes[0]
         before = nodes[latest["stop"] - edge["start"]]
-        score, path = before["score"] + edge["score"], F.concat_ws(" ", before["path"], edge["ids"])
-        is_rival = edge["stop"] == latest["stop"]
+        score = before["score"] + edge["score"]
+        is_first, is_rival = edge["stop"] > latest["stop"], edge["stop"] == latest["stop"]
         if merges:
             folded_since = F.slice(edges, before["seen"] + 1, number - before["seen"])
-            is_best = ~is_rival & ~_merge_across(before, edge, folded_since)
+            is_best = is_first & ~_merge_across(before, edge, folded_since)
         else:
-            is_best = ~is_rival | (score > latest["score"])
-        values = {"stop": edge["stop"], "score": score, "path": path, "tails": edge["tails"], "seen": number + 1}
-        node = F.struct(*(value.alias(name) for name, value in values.items()))
+            is_best = is_first | is_rival & (score > latest["score"])
+        is_long = F.octet_length(before["path"]) > _RECENT_PATH_BYTES
+        node = F.struct(
+            edge["stop"].alias("stop"),
+            score.alias("score"),
+            F.when(is_long, F.concat(before["older"], before["path"])).otherwise(before["older"]).alias("older"),
+            F.concat_ws(" ", F.when(is_long, "").otherwise(before["path"]), edge["ids"]).alias("path"),
+            edge["tails"].alias("tails"),
+            (number + 1).alias("seen"),
+        )
         earlier = F.slice(nodes, is_rival.cast("int") + 1, longest)
         return F.when(is_best, F.concat(F.array(node), earlier)).otherwise(nodes)
 
-    origin = F.expr(f"CAST(array((0, 0, '', NULL, 0)) AS array<{_NODE_TYPE}>)")
-    return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), origin, step, lambda nodes: nodes[0]["path"])
+    return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), so_far, step)
 
 
 def _merge_across(before: Column, edge: Column, others: Column) -> Column:

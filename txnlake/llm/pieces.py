@@ -28,7 +28,6 @@ from txnlake.llm.frames import KEY_TYPE, document_key
 from txnlake.llm.piece_lattice import segment_words
 from txnlake.llm.piece_model import BLANK, UNKNOWN_TEXT, PieceModel
 from txnlake.operators.joins import join_on_values
-from txnlake.session import materialize_columns
 
 # What a word takes in a task's lookup table besides its text and ids.
 _BYTES_PER_ENTRY = 128
@@ -38,13 +37,12 @@ def encode_pieces(docs: DataFrame, model: PieceModel, max_table_bytes: int = 128
     """Return ``(doc_id, ids)`` for every row: the ids that SentencePiece itself gives, without control pieces.
 
     ``max_table_bytes`` bounds the broadcast words and never changes a result. A null text has null ids and an empty
-    one has none. Texts of any length are encoded whole, but the time for one unbroken word grows with the square of
-    its length, which shows from some 100,000 letters. Between equal scores the longer last piece wins. Null ids and
-    repeated rows are encoded like any other. Other columns are ignored, and an empty table gives no rows.
+    one has none. Texts and words of any length are encoded whole. Between equal scores the longer last piece wins.
+    Null ids and repeated rows are encoded like any other. Other columns are ignored, and an empty table gives no rows.
     """
     keyed = docs.select(document_key().alias("key"), "text")
     joinable = _joinable_bytes(model)
-    lexicon = materialize_columns(segment_words(_word_counts(keyed, joinable), model))
+    lexicon = segment_words(_word_counts(keyed, joinable), model)
 
     rare_count = _highest_rare_count(lexicon, max_table_bytes)
     frequent = lexicon.where(F.col("n") > rare_count).select("word", "ids").toArrow()
