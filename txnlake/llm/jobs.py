@@ -1,5 +1,7 @@
 """Ready-made jobs over a data folder with the Parquet tables ``documents``, ``labels`` and ``embeddings``."""
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,12 @@ from txnlake.sources.files import literal_path
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 
+# What three of the jobs return, stated by brute force in DuckDB's SQL.
+_SQL = resources.files(__package__) / "sql"
+COSINE_GROUPS_SQL = (_SQL / "cosine_groups.sql").read_text()
+HIGHEST_INNER_PRODUCTS_SQL = (_SQL / "highest_inner_products.sql").read_text()
+SHINGLE_GROUPS_SQL = (_SQL / "shingle_groups.sql").read_text()
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the data folder."""
@@ -89,3 +97,16 @@ def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh every document by its likeness to those labelled as good, and draw the ones to keep."""
     return classify_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+JOBS = (
+    quality_classifier,
+    line_dedup,
+    minhash_dedup,
+    embedding_dedup,
+    exact_search,
+    secret_scan,
+    sentence_pieces,
+    packing,
+    sharding,
+)
