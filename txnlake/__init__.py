@@ -4,4 +4,4 @@ Historical CSV exports and live JSON events are cleaned, de-duplicated and merge
 schema, which feeds fraud reports, data-quality checks, fraud signals and models.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

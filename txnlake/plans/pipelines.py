@@ -14,7 +14,7 @@ from txnlake.plans.merge import merge_stream_silver
 from txnlake.plans.serving import create_views
 from txnlake.plans.silver import to_silver
 from txnlake.plans.star import star_columns, store_star
-from txnlake.session import materialize_columns
+from txnlake.session import temporary_columns
 from txnlake.sources.csv_files import CsvFiles
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
@@ -73,7 +73,8 @@ def run_hybrid(csv_dir: CsvFiles, streams: Streams, database: str | None = None,
 
 def load_history(history: DataFrame, lake: Lake) -> dict[str, int]:
     """Replace the star schema with that of an already typed history, and return its row counts."""
-    return store_star(materialize_columns(star_columns(to_silver(history))), lake)
+    with temporary_columns(star_columns(to_silver(history))) as silver:
+        return store_star(silver, lake)
 
 
 def control_totals(tables: dict[str, Table]) -> DataFrame:

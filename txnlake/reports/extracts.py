@@ -7,7 +7,7 @@ from txnlake.functions.measures import is_fraud
 from txnlake.functions.times import month_label
 from txnlake.operators.sampling import sample_exactly
 from txnlake.schemas import FIELDS
-from txnlake.session import materialize, materialize_columns
+from txnlake.session import materialize, temporary_columns
 from txnlake.sources.csv_files import write_csv
 from txnlake.sources.table import Table
 
@@ -39,7 +39,7 @@ def export_pseudonymous(facts: DataFrame, secret: str, table: Table) -> int:
         token = F.sha2(F.concat(F.lit(f"{role}:{secret}:"), token), 256)
     age_band = F.expr("IF(customer_age >= 0, int(customer_age div 10 * 10), NULL) AS age_band")
     details = ("trans_ts", "merchant", "category", "state", age_band, "amt", "is_fraud")
-    rows = materialize_columns(facts.select("trans_num", "cc_num", *details))
-    if not rows.select("cc_num").distinct().groupBy(token).count().where("count > 1").isEmpty():
-        raise RuntimeError("Two cards have the same token. Choose another secret.")
-    return table.overwrite(rows.withColumn("cc_num", token).withColumnRenamed("cc_num", "card_token"))
+    with temporary_columns(facts.select("trans_num", "cc_num", *details)) as rows:
+        if not rows.select("cc_num").distinct().groupBy(token).count().where("count > 1").isEmpty():
+            raise RuntimeError("Two cards have the same token. Choose another secret.")
+        return table.overwrite(rows.withColumn("cc_num", token).withColumnRenamed("cc_num", "card_token"))

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from txnlake.sources.files import literal_path
+from txnlake.sources.files import literal_path, work_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -71,7 +72,18 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
 
 def materialize_columns(df: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: smaller, and each later reader scans only the columns it needs."""
-    path = scratch_dir(df.sparkSession)
+    return _stored_at(scratch_dir(df.sparkSession), df)
+
+
+@contextmanager
+def temporary_columns(df: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize_columns`, but the files are removed when the ``with`` block has succeeded."""
+    parent = shared_dir(df.sparkSession)
+    with work_folder(df.sparkSession, parent) as name:
+        yield _stored_at(f"{parent}/{name}", df)
+
+
+def _stored_at(path: str, df: DataFrame) -> DataFrame:
     df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
 
