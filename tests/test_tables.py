@@ -13,7 +13,7 @@ from txnlake.session import CHECKPOINT_DIR, materialize, shared_dir, small_frame
 from txnlake.sources.feeds import read_history
 from txnlake.sources.files import Location
 from txnlake.sources.lake import Lake
-from txnlake.sources.table import Partition, Table
+from txnlake.sources.table import Partition, Table, by_month_of
 
 COLUMNS = schema(id=BIGINT, note=TEXT)
 
@@ -84,19 +84,36 @@ def test_upsert_copes_with_the_empty_folder_of_a_first_write_that_was_killed(tab
 
 def test_a_rewrite_that_fails_after_clearing_the_table_is_finished_later(table, rows, monkeypatch):
     table.overwrite(rows((1, "old"), (11, "old")))
-    overwrite = Table.overwrite
+    replace_all = Table._replace_all
 
     def clear_and_fail(self, _):
-        overwrite(self, rows())
+        replace_all(self, rows())
         raise OSError("The storage went away.")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "overwrite", clear_and_fail)
+        patch.setattr(Table, "_replace_all", clear_and_fail)
         table.rewrite(table.read().selectExpr("id", "upper(note) AS note"))
     table.recover()
     assert tuples(table.read()) == [(1, "OLD"), (11, "OLD")]
 
 
+def test_an_interrupted_upsert_does_not_come_back_after_a_reload(table, rows, monkeypatch):
+    table.overwrite(rows((1, "old")))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "overwrite_partitions", Mock(side_effect=OSError))
+        table.upsert(rows((1, "stale")), ["id"])
+    table.overwrite(rows((1, "reloaded")))
+    table.recover()
+    assert tuples(table.read()) == [(1, "reloaded")]
+
+
+def test_many_tasks_leave_few_files_in_each_month(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 40)
+    days = spark.range(400, numPartitions=20).selectExpr("timestamp_seconds(id % 2 * 40 * 86400) AS time")
+    table = Table(spark, str(tmp_path / "table"), days.schema, by_month_of("time"))
+    assert table.overwrite(days) == 400 and len(files_of(table, "month_key=197002")) == 1
+
+
 def test_a_batch_is_invisible_until_whole_and_is_stored_once(lake, rows, monkeypatch):
     table = lake.table("batches", COLUMNS)
     with monkeypatch.context() as patch, pytest.raises(OSError):

@@ -1,5 +1,6 @@
 """Scheduled CSV loads that read each delivered file once, and keep the tables as a full load would make them."""
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -17,9 +18,9 @@ from txnlake.schemas import BOOLEAN, FIELDS, INT, SILVER, TEXT, schema
 from txnlake.session import materialize
 from txnlake.sources.csv_archive import export_name, path_of_uri
 from txnlake.sources.csv_files import SOURCE_PATH, read_csv
-from txnlake.sources.files import literal_path
+from txnlake.sources.files import Location, literal_path
 from txnlake.sources.lake import Lake
-from txnlake.sources.table import ANY_FILE_AGE
+from txnlake.sources.table import ANY_FILE_AGE, Table, by_month_of
 from txnlake.streaming.runtime import Streams
 
 FILES_PER_BATCH = 10_000
@@ -90,18 +91,26 @@ class IncrementalLoad:
 
     def _take_in(self, delivered: DataFrame, batch_id: int) -> None:
         """Record what a delivery changes, and then apply that. Each later step can be repeated after a failure."""
-        lake = self.lake
-        lake.silver.recover()
+        lake, silver = self.lake, self._silver_by_month()
         if not self.changes.has_batch(batch_id):
             self.changes.append_batch(self._changes_by(delivered), batch_id)
         changed = self.changes.read_batch(batch_id)
-        lake.silver.upsert(changed.where("is_added"), _ID, obsolete=changed.where("NOT is_added"))
-        refresh_dimensions(changed, lake.silver.read(), lake)
+        silver.upsert(changed.where("is_added"), _ID, obsolete=changed.where("NOT is_added"))
+        refresh_dimensions(changed, silver.read(), lake)
 
         lake.facts.recover()
         replaced = look_up(lake.facts.read(), batch_facts(changed).select(*_ID).distinct(), _ID, "left_semi")
         lake.facts.upsert(member_facts(batch_facts(changed.where("is_added")), lake), _ID, obsolete=replaced)
 
+    def _silver_by_month(self) -> Table:
+        """Silver in a folder per month. A full load spares itself that layout, so it is made here once after each."""
+        flat = self.lake.silver
+        by_month = replace(flat, partition=by_month_of("trans_ts"))
+        by_month.recover()
+        if flat.exists() and not Location(flat.spark, flat.path).numbered_folders(by_month.partition.column):
+            by_month.rewrite(flat.read())
+        return by_month
+
     def _changes_by(self, delivered: DataFrame) -> DataFrame:
         """Clean all copies of the delivered ids anew, rejected ones included, and compare the result with silver."""
         lake = self.lake

@@ -72,7 +72,7 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
 
 def materialize_columns(df: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: smaller, and each later reader scans only the columns it needs."""
-    return _stored_at(scratch_dir(df.sparkSession), df)
+    return _stored_at(scratch_dir(df.sparkSession), df, "zstd")
 
 
 @contextmanager
@@ -80,11 +80,11 @@ def temporary_columns(df: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize_columns`, but the files are removed when the ``with`` block has succeeded."""
     parent = shared_dir(df.sparkSession)
     with work_folder(df.sparkSession, parent) as name:
-        yield _stored_at(f"{parent}/{name}", df)
+        yield _stored_at(f"{parent}/{name}", df, "snappy")
 
 
-def _stored_at(path: str, df: DataFrame) -> DataFrame:
-    df.write.parquet(path, compression="zstd")
+def _stored_at(path: str, df: DataFrame, compression: str) -> DataFrame:
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
 
 

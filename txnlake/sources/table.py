@@ -2,6 +2,7 @@
 
 import json
 import logging
+import math
 import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from txnlake import settings
 from txnlake.operators.joins import broadcast_if_small, join_on_values, size_of
-from txnlake.operators.parallelism import deal_into_files
+from txnlake.operators.parallelism import deal_into_files, usual_tasks
 from txnlake.schemas import INT
 from txnlake.session import materialize_measured, run_together, small_frame
 from txnlake.sources.files import Location, literal_path, work_folder
@@ -31,18 +32,18 @@ class Partition(NamedTuple):
     """The column that names a table's folders.
 
     With an ``expression`` (SQL that gives a non-null integer) the column is derived on writing and
-    hidden on reading. If it ``gathers``, a write first brings each folder's rows together, so that not
-    every task leaves a small file in every folder.
+    hidden on reading. Every task of a write leaves a file in every folder, so where stages have more than
+    ``most_files`` tasks, each folder's rows are first brought together.
     """
 
     column: str
     expression: str | None = None
-    gathers: bool = False
+    most_files: float = math.inf
 
 
 def by_month_of_date(date: str) -> Partition:
     """One folder per month of a date, given as SQL, named ``yyyyMM``; rows without a date go to month 0."""
-    return Partition("month_key", f"coalesce(year({date}) * 100 + month({date}), 0)", gathers=True)
+    return Partition("month_key", f"coalesce(year({date}) * 100 + month({date}), 0)", most_files=16)
 
 
 def by_month_of(time: str) -> Partition:
@@ -52,12 +53,12 @@ def by_month_of(time: str) -> Partition:
 
 def by_day_of(time: str) -> Partition:
     """One folder per UTC day of a non-null timestamp column, numbered from 1970."""
-    return Partition("day_no", f"CAST(floor(unix_seconds({time}) / 86400) AS int)", gathers=True)
+    return Partition("day_no", f"CAST(floor(unix_seconds({time}) / 86400) AS int)", most_files=1)
 
 
 def by_hash_of(key: str, buckets: int) -> Partition:
     """A fixed number of folders, over which the values of a key are spread evenly."""
-    return Partition(f"{key}_bucket", f"pmod(hash({key}), {buckets})", gathers=True)
+    return Partition(f"{key}_bucket", f"pmod(hash({key}), {buckets})", most_files=1)
 
 
 @dataclass(frozen=True)
@@ -103,7 +104,12 @@ class Table:
         return reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, **options).parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> int:
-        """Replace the table, and return its new row count."""
+        """Replace the table, and return its new row count. A rewrite that was interrupted is abandoned."""
+        if self._pending().read_text():
+            self._pending().write_text("")
+        return self._replace_all(rows)
+
+    def _replace_all(self, rows: DataFrame) -> int:
         written = self._write(self._gathered(self._laid_out(rows)), "overwrite", partitionOverwriteMode="static")
         if self.partition and not written:
             # Spark leaves no file at all here, and SQL views need one to learn the columns from.
@@ -211,13 +217,13 @@ class Table:
 
     def recover(self) -> None:
         """Finish an interrupted rewrite. Call it before reading a table in order to change it."""
-        pending = Location(self.spark, self._staged("pending"))
+        pending = self._pending()
         if not (noted := pending.read_text()):
             return
         folder, partitions = json.loads(noted)
         staged = self.spark.read.parquet(self._staged(folder))
         if partitions is None:
-            self.overwrite(staged)
+            self._replace_all(staged)
         else:
             self._replace_partitions(partitions, staged)
         pending.write_text("")
@@ -231,9 +237,12 @@ class Table:
     def _rewrite(self, partitions: list[int] | None, contents: DataFrame) -> None:
         with work_folder(self.spark, self._staged("")) as folder:
             contents.write.parquet(self._staged(folder))
-            Location(self.spark, self._staged("pending")).write_text(json.dumps([folder, partitions]))
+            self._pending().write_text(json.dumps([folder, partitions]))
             self.recover()
 
+    def _pending(self) -> Location:
+        return Location(self.spark, self._staged("pending"))
+
     def _staged(self, name: str) -> str:
         parent, _, table = self.path.rpartition("/")
         return f"{parent}/_staged/{table}/{name}"
@@ -259,7 +268,8 @@ class Table:
         return rows
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", self.partition.column) if self.partition and self.partition.gathers else rows
+        is_scattered = self.partition and usual_tasks(self.spark) > self.partition.most_files
+        return rows.hint("rebalance", self.partition.column) if is_scattered else rows
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
         written = Observation()
