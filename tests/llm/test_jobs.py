@@ -8,8 +8,8 @@ import pytest
 from tests.comparison import assert_same_table, records, tuples
 from txnlake.llm import jobs
 
-# How the test tables spell their made-up credentials.
-PLANTED = r'AKIA[A-Z0-9]{16}|(?<=password=)\w+|(?<=token = ")\w+'
+# How the test tables spell their made-up credentials. Some documents are all in capitals.
+PLANTED = r'AKIA[A-Z0-9]{16}|(?i:(?<=password=)\S+|(?<=token = ")\w+)'
 
 
 @pytest.mark.parametrize(
