@@ -15,59 +15,64 @@ from pyspark.sql import functions as F
 
 from txnlake.llm.frames import let
 from txnlake.llm.piece_model import PieceModel, piece_rows
-from txnlake.operators.parallelism import usual_tasks
-from txnlake.session import materialize_columns, small_frame
+from txnlake.session import materialize_columns, materialize_measured, small_frame
 
 # How far below the rarest piece a character without a piece scores.
 _UNKNOWN_PENALTY = 10.0
 
+# A letter's edges take some hundreds of bytes. With this many letters a task sorts them in memory.
+_LETTERS_PER_TASK = 120_000
+
+# Spark copies a fold's state at every step, so a long lattice is folded in runs of this many edges.
+_EDGES_PER_RUN = 256
+
 _PIECE_COLUMNS = "piece string, id int, score float, turn int, heads array<int>, tails array<int>"
-_NODE_TYPE = "struct<stop: int, score: float, older: string, path: string, tails: array<int>, seen: int>"
 
-# A path is copied whenever it grows, so its ids move on to an older part once they take this many bytes.
-_RECENT_PATH_BYTES = 1024
+# For each position, latest first, the last edge of the best path to it and that path's score.
+_NODES_TYPE = "array<struct<edge: int, score: float>>"
 
 
 def segment_words(words: DataFrame, model: PieceModel, stretch: int = 2**16) -> DataFrame:
     """Add ``ids`` to a table with one row for each ``word``, none of which is empty, and store the result.
 
-    No lattice covers much more than ``stretch`` letters. A longer word, such as a gene sequence, takes further passes that
-    resume its fold exactly where it stopped.
+    No lattice covers much more than ``stretch`` letters. A longer word, such as a gene sequence, takes further
+    passes that resume its fold exactly where it stopped.
     """
     pieces = small_frame(words.sparkSession, piece_rows(model), _PIECE_COLUMNS)
-    pending = words.selectExpr("struct(*) AS row", f"CAST(array((0, 0, '', '', NULL, 0)) AS array<{_NODE_TYPE}>) nodes")
-    is_done = "nodes[0].stop = length(string(row.word))"
+    longest = max(map(len, model.pieces), default=1)
+    pending = words.selectExpr("struct(*) AS row", "0 AS done", f"CAST(NULL AS {_NODES_TYPE}) AS nodes", "'' AS trail")
+    is_open = F.expr("done < length(string(row.word))")
+    results = {name: F.when(is_open, F.col(name)) for name in ("nodes", "trail")}
+    results["ids"] = F.when(~is_open, _traced_back(F.col("trail"), longest))
     finished = []
     while not finished or not pending.isEmpty():
-        folded = materialize_columns(
-            _advance(pending, pieces, model, stretch).selectExpr(
-                "row",
-                f"IF({is_done}, NULL, nodes) AS nodes",
-                f"IF({is_done}, CAST(split(ltrim(nodes[0].older || nodes[0].path), ' ') AS array<int>), NULL) AS ids",
-            )
-        )
+        lattices = _lattices(pending, pieces, model, longest, stretch)
+        folded = materialize_columns(_advanced(lattices, longest, model.merges).withColumns(results))
         finished.append(folded.dropna(subset="ids").select("row.*", "ids"))
-        pending = folded.dropna(subset="nodes").drop("ids")
+        pending = folded.dropna(subset="trail").drop("ids")
     return reduce(DataFrame.union, finished)
 
 
-def _advance(pending: DataFrame, pieces: DataFrame, model: PieceModel, stretch: int) -> DataFrame:
-    """Fold the next letters of each word into its ``nodes``.
+def _lattices(pending: DataFrame, pieces: DataFrame, model: PieceModel, longest: int, stretch: int) -> DataFrame:
+    """Add to each word the ``edges`` of its next letters, sorted by their ends.
 
     Words are dealt out before they are exploded and the piece table is broadcast, so no edge is ever shuffled. Edges
-    name their word by a digest, and only the first one carries its state.
+    name their word by a number, and only the first one carries its row.
     """
-    longest = max(map(len, model.pieces), default=1)
+    numbered, found = materialize_measured(
+        pending.selectExpr("monotonically_increasing_id() AS word_id", "struct(*) AS state"),
+        letters=F.zeroifnull(F.sum(F.least(F.length("state.row.word"), F.lit(stretch)))),
+    )
+    tasks = max(pending.sparkSession.sparkContext.defaultParallelism, found["letters"] // _LETTERS_PER_TASK)
     substrings = (
-        pending.selectExpr("unhex(md5(row.word)) AS word_id", "struct(*) AS state")
-        .repartition(usual_tasks(pending.sparkSession), "word_id")
+        numbered.repartition(tasks, "word_id")
         # Edges that end shortly before the stretch can still forbid a transition in it.
-        .selectExpr("*", f"greatest(state.nodes[0].stop - {2 * longest}, 0) AS skipped")
+        .selectExpr("*", f"greatest(state.done - {2 * longest}, 0) AS skipped")
         .selectExpr("*", f"split(substr(string(state.row.word), skipped + 1, {2 * longest + stretch}), '') AS letters")
         .selectExpr("*", "explode(sequence(1, size(letters))) AS stop")
         .withColumns({"reach": F.least("stop", F.lit(longest)), "state": F.expr("IF(stop = 1, state, NULL)")})
         .selectExpr("* EXCEPT (letters)", "array_join(slice(letters, stop - reach + 1, reach), '') AS ending")
-        .withColumns({"stop": F.expr("skipped + stop"), "size": F.expr("explode(sequence(1, reach))")})
+        .withColumns({"stop": F.expr("skipped + stop"), "size": F.expr("explode(sequence(reach, 1, -1))")})
         .selectExpr("word_id", "state", "stop - size AS start", "stop", "right(ending, size) AS piece")
     )
     matched = substrings.join(F.broadcast(pieces), "piece", "left").where("id IS NOT NULL OR stop - start = 1")
@@ -76,7 +81,7 @@ def _advance(pending: DataFrame, pieces: DataFrame, model: PieceModel, stretch:
         "stop",
         "start",
         F.coalesce("score", F.lit(unknown_score).cast("float")).alias("score"),
-        F.coalesce(F.col("id").cast("string"), _spelled(F.col("piece"), model)).alias("ids"),
+        F.coalesce(F.col("id").cast("string"), _spelled_backwards(F.col("piece"), model)).alias("ids"),
         "turn",
         "heads",
         "tails",
@@ -84,67 +89,105 @@ def _advance(pending: DataFrame, pieces: DataFrame, model: PieceModel, stretch:
     lattices = matched.groupBy("word_id").agg(
         F.any_value("state", True).alias("state"), F.sort_array(F.collect_list(edge)).alias("edges")
     )
-    resumed = F.transform("state.nodes", lambda node: node.withField("seen", F.lit(0)))
-    nodes = let(F.col("edges"), lambda edges: _best_paths(resumed, edges, longest, model.merges))
-    return lattices.select("state.row", nodes.alias("nodes"))
+    return lattices.select("state.*", "edges")
 
 
-def _spelled(character: Column, model: PieceModel) -> Column:
-    """The ids of a character that has no piece, with blanks between them."""
+def _spelled_backwards(character: Column, model: PieceModel) -> Column:
+    """The ids of a character that has no piece, last first, with blanks between them."""
     if not model.byte_ids:
         return F.lit(str(model.unknown_id))
     byte_ids = F.split(F.lit(" ".join(map(str, model.byte_ids))), " ")
-    digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
+    digits = F.reverse(F.regexp_extract_all(F.hex(character), F.lit(".."), 0))
     return F.array_join(F.transform(digits, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")]), " ")
 
 
-def _best_paths(so_far: Column, edges: Column, longest: int, merges: bool) -> Column:
-    """Fold edges, sorted by their ends, into the best path to each of the last positions, latest first.
+def _advanced(lattices: DataFrame, longest: int, merges: bool) -> DataFrame:
+    """Fold each word's new edges, and put their back pointers, as ``size:ids;``, at the head of its ``trail``.
 
-    ``seen`` counts the edges that had been folded when a path was found.
+    Between passes the nodes count their edges back from the end, which the next lattice's first edges repeat.
     """
+    edges = F.col("edges")
+
+    def shifted(nodes: Column, by: Column) -> Column:
+        return F.transform(nodes, lambda node: node.withField("edge", node["edge"] + by))
+
+    def fold(first: Column) -> Column:
+        resumed = shifted(F.expr(f"coalesce(nodes, CAST(array((-1, 0)) AS {_NODES_TYPE}))"), first)
+        return _best_paths(resumed, edges, first, longest, merges)
+
+    def pointer(edge: Column) -> Column:
+        return F.concat((edge["stop"] - edge["start"]).cast("string"), F.lit(":"), edge["ids"], F.lit(";"))
+
+    # Exploding the one result keeps Catalyst from repeating the fold for each of its uses.
+    nodes = F.explode(F.array(let(F.expr("IF(done = 0, 0, size(filter(edges, edge -> edge.stop <= done)))"), fold)))
+    folded = lattices.withColumns({"nodes": nodes, "reached": F.element_at(edges, -1)["stop"]})
+    pointers = F.transform(F.expr("slice(nodes, 1, reached - done)"), lambda node: pointer(edges[node["edge"]]))
+    return folded.select(
+        "row",
+        F.col("reached").alias("done"),
+        shifted(F.slice("nodes", 1, longest + 1), -F.size(edges)).alias("nodes"),
+        F.concat(F.array_join(pointers, ""), "trail").alias("trail"),
+    )
+
+
+def _best_paths(so_far: Column, edges: Column, first: Column, longest: int, merges: bool) -> Column:
+    """The Viterbi recurrence over the edges from number ``first`` on: add one node per position to those so far."""
 
     def step(nodes: Column, number: Column) -> Column:
         edge, latest = edges[number], nodes[0]
-        before = nodes[latest["stop"] - edge["start"]]
-        score = before["score"] + edge["score"]
-        is_first, is_rival = edge["stop"] > latest["stop"], edge["stop"] == latest["stop"]
+        is_rival = edge["stop"].eqNullSafe(F.get(edges, latest["edge"])["stop"])
+        before = nodes[edge["stop"] - edge["start"] - F.when(is_rival, 0).otherwise(1)]
         if merges:
-            folded_since = F.slice(edges, before["seen"] + 1, number - before["seen"])
-            is_best = is_first & ~_merge_across(before, edge, folded_since)
+            score, is_best = F.lit(0).cast("float"), ~is_rival & _may_follow(edges, before["edge"], number)
         else:
-            is_best = is_first | is_rival & (score > latest["score"])
-        is_long = F.octet_length(before["path"]) > _RECENT_PATH_BYTES
-        node = F.struct(
-            edge["stop"].alias("stop"),
-            score.alias("score"),
-            F.when(is_long, F.concat(before["older"], before["path"])).otherwise(before["older"]).alias("older"),
-            F.concat_ws(" ", F.when(is_long, "").otherwise(before["path"]), edge["ids"]).alias("path"),
-            edge["tails"].alias("tails"),
-            (number + 1).alias("seen"),
-        )
-        earlier = F.slice(nodes, is_rival.cast("int") + 1, longest)
+            score = before["score"] + edge["score"]
+            is_best = ~is_rival | (score > latest["score"])
+        earlier = F.when(is_rival, F.slice(nodes, 2, F.size(nodes))).otherwise(nodes)
+        node = F.struct(number.alias("edge"), score.alias("score"))
         return F.when(is_best, F.concat(F.array(node), earlier)).otherwise(nodes)
 
-    return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), so_far, step)
+    def fold_run(nodes: Column, start: Column) -> Column:
+        numbers = F.sequence(start, F.least(start + _EDGES_PER_RUN, F.size(edges)) - 1)
+        recent = F.aggregate(numbers, F.slice(nodes, 1, longest + 1), step)
+        return F.concat(recent, F.slice(nodes, longest + 2, F.size(nodes)))
+
+    return F.aggregate(F.sequence(first, F.size(edges) - 1, F.lit(_EDGES_PER_RUN)), so_far, fold_run)
 
 
-def _merge_across(before: Column, edge: Column, others: Column) -> Column:
-    """Whether BPE would join an end of the previous piece to a start of this one before both pieces are made.
+def _may_follow(edges: Column, previous: Column, number: Column) -> Column:
+    """Whether BPE leaves the pieces of two neighbouring edges apart, if no longer edge could end here.
 
-    That happens if some edge spans the border, both its halves are symbols at the same time, and its turn comes
+    It does not if some edge spans their border, both its halves are symbols at the same time, and its turn comes
     before either is used up. Among equal turns the leftmost merge is first.
     """
-    border, tails, heads = edge["start"], before["tails"], edge["heads"]
 
     def made(lives: Column, size: Column) -> Column:
         return F.coalesce(F.array_max(F.slice(lives, 1, size - 1)), F.lit(-1))
 
-    def comes_first(other: Column) -> Column:
-        left, right = border - other["start"], other["stop"] - border
-        left_ends, right_ends = F.get(tails, left - 1), F.get(heads, right - 1)
-        is_due = (other["turn"] < left_ends) & (other["turn"] <= right_ends)
-        halves_meet = (made(tails, left) <= right_ends) & (made(heads, right) < left_ends)
-        return (left > 0) & F.coalesce(is_due, F.lit(False)) & halves_meet
+    def stay_apart(pair: Column) -> Column:
+        border, tails, heads = pair["start"], pair["tails"], pair["heads"]
+
+        def comes_first(other: Column) -> Column:
+            left, right = border - other["start"], other["stop"] - border
+            left_ends, right_ends = F.try_element_at(tails, left), F.try_element_at(heads, right)
+            is_due = F.coalesce(other["turn"] < left_ends, F.lit(False)) & (other["turn"] <= right_ends)
+            halves_meet = (made(tails, left) <= right_ends) & (made(heads, right) < left_ends)
+            return (other["start"] < border) & (other["stop"] > border) & is_due & halves_meet
+
+        return ~F.exists(pair["between"], comes_first)
+
+    def pair_with(before: Column) -> Column:
+        parts = {"start": edge["start"], "heads": edge["heads"], "tails": edges[before]["tails"]}
+        parts["between"] = F.slice(edges, before + 2, number - before - 1)
+        return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+    edge = edges[number]
+    # Some edge ends the best path to every position, and a single letter is the last to be tried.
+    return (edge["start"] == 0) | (edge["stop"] - edge["start"] == 1) | let(let(previous, pair_with), stay_apart)
+
 
-    return F.exists(others, comes_first)
+def _traced_back(trail: Column, longest: int) -> Column:
+    """The ids of the best path. Each match reads one pointer's ids and skips as many pointers as its size says."""
+    skips = "|".join(f"{size}:(?:[^;]*;){{{size}}}" for size in range(1, longest + 1))
+    backwards = F.regexp_extract_all(trail, F.lit(rf"(?=\d+:([^;]*))(?:{skips})"), 1)
+    return F.reverse(F.split(F.array_join(backwards, " "), " ")).cast("array<int>")

@@ -5,32 +5,27 @@ however often it occurs, and documents then look their words up. The most freque
 fixed size; the rest reach the documents that need them through a join, for which the texts are compressed.
 """
 
+import json
+from base64 import b64encode
 from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from txnlake.llm.batches import (
-    binary_array,
-    bytes_of,
-    cut_words,
-    offsets_of,
-    owners_of,
-    slices_by_weight,
-    small_batches,
-)
-from txnlake.llm.frames import KEY_TYPE, document_key
+from txnlake.llm.batches import bytes_of, cut_words, offsets_of, owners_of, small_batches
+from txnlake.llm.frames import KEY_TYPE, document_key, let
 from txnlake.llm.piece_lattice import segment_words
 from txnlake.llm.piece_model import BLANK, UNKNOWN_TEXT, PieceModel
 from txnlake.operators.joins import join_on_values
 
-# What a word takes in a task's lookup table besides its text and ids.
-_BYTES_PER_ENTRY = 128
+# What a word takes in the broadcast table besides its text and ids.
+_BYTES_PER_ENTRY = 8
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, max_table_bytes: int = 128 * 1024 * 1024) -> DataFrame:
@@ -43,9 +38,12 @@ def encode_pieces(docs: DataFrame, model: PieceModel, max_table_bytes: int = 128
     keyed = docs.select(document_key().alias("key"), "text")
     joinable = _joinable_bytes(model)
     lexicon = segment_words(_word_counts(keyed, joinable), model)
+    highest_id = max(model.unknown_id, *model.byte_ids, *(number for number, _ in model.pieces.values()))
+    id_type, id_bytes = ("smallint", 2) if highest_id < 2**15 else ("int", 4)
+    lexicon = lexicon.withColumn("ids", F.col("ids").cast(f"array<{id_type}>"))
 
-    rare_count = _highest_rare_count(lexicon, max_table_bytes)
-    frequent = lexicon.where(F.col("n") > rare_count).select("word", "ids").toArrow()
+    rare_count = _highest_rare_count(lexicon, id_bytes, max_table_bytes)
+    frequent = docs.sparkSession.sparkContext.broadcast(lexicon.where(F.col("n") > rare_count).drop("n").toArrow())
     if rare_count:
         needs = _missing_words(keyed, joinable, frequent)
         answers = join_on_values(needs, lexicon.where(F.col("n") <= rare_count), ["word"])
@@ -63,21 +61,11 @@ def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
     spellings = {number: piece.encode() for piece, (number, _) in model.pieces.items()}
     spellings |= {number: bytes([byte]) for byte, number in enumerate(model.byte_ids)}
     spellings |= dict.fromkeys(model.control_ids, b"")
-    unknown = max(spellings, default=0) + 1
-    table = pa.array([spellings.get(number, UNKNOWN_TEXT.encode()) for number in range(unknown + 1)], pa.large_binary())
-
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            for part in slices_by_weight(lengths, 2**20):
-                numbers = lists[part].flatten().fill_null(-1).to_numpy()
-                data, bounds = bytes_of(table.take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers)))
-                spelled = binary_array(data, bounds[offsets_of(lengths[part])]).to_pylist()
-                texts = [text.decode(errors="replace").removeprefix(" ") for text in spelled]
-                yield pa.array(texts, pa.string(), mask=lists[part].is_null().to_numpy(zero_copy_only=False))
-
-    return decode(ids)
+    table = [b64encode(spellings.get(number, UNKNOWN_TEXT.encode())).decode() for number in range(max(spellings) + 1)]
+    # Catalyst folds this into one literal. Single bytes are no valid text until they are joined.
+    pieces = F.from_json(F.lit(json.dumps(table)), "array<binary>").cast("array<string>")
+    text = F.make_valid_utf8(F.array_join(F.transform(ids, lambda number: F.get(pieces, number)), "", UNKNOWN_TEXT))
+    return let(text, lambda text: F.substr(text, text.startswith(" ").cast("int") + 1))
 
 
 def _joinable_bytes(model: PieceModel) -> np.ndarray:
@@ -108,33 +96,28 @@ def _word_counts(docs: DataFrame, joinable: np.ndarray) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _highest_rare_count(lexicon: DataFrame, max_bytes: int) -> int:
+def _highest_rare_count(lexicon: DataFrame, id_bytes: int, max_bytes: int) -> int:
     """The count above which all words together fit the limit. N occurrences allow at most sqrt(2N) distinct counts."""
-    size = F.sum(F.length("word") + 4 * F.size("ids") + _BYTES_PER_ENTRY)
+    size = F.sum(F.length("word") + id_bytes * F.size("ids") + _BYTES_PER_ENTRY)
     by_count = sorted(lexicon.groupBy("n").agg(size).collect(), reverse=True)
     totals = accumulate(size for _, size in by_count)
     return next((count for (count, _), total in zip(by_count, totals, strict=True) if total > max_bytes), 0)
 
 
-def _numbered(words: pa.ChunkedArray) -> dict[bytes, int]:
-    return {word: number for number, word in enumerate(words.to_numpy())}
-
-
-def _places(words: pa.Array, numbered: dict[bytes, int]) -> np.ndarray:
-    """Each word's number, or -1."""
-    return np.array([numbered.get(word, -1) for word in words.to_numpy(zero_copy_only=False)], np.int64)
+def _among(frequent: pa.Table, words: pa.Array) -> pa.Table:
+    """The frequent words that a batch uses. Scanning the table spares each task an index several times its size."""
+    return frequent.filter(pc.is_in(frequent["word"], words))
 
 
-def _missing_words(keyed: DataFrame, joinable: np.ndarray, frequent: pa.Table) -> DataFrame:
+def _missing_words(keyed: DataFrame, joinable: np.ndarray, frequent: Broadcast) -> DataFrame:
     """``(key, word)`` for each document's distinct words that are not among the frequent ones."""
-    shared = keyed.sparkSession.sparkContext.broadcast(frequent["word"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbered = _numbered(shared.value)
         for batch in small_batches(batches):
             words, firsts = _words_of(batch["text"], joinable)
             codes = words.indices.to_numpy()
-            is_missing = (_places(words.dictionary, numbered) < 0)[codes]
+            is_known = pc.is_in(words.dictionary, _among(frequent.value, words.dictionary)["word"].combine_chunks())
+            is_missing = ~is_known.to_numpy(zero_copy_only=False)[codes]
             rows, missing = np.unique([owners_of(firsts)[is_missing], codes[is_missing]], axis=1)
             yield pa.record_batch({"key": batch["key"].take(rows), "word": words.dictionary.take(missing)})
 
@@ -153,21 +136,20 @@ def _with_texts(batch: pa.RecordBatch, change: Callable[[bytes], bytes]) -> pa.R
     return batch.drop_columns("text").append_column("text", pa.array(texts, pa.binary()))
 
 
-def _looked_up(keyed: DataFrame, joinable: np.ndarray, frequent: pa.Table, unknown_id: int | None) -> DataFrame:
+def _looked_up(keyed: DataFrame, joinable: np.ndarray, frequent: Broadcast, unknown_id: int | None) -> DataFrame:
     """Look words up among the frequent ones and the batch's ``rare`` ones. Unknown neighbours become one id."""
-    shared, has_rare = keyed.sparkSession.sparkContext.broadcast(frequent), "rare" in keyed.columns
+    has_rare = "rare" in keyed.columns
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbered, known = _numbered(shared.value["word"]), shared.value["ids"].combine_chunks()
         if has_rare:
             batches = (_with_texts(batch, ZstdDecompressor().decompress) for batch in small_batches(batches))
         for batch in small_batches(batches):
             words, firsts = _words_of(batch["text"], joinable)
-            places = _places(words.dictionary, numbered)
-            per_word = known.take(pa.array(places, mask=places < 0))
+            known = _among(frequent.value, words.dictionary)
             if has_rare:
-                rare_words, rare_ids = batch["rare"].flatten().flatten()
-                per_word = pc.coalesce(per_word, rare_ids.take(pc.index_in(words.dictionary, rare_words)))
+                known = pa.concat_tables([known, pa.table(batch["rare"].flatten().flatten(), schema=known.schema)])
+            known_words, known_ids = (column.combine_chunks() for column in known.columns)
+            per_word = known_ids.cast(pa.list_(pa.int32())).take(pc.index_in(words.dictionary, known_words))
             spelled = per_word.take(words.indices)
             ids, offsets = spelled.flatten().to_numpy(), spelled.offsets.to_numpy()[firsts]
             if unknown_id is not None:
