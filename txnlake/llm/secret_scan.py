@@ -83,19 +83,20 @@ def mask_secrets(docs: DataFrame, model: SecretModel, path: str | None = None, t
     """Return every row, with ``<SECRET>`` in its ``text`` for each secret, and their old places in ``secrets``.
 
     A secret is a candidate whose probability is ``threshold`` or more; overlapping ones are masked as one. Only
-    documents with candidates are joined to the findings, so the bulk of the corpus is never shuffled.
+    documents with candidates are set aside and joined to the findings; the bulk of the corpus is never shuffled.
 
     Null and empty texts stay as they are, and texts of any length are scanned whole. A null path counts as empty.
     Null ids and repeated rows are masked like any other. Other columns pass through, except one named ``secrets``.
     An empty table gives no rows.
     """
+    is_suspect = F.arrow_udf(may_hold_candidates, "boolean")("text")
+    suspects = materialize(docs.where(is_suspect))
     place = F.struct("start", "end", "kind", "probability")
-    confirmed = _scored(docs, model, path).where(F.col("probability") >= threshold)
+    confirmed = _scored(suspects, model, path).where(F.col("probability") >= threshold)
     per_document = confirmed.groupBy("key", "path").agg(F.sort_array(F.collect_set(place)).alias("secrets"))
 
-    is_suspect = F.arrow_udf(may_hold_candidates, "boolean")("text")
-    suspects = keyed_rows(docs.where(is_suspect)).withColumn("path", _path(F.col("row")[path] if path else None))
-    found = look_up(suspects, per_document, ["key", "path"], "left")
+    keyed = keyed_rows(suspects).withColumn("path", _path(F.col("row")[path] if path else None))
+    found = look_up(keyed, per_document, ["key", "path"], "left")
     none = F.array().cast(_SECRETS_TYPE)
     secrets = F.coalesce("secrets", none)
     masked = F.col("row").withField("text", _masked(F.col("row.text"), secrets)).withField("secrets", secrets)
