@@ -2,9 +2,12 @@
 
 import os
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -15,6 +18,7 @@ ID_TYPE = np.dtype("<u4")
 
 _MAX_REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED_WORD = 48
+_WORDS_PER_RUN = 256
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -28,45 +32,65 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_file: str, end_id: in
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _WordEncoder(Tokenizer.from_str(definition.value))
+        tokenizer = Tokenizer.from_str(definition.value)
+        encoder = _WordEncoder(tokenizer) if _splits_at_word_ends(tokenizer) else _TextEncoder(tokenizer)
         for texts in batches:
             for part in text_slices(texts):
                 ids, offsets = encoder.encode(texts[part])
                 yield binary_array(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
-    return encode(text)
+    return encode(F.make_valid_utf8(text))
 
 
-class _WordEncoder:
-    """Asks the tokenizer once per distinct word instead of once per occurrence, where that gives the same ids."""
+class _TextEncoder:
+    """Encodes texts one by one, so that the tokenizer starts no threads of its own."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._by_word = _splits_at_word_ends(tokenizer)
-        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and each text's offset in them."""
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [encode([text or ""])[0].ids for text in texts.to_pylist()]
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids)))
+
+
+class _WordEncoder(_TextEncoder):
+    """Asks a byte-level tokenizer once per distinct word instead of once per occurrence."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__(tokenizer)
+        # Such a vocabulary spells each byte as one character, except in added tokens.
+        sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+        sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
+        self._known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = bytes_of(texts)
-        words, firsts = cut_words(data, offsets, _after_words(data) if self._by_word else np.zeros(len(data), bool))
-        ids, bounds = bytes_of(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices))
+        words, firsts = cut_words(data, offsets, _after_words(data))
+        ids, bounds = bytes_of(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), bounds[firsts] // ID_TYPE.itemsize
 
-    def _ids_of(self, words: np.ndarray) -> pa.Array:
-        found = list(map(self._known.get, words))
-        if new := [at for at, ids in enumerate(found) if ids is None]:
-            encoded = self._tokenizer.encode(
-                [word.decode(errors="replace") for word in words[new]], is_pretokenized=True, add_special_tokens=False
-            )
-            lengths = np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(new))
-            per_word = binary_array(np.array(encoded.ids, ID_TYPE), offsets_of(lengths))
-            for at, ids in zip(new, per_word.to_numpy(zero_copy_only=False), strict=True):
-                found[at] = ids
-                if len(words[at]) <= _LONGEST_REMEMBERED_WORD and len(self._known) < _MAX_REMEMBERED_WORDS:
-                    self._known[words[at]] = ids
-        return pa.array(found, pa.large_binary())
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        spelled = words.to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(self._known.get, spelled)), pa.binary())
+        new = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
+        ids = self._encode_in_runs(words.take(new))
+        if len(self._known) < _MAX_REMEMBERED_WORDS:
+            is_short = pc.binary_length(words).to_numpy()[new] <= _LONGEST_REMEMBERED_WORD
+            self._known.update(zip(spelled[new[is_short]], ids.to_numpy(zero_copy_only=False)[is_short], strict=True))
+        return pc.replace_with_mask(found, found.is_null(), ids)
+
+    def _encode_in_runs(self, words: pa.Array) -> pa.Array:
+        """Lay words end to end wherever the tokenizer will part them again, since each call to it is costly."""
+        data, offsets = bytes_of(words)
+        starts = offsets[:-1]
+        opens_run = ~_after_words(data)[starts] | (np.arange(len(words)) % _WORDS_PER_RUN == 0)
+        ids, _ = super().encode(binary_array(data, np.append(starts[opens_run], len(data))).cast(pa.string()))
+        return binary_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
 
 def _splits_at_word_ends(tokenizer: Tokenizer) -> bool:
