@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from txnlake.llm.frames import document_key, keyed_rows, let
 from txnlake.llm.suffix_array import lcp_intervals, rank_suffixes, suffix_array, with_rising_name
-from txnlake.operators.dedupe import first_per_key
 from txnlake.operators.joins import join_on_values, look_up
 from txnlake.session import materialize
 
@@ -35,7 +34,8 @@ def delete_repeated_runs(docs: DataFrame, min_words: int = 10) -> DataFrame:
     if min_words < 1:
         raise ValueError("A run needs at least one word.")
     stretches = _stretches(docs, min_words)
-    originals, _ = with_rising_name(first_per_key(stretches, ["digest"], ["key", "first"]), ["key", "first"], "sequence")
+    earliest = stretches.groupBy("digest").agg(F.min(F.struct("key", "first", "lines")).alias("copy"))
+    originals, _ = with_rising_name(earliest.select("copy.*"), ["key", "first"], "sequence")
     whole_copies = stretches.join(originals, ["key", "first"], "left_anti").selectExpr("key", "first", "size(lines)")
     parts = _later_prefixes(originals, min_words).join(originals, "sequence").selectExpr("key", "first + at", "depth")
     spans = whole_copies.union(parts).toDF("key", "first", "lines")
@@ -58,7 +58,9 @@ def _trimmed(line: Column) -> Column:
 def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
     """``(key, first, lines, digest)``, where ``first`` counts the document's earlier lines that are not blank."""
     filled = F.array_remove(F.transform(F.split("text", "\n"), _trimmed), "")
-    exploded = docs.dropna(subset="doc_id").select(document_key().alias("key"), F.posexplode(filled).alias("at", "line"))
+    # Hashed beside the explosion, a text would be hashed once for each of its lines.
+    keyed = docs.dropna(subset="doc_id").select(document_key().alias("key"), "text")
+    exploded = keyed.select("key", F.posexplode(filled).alias("at", "line"))
     # Counting further than the threshold would change no decision.
     words = F.size(F.split("line", r"\s+", min_words))
     lines = materialize(exploded.select("key", "at", F.unhex(F.md5("line")).alias("symbol"), words.alias("words")))
@@ -74,7 +76,8 @@ def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
         .agg(F.min("at").alias("first"), in_order.alias("lines"), F.sum("words").alias("words"))
     )
     digest = F.expr("unhex(md5(array_join(transform(lines, line -> hex(line.symbol)), '')))")
-    return materialize(stretches.where(F.col("words") >= min_words).select("key", "first", "lines", digest.alias("digest")))
+    long_enough = stretches.where(F.col("words") >= min_words)
+    return materialize(long_enough.select("key", "first", "lines", digest.alias("digest")))
 
 
 def _later_prefixes(originals: DataFrame, min_words: int) -> DataFrame:
