@@ -8,6 +8,7 @@ the only one in which every two neighbours, merged by themselves, stay two (Berg
 "Formalizing BPE Tokenization", 2023). So the same fold finds it once all other transitions are forbidden.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -28,8 +29,8 @@ _EDGES_PER_RUN = 256
 
 _PIECE_COLUMNS = "piece string, id int, score float, turn int, heads array<int>, tails array<int>"
 
-# For each position, latest first, the last edge of the best path to it and that path's score.
-_NODES_TYPE = "array<struct<edge: int, score: float>>"
+# For each position, latest first, the last edge of the best path to it and, in a unigram model, that path's score.
+_NODES_TYPE = "struct<edge: array<int>, score: array<float>>"
 
 
 def segment_words(words: DataFrame, model: PieceModel, stretch: int = 2**16) -> DataFrame:
@@ -41,13 +42,12 @@ def segment_words(words: DataFrame, model: PieceModel, stretch: int = 2**16) ->
     pieces = small_frame(words.sparkSession, piece_rows(model), _PIECE_COLUMNS)
     longest = max(map(len, model.pieces), default=1)
     pending = words.selectExpr("struct(*) AS row", "0 AS done", f"CAST(NULL AS {_NODES_TYPE}) AS nodes", "'' AS trail")
-    is_open = F.expr("done < length(string(row.word))")
-    results = {name: F.when(is_open, F.col(name)) for name in ("nodes", "trail")}
-    results["ids"] = F.when(~is_open, _traced_back(F.col("trail"), longest))
+    is_open, trail = F.isnotnull("nodes"), F.col("trail")
+    results = {"trail": F.when(is_open, trail), "ids": F.when(~is_open, _traced_back(trail, longest))}
     finished = []
     while not finished or not pending.isEmpty():
         lattices = _lattices(pending, pieces, model, longest, stretch)
-        folded = materialize_columns(_advanced(lattices, longest, model.merges).withColumns(results))
+        folded = materialize_columns(_advanced(lattices, model, longest).withColumns(results))
         finished.append(folded.dropna(subset="ids").select("row.*", "ids"))
         pending = folded.dropna(subset="trail").drop("ids")
     return reduce(DataFrame.union, finished)
@@ -68,12 +68,12 @@ def _lattices(pending: DataFrame, pieces: DataFrame, model: PieceModel, longest:
         numbered.repartition(tasks, "word_id")
         # Edges that end shortly before the stretch can still forbid a transition in it.
         .selectExpr("*", f"greatest(state.done - {2 * longest}, 0) AS skipped")
-        .selectExpr("*", f"split(substr(string(state.row.word), skipped + 1, {2 * longest + stretch}), '') AS letters")
-        .selectExpr("*", "explode(sequence(1, size(letters))) AS stop")
+        .selectExpr("*", f"substr(string(state.row.word), skipped + 1, {2 * longest + stretch}) AS letters")
+        .selectExpr("*", "explode(sequence(1, length(letters))) AS stop")
         .withColumns({"reach": F.least("stop", F.lit(longest)), "state": F.expr("IF(stop = 1, state, NULL)")})
-        .selectExpr("* EXCEPT (letters)", "array_join(slice(letters, stop - reach + 1, reach), '') AS ending")
+        .selectExpr("* EXCEPT (letters)", "substr(letters, stop - reach + 1, reach) AS ending")
         .withColumns({"stop": F.expr("skipped + stop"), "size": F.expr("explode(sequence(reach, 1, -1))")})
-        .selectExpr("word_id", "state", "stop - size AS start", "stop", "right(ending, size) AS piece")
+        .selectExpr("word_id", "state", "stop - size AS start", "stop", "substr(ending, reach - size + 1) AS piece")
     )
     matched = substrings.join(F.broadcast(pieces), "piece", "left").where("id IS NOT NULL OR stop - start = 1")
     unknown_score = min((score for _, score in model.pieces.values()), default=0.0) - _UNKNOWN_PENALTY
@@ -81,13 +81,16 @@ def _lattices(pending: DataFrame, pieces: DataFrame, model: PieceModel, longest:
         "stop",
         "start",
         F.coalesce("score", F.lit(unknown_score).cast("float")).alias("score"),
-        F.coalesce(F.col("id").cast("string"), _spelled_backwards(F.col("piece"), model)).alias("ids"),
+        F.expr("concat(string(stop - start), ':', string(id)) AS pointer"),
+        F.expr("IF(id IS NULL, piece, NULL) AS unknown"),
         "turn",
         "heads",
         "tails",
     )
-    lattices = matched.groupBy("word_id").agg(
-        F.any_value("state", True).alias("state"), F.sort_array(F.collect_list(edge)).alias("edges")
+    # Exploded, an edge is built by generated code. Within the aggregate it would be interpreted.
+    edges = matched.select("word_id", "state", F.explode(F.array(edge)).alias("edge"))
+    lattices = edges.groupBy("word_id").agg(
+        F.any_value("state", True).alias("state"), F.sort_array(F.collect_list("edge")).alias("edges")
     )
     return lattices.select("state.*", "edges")
 
@@ -101,89 +104,110 @@ def _spelled_backwards(character: Column, model: PieceModel) -> Column:
     return F.array_join(F.transform(digits, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")]), " ")
 
 
-def _advanced(lattices: DataFrame, longest: int, merges: bool) -> DataFrame:
+def _advanced(lattices: DataFrame, model: PieceModel, longest: int) -> DataFrame:
     """Fold each word's new edges, and put their back pointers, as ``size:ids;``, at the head of its ``trail``.
 
     Between passes the nodes count their edges back from the end, which the next lattice's first edges repeat.
     """
-    edges = F.col("edges")
 
-    def shifted(nodes: Column, by: Column) -> Column:
-        return F.transform(nodes, lambda node: node.withField("edge", node["edge"] + by))
+    def pointer(edge: Column) -> Column:
+        return F.coalesce(edge["pointer"], F.concat(F.lit("1:"), _spelled_backwards(edge["unknown"], model)))
 
-    def fold(first: Column) -> Column:
-        resumed = shifted(F.expr(f"coalesce(nodes, CAST(array((-1, 0)) AS {_NODES_TYPE}))"), first)
-        return _best_paths(resumed, edges, first, longest, merges)
+    def advance(lattice: Column) -> Column:
+        edges = lattice["edges"]
 
-    def pointer(edge: Column) -> Column:
-        return F.concat((edge["stop"] - edge["start"]).cast("string"), F.lit(":"), edge["ids"], F.lit(";"))
-
-    # Exploding the one result keeps Catalyst from repeating the fold for each of its uses.
-    nodes = F.explode(F.array(let(F.expr("IF(done = 0, 0, size(filter(edges, edge -> edge.stop <= done)))"), fold)))
-    folded = lattices.withColumns({"nodes": nodes, "reached": F.element_at(edges, -1)["stop"]})
-    pointers = F.transform(F.expr("slice(nodes, 1, reached - done)"), lambda node: pointer(edges[node["edge"]]))
-    return folded.select(
-        "row",
-        F.col("reached").alias("done"),
-        shifted(F.slice("nodes", 1, longest + 1), -F.size(edges)).alias("nodes"),
-        F.concat(F.array_join(pointers, ""), "trail").alias("trail"),
-    )
+        def outcome(nodes: Column) -> Column:
+            latest = F.transform(F.slice(nodes["edge"], 1, longest + 1), lambda number: number - F.size(edges))
+            kept = F.struct(latest.alias("edge"), F.slice(nodes["score"], 1, longest + 1).alias("score"))
+            new = F.slice(nodes["edge"], 1, reached - F.col("done"))
+            pointers = F.array_join(F.transform(new, lambda number: pointer(edges[number])), ";")
+            return F.struct(
+                reached.alias("done"),
+                F.when(reached < F.length(F.col("row.word").cast("string")), kept).alias("nodes"),
+                F.concat(pointers, F.lit(";"), "trail").alias("trail"),
+            )
 
+        reached = F.element_at(lattice["stops"], -1)
+        resumed = F.transform(F.expr("coalesce(nodes.edge, array(-1))"), lambda number: number + lattice["first"])
+        return let((_merged_paths if model.merges else _scored_paths)(lattice, resumed, longest), outcome)
 
-def _best_paths(so_far: Column, edges: Column, first: Column, longest: int, merges: bool) -> Column:
-    """The Viterbi recurrence over the edges from number ``first`` on: add one node per position to those so far."""
+    first = "IF(done = 0, 0, size(filter(edges, edge -> edge.stop <= done)))"
+    unpacked = F.expr(f"struct(slice(edges, 1, size(edges)) AS edges, edges.stop AS stops, {first} AS first)")
+    # As a generator's input the fold runs once, however many of its results are used.
+    return lattices.select("row", F.inline(F.array(let(unpacked, advance))))
 
-    def step(nodes: Column, number: Column) -> Column:
-        edge, latest = edges[number], nodes[0]
-        is_rival = edge["stop"].eqNullSafe(F.get(edges, latest["edge"])["stop"])
-        before = nodes[edge["stop"] - edge["start"] - F.when(is_rival, 0).otherwise(1)]
-        if merges:
-            score, is_best = F.lit(0).cast("float"), ~is_rival & _may_follow(edges, before["edge"], number)
-        else:
-            score = before["score"] + edge["score"]
-            is_best = ~is_rival | (score > latest["score"])
-        earlier = F.when(is_rival, F.slice(nodes, 2, F.size(nodes))).otherwise(nodes)
-        node = F.struct(number.alias("edge"), score.alias("score"))
-        return F.when(is_best, F.concat(F.array(node), earlier)).otherwise(nodes)
+
+def _viterbi(lattice: Column, so_far: Column, step: Callable[[Column, Column], Column], longest: int) -> Column:
+    """Fold ``step`` over the numbers of the new edges. It adds one node per position at the head of those so far."""
+    count = F.size(lattice["stops"])
 
     def fold_run(nodes: Column, start: Column) -> Column:
-        numbers = F.sequence(start, F.least(start + _EDGES_PER_RUN, F.size(edges)) - 1)
+        numbers = F.sequence(start, F.least(start + _EDGES_PER_RUN, count) - 1)
         recent = F.aggregate(numbers, F.slice(nodes, 1, longest + 1), step)
         return F.concat(recent, F.slice(nodes, longest + 2, F.size(nodes)))
 
-    return F.aggregate(F.sequence(first, F.size(edges) - 1, F.lit(_EDGES_PER_RUN)), so_far, fold_run)
+    return F.aggregate(F.sequence(lattice["first"], count - 1, F.lit(_EDGES_PER_RUN)), so_far, fold_run)
 
 
-def _may_follow(edges: Column, previous: Column, number: Column) -> Column:
-    """Whether BPE leaves the pieces of two neighbouring edges apart, if no longer edge could end here.
+def _scored_paths(lattice: Column, resumed: Column, longest: int) -> Column:
+    """Give each position the edge that ends its path with the highest score."""
+
+    def step(nodes: Column, number: Column) -> Column:
+        edge, latest = lattice["edges"][number], nodes[0]
+        is_rival = edge["stop"].eqNullSafe(F.get(lattice["stops"], latest["edge"]))
+        earlier = F.when(is_rival, F.slice(nodes, 2, F.size(nodes))).otherwise(nodes)
+        score = earlier[edge["stop"] - edge["start"] - 1]["score"] + edge["score"]
+        node = F.struct(number.alias("edge"), score.alias("score"))
+        return F.when(~is_rival | (score > latest["score"]), F.concat(F.array(node), earlier)).otherwise(nodes)
+
+    scores = F.expr("coalesce(nodes.score, array(0F))")
+    so_far = F.zip_with(resumed, scores, lambda edge, score: F.struct(edge.alias("edge"), score.alias("score")))
+    folded = _viterbi(lattice, so_far, step, longest)
+    return let(folded, lambda nodes: F.struct(nodes["edge"].alias("edge"), nodes["score"].alias("score")))
+
+
+def _merged_paths(lattice: Column, resumed: Column, longest: int) -> Column:
+    """Give each position the one edge that may follow the path to its start."""
+    edges, stops = lattice["edges"], lattice["stops"]
+
+    def step(nodes: Column, number: Column) -> Column:
+        edge = edges[number]
+        size = stops[number] - edge["start"]
+        previous = F.element_at(nodes, size)
+        pair = F.struct(
+            edge["start"].alias("border"),
+            edges[previous]["tails"].alias("tails"),
+            edge["heads"].alias("heads"),
+            F.slice(edges, previous + 2, number - previous - 1).alias("between"),
+        )
+        # Some edge ends the path to every position, and a single letter is the last to be tried.
+        may_follow = (size == 1) | (edge["start"] == 0) | let(pair, _stay_apart)
+        is_undecided = ~stops[number].eqNullSafe(F.get(stops, nodes[0]))
+        return F.when(is_undecided & may_follow, F.array_insert(nodes, 1, number)).otherwise(nodes)
+
+    no_scores = F.lit(None).cast("array<float>").alias("score")
+    return F.struct(_viterbi(lattice, resumed, step, longest).alias("edge"), no_scores)
+
+
+def _stay_apart(pair: Column) -> Column:
+    """Whether BPE leaves two neighbouring pieces apart.
 
     It does not if some edge spans their border, both its halves are symbols at the same time, and its turn comes
     before either is used up. Among equal turns the leftmost merge is first.
     """
+    border, tails, heads = pair["border"], pair["tails"], pair["heads"]
 
     def made(lives: Column, size: Column) -> Column:
         return F.coalesce(F.array_max(F.slice(lives, 1, size - 1)), F.lit(-1))
 
-    def stay_apart(pair: Column) -> Column:
-        border, tails, heads = pair["start"], pair["tails"], pair["heads"]
-
-        def comes_first(other: Column) -> Column:
-            left, right = border - other["start"], other["stop"] - border
-            left_ends, right_ends = F.try_element_at(tails, left), F.try_element_at(heads, right)
-            is_due = F.coalesce(other["turn"] < left_ends, F.lit(False)) & (other["turn"] <= right_ends)
-            halves_meet = (made(tails, left) <= right_ends) & (made(heads, right) < left_ends)
-            return (other["start"] < border) & (other["stop"] > border) & is_due & halves_meet
-
-        return ~F.exists(pair["between"], comes_first)
-
-    def pair_with(before: Column) -> Column:
-        parts = {"start": edge["start"], "heads": edge["heads"], "tails": edges[before]["tails"]}
-        parts["between"] = F.slice(edges, before + 2, number - before - 1)
-        return F.struct(*(part.alias(name) for name, part in parts.items()))
+    def comes_first(other: Column) -> Column:
+        left, right = border - other["start"], other["stop"] - border
+        left_ends, right_ends = F.try_element_at(tails, left), F.try_element_at(heads, right)
+        is_due = F.coalesce(other["turn"] < left_ends, F.lit(False)) & (other["turn"] <= right_ends)
+        halves_meet = (made(tails, left) <= right_ends) & (made(heads, right) < left_ends)
+        return (other["start"] < border) & (other["stop"] > border) & is_due & halves_meet
 
-    edge = edges[number]
-    # Some edge ends the best path to every position, and a single letter is the last to be tried.
-    return (edge["start"] == 0) | (edge["stop"] - edge["start"] == 1) | let(let(previous, pair_with), stay_apart)
+    return ~F.exists(pair["between"], comes_first)
 
 
 def _traced_back(trail: Column, longest: int) -> Column:
