@@ -56,6 +56,20 @@ def test_first_per_key_treats_null_as_a_key_and_sorts_nulls_last(events):
     assert tuples(first_per_key(events, ["key"], ascending("value", "id")), "id") == [(id_,) for id_ in sorted(firsts)]
 
 
+def test_a_whole_table_is_scanned_in_slices_and_stored_only_once(spark, monkeypatch):
+    numbers = spark.range(100).withColumn("payload", F.lit("wide"))
+    checkpoint, stored = type(numbers).checkpoint, []
+
+    def recorded(df):
+        stored.append(df.columns)
+        return checkpoint(df)
+
+    monkeypatch.setattr(type(numbers), "checkpoint", recorded)
+    scanned = ordered.scan_groups(numbers, [], ["id"], below=ordered.sum_before(F.col("id")))
+    assert sorted(tuples(scanned, "id", "below")) == [(number, sum(range(number))) for number in range(100)]
+    assert [columns for columns in stored if "payload" in columns] == [["id", "payload", "_slice", "_position"]]
+
+
 @pytest.mark.parametrize("group_keys", [["key"], []])
 def test_scans_equal_a_plain_window(events, group_keys):
     value = F.col("value")

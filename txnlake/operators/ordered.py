@@ -99,16 +99,16 @@ def split_by_group_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     large, found = sized_and_measured(sizes.where(F.col("_sampled") > limit * share))
     if not found["rows"]:
         return rows, None
-    if not keys:
-        return rows.where(F.lit(False)), rows
     return join_on_values(rows, large, keys, "left_anti"), join_on_values(rows, large, keys, "left_semi")
 
 
 def scan_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **scans: Scan) -> DataFrame:
     """Add one column per scan, computed over each group in ``order``, which must have no ties.
 
-    Without ``keys`` the whole table is one group.
+    Without ``keys`` the whole table is one group, which is sliced at any size and so need not be measured.
     """
+    if not keys:
+        return scan_in_slices(df, keys, order, **scans)
     ordinary, large = split_by_group_size(df, keys)
     window = Window.partitionBy(*keys).orderBy(*order)
     scanned = ordinary.withColumns({name: scan.over(scan.value, window) for name, scan in scans.items()})
