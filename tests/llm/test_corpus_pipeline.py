@@ -60,5 +60,12 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert Counter((doc_id, tokenizer.decode(tokens[:-1])) for doc_id, tokens in ids.items()) == expected
 
 
+def test_a_short_hot_line_stays_only_in_its_first_document(spark, tmp_path):
+    rows = [(number, f"own {number}\nBack to top\nend {number}") for number in range(30)]
+    docs = documents(spark, [*rows, (30, "Back to top")])
+    expected = [rows[0], *((number, f"own {number}\nend {number}") for number in range(1, 30))]
+    assert tuples(corpus_pipeline.delete_repeated_lines(spark, docs, str(tmp_path))) == expected
+
+
 def test_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [])).isEmpty()

@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparison import records, tuples
 from tests.llm.corpora import CLASHING, documents, prose, with_clashing_columns
+from txnlake.llm.jobs import line_dedup
 from txnlake.llm.line_runs import delete_repeated_runs
 from txnlake.llm.suffix_array import rank_suffixes, suffix_array
 from txnlake.session import small_frame
@@ -60,6 +61,17 @@ def test_later_copies_of_maximal_runs_are_deleted(spark, min_words):
     assert [text for _, text in tuples(edited, "doc_id", "text")] == brute_force(texts, min_words)
 
 
+def test_job_deletes_short_repeats_alone_and_within_longer_stretches(spark, tmp_path):
+    draw = random.Random(1)
+    left, right = prose(draw, 6), prose(draw, 6)
+    crowd = [f"own {number}\nBack to top\nend {number}" for number in range(30)]
+    texts = [*crowd, left, right, "Menu", f"{left}\n{right}\nMenu\nlast"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+
+    expected = [crowd[0], *(f"own {number}\nend {number}" for number in range(1, 30)), left, right, "Menu", "last"]
+    assert tuples(line_dedup(spark, str(tmp_path)), "doc_id", "text") == list(enumerate(expected))
+
+
 def test_odd_rows_a_hot_line_and_clashing_columns(cramped_spark):
     hot, long_text = prose(random.Random(1), 12), "\n".join(f"line {number}" for number in range(30_000))
     rows = [(1, None), (2, ""), (3, hot), (3, hot), (4, f"{long_text}\n{hot}"), (None, hot)]

@@ -20,12 +20,13 @@ _BLANKS = " \t\r\f\v"
 _RUNS_TYPE = "array<struct<first_line: int, last_line: int>>"
 
 
-def delete_repeated_runs(docs: DataFrame, min_words: int = 10) -> DataFrame:
-    """Delete every maximal run of lines with ``min_words`` or more that also starts at an earlier place.
+def delete_repeated_runs(docs: DataFrame, min_words: int = 1) -> DataFrame:
+    """Delete every maximal run of lines that also starts at an earlier place, by default however short it is.
 
     Earlier means a lower ``doc_id``, or an earlier line of the same document, so the first copy of every line stays.
     Lines compare without their outer white space. Blank lines neither break a run nor count, and go only from between
     deleted lines. Returns every row, with the new ``text`` and ``deleted_runs``: first and last line numbers from 0.
+    A higher ``min_words`` spares the runs with fewer words, however often they repeat.
 
     Null and empty texts, and rows with a null id, take no part and stay as they are. Texts of any length are read
     whole. Rows that repeat both id and text are one document; different texts under one id are ordered by a hash.
