@@ -104,6 +104,22 @@ def test_backlog_too_large_for_one_batch_is_replayed_in_order_and_only_once(repl
     replayed[name,].result()
 
 
+def test_reload_recovery_keeps_earliest_copies_in_periods_too_large_for_one_batch(spark, tmp_path, configure):
+    def sent(trans_num: str, hours: int | None, amt: float) -> dict:
+        (message,) = as_messages([transaction(trans_num, amt=amt, is_fraud=int(amt > 1))])
+        return message | {"enqueued_time": None if hours is None else jobs.RESTART_AT + timedelta(hours=hours)}
+
+    # In both periods each file revises a transaction of the other, so no order of the files is right.
+    one = [sent("a", -4, 1.0), sent("b", -1, 50.0), sent("c", 0, 1.0), sent("d", 4, 50.0), sent("tie", 2, 50.0)]
+    other = [sent("a", -2, 50.0), sent("b", -3, 1.0), sent("c", 3, 50.0), sent("d", 1, 1.0), sent("tie", 2, 1.0)]
+    for messages in (one, [*other, sent("c", None, 50.0)]):
+        data_dir = add_to_feeds(tmp_path / "feeds", card_messages=messages)
+    configure(settings.BATCH_BYTES_PER_TASK.key, message_table(spark, data_dir).size_bytes() // 3 // usual_tasks(spark))
+
+    steps = jobs.scheduled_reload_recovery(spark, data_dir)
+    assert tuples(steps) == [(2, 0, 2, 2.0, 4), (4, 0, 2, 2.0, 0), (5, 0, 5, 5.0, 7)]
+
+
 def arrivals(*id_ranges: range) -> list[dict]:
     return [row for ids in id_ranges for row in as_live((transaction(f"id-{number}") for number in ids), ids.start)]
 

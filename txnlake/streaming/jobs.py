@@ -261,21 +261,26 @@ def scheduled_reload_recovery(
     """Reload the history between scheduled runs over messages without ids, and total the served facts after each step.
 
     The steps are a load, a run, a load, a run that finds nothing new but restores the streamed facts, and a last run.
+    A run takes its messages in time order, one delivery per batch, so the earliest copy wins in a backlog of any size.
     """
     lake = Lake(spark, lake_dir)
     feed, exports = message_table(spark, data_dir), land_exports(data_dir, lake)
-    streams = streams_for(feed, lake)
+    streams = replace(streams_for(feed, lake), takes_whole_deliveries=True)
     broker = lake.table("inbox/envelopes", schema(**{envelope.body: BINARY, envelope.time: TIMESTAMP}))
     deliveries = Deliveries(feed, broker, lake, {"body": envelope.body, "enqueued_time": envelope.time})
-    deliveries.take_in_periods("enqueued_time", [restart_at])
+    deliveries.take_in_ordered_periods("enqueued_time", [restart_at])
 
-    def scheduled_run(period: int) -> int:
-        deliveries.release(period)
+    def run_streams() -> int:
         bronze = partial(start_bronze, messages=streams.read(broker), envelope=envelope)
         silver = partial(start_silver, ties_by_fields=True)
         with batch_reports(spark) as reports:
             return reports.rows_read(streams.run_available(bronze, silver, start_silver_merge)[0])
 
+    def scheduled_run(period: int) -> int:
+        messages_read = [run_streams() for _ in deliveries.released_for(period, [restart_at])]
+        # With nothing to deliver, the merge must still restore what a reload dropped.
+        return sum(messages_read) if messages_read else run_streams()
+
     load, early_run, last_run = partial(run_batch, exports, lake), partial(scheduled_run, 0), partial(scheduled_run, 1)
     steps = []
     for step_no, step in enumerate([load, early_run, load, early_run, last_run], start=1):

@@ -72,12 +72,8 @@ class Deliveries:
         """Cut the new rows into parts of a batch's size that follow each other in ``order``; nulls come first."""
 
         def part_of(rows: DataFrame) -> Column:
-            parts = max(min_parts, self._batches_for(rows))
-            if parts == 1:
-                return F.lit(0)
             position = F.unix_micros(order) if dict(rows.dtypes)[order] == "timestamp" else F.col(order)
-            starts = rows.agg(F.percentile_approx(position, [at / parts for at in range(1, parts)])).first()[0]
-            return _cuts_passed(position, starts or [])
+            return _even_part(rows, position, max(min_parts, self._batches_for(rows)))
 
         self._take_in(part_of)
 
@@ -85,6 +81,20 @@ class Deliveries:
         """Cut the new rows by time: part n holds those that have passed n of the ascending ``cuts``."""
         self._take_in(lambda _: _cuts_passed(F.col(time), cuts))
 
+    def take_in_ordered_periods(self, time: str, cuts: Sequence) -> None:
+        """Cut the new rows at the ascending ``cuts``, and further into consecutive parts of about a batch's size.
+
+        Rows of one time stay together however many they are, and nulls come last. See :meth:`released_for`.
+        """
+
+        def part_of(rows: DataFrame) -> Column:
+            position = F.coalesce(F.unix_micros(time), F.lit(2**63 - 1))
+            period = F.when(F.isnull(time), len(cuts)).otherwise(_cuts_passed(F.col(time), cuts))
+            # The number rises with time, and its remainder tells the period to any later run.
+            return _even_part(rows, position, self._batches_for(rows)) * (len(cuts) + 1) + period
+
+        self._take_in(part_of)
+
     def waiting(self) -> list[tuple[int, int]]:
         """The intake and part of each delivery that is held back, in order."""
         return Location(self._lake.spark, self._held.path).numbered_folders("batch_id", "part")
@@ -93,12 +103,21 @@ class Deliveries:
         """Release the deliveries up to ``last_part`` one by one, and yield the batch number that each gets."""
         for intake, part in self.waiting():
             if part <= last_part:
-                yield self._into.adopt_batch(f"{self._held.path}/batch_id={intake}/part={part}")
+                yield self._deliver(intake, part)
+
+    def released_for(self, period: int, cuts: Sequence) -> Iterator[int]:
+        """Like :meth:`released`, up to the end of a period that :meth:`take_in_ordered_periods` made with ``cuts``."""
+        for intake, part in self.waiting():
+            if part % (len(cuts) + 1) <= period:
+                yield self._deliver(intake, part)
 
     def release(self, last_part: int) -> list[int]:
         """Release the deliveries up to ``last_part`` at once."""
         return list(self.released(last_part))
 
+    def _deliver(self, intake: int, part: int) -> int:
+        return self._into.adopt_batch(f"{self._held.path}/batch_id={intake}/part={part}")
+
     def _take_in(self, part_of: Callable[[DataFrame], Column]) -> None:
         def hold(rows: DataFrame, intake: int) -> None:
             self._held.append_batch(rows.withColumn("part", part_of(rows)).withColumnsRenamed(self._renamed), intake)
@@ -122,6 +141,14 @@ def split_at(rows: DataFrame, column: str, cuts: Sequence) -> list[DataFrame]:
     return [rows.where(~before_start & before_end) for before_start, before_end in pairwise(before)]
 
 
+def _even_part(rows: DataFrame, position: Column, parts: int) -> Column:
+    """A row's number among ``parts`` consecutive ranges of ``position`` that hold about equally many rows."""
+    if parts <= 1:
+        return F.lit(0)
+    starts = rows.agg(F.percentile_approx(position, [at / parts for at in range(1, parts)])).first()[0]
+    return _cuts_passed(position, starts or [])
+
+
 def _cuts_passed(position: Column, cuts: Sequence) -> Column:
     return F.size(F.filter(F.lit(list(cuts)), lambda cut: cut <= position)) if cuts else F.lit(0)
 
