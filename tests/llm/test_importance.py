@@ -23,6 +23,23 @@ def test_held_out_documents_are_told_apart(spark, large_dir):
     assert kept[1] > 0.97 and kept[0] < 0.1
 
 
+def test_balanced_labels_do_not_cost_good_documents(spark):
+    draw = random.Random(1)
+    docs = documents(spark, enumerate([*(prose(draw, 200) for _ in range(40)), *["buy!! now!! " * 100] * 10]))
+    grades = [(number, int(number < 40)) for number in range(35, 45)]
+    assert tuples(keep_quality(docs, labels_of(spark, grades)), "doc_id") == [(number,) for number in range(40)]
+
+
+def test_unlabelled_copies_do_not_shield_junk_and_unseen_good_documents_stay(spark, data_dir):
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels")
+    copies = documents(spark, [(-number, "buy!! now!! " * 100) for number in range(1, docs.count() // 2)])
+    judged = classify_quality(docs.union(copies), labels.where("doc_id % 2 = 0"))
+    held_out = judged.join(labels.where("doc_id % 2 = 1"), "doc_id")
+    kept = dict(tuples(held_out.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept")))
+    assert kept[1] > 0.97 and kept[0] < 0.1
+
+
 def test_gumbel_top_k_draws_in_proportion_to_the_weights(spark):
     raw = documents(spark, enumerate(["likely", "unlikely"] * 20_000))
     target = documents(spark, enumerate(["likely"] * 3000 + ["unlikely"] * 1000))

@@ -3,9 +3,10 @@
 After Xie et al., "Data Selection for Language Models via Importance Resampling" (2023). Two generative models
 over hashed words and word pairs are counted, one on text of the wanted kind and one on the whole raw corpus.
 A document's weight is the ratio of its likelihoods under the two, and Gumbel top-k draws documents by those
-weights without replacement.
+weights without replacement. k is the number of draws that reach the value which best separates the labelled documents.
 
-Tasks count into one fixed array each, and only these counts are shuffled. Texts never are.
+Tasks count into one fixed array each, and only these counts are shuffled. Texts are shuffled only to meet labels that
+are too many to broadcast.
 """
 
 from collections.abc import Iterator
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 
 from txnlake.llm.batches import owners_of, scramble, small_batches, text_slices, word_hashes
 from txnlake.llm.frames import hash_sample
+from txnlake.operators.joins import look_up
 from txnlake.operators.numbering import with_row_index
-from txnlake.session import materialize_measured
+from txnlake.operators.ordered import max_before, scan_groups, sum_before
+from txnlake.session import materialize, materialize_measured
 
 
 class Resampling(NamedTuple):
@@ -40,43 +43,34 @@ class Resampling(NamedTuple):
 def classify_quality(docs: DataFrame, labels: DataFrame, options: Resampling = Resampling()) -> DataFrame:
     """Return ``(doc_id, log_weight, draw, kept)`` for every row of ``docs``.
 
-    ``labels`` gives some documents a ``quality`` of 0 or 1. The good ones are the target, and their share of the
-    labelled documents is the share of the corpus that is kept. Null labels are ignored, the lowest of conflicting
-    ones counts, and with no label at all nothing is rejected for its weight.
+    ``labels`` gives some documents a ``quality`` of 0 or 1. The good ones are the target, and a row is kept if its
+    draw reaches the value that best separates them from the bad ones. Good and bad need not be labelled in the
+    proportions of the corpus. Null labels are ignored, and the lowest of conflicting ones counts. Without a bad
+    label nothing is rejected for its weight, and with only bad ones everything is.
 
     A text that is null or has no words has no weight and is rejected. Texts of any length are scored whole. A null
-    id is scored like any other. Repeated rows draw alike, and rows that tie with the last one drawn are kept too.
-    Other columns are ignored, and an empty table gives no rows.
+    id is scored like any other. Repeated rows draw alike. Other columns are ignored, and an empty table gives no rows.
     """
-    log_ratios, share = _fit_to_labels(docs, labels, options)
-    drawn, cutoff = draw_documents(docs, log_ratios, share, options)
-    return drawn.withColumn("kept", F.coalesce(F.col("draw") >= cutoff, F.lit(False)))
+    log_ratios, cutoff = _fit_to_labels(docs, labels, options)
+    return _draws(docs, log_ratios, options).withColumn("kept", F.coalesce(F.col("draw") >= cutoff, F.lit(False)))
 
 
 def keep_quality(docs: DataFrame, labels: DataFrame, options: Resampling = Resampling()) -> DataFrame:
-    """The rows that :func:`classify_quality` keeps, with all their columns. They are scored again, not joined."""
-    log_ratios, share = _fit_to_labels(docs, labels, options)
-    _, cutoff = draw_documents(docs, log_ratios, share, options)
+    """The rows that :func:`classify_quality` keeps, with all their columns. They are scored in place, not joined."""
+    log_ratios, cutoff = _fit_to_labels(docs, labels, options)
     return docs.where(_log_weight(docs, log_ratios, options) + _gumbel_noise(options) >= cutoff)
 
 
 def fit_log_ratios(target: DataFrame, raw: DataFrame, options: Resampling = Resampling()) -> np.ndarray:
     """For each bucket, the logarithm of its probability in ``target`` over that in ``raw``."""
-    in_target, in_raw = (_bucket_counts(docs, options.buckets) for docs in (target, raw))
-    expected = in_raw * (in_target.sum() / max(in_raw.sum(), 1))
-    return np.log((in_target + options.prior) / (expected + options.prior))
+    return _log_ratios(*_target_counts(target, raw, options), options)
 
 
 def draw_documents(
     docs: DataFrame, log_ratios: np.ndarray, share: float, options: Resampling = Resampling()
 ) -> tuple[DataFrame, float]:
     """Return ``(doc_id, log_weight, draw)``, and the least draw among the top ``share`` of the weighted rows."""
-    weighted = docs.select(
-        "doc_id", _log_weight(docs, log_ratios, options).alias("log_weight"), _gumbel_noise(options).alias("noise")
-    )
-    drawn, found = materialize_measured(
-        weighted.selectExpr("doc_id", "log_weight", "log_weight + noise AS draw"), weighted=F.count("draw")
-    )
+    drawn, found = materialize_measured(_draws(docs, log_ratios, options), weighted=F.count("draw"))
     size = round(share * found["weighted"])
     if not size:
         return drawn, float("inf")
@@ -84,15 +78,58 @@ def draw_documents(
     return drawn, ranked.where(F.col("rank") == size).collect()[0].draw
 
 
+def _draws(docs: DataFrame, log_ratios: np.ndarray, options: Resampling) -> DataFrame:
+    weighted = docs.select(
+        "doc_id", _log_weight(docs, log_ratios, options).alias("log_weight"), _gumbel_noise(options).alias("noise")
+    )
+    return weighted.selectExpr("doc_id", "log_weight", "log_weight + noise AS draw")
+
+
 def _fit_to_labels(docs: DataFrame, labels: DataFrame, options: Resampling) -> tuple[np.ndarray, float]:
+    """The log ratio of each bucket, and the least draw that is kept."""
     grades = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     is_good = F.col("quality") > 0
     known, found = materialize_measured(
         grades.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"), all=F.count("*"), good=F.count_if(is_good)
     )
-    examples = hash_sample(known.where(is_good).select("doc_id"), "doc_id", found["good"], options.max_examples)
-    target = docs.join(F.broadcast(examples), "doc_id", "left_semi")
-    return fit_log_ratios(target, docs, options), found["good"] / found["all"] if found["all"] else 1.0
+    good_ids = known.where(is_good).select("doc_id")
+    examples = materialize(hash_sample(good_ids, "doc_id", found["good"], options.max_examples))
+    counts = _target_counts(docs.join(F.broadcast(examples), "doc_id", "left_semi"), docs, options)
+    log_ratios = _log_ratios(*counts, options)
+    if found["good"] == found["all"]:
+        return log_ratios, float("-inf")
+
+    roles = known.join(examples.withColumn("is_example", F.lit(True)), "doc_id", "left")
+    labelled = look_up(docs.select("doc_id", "text"), roles, ["doc_id"])
+    draw = _held_out_weight(docs, counts, F.isnotnull("is_example"), options) + _gumbel_noise(options)
+    return log_ratios, _separating_draw(labelled.select(is_good.alias("is_good"), draw.alias("draw")))
+
+
+def _separating_draw(labelled: DataFrame) -> float:
+    """The cutoff for ``(is_good, draw)`` at which the rejected share of the bad most exceeds that of the good.
+
+    It lies midway between two draws, and the lowest of equally good ones is taken.
+    """
+    is_good = F.when(F.isnotnull("draw"), F.col("is_good"))
+    stored, found = materialize_measured(labelled, good=F.count_if(is_good), bad=F.count_if(~is_good))
+    if not found["good"]:
+        return float("inf")
+    # Each row counts as the size of the other class, so that both classes weigh the same.
+    gain = F.when(is_good, -found["bad"]).otherwise(found["good"])
+    per_draw = stored.dropna(subset="draw").groupBy("draw").agg(F.sum(gain).alias("gain"))
+    cuts = scan_groups(per_draw, [], ["draw"], gained=sum_before(F.col("gain")), below=max_before(F.col("draw")))
+    best = cuts.orderBy(F.desc("gained"), "draw").first()
+    return float("-inf") if best.below is None else (best.below + best.draw) / 2
+
+
+def _target_counts(target: DataFrame, raw: DataFrame, options: Resampling) -> tuple[np.ndarray, np.ndarray]:
+    """Each bucket's count in ``target``, and the count to expect in as much text from ``raw``."""
+    in_target, in_raw = (_bucket_counts(docs, options.buckets) for docs in (target, raw))
+    return in_target, in_raw * (in_target.sum() / max(in_raw.sum(), 1))
+
+
+def _log_ratios(in_target: np.ndarray, expected: np.ndarray, options: Resampling) -> np.ndarray:
+    return np.log((in_target + options.prior) / (expected + options.prior))
 
 
 def _ngram_buckets(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,6 +169,34 @@ def _log_weight(docs: DataFrame, log_ratios: np.ndarray, options: Resampling) ->
     return log_weight("text")
 
 
+def _held_out_weight(
+    docs: DataFrame, counts: tuple[np.ndarray, np.ndarray], is_example: Column, options: Resampling
+) -> Column:
+    """Like :func:`_log_weight`, but each example is weighed with its own n-grams taken out of the target.
+
+    Examples would otherwise outweigh unseen documents that are just as good, and put the cutoff above many of those.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    total = max(counts[0].sum(), 1)
+
+    @F.arrow_udf("double")
+    def held_out_weight(texts: pa.Array, are_examples: pa.Array) -> pa.Array:
+        in_target, expected = shared.value
+        sums, sizes = np.zeros(len(texts)), np.zeros(len(texts))
+        for part in text_slices(texts):
+            buckets, owners = _ngram_buckets(texts[part], options.buckets)
+            sizes[part] = np.bincount(owners, minlength=part.stop - part.start)
+            pairs, own = np.unique(owners.astype(np.int64) * options.buckets + buckets, return_counts=True)
+            owners, buckets = np.divmod(pairs, options.buckets)
+            is_counted = are_examples[part].to_numpy(zero_copy_only=False)[owners]
+            share_left = 1 - is_counted * sizes[part][owners] / total
+            ratios = _log_ratios(in_target[buckets] - is_counted * own, expected[buckets] * share_left, options)
+            sums[part] = np.bincount(owners, own * ratios, part.stop - part.start)
+        return pa.array(sums / np.maximum(sizes, 1) / options.temperature, mask=sizes == 0)
+
+    return held_out_weight("text", is_example)
+
+
 def _gumbel_noise(options: Resampling) -> Column:
     """Noise from a hash of the row, so that a task which runs again draws the same."""
     uniform = (F.pmod(F.xxhash64(F.lit(options.seed), "doc_id", "text"), F.lit(2**52)) + 0.5) / 2**52
