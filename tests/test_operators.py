@@ -222,3 +222,22 @@ def test_only_tables_too_small_to_split_are_shuffled_for_parsing(spark):
     assert spread_for_parsing(rows, 1000) is rows and spread_for_parsing(rows, terabyte) is rows
     assert tasks_for(spark, 100 * MEGABYTE) == spark.sparkContext.defaultParallelism
     assert tasks_for(spark, terabyte) == 8192
+
+
+def _rows_with_few_copies(session):
+    key = "CASE WHEN id % 500 = 1 THEN NULL WHEN id % 100 = 0 THEN string(id % 300) ELSE string(id) END AS key"
+    return session.range(2000, numPartitions=4).selectExpr("id", key)
+
+
+def test_deduplicating_in_place_moves_only_the_rows_whose_key_repeats(spark):
+    kept = first_per_key(_rows_with_few_copies(spark), ["key"], ["id"], in_place=True)
+    tasks = dict(kept.select("id", F.spark_partition_id()).collect())
+    assert len(tasks) == 1980 and {row for row, task in tasks.items() if task != row // 500} == {0, 1, 100, 200}
+
+
+def test_deduplicating_in_place_keeps_the_same_rows_even_with_an_overfull_filter(spark, cramped_spark):
+    for session in (spark, cramped_spark):
+        rows = _rows_with_few_copies(session)
+        rows = rows.union(rows.where("id < 20"))
+        plain, in_place = (first_per_key(rows, ["key"], [F.desc("id")], choice) for choice in (False, True))
+        assert sorted(in_place.collect()) == sorted(plain.collect())

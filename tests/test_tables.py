@@ -97,6 +97,31 @@ def test_a_rewrite_that_fails_after_clearing_the_table_is_finished_later(table,
     assert tuples(table.read()) == [(1, "OLD"), (11, "OLD")]
 
 
+def test_a_rewrite_stores_its_rows_once_and_survives_a_failure_between_two_files(table, rows, monkeypatch):
+    table.overwrite(rows((1, "old"), (11, "old"), (21, "old")))
+    move_to, moved = Location.move_to, []
+
+    def move_only_one(source, target):
+        if moved:
+            raise OSError("The storage went away.")
+        moved.append(move_to(source, target))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "move_to", move_only_one)
+        table.rewrite(table.read().selectExpr("id", "upper(note) AS note"))
+    waiting = {file.name for file in Path(table.path).with_name("_staged").rglob("*.parquet")}
+    table.recover()
+    assert tuples(table.read()) == [(1, "OLD"), (11, "OLD"), (21, "OLD")]
+    assert waiting and waiting <= {file.name for file in Path(table.path).rglob("*.parquet")}
+
+
+def test_tables_use_zstd_unless_the_session_chooses_a_codec(table, rows, configure):
+    table.overwrite(rows((1, "a")))
+    configure("spark.sql.parquet.compression.codec", "snappy")
+    table.append(rows((11, "b")))
+    assert [file.suffixes[-2] for tens in (0, 1) for file in files_of(table, f"tens={tens}")] == [".zstd", ".snappy"]
+
+
 def test_an_interrupted_upsert_does_not_come_back_after_a_reload(table, rows, monkeypatch):
     table.overwrite(rows((1, "old")))
     with monkeypatch.context() as patch, pytest.raises(OSError):
@@ -114,6 +139,14 @@ def test_many_tasks_leave_few_files_in_each_month(spark, tmp_path, configure):
     assert table.overwrite(days) == 400 and len(files_of(table, "month_key=197002")) == 1
 
 
+@pytest.mark.parametrize("months, files", [(2, 3), (12, 1)])
+def test_stored_rows_are_gathered_only_if_each_task_holds_many_months(spark, tmp_path, configure, months, files):
+    configure("spark.sql.shuffle.partitions", 40)
+    days = spark.range(120, numPartitions=3).selectExpr(f"timestamp_seconds(id % {months} * 31 * 86400) AS time")
+    table = Table(spark, str(tmp_path / "table"), days.schema, by_month_of("time"))
+    assert table.overwrite(days, from_files=True) == 120 and len(files_of(table, "month_key=197002")) == files
+
+
 def test_a_batch_is_invisible_until_whole_and_is_stored_once(lake, rows, monkeypatch):
     table = lake.table("batches", COLUMNS)
     with monkeypatch.context() as patch, pytest.raises(OSError):

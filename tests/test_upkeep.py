@@ -18,6 +18,7 @@ from txnlake.plans.pipelines import load_history
 from txnlake.plans.publishing import build_and_publish
 from txnlake.plans.star import Star
 from txnlake.reports.jobs import pseudonymous_extract
+from txnlake.sources.files import Location
 from txnlake.streaming.jobs import WIDER_PAYLOAD
 
 
@@ -54,6 +55,25 @@ def test_erasure_leaves_no_detail_in_any_file_and_a_second_one_changes_nothing(s
     assert data_files(tmp_path) == files
 
 
+def test_an_erasure_that_is_interrupted_with_its_tables_emptied_is_completed_by_a_rerun(
+    spark, lake, tmp_path, monkeypatch
+):
+    history = [transaction("gone", -1, cc_num=1), transaction("active", 0)]
+    live = [transaction("no key", -1, cc_num=2), transaction("active", -1, cc_num=2), transaction("new", 0, cc_num=3)]
+    feeds = add_to_feeds(tmp_path / "feeds", card_history=as_history(history), card_live=as_live(live))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "move_to", Mock(side_effect=OSError))
+        jobs.holder_data_erasure(spark, feeds, lake.root)
+    assert tuples(jobs.holder_data_erasure(spark, feeds, lake.root)) == [
+        ("bronze", 2, 1, 1, 20.0),
+        ("dim_customer", 2, 1, 1, 0.0),
+        ("fact_transaction", 4, 2, 2, 40.0),
+        ("silver", 2, 1, 1, 20.0),
+        ("stream_bronze", 3, 2, 1, 30.0),
+        ("stream_silver", 3, 2, 1, 30.0),
+    ]
+
+
 def test_spellings_merge_into_the_busiest_and_a_second_run_changes_nothing(spark, lake, tmp_path):
     names = ["Café", " CAFÉ", " CAFÉ", "Cafe", "kiosk", "Kiosk"]
     load_history(history_of(spark, *(transaction(str(at), merchant=name) for at, name in enumerate(names))), lake)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake import settings
+from txnlake.session import materialize
 
 BITS_PER_KEY = 6
 
@@ -41,6 +42,14 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(F.broadcast(bloom_words(wanted, keys, word_count)), passes(keys, word_count), "left_semi")
 
 
+def split_by(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that :func:`narrowed_to` keeps, and all others, whose key is certainly not wanted."""
+    word_count = _broadcast_words(rows.sparkSession)
+    words = F.broadcast(materialize(bloom_words(wanted, keys, word_count)))
+    may_be_wanted = passes(keys, word_count)
+    return rows.join(words, may_be_wanted, "left_semi"), rows.join(words, may_be_wanted, "left_anti")
+
+
 def is_worth_narrowing(spark: SparkSession, wanted_keys: int) -> bool:
     """Whether :func:`narrowed_to` would still remove most unwanted rows."""
     return wanted_keys <= _MOST_KEYS_PER_WORD * _broadcast_words(spark)

@@ -5,18 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnlake.operators.bloom import split_by
+
 
 def ascending(*names: str) -> list[Column]:
     """Sort by the named columns with nulls last, the order that every tie-break here uses."""
     return [F.asc_nulls_last(name) for name in names]
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], in_place: bool = False
+) -> DataFrame:
     """Keep the first row of each key in the given order. Null is a key like any other.
 
     Spark plans a filter on ``row_number`` as a group limit that also runs before the shuffle. Each
     task therefore sends one row per key, and the copies of a hot key never meet in one place. Unlike
     ``min_by`` over a struct, this form also lets unused columns be pruned from the scan.
+
+    ``in_place`` suits wide rows that come straight from stored files, which it scans three times. It finds the keys
+    that may repeat from their hashes, and shuffles only their rows. The result is the same however many repeat.
     """
+    if in_place:
+        hashed = df.withColumn("_key_hash", F.xxhash64(*keys))
+        repeated = hashed.groupBy("_key_hash").count().where("count > 1")
+        copies, singles = split_by(hashed, repeated, ["_key_hash"])
+        return singles.unionByName(first_per_key(copies, keys, order)).drop("_key_hash")
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("_position", position).where("_position = 1").drop("_position")

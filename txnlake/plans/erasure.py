@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.measures import total_of_numbers
+from txnlake.operators.bloom import narrowed_to
 from txnlake.operators.joins import join_on_values, sized_for_join
-from txnlake.plans.facts import merged_facts
-from txnlake.plans.silver import with_trans_ts
+from txnlake.plans.silver import first_arrivals, with_trans_ts
 from txnlake.session import run_together
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
@@ -46,8 +46,11 @@ class Erasure:
         last_uses = with_trans_ts(every_row).groupBy("cc_num").agg(F.max("trans_ts").alias("last_use"))
         expired = last_uses.dropna(subset="cc_num").where(F.isnull("last_use") | (F.col("last_use") < cut_off))
         self._cards = sized_for_join(expired.selectExpr("cc_num", "true AS _expired"))
-        # A fact's card is that of its source row, which a null key would not reveal.
-        sources = merged_facts(lake.silver.read(), lake.stream_silver.read())
+        members = lake.customers.read().join(self._cards, "cc_num")
+        self._keys = sized_for_join(members.select("customer_key", "_expired"))
+        # Only a merge stores facts without a customer key. Their card is that of their source row.
+        keyless = lake.facts.read().where("customer_key IS NULL")
+        sources = first_arrivals(narrowed_to(lake.stream_silver.read(), keyless, ["trans_num"]))
         self._fact_ids = sized_for_join(sources.join(self._cards, "cc_num").select("trans_num", "_expired"))
 
     def run(self) -> None:
@@ -69,8 +72,12 @@ class Erasure:
         return reduce(DataFrame.union, (totals(name, self._marked(table)) for name, table in self.tables.items()))
 
     def _marked(self, table: Table) -> DataFrame:
-        expired, key = (self._fact_ids, "trans_num") if table is self._lake.facts else (self._cards, "cc_num")
-        return join_on_values(table.read(), expired, [key], "left")
+        rows = table.read()
+        if table is not self._lake.facts:
+            return join_on_values(rows, self._cards, ["cc_num"], "left")
+        keyed = join_on_values(rows.where("customer_key IS NOT NULL"), self._keys, ["customer_key"], "left")
+        keyless = join_on_values(rows.where("customer_key IS NULL"), self._fact_ids, ["trans_num"], "left")
+        return keyed.unionByName(keyless)
 
     def _erase(self, table: Table) -> None:
         rows = self._marked(table)

@@ -28,9 +28,9 @@ def merged_facts(silver: DataFrame, live: DataFrame) -> DataFrame:
     ).selectExpr(*columns, "coalesce(origin, 'stream') AS origin")
 
 
-def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned history of a data folder."""
-    return to_silver(read_history(spark, data_dir))
+def read_silver(spark: SparkSession, data_dir: str, in_place: bool = False) -> DataFrame:
+    """The cleaned history of a data folder. ``in_place`` shuffles far less where most columns are needed."""
+    return to_silver(read_history(spark, data_dir), in_place=in_place)
 
 
 def read_batch_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
 def silver_clean(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Clean the history into silver: each transaction's first row, if its amount is valid."""
     lake = Lake(spark, lake_dir)
-    lake.silver.overwrite(read_silver(spark, data_dir))
+    lake.silver.overwrite(read_silver(spark, data_dir, in_place=True))
     return lake.silver.read()
 
 

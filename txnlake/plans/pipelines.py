@@ -48,7 +48,7 @@ def run_batch(csv_dir: CsvFiles, lake: Lake) -> None:
     with _stage("bronze"):
         load_bronze(csv_dir, lake)
     with _stage("silver"):
-        lake.silver.overwrite(to_silver(lake.bronze.read().drop("row_id")))
+        lake.silver.overwrite(to_silver(lake.bronze.read().drop("row_id"), in_place=True))
     with _stage("gold"):
         store_star(lake.silver.read(), lake)
 

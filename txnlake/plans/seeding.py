@@ -45,7 +45,7 @@ def store_all_layers(data_dir: str, lake: Lake) -> None:
     run_together(
         lake.spark,
         partial(lake.bronze.overwrite, history),
-        partial(lake.silver.overwrite, to_silver(history)),
+        partial(lake.silver.overwrite, to_silver(history, in_place=True)),
         partial(lake.stream_bronze.overwrite, live),
         partial(backfill_stream_silver, live, lake),
     )

@@ -40,16 +40,17 @@ def keep_valid_amounts(rows: DataFrame) -> DataFrame:
     return rows.where(has_valid_amount())
 
 
-def to_silver(bronze: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+def to_silver(bronze: DataFrame, carried: Sequence[str] = (), in_place: bool = False) -> DataFrame:
     """Keep each transaction's first row, if its amount is valid.
 
     First means the lowest ``row_id`` where the export has one. Otherwise it is the earliest row, with
     ties broken by the fields, so the result never depends on file order. The amount is checked only
     afterwards: a later copy does not rescue a transaction whose first row is invalid. ``carried`` names
-    further columns to keep, which also decide between otherwise equal rows.
+    further columns to keep, which also decide between otherwise equal rows. For ``in_place`` see
+    :func:`first_per_key`.
     """
     order = ["row_id"] if "row_id" in bronze.columns else ascending("trans_ts", *FIELDS, *carried)
-    first_rows = first_per_key(with_event_columns(bronze), ["trans_num"], order)
+    first_rows = first_per_key(with_event_columns(bronze), ["trans_num"], order, in_place)
     return with_holder_age(keep_valid_amounts(first_rows)).select(*SILVER.names, *carried)
 
 

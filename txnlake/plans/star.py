@@ -128,7 +128,7 @@ def store_star(silver: DataFrame, lake: Lake) -> dict[str, int]:
     """Replace the four gold tables and return their row counts.
 
     ``silver`` is read four times, each time with only that table's columns, so pass a stored frame.
-    The facts compute their keys without a join, and on a cluster are shuffled only to gather each month's files.
+    The facts compute their keys without a join, and are shuffled only if each task would write to many months.
     """
     customers, merchants, dates = run_together(
         lake.spark,
@@ -136,7 +136,7 @@ def store_star(silver: DataFrame, lake: Lake) -> dict[str, int]:
         partial(MERCHANT.rebuild, silver, lake),
         partial(lake.dates.overwrite, date_members(silver)),
     )
-    facts = lake.facts.overwrite(member_facts(batch_facts(silver), lake))
+    facts = lake.facts.overwrite(member_facts(batch_facts(silver), lake), from_files=True)
     lake.last_load.write_text(uuid.uuid4().hex)
     return {"fact_transaction": facts, "dim_customer": customers, "dim_merchant": merchants, "dim_date": dates}
 

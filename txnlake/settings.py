@@ -35,3 +35,8 @@ CARD_BUCKETS = Setting("spark.txnlake.cardBuckets", 8)
 
 # The text from which a new lake derives its customer keys. If it is not set, each lake draws its own.
 KEY_SECRET = "spark.txnlake.keySecret"
+
+
+def parquet_codec(spark: SparkSession) -> str:
+    """How tables are compressed. Spark's own default, Snappy, leaves hexadecimal ids at their full size."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"

@@ -17,6 +17,7 @@ class Location:
     """A file or folder, addressed through Spark's own Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._path_of = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_of(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -50,6 +51,17 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self.uri()} to {target.uri()}")
 
+    def move_data_into(self, target: "Location") -> None:
+        """Move this folder's data files, under their partition folders, into ``target``. A rerun moves the rest."""
+        target.make_folder()
+        for status in self._files.listStatus(self._path):
+            name = status.getPath().getName()
+            here, there = (Location(self._spark, f"{folder.uri()}/{name}") for folder in (self, target))
+            if status.isDirectory() and "=" in name:
+                here.move_data_into(there)
+            elif not name.startswith(("_", ".")):
+                here.move_to(there)
+
     def write_text(self, text: str) -> None:
         """Replace the file's contents."""
         with closing(self._files.create(self._path, True)) as stream:

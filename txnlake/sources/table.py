@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ATTEMPT = "mapreduce.job.application.attempt.id"
 
+# A task that scans a whole split of stored files still leaves sizeable files in this many folders.
+_FEW_FOLDERS = 8
+
 # By default a stream skips new files that are dated a week before the newest, as restored ones are.
 ANY_FILE_AGE = "365000d"
 
@@ -103,14 +106,19 @@ class Table:
         reader = self.spark.readStream.schema(self.schema)
         return reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, **options).parquet(self.path)
 
-    def overwrite(self, rows: DataFrame) -> int:
-        """Replace the table, and return its new row count. A rewrite that was interrupted is abandoned."""
+    def overwrite(self, rows: DataFrame, from_files: bool = False) -> int:
+        """Replace the table, and return its new row count. A rewrite that was interrupted is abandoned.
+
+        Rows that come straight ``from_files`` are cheap to look at first. They are not brought together by
+        partition if each task holds only a few partitions anyway.
+        """
         if self._pending().read_text():
             self._pending().write_text("")
-        return self._replace_all(rows)
+        return self._replace_all(rows, from_files)
 
-    def _replace_all(self, rows: DataFrame) -> int:
-        written = self._write(self._gathered(self._laid_out(rows)), "overwrite", partitionOverwriteMode="static")
+    def _replace_all(self, rows: DataFrame, from_files: bool = False) -> int:
+        contents = self._gathered(self._laid_out(rows), from_files)
+        written = self._write(contents, "overwrite", partitionOverwriteMode="static")
         if self.partition and not written:
             # Spark leaves no file at all here, and SQL views need one to learn the columns from.
             self._write_empty_partition(_NULL_PARTITION)
@@ -186,8 +194,11 @@ class Table:
         self._rewrite(found["partitions"], self._gathered(kept.unionByName(changes.where("_stays").drop("_stays"))))
 
     def rewrite(self, rows: DataFrame) -> None:
-        """Replace the whole table by rows that may be derived from it. Like an upsert, it is staged first."""
-        self._rewrite(None, rows)
+        """Replace the whole table by rows that may be derived from it.
+
+        Like an upsert, it is staged first. The staged files then become the table's, so rows are written once.
+        """
+        self._rewrite(None, self._gathered(self._laid_out(rows), from_files=True))
 
     def files_per_partition(self) -> DataFrame:
         """Each partition's ``file_count``, ``bytes`` and ``row_count``, from the footers of its non-empty files."""
@@ -221,13 +232,20 @@ class Table:
         if not (noted := pending.read_text()):
             return
         folder, partitions = json.loads(noted)
-        staged = self.spark.read.parquet(self._staged(folder))
         if partitions is None:
-            self._replace_all(staged)
+            self._adopt_all(self._staged(folder))
         else:
-            self._replace_partitions(partitions, staged)
+            self._replace_partitions(partitions, self.spark.read.parquet(self._staged(folder)))
         pending.write_text("")
 
+    def _adopt_all(self, staged: str) -> None:
+        # Once files have begun to move, the table holds their only copy and must not be emptied again.
+        is_moving = Location(self.spark, f"{staged}/_moving")
+        if not is_moving.exists():
+            self._replace_all(small_frame(self.spark, [], self.schema or self.spark.read.parquet(staged).schema))
+            is_moving.write_text("")
+        Location(self.spark, staged).move_data_into(self._at(""))
+
     def _replace_partitions(self, partitions: list[int], staged: DataFrame) -> None:
         filled = Observation()
         self.overwrite_partitions(staged.observe(filled, F.collect_set(self.partition.column).alias("partitions")))
@@ -236,7 +254,8 @@ class Table:
 
     def _rewrite(self, partitions: list[int] | None, contents: DataFrame) -> None:
         with work_folder(self.spark, self._staged("")) as folder:
-            contents.write.parquet(self._staged(folder))
+            layout = self.partition if partitions is None else None
+            replace(self, path=self._staged(folder), partition=layout)._write(contents, "error")
             self._pending().write_text(json.dumps([folder, partitions]))
             self.recover()
 
@@ -267,8 +286,11 @@ class Table:
             rows = rows.withColumn(self.partition.column, F.expr(self.partition.expression))
         return rows
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
+    def _gathered(self, rows: DataFrame, from_files: bool = False) -> DataFrame:
         is_scattered = self.partition and usual_tasks(self.spark) > self.partition.most_files
+        if is_scattered and from_files:
+            files = rows.select(F.spark_partition_id().alias("_task"), self.partition.column).distinct()
+            is_scattered = files.agg(F.count("*") > _FEW_FOLDERS * F.count_distinct("_task")).first()[0]
         return rows.hint("rebalance", self.partition.column) if is_scattered else rows
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
@@ -276,7 +298,7 @@ class Table:
         writer = rows.observe(written, F.count("*").alias("rows")).write
         if self.partition:
             writer = writer.partitionBy(self.partition.column)
-        writer.mode(mode).options(**options).parquet(self.path)
+        writer.mode(mode).options(**options).parquet(self.path, compression=settings.parquet_codec(self.spark))
         row_count = written.get["rows"]
         log.info("Wrote %d rows to %s", row_count, self.path)
         return row_count

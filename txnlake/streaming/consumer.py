@@ -52,7 +52,8 @@ CONSUMER = (start_bronze, start_silver)
 
 def backfill_stream_silver(live: DataFrame, lake: Lake) -> int:
     """Replace streaming silver with what its stream would make of an archived feed, in one batch job."""
-    return lake.stream_silver.overwrite(with_event_columns(first_per_key(live, ["trans_num"], ["arrival_id"])))
+    first_rows = first_per_key(live, ["trans_num"], ["arrival_id"], in_place=True)
+    return lake.stream_silver.overwrite(with_event_columns(first_rows))
 
 
 def slim_silver_table(lake: Lake) -> Table:
