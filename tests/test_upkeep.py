@@ -1,5 +1,6 @@
 """Publishing, erasing, consolidating and extracting from a stored lake, with reruns and failures."""
 
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,7 +10,7 @@ import pytest
 from tests.comparison import assert_matches_sql, tuples
 from tests.feeds import CARD, add_to_feeds, as_history, as_live, at, history_of, live_of, messages_of, transaction
 from txnlake.catalog import load_sql
-from txnlake.plans import jobs
+from txnlake.plans import jobs, publishing
 from txnlake.plans.consolidation import consolidate_merchants, consolidation_report
 from txnlake.plans.erasure import Erasure
 from txnlake.plans.facts import read_merged_facts
@@ -41,6 +42,21 @@ def test_a_refused_or_failed_build_leaves_the_views_as_they_were(spark, lake):
     assert tuples(spark.table("audited.vw_fact_transaction"), "trans_num") == [("a",)]
 
 
+def test_an_audit_joins_only_the_facts_that_miss_a_member_to_their_transactions(spark, lake, monkeypatch):
+    sound = (transaction(str(number)) for number in range(20))
+    history = history_of(spark, *sound, transaction(None, merchant="Closed"))
+    live = live_of(spark, transaction("stranger", cc_num=CARD + 1), transaction("no card", cc_num=None))
+    load_history(history, lake)
+    merge_live(live, lake)
+    star = replace(Star.stored(lake), merchants=lake.merchants.read().where("merchant != 'Closed'"))
+    given = history.unionByName(live, allowMissingColumns=True)
+
+    monkeypatch.setattr(publishing, "join_on_values", join := Mock(wraps=publishing.join_on_values))
+    assert publishing.audit_star(star, given) == (23, 2)
+    assert [side.count() for side in join.call_args.args[:2]] == [3, 3]
+    assert publishing.audit_star(replace(star, dates=star.dates.limit(0)), given) == (23, 23)
+
+
 def test_erasure_leaves_no_detail_in_any_file_and_a_second_one_changes_nothing(spark, lake, tmp_path):
     history = [transaction("gone", -1, cc_num=1, job="Hermit", lat=1.5), transaction("active", 0)]
     live = [transaction("no key", -1, cc_num=2, job="Hermit", lat=1.5)]

@@ -44,7 +44,7 @@ IN_USE_SINCE = datetime(2024, 3, 1, tzinfo=UTC)
 
 def _stored_for_reuse(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The cleaned history and the first live arrivals, for jobs that build several stars from them."""
-    cleaned = read_silver(spark, data_dir), first_arrivals(read_live(spark, data_dir))
+    cleaned = read_silver(spark, data_dir, in_place=True), first_arrivals(read_live(spark, data_dir), in_place=True)
     return run_together(spark, *(partial(materialize_columns, star_columns(rows)) for rows in cleaned))
 
 

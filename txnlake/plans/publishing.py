@@ -2,14 +2,16 @@
 
 import uuid
 from collections.abc import Callable
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from txnlake.operators.joins import join_on_values
+from txnlake.operators.bloom import narrowed_to
+from txnlake.operators.joins import join_on_values, sized_for_join
 from txnlake.plans.serving import create_views
 from txnlake.plans.star import Star
+from txnlake.session import materialize
 from txnlake.sources.lake import Lake
 
 
@@ -26,11 +28,18 @@ class Audit(NamedTuple):
 
 
 def audit_star(star: Star, transactions: DataFrame) -> Audit:
-    """Audit a star. A null key does not say whether a card was absent or unknown, so ``transactions`` tell."""
+    """Audit a star. A null key does not say whether a card was absent or unknown, so ``transactions`` tell.
+
+    Every fact is looked up in the dimensions. Only those that miss a member are then joined to their transaction.
+    """
+    cards = sized_for_join(star.customers.select("customer_key", "cc_num"))
+    shops = sized_for_join(star.merchants.select("merchant_key", "merchant"))
+    looked_up = replace(star, customers=cards, merchants=shops).joined()
+    gaps = ("cc_num IS NULL AS no_card", "merchant IS NULL AS no_shop", "isnotnull(date_key) AND day IS NULL AS no_day")
+    doubtful = materialize(looked_up.selectExpr("trans_num", *gaps).where("no_card OR no_shop OR no_day"))
     given = transactions.selectExpr("trans_num", "cc_num IS NOT NULL AS has_card", "merchant IS NOT NULL AS has_shop")
-    unresolved = "has_card AND cc_num IS NULL OR has_shop AND merchant IS NULL OR isnotnull(date_key) AND day IS NULL"
-    checked = join_on_values(star.joined(), given, ["trans_num"], "left")
-    return Audit(*checked.agg(F.count("*"), F.count_if(F.expr(unresolved))).first())
+    checked = join_on_values(doubtful, narrowed_to(given, doubtful, ["trans_num"]), ["trans_num"], "left")
+    return Audit(star.facts.count(), checked.where("has_card AND no_card OR has_shop AND no_shop OR no_day").count())
 
 
 def build_and_publish(lake: Lake, database: str, build: Callable[[Lake], object], transactions: DataFrame) -> Audit:

@@ -54,9 +54,9 @@ def to_silver(bronze: DataFrame, carried: Sequence[str] = (), in_place: bool = F
     return with_holder_age(keep_valid_amounts(first_rows)).select(*SILVER.names, *carried)
 
 
-def first_arrivals(live: DataFrame) -> DataFrame:
+def first_arrivals(live: DataFrame, in_place: bool = False) -> DataFrame:
     """Each identified live transaction as it first arrived, with the silver columns but any amount."""
-    return _one_arrival_each(live, F.asc("arrival_id"))
+    return _one_arrival_each(live, F.asc("arrival_id"), in_place)
 
 
 def last_arrivals(live: DataFrame) -> DataFrame:
@@ -64,6 +64,6 @@ def last_arrivals(live: DataFrame) -> DataFrame:
     return _one_arrival_each(live, F.desc("arrival_id"))
 
 
-def _one_arrival_each(live: DataFrame, order: Column) -> DataFrame:
+def _one_arrival_each(live: DataFrame, order: Column, in_place: bool = False) -> DataFrame:
     identified = with_event_columns(live.where(F.col("trans_num").isNotNull()))
-    return with_holder_age(first_per_key(identified, ["trans_num"], [order]))
+    return with_holder_age(first_per_key(identified, ["trans_num"], [order], in_place))
