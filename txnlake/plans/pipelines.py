@@ -72,8 +72,8 @@ def run_hybrid(csv_dir: CsvFiles, streams: Streams, database: str | None = None,
 
 
 def load_history(history: DataFrame, lake: Lake) -> dict[str, int]:
-    """Replace the star schema with that of an already typed history, and return its row counts."""
-    with temporary_columns(star_columns(to_silver(history))) as silver:
+    """Replace the star schema with that of a stored, already typed history, and return its row counts."""
+    with temporary_columns(star_columns(to_silver(history, in_place=True))) as silver:
         return store_star(silver, lake)
 
 

@@ -134,7 +134,7 @@ def replay_twice(spark: SparkSession, data_dir: str, lake_dir: str | None = None
     """Publish, consume and merge the same live feed twice, to show that a replay never counts double."""
     lake = loaded_lake(spark, data_dir, lake_dir)
     feed = live_table(spark, data_dir)
-    streams = streams_for(feed, lake)
+    streams = replace(streams_for(feed, lake), inbox_is_spread=True)
     passes = []
     for number in (1, 2):
         publish_events(feed.read().withColumnRenamed("arrival_id", "row_id"), lake)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txnlake.operators.parallelism import spread_for_parsing, tasks_for, usual_tasks
-from txnlake.settings import BATCH_BYTES_PER_TASK, MEGABYTE
+from txnlake.settings import BATCH_BYTES_PER_TASK, MEGABYTE, parquet_codec
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
 
@@ -48,7 +48,8 @@ class Streams:
     ``trigger`` holds the arguments of ``DataStreamWriter.trigger``. ``feed_bytes``, if the input's size is
     known, sizes the parsing and the state. ``count_state_rows`` reports the size of the state in each batch's
     progress, at one more lookup per write. A backlog is taken in batches of :func:`batch_bytes`, oldest file
-    first, unless the caller bounds them itself and asks that each ``takes_whole_deliveries``.
+    first, unless the caller bounds them itself and asks that each ``takes_whole_deliveries``. If the
+    ``inbox_is_spread`` over a file per task already, as publishing leaves it, messages are parsed where they lie.
     """
 
     lake: Lake
@@ -56,6 +57,7 @@ class Streams:
     feed_bytes: int = 0
     count_state_rows: bool = False
     takes_whole_deliveries: bool = False
+    inbox_is_spread: bool = False
 
     def read(self, table: Table) -> DataFrame:
         """Stream one of the lake's tables."""
@@ -64,11 +66,13 @@ class Streams:
 
     def read_inbox(self) -> DataFrame:
         """Stream the broker's messages, in enough partitions to parse them on all cores."""
-        return spread_for_parsing(self.read(self.lake.inbox), self.feed_bytes)
+        messages = self.read(self.lake.inbox)
+        return messages if self.inbox_is_spread else spread_for_parsing(messages, self.feed_bytes)
 
     def append(self, name: str, stream: DataFrame, table: Table, stateful: bool = False) -> StreamingQuery:
         """Append a stream to a table exactly once. The table must have no other writer, ever."""
-        return self._start(name, stream.writeStream.format("parquet").option("path", table.path), stateful)
+        files = stream.writeStream.format("parquet").option("compression", parquet_codec(self.lake.spark))
+        return self._start(name, files.option("path", table.path), stateful)
 
     def each_batch(self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Pass each batch and its number to ``handle``, which must tolerate seeing the last one again."""
